@@ -1,0 +1,22 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, written as ``name="SQL expression"``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def text_list(values: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
+
+
+def double(value: float) -> str:
+    """A double literal that is exact, also for NaN and the infinities."""
+    return f"double('{float(value)!r}')"
