@@ -1,9 +1,12 @@
 """What is ordered together: to know before a low-margin product or range is dropped."""
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.pairs import frequent_pairs
 from tillstar.plans.dimensions import with_product
 from tillstar.sources.inputs import read_table, read_tables
@@ -11,20 +14,26 @@ from tillstar.sources.scratch import materialize
 
 
 def product_pairs(fact: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Products that share orders, with ``lift``: how many times as often as chance would have it."""
-    memberships = fact.selectExpr("order_id AS basket", "product_key AS item")
-    return frequent_pairs(memberships, min_orders).selectExpr(
-        "item_a AS product_key_a",
-        "item_b AS product_key_b",
-        "shared AS pair_orders",
-        "baskets_a AS orders_a",
-        "baskets_b AS orders_b",
-        "double(shared) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+    """Products that share orders. ``lift`` is how many times as often as chance would have it."""
+    memberships = fact.select("order_id", "product_key").toDF("basket", "item")
+    pairs = frequent_pairs(memberships, min_orders)
+    observed = pairs.shared.cast("double") * pairs.all_baskets
+    expected = pairs.baskets_a.cast("double") * pairs.baskets_b
+    return pairs.select(
+        pairs.item_a.alias("product_key_a"),
+        pairs.item_b.alias("product_key_b"),
+        pairs.shared.alias("pair_orders"),
+        pairs.baskets_a.alias("orders_a"),
+        pairs.baskets_b.alias("orders_b"),
+        (observed / expected).alias("lift"),
     )
 
 
 def frequent_sub_category_sets(
-    fact: DataFrame, products: DataFrame, min_baskets: int = 5, one_basket_in: int = 200
+    fact: DataFrame,
+    products: DataFrame,
+    min_baskets: int = 5,
+    min_share: Fraction = Fraction(1, 200),
 ) -> DataFrame:
     """Sets of two or more sub-category names that are in enough baskets, by count and by share.
 
@@ -34,23 +43,22 @@ def frequent_sub_category_sets(
         with_product(fact.where("order_id IS NOT NULL"), products, "product_sub_category")
         .where("product_sub_category IS NOT NULL")
         .groupBy("order_id")
-        .agg(*named(items="collect_set(product_sub_category)"))
+        .agg(F.collect_set("product_sub_category").alias("items"))
         .select("items")
     )
-    total = baskets.count()
-    needed = max(min_baskets, -(-total // one_basket_in))
+    total = max(baskets.count(), 1)
+    needed = max(min_baskets, math.ceil(total * min_share))
     # FP-growth takes a share and rounds it up to a count; half a basket less makes that exact.
-    min_support = min((needed - 0.5) / max(total, 1), 1.0)
+    model = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0)).fit(baskets)
     return (
-        FPGrowth(minSupport=min_support)
-        .fit(baskets)
-        .freqItemsets.where(f"array_size(items) > 1 AND freq >= {needed}")
-        .selectExpr(
-            "array_join(array_sort(items), '|') AS sub_categories",
-            "array_size(items) AS set_size",
-            "freq AS basket_count",
-            f"try_divide(freq, {total}) AS support",
+        model.freqItemsets.where(F.col("freq") >= needed)
+        .select(
+            F.array_join(F.sort_array("items"), "|").alias("sub_categories"),
+            F.array_size("items").alias("set_size"),
+            F.col("freq").alias("basket_count"),
+            (F.col("freq") / total).alias("support"),
         )
+        .where("set_size > 1")
     )
 
 

@@ -1,23 +1,18 @@
 """What customers are worth, and whether they come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_MONTH, ORDER_YEAR, months_apart
-from tillstar.functions.expressions import double, named
+from tillstar.functions.dates import month_index, order_month, order_year
 from tillstar.functions.money import cents, money_sum
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.running import SortedRanges, running_sum
+from tillstar.operators.running import SortedRanges, position, running_sum
 from tillstar.plans.dimensions import with_customer
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 
-# Each score and its measure, turned so that more is better.
-_RFM_MEASURES = {
-    "recency_score": "-recency_days",
-    "frequency_score": "order_count",
-    "monetary_score": "total_spend",
-}
+_QUINTILES = {f"border_{percent}": percent for percent in (20, 40, 60, 80)}
 
 
 def top_accounts(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
@@ -25,37 +20,35 @@ def top_accounts(fact: DataFrame, customers: DataFrame, count: int = 10) -> Data
     group = ("order_year", "region")
     spend = (
         _account_lines(fact, customers, "region")
-        .groupBy(*named(order_year=ORDER_YEAR), "region", "customer_id_raw")
+        .groupBy(order_year(), "region", "customer_id_raw")
         .agg(
-            *named(
-                total_spend=money_sum("sales_amount"),
-                total_profit=money_sum("profit_amount"),
-                distinct_orders="count(DISTINCT order_id)",
-            )
+            money_sum("sales_amount").alias("total_spend"),
+            money_sum("profit_amount").alias("total_profit"),
+            F.count_distinct("order_id").alias("distinct_orders"),
         )
     )
-    return top_per_group(spend, group, count, "total_spend DESC, customer_id_raw").selectExpr(
+    return top_per_group(spend, group, count, F.desc("total_spend"), "customer_id_raw").select(
         *group, "rank", "customer_id_raw", "total_spend", "total_profit", "distinct_orders"
     )
 
 
 def spend_ranking(fact: DataFrame) -> DataFrame:
     """Every customer's rank by lifetime spend, with the cumulative spend and its share."""
-    spend = fact.groupBy("customer_key").agg(*named(total_spend=money_sum("sales_amount")))
-    ranges = SortedRanges(spend, ["total_spend DESC", "customer_key"])
-    overall = ranges.rows.selectExpr(
-        f"struct(count(*) AS customers, {money_sum('total_spend')} AS spend)"
+    spend = fact.groupBy("customer_key").agg(money_sum("sales_amount").alias("total_spend"))
+    ranges = SortedRanges(spend, ["total_spend", "customer_key"], descending={"total_spend"})
+    overall = ranges.rows.select(
+        F.struct(F.count("*").alias("customers"), money_sum("total_spend").alias("spend"))
     )
     return (
-        ranges.running(rank=running_sum("1"), so_far=running_sum("total_spend"))
+        ranges.running(rank=position(), so_far=running_sum("total_spend"))
         .withColumn("overall", overall.scalar())
-        .selectExpr(
+        .select(
             "customer_key",
             "total_spend",
             "rank",
-            f"{cents('so_far')} AS cumulative_spend",
-            "try_divide(cumulative_spend, overall.spend) AS cumulative_share",
-            "int(1 + 10 * (rank - 1) DIV overall.customers) AS decile",
+            cents("so_far").alias("cumulative_spend"),
+            F.try_divide(cents("so_far"), "overall.spend").alias("cumulative_share"),
+            F.expr("int(1 + 10 * (rank - 1) DIV overall.customers)").alias("decile"),
         )
     )
 
@@ -66,16 +59,14 @@ def customer_measures(fact: DataFrame) -> DataFrame:
         fact.where("order_date IS NOT NULL")
         .groupBy("customer_key")
         .agg(
-            *named(
-                last_order="max(order_date)",
-                order_count="count(DISTINCT order_id)",
-                total_spend=money_sum("sales_amount"),
-            )
+            F.max("order_date").alias("last_order"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_sum("sales_amount").alias("total_spend"),
         )
     )
-    return totals.withColumn("today", totals.selectExpr("max(last_order)").scalar()).selectExpr(
-        "customer_key", "datediff(today, last_order) AS recency_days", "order_count", "total_spend"
-    )
+    today = totals.select(F.max("last_order")).scalar()
+    recency = F.datediff(today, "last_order").alias("recency_days")
+    return totals.select("customer_key", recency, "order_count", "total_spend")
 
 
 def rfm_scores(fact: DataFrame) -> DataFrame:
@@ -84,17 +75,19 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
     At least k customers are worse precisely when the value exceeds the k-th lowest. So four exact
     quintile borders per measure decide all scores, and no ranks have to be joined back.
     """
+    # Each measure is turned so that more is better.
+    values = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "monetary_score": F.col("total_spend"),
+    }
     measures = customer_measures(fact)
-    pairs = ", ".join(f"'{score}', double({value})" for score, value in _RFM_MEASURES.items())
-    values = measures.selectExpr(f"stack({len(_RFM_MEASURES)}, {pairs}) AS (score, value)")
-    quintiles = {f"border_{percent}": percent for percent in (20, 40, 60, 80)}
-
-    scores = dict.fromkeys(_RFM_MEASURES, "1")
-    for borders in exact_quantiles(values, ["score"], "value", quintiles).collect():
-        value = _RFM_MEASURES[borders.score]
-        steps = (f"int({value} > {double(borders[name])})" for name in quintiles)
-        scores[borders.score] = " + ".join(["1", *steps])
-    return measures.select("*", *named(**scores))
+    stacked = measures.withColumns(values).unpivot([], list(values), "score", "value")
+    scores = dict.fromkeys(values, F.lit(1))
+    for borders in exact_quantiles(stacked, ["score"], "value", _QUINTILES).collect():
+        for border in _QUINTILES:
+            scores[borders.score] += (values[borders.score] > borders[border]).cast("int")
+    return measures.withColumns(scores)
 
 
 def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -102,21 +95,24 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     Lines are summed per account and month first, which bounds an account's window by the calendar.
     """
+    first_month = F.min("order_month").over(Window.partitionBy("customer_id_raw"))
+    months_since = month_index("order_month") - month_index("cohort_month")
+    # In its first month the whole cohort is active.
+    cohort_size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
     return (
         _account_lines(fact, customers)
-        .groupBy("customer_id_raw", *named(order_month=ORDER_MONTH))
-        .agg(*named(sales="sum(sales_amount)"))
-        .selectExpr("*", "min(order_month) OVER (PARTITION BY customer_id_raw) AS cohort_month")
-        .groupBy("cohort_month", *named(months_since=months_apart("order_month", "cohort_month")))
-        .agg(*named(active_accounts="count(*)", total_sales=money_sum("sales")))
-        # In its first month the whole cohort is active.
-        .selectExpr("*", "max(active_accounts) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr(
+        .groupBy("customer_id_raw", order_month())
+        .agg(F.sum("sales_amount").alias("sales"))
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_accounts"), money_sum("sales").alias("total_sales"))
+        .withColumn("cohort_size", cohort_size)
+        .select(
             "cohort_month",
             "months_since",
             "cohort_size",
             "active_accounts",
-            "active_accounts / cohort_size AS retention",
+            F.try_divide("active_accounts", "cohort_size").alias("retention"),
             "total_sales",
         )
     )

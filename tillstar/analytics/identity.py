@@ -1,13 +1,14 @@
 """Following customers whom the key splits because they moved or got a new account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
-from tillstar.functions.keys import CUSTOMER_KEY
+from tillstar.functions.aggregates import varies
+from tillstar.functions.keys import CUSTOMER_IDENTITY, customer_key
 from tillstar.functions.money import money_sum
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup
-from tillstar.plans.cleaning import HAS_FULL_ADDRESS, HAS_FULL_IDENTITY, kept_lines
+from tillstar.plans.cleaning import has_full_address, has_full_identity, kept_lines
 from tillstar.sources.inputs import read_table
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
@@ -19,22 +20,23 @@ def address_history(bronze: DataFrame) -> DataFrame:
     An account has one address per day, the least of that day's lines, so even the largest
     account brings no more rows into its window than the calendar has days.
     """
-    in_turn = "OVER (PARTITION BY customer_id_raw ORDER BY order_date)"
+    in_turn = Window.partitionBy("customer_id_raw").orderBy("order_date")
     return (
         kept_lines(bronze)
-        .where(f"customer_id_raw IS NOT NULL AND order_date IS NOT NULL AND {HAS_FULL_ADDRESS}")
+        .where("customer_id_raw IS NOT NULL AND order_date IS NOT NULL")
+        .where(has_full_address())
         .groupBy("customer_id_raw", "order_date")
-        .agg(*named(address="min(struct(city, postal_code))"))
-        .selectExpr("*", f"address IS DISTINCT FROM lag(address) {in_turn} AS has_moved")
-        .where("has_moved")
-        .selectExpr(
+        .agg(F.min(F.struct("city", "postal_code")).alias("address"))
+        .withColumn("address_before", F.lag("address").over(in_turn))
+        .where("address IS DISTINCT FROM address_before")
+        .select(
             "customer_id_raw",
-            f"row_number() {in_turn} AS version",
+            F.row_number().over(in_turn).alias("version"),
             "address.*",
-            "order_date AS valid_from",
-            f"lead(order_date) {in_turn} AS valid_to",
+            F.col("order_date").alias("valid_from"),
+            F.lead("order_date").over(in_turn).alias("valid_to"),
         )
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
@@ -47,39 +49,37 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
     sightings = materialize(
         kept_lines(bronze)
         .where("customer_id_raw IS NOT NULL")
-        .groupBy(
-            "customer_id_raw", "customer_name", "city", "postal_code", *named(links=HAS_FULL_IDENTITY)
-        )
-        .agg(*named(sales="sum(sales_amount)"))
-        .selectExpr("customer_id_raw AS node", f"if(links, {CUSTOMER_KEY}, NULL) AS key", "sales")
+        .groupBy("customer_id_raw", *CUSTOMER_IDENTITY, has_full_identity().alias("links"))
+        .agg(F.sum("sales_amount").alias("sales"))
+        .select("customer_id_raw", F.when(F.col("links"), customer_key()).alias("key"), "sales")
     )
     keyed = sightings.where("key IS NOT NULL")
     shared_keys = (
-        keyed.groupBy("key").agg(*named(b="min(node)", greatest="max(node)")).where("b < greatest")
+        keyed.groupBy("key")
+        .agg(F.min("customer_id_raw").alias("b"), varies("customer_id_raw").alias("is_shared"))
+        .where("is_shared")
     )
-    links = lookup(keyed, shared_keys, "key", "inner").selectExpr("node AS a", "b")
+    links = lookup(keyed, shared_keys, "key", "inner").withColumnRenamed("customer_id_raw", "a")
+    components = connected_components(links).withColumnRenamed("node", "customer_id_raw")
 
     accounts = materialize(
-        sightings.groupBy("node")
-        .agg(*named(sales="sum(sales)"))
-        .join(connected_components(links), "node", "left")
-        .selectExpr("node AS customer_id_raw", "coalesce(component, node) AS component", "sales")
+        sightings.groupBy("customer_id_raw")
+        .agg(F.sum("sales").alias("sales"))
+        .join(components, "customer_id_raw", "left")
+        .withColumn("component", F.coalesce("component", "customer_id_raw"))
     )
     clusters = accounts.groupBy("component").agg(
-        *named(
-            cluster_id="min(customer_id_raw)",
-            cluster_size="count(*)",
-            cluster_spend=money_sum("sales"),
-        )
+        F.min("customer_id_raw").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        money_sum("sales").alias("cluster_spend"),
     )
     return lookup(accounts, clusters, "component", "inner").drop("component", "sales")
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history dimension of account addresses and return it."""
-    table = Warehouse.temporary(spark).table("silver", "dim_customer_address_history")
-    table.overwrite(address_history(read_table(spark, data_dir, "raw_order_lines")))
-    return table.read()
+    history = address_history(read_table(spark, data_dir, "raw_order_lines"))
+    return Warehouse.temporary(spark).save("silver", "dim_customer_address_history", history)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,20 @@
 """The KPI card, computed ahead for every setting of the dashboard's filters."""
 
-from itertools import product
+from itertools import compress, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DELIVERY_DAYS, ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.money import REPORTED_LINE_MARGIN, money_sum
+from tillstar.functions.dates import delivery_days, order_year
+from tillstar.functions.money import money_sum, reported_line_margin
 from tillstar.plans.dimensions import with_customer, with_product
-from tillstar.plans.gold import publish
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.warehouse import Warehouse
 
 # Each filter, and the flag that is true where it is not set.
 SLICERS = {"order_year": "all_years", "region": "all_regions", "product_category": "all_categories"}
-_ADDITIVE = {
-    "sales": "sum(sales_amount)",
-    "profit": "sum(profit_amount)",
-    "margins": "sum(margin)",
-    "with_margin": "count(margin)",
-    "days": f"sum({DELIVERY_DAYS})",
-    "with_days": f"count({DELIVERY_DAYS})",
-}
+# The filters that can be set together, in the order of `grouping_id()`.
+_SETTINGS = [list(compress(SLICERS, on)) for on in product((True, False), repeat=len(SLICERS))]
 
 
 def slicer_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,45 +26,57 @@ def slicer_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """
     lines = with_customer(fact, customers, "region")
     lines = with_product(lines, products, "product_category", keys_from=fact)
-    cell = f"struct({ORDER_YEAR} AS order_year, region, product_category) AS cell"
-    # Listed in the order of grouping_id(), whose set bits stand for the columns left out.
-    credits = {
-        f"orders_{number}": f"count_if(order_id IS NOT NULL AND {_is_first_cell(kept)})"
-        for number, kept in enumerate(product((True, False), repeat=len(SLICERS)))
+    additive = {
+        "sales": F.sum("sales_amount"),
+        "profit": F.sum("profit_amount"),
+        "margins": F.sum("profit_margin_pct"),
+        "with_margin": F.count("profit_margin_pct"),
+        "days": F.sum("delivery_days"),
+        "with_days": F.count("delivery_days"),
     }
+    credits = {f"orders_{n}": F.count_if(_is_credited(kept)) for n, kept in enumerate(_SETTINGS)}
+    # However many lines an order has, here it has no more rows than the cube has cells.
+    cells_of_order = F.collect_list(F.struct(*SLICERS)).over(Window.partitionBy("order_id"))
     cells = (
-        lines.selectExpr("*", cell, f"{REPORTED_LINE_MARGIN} AS margin")
-        .groupBy("order_id", "cell")
-        .agg(*named(**_ADDITIVE))
-        # However many lines an order has, here it has no more rows than the cube has cells.
-        .selectExpr("*", "collect_list(cell) OVER (PARTITION BY order_id) AS order_cells")
-        .groupBy("cell")
-        .agg(*named(**{name: f"sum({name})" for name in _ADDITIVE}, **credits))
-    )
-    return (
-        cells.selectExpr("cell.*", *_ADDITIVE, *credits)
-        .cube(*SLICERS)
+        lines.select("*", order_year(), reported_line_margin(), delivery_days())
+        .groupBy("order_id", *SLICERS)
+        .agg(*(total.alias(name) for name, total in additive.items()))
+        .withColumn("cells", cells_of_order)
+        .withColumn("lesser_cells", F.filter("cells", lambda cell: cell < F.struct(*SLICERS)))
+        .groupBy(*SLICERS)
         .agg(
-            *named(**{flag: f"grouping({name}) = 1" for name, flag in SLICERS.items()}),
-            *named(
-                total_revenue=money_sum("sales"),
-                total_profit=money_sum("profit"),
-                avg_profit_margin_pct="try_divide(sum(margins), sum(with_margin))",
-                total_orders=f"array({', '.join(f'sum({c})' for c in credits)})[grouping_id()]",
-                avg_delivery_days="try_divide(sum(days), sum(with_days))",
-            ),
+            *(F.sum(name).alias(name) for name in additive),
+            *(count.alias(name) for name, count in credits.items()),
         )
-        .selectExpr(*SLICERS.values(), f"* EXCEPT ({', '.join(SLICERS.values())})")
+    )
+    kpis = {
+        "total_revenue": money_sum("sales"),
+        "total_profit": money_sum("profit"),
+        "avg_profit_margin_pct": F.try_divide(F.sum("margins"), F.sum("with_margin")),
+        "total_orders": F.array(*map(F.sum, credits))[F.grouping_id().cast("int")],
+        "avg_delivery_days": F.try_divide(F.sum("days"), F.sum("with_days")),
+    }
+    flags = {flag: F.grouping(name) == 1 for name, flag in SLICERS.items()}
+    return (
+        cells.cube(*SLICERS)
+        .agg(*(value.alias(name) for name, value in (flags | kpis).items()))
+        .select(*flags, *SLICERS, *kpis)
     )
 
 
-def _is_first_cell(kept: tuple[bool, ...]) -> str:
+def _is_credited(kept: list[str]) -> Column:
     """Whether no lesser cell of the same order agrees with this one in the kept columns."""
-    agrees = (f"other.{name} <=> cell.{name}" for name, keep in zip(SLICERS, kept) if keep)
-    return f"NOT exists(order_cells, other -> {' AND '.join(['other < cell', *agrees])})"
+
+    def agrees(cell: Column) -> Column:
+        same = F.lit(True)
+        for name in kept:
+            same &= cell[name].eqNullSafe(F.col(name))
+        return same
+
+    return F.isnotnull("order_id") & ~F.exists("lesser_cells", agrees)
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the KPI cube as a serving table and return it."""
     tables = read_tables(spark, data_dir, "fact_orders", "dim_customers", "dim_products")
-    return publish(Warehouse.temporary(spark), "agg_kpi_cube", slicer_cube(*tables))
+    return Warehouse.temporary(spark).save("gold", "agg_kpi_cube", slicer_cube(*tables))

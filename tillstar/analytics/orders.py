@@ -1,13 +1,14 @@
 """Whole orders: their header rows, their sequence per customer, and a sample for auditors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.money import SALES_AND_PROFIT, cents, money_sum
+from tillstar.functions.aggregates import varies
+from tillstar.functions.dates import order_year
+from tillstar.functions.money import cents, money_sum
 from tillstar.operators.joins import lookup, lookup_group
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.running import SortedRanges, max_before, running_sum
+from tillstar.operators.running import SortedRanges, max_before, position, running_sum
 from tillstar.plans.dimensions import with_customer
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
@@ -15,25 +16,21 @@ from tillstar.sources.scratch import materialize
 
 def order_headers(fact: DataFrame) -> DataFrame:
     """One row per order, with totals, fulfilment time and flags for lines that disagree."""
-
-    def varies(*names: str) -> str:
-        # Comparing extremes spares a distinct count, and its copy of the rows, per column.
-        return "(" + " OR ".join(f"min({name}) != max({name})" for name in names) + ") IS TRUE"
-
+    ordered, shipped = F.min("order_date"), F.max("ship_date")
+    disagrees = varies("customer_key") | varies("order_date") | varies("shipping_mode")
     return (
         fact.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                product_count="count(DISTINCT product_key)",
-                order_date="min(order_date)",
-                last_ship_date="max(ship_date)",
-                fulfilment_days="datediff(max(ship_date), min(order_date))",
-                **SALES_AND_PROFIT,
-                is_split=varies("ship_date"),
-                is_inconsistent=varies("customer_key", "order_date", "shipping_mode"),
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("product_key").alias("product_count"),
+            ordered.alias("order_date"),
+            shipped.alias("last_ship_date"),
+            F.datediff(shipped, ordered).alias("fulfilment_days"),
+            money_sum("sales_amount").alias("total_sales"),
+            money_sum("profit_amount").alias("total_profit"),
+            varies("ship_date").alias("is_split"),
+            disagrees.alias("is_inconsistent"),
         )
     )
 
@@ -46,27 +43,27 @@ def orders_in_sequence(fact: DataFrame) -> DataFrame:
     orders = (
         fact.where("order_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("customer_key", "order_id")
-        .agg(*named(order_date="min(order_date)", order_sales=money_sum("sales_amount")))
-        .selectExpr("*", f"{ORDER_YEAR} AS order_year")
+        .agg(F.min("order_date").alias("order_date"), money_sum("sales_amount").alias("sales"))
+        .select("*", order_year())
     )
     customer, customer_year = ["customer_key"], ["customer_key", "order_year"]
     return (
         SortedRanges(orders, [*customer_year, "order_date", "order_id"])
         .running(
-            order_number=running_sum("1", customer),
+            order_number=position(customer),
             previous_date=max_before("order_date", customer),
-            lifetime=running_sum("order_sales", customer),
-            year_to_date=running_sum("order_sales", customer_year),
+            lifetime=running_sum("sales", customer),
+            year_to_date=running_sum("sales", customer_year),
         )
-        .selectExpr(
+        .select(
             "customer_key",
             "order_id",
             "order_date",
             "order_number",
-            "datediff(order_date, previous_date) AS days_since_previous",
-            "order_sales",
-            f"{cents('lifetime')} AS lifetime_spend",
-            f"{cents('year_to_date')} AS year_to_date_spend",
+            F.datediff("order_date", "previous_date").alias("days_since_previous"),
+            F.col("sales").alias("order_sales"),
+            cents("lifetime").alias("lifetime_spend"),
+            cents("year_to_date").alias("year_to_date_spend"),
         )
     )
 
@@ -77,29 +74,30 @@ def audit_sample(fact: DataFrame, customers: DataFrame, per_stratum: int = 20) -
     The orders with the least hashes are drawn, so the same data always gives the same sample.
     """
     stratum = ("region", "order_year")
-    lines = fact.where("order_id IS NOT NULL").selectExpr("*", f"{ORDER_YEAR} AS order_year")
+    lines = fact.where("order_id IS NOT NULL").select("*", order_year())
     orders = (
         with_customer(lines, customers, "region")
-        .selectExpr(f"struct({', '.join(stratum)}) AS stratum", "order_id")
+        .select(F.struct(*stratum).alias("stratum"), "order_id")
         .distinct()
     )
-    sizes = orders.groupBy("stratum").agg(*named(stratum_orders="count(*)"))
+    sizes = orders.groupBy("stratum").agg(F.count("*").alias("stratum_orders"))
     drawn = materialize(
-        top_per_group(orders, ["stratum"], per_stratum, "sha2(order_id, 256)")
+        top_per_group(orders, ["stratum"], per_stratum, F.sha2("order_id", 256))
         .join(sizes, "stratum")
-        .selectExpr("stratum.*", "order_id", "stratum_orders")
+        .select("stratum.*", "order_id", "stratum_orders")
     )
     # Narrowed to the drawn orders first, only a handful of lines meet the customers again.
     candidates = lookup(lines, drawn.select("order_id"), "order_id", "left_semi")
     located = with_customer(candidates, customers, "region")
-    return lookup_group(located, drawn, [*stratum, "order_id"]).selectExpr(
+    weight = F.col("stratum_orders") / F.least("stratum_orders", F.lit(per_stratum))
+    return lookup_group(located, drawn, [*stratum, "order_id"]).select(
         *stratum,
         "order_id",
         "row_id",
         "sales_amount",
         "profit_amount",
         "stratum_orders",
-        f"stratum_orders / least(stratum_orders, {per_stratum}) AS weight",
+        weight.alias("weight"),
     )
 
 

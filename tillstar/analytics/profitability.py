@@ -1,10 +1,18 @@
 """Where margin is made and lost: by sub-category, discount, product and single line."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillstar.functions.dates import ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.money import LINE_MARGIN, MARGIN_OF_TOTALS, SALES_AND_PROFIT, money_sum
+from pyspark.sql import functions as F
+
+from tillstar.functions.aggregates import rollup_depth, sum_if
+from tillstar.functions.dates import order_year
+from tillstar.functions.money import (
+    cents,
+    has_margin,
+    line_totals,
+    margin_of_totals,
+    margin_pct,
+    money_sum,
+)
 from tillstar.functions.parsing import is_finite, read_number
 from tillstar.operators.joins import lookup_group
 from tillstar.operators.quantiles import exact_quantiles
@@ -15,93 +23,97 @@ from tillstar.schemas import RAW_COLUMNS, SUB_CATEGORY
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 
-_DISCOUNT_BAND = """CASE
-    WHEN discount_rate < 0 THEN 'unknown'
-    WHEN discount_rate = 0 THEN 'none'
-    WHEN discount_rate <= 0.2D THEN 'low'
-    WHEN discount_rate <= 0.4D THEN 'medium'
-    WHEN discount_rate <= 1 THEN 'high'
-    ELSE 'unknown' END"""
+# The greatest discount rate of each band.
+DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4, "high": 1.0}
 
 
 def drill_down(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals by year, category and sub-category (``depth`` 3), with subtotals up to depth 0."""
+    """Totals by year, category and sub-category (``depth`` 3), with subtotals up to depth 0.
+
+    The subtotals are rolled up from the finest totals, so lines are not copied once per depth.
+    """
     levels = ("order_year", *SUB_CATEGORY)
-    depth = " - ".join([str(len(levels)), *(f"grouping({name})" for name in levels)])
+    totals = {
+        "line_count": F.sum("lines"),
+        "total_sales": money_sum("sales"),
+        "total_profit": money_sum("profit"),
+    }
     return (
         with_product(fact, products, *SUB_CATEGORY)
-        .selectExpr("*", f"{ORDER_YEAR} AS order_year")
+        .groupBy(order_year(), *SUB_CATEGORY)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sales_amount").alias("sales"),
+            F.sum("profit_amount").alias("profit"),
+        )
         .rollup(*levels)
-        .agg(*named(depth=depth, line_count="count(*)", **SALES_AND_PROFIT))
-        .selectExpr("depth", "* EXCEPT (depth)", f"{MARGIN_OF_TOTALS} AS profit_margin_pct")
+        .agg(rollup_depth(*levels), *(total.alias(name) for name, total in totals.items()))
+        .select("depth", *levels, *totals, margin_of_totals())
     )
 
 
 def by_discount_band(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Margin and loss-making lines of each sub-category at each depth of discount."""
+    rate = F.col("discount_rate")
+    band = F.when(rate < 0, "unknown")
+    for name, greatest in DISCOUNT_BANDS.items():
+        band = band.when(rate <= greatest, name)
+    lines, *amounts = line_totals()
     return (
         with_product(fact, products, *SUB_CATEGORY)
-        .groupBy(*SUB_CATEGORY, *named(discount_band=_DISCOUNT_BAND))
-        .agg(
-            *named(line_count="count(*)", loss_lines="count_if(profit_amount < 0)"),
-            *named(**SALES_AND_PROFIT),
-        )
-        .selectExpr("*", f"{MARGIN_OF_TOTALS} AS profit_margin_pct")
+        .groupBy(*SUB_CATEGORY, band.otherwise("unknown").alias("discount_band"))
+        .agg(lines, F.count_if(F.col("profit_amount") < 0).alias("loss_lines"), *amounts)
+        .select("*", margin_of_totals())
     )
 
 
 def worst_products(fact: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The products that lose each sub-category the most. Only losers reach the dimension join."""
-    losers = (
-        fact.where("product_key IS NOT NULL")
-        .groupBy("product_key")
-        .agg(*named(line_count="count(*)", **SALES_AND_PROFIT))
-        .where("total_profit < 0")
+    totals = fact.where("product_key IS NOT NULL").groupBy("product_key").agg(*line_totals())
+    losers = with_product(
+        totals.where("total_profit < 0"), products, "product_name", *SUB_CATEGORY, keys_from=fact
     )
-    described = with_product(losers, products, "product_name", *SUB_CATEGORY, keys_from=fact)
-    return top_per_group(described, SUB_CATEGORY, count, "total_profit, product_key").selectExpr(
-        *SUB_CATEGORY, "rank", "product_key", "product_name", "line_count", *SALES_AND_PROFIT
+    return top_per_group(losers, SUB_CATEGORY, count, "total_profit", "product_key").select(
+        *SUB_CATEGORY, "rank", "product_key", "product_name", *totals.columns[1:]
     )
 
 
-def margin_outliers(fact: DataFrame, products: DataFrame, spreads: int = 3) -> DataFrame:
+def margin_outliers(fact: DataFrame, products: DataFrame, spreads: float = 3) -> DataFrame:
     """Lines whose margin is over ``spreads`` interquartile ranges outside their sub-category's."""
-    priced = fact.where(
-        f"sales_amount > 0 AND {is_finite('sales_amount')} AND {is_finite('profit_amount')}"
-    )
-    lines = with_product(priced, products, *SUB_CATEGORY).selectExpr(
+    lines = with_product(fact.where(has_margin()), products, *SUB_CATEGORY).select(
         "row_id",
         "order_id",
         *SUB_CATEGORY,
         "sales_amount",
         "profit_amount",
-        f"{LINE_MARGIN} AS margin_pct",
+        margin_pct().alias("margin_pct"),
     )
     percents = {"lower_quartile": 25, "upper_quartile": 75}
     quartiles = exact_quantiles(lines, SUB_CATEGORY, "margin_pct", percents).drop("row_count")
-    reach = f"{spreads} * (upper_quartile - lower_quartile)"
+    margin, lower, upper = map(F.col, ("margin_pct", *percents))
+    reach = spreads * (upper - lower)
     return lookup_group(lines, materialize(quartiles), SUB_CATEGORY).where(
-        f"margin_pct < lower_quartile - {reach} OR margin_pct > upper_quartile + {reach}"
+        (margin < lower - reach) | (margin > upper + reach)
     )
 
 
 def return_rates(bronze: DataFrame) -> DataFrame:
     """Units sold and returned, and sales before and after refunds. Resent rows count once."""
+    units = F.col("quantity")
+    sold, returned = sum_if(units > 0, "quantity"), F.abs(sum_if(units < 0, "quantity"))
     return (
         raw_lines(bronze)
-        .selectExpr(*RAW_COLUMNS)
+        .select(*RAW_COLUMNS)
         .distinct()
-        .selectExpr("*", f"{read_number('quantity')} AS units", f"{read_number('sales')} AS amount")
-        .where(f"units != 0 AND {is_finite('units')}")
+        .withColumns({name: read_number(F.col(name)) for name in ("quantity", "sales")})
+        .where((units != 0) & is_finite(units))
         .groupBy("category", "sub_category")
         .agg(
-            *named(
-                sold_units="sum(greatest(units, 0))",
-                returned_units="sum(greatest(-units, 0))",
-                return_rate="try_divide(sum(greatest(-units, 0)), sum(greatest(units, 0)))",
-                gross_sales=money_sum("if(units > 0, amount, NULL)"),
-                net_sales=money_sum("amount"),
-            )
+            sold.alias("sold_units"),
+            returned.alias("returned_units"),
+            F.try_divide(returned, sold).alias("return_rate"),
+            cents(sum_if(units > 0, "sales")).alias("gross_sales"),
+            money_sum("sales").alias("net_sales"),
         )
     )
 

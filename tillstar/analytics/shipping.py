@@ -1,10 +1,11 @@
 """How long shipping takes, where it is slow, and what is waiting to go out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DELIVERY_DAYS, ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.money import reversible, reversible_cents, reversible_sum
+from tillstar.functions.aggregates import sum_if
+from tillstar.functions.balances import balance_cents, balance_entry, balance_sum
+from tillstar.functions.dates import delivery_days, order_year
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.summaries import stack
 from tillstar.plans.dimensions import with_customer
@@ -16,10 +17,8 @@ LATE_AFTER_DAYS = 2
 
 
 def shipped_lines(fact: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Lines with plausible dates, with ``delivery_days``, ``order_year`` and customer attributes."""
-    lines = fact.where("ship_date >= order_date").selectExpr(
-        "*", f"{DELIVERY_DAYS} AS delivery_days", f"{ORDER_YEAR} AS order_year"
-    )
+    """Lines with plausible dates, with their days to ship, order year and customer attributes."""
+    lines = fact.where("ship_date >= order_date").select("*", delivery_days(), order_year())
     return with_customer(lines, customers, *attributes)
 
 
@@ -40,22 +39,22 @@ def slow_states(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Lines are first counted per state, mode and duration. Both windows run over such counts,
     whose number follows the map and not the sales.
     """
-    in_mode = "OVER (PARTITION BY shipping_mode)"
+    lines, days, expected = F.col("count"), F.col("delivery_days"), F.col("expected")
+    in_mode = Window.partitionBy("shipping_mode")
+    excess = F.round(F.col("average_days") - F.col("expected_days"), 4)
     return (
         shipped_lines(fact, customers, "region", "state")
-        .groupBy("region", "state", "shipping_mode", "delivery_days")
-        .agg(*named(lines="count(*)"))
-        .selectExpr("*", f"sum(lines * delivery_days) {in_mode} / sum(lines) {in_mode} AS expected")
+        .groupBy("region", "state", "shipping_mode", days)
+        .count()
+        .withColumn("expected", F.sum(lines * days).over(in_mode) / F.sum(lines).over(in_mode))
         .groupBy("region", "state")
         .agg(
-            *named(
-                line_count="sum(lines)",
-                average_days="sum(lines * delivery_days) / sum(lines)",
-                expected_days="sum(lines * expected) / sum(lines)",
-                late_lines=f"sum(if(delivery_days > expected + {LATE_AFTER_DAYS}, lines, 0))",
-            )
+            F.sum(lines).alias("line_count"),
+            (F.sum(lines * days) / F.sum(lines)).alias("average_days"),
+            (F.sum(lines * expected) / F.sum(lines)).alias("expected_days"),
+            sum_if(days > expected + LATE_AFTER_DAYS, "count").alias("late_lines"),
         )
-        .selectExpr("*", "rank() OVER (ORDER BY round(average_days - expected_days, 4) DESC) AS rank")
+        .withColumn("rank", F.rank().over(Window.orderBy(excess.desc())))
     )
 
 
@@ -68,28 +67,33 @@ def backlog(fact: DataFrame, customers: DataFrame) -> DataFrame:
     spans = materialize(
         with_customer(fact.where("ship_date > order_date"), customers, "region")
         .groupBy("region", "order_date", "ship_date")
-        .agg(*named(lines="count(*)", sales="sum(sales_amount)"))
+        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"))
     )
-    movements = spans.selectExpr(
-        "*", "stack(2, order_date, 1, ship_date, -1) AS (calendar_date, sign)"
-    ).selectExpr(
-        "region", "calendar_date", "sign * lines AS lines", f"{reversible('sales', 'sign')} AS sales"
+    ends = spans.selectExpr("*", "stack(2, order_date, 1, ship_date, -1) AS (calendar_date, sign)")
+    movements = ends.select(
+        "region",
+        "calendar_date",
+        (ends.sign * ends.lines).alias("lines"),
+        balance_entry("sales", ends.sign).alias("sales"),
     )
-    so_far = "OVER (PARTITION BY region ORDER BY calendar_date)"
+    so_far = Window.partitionBy("region").orderBy("calendar_date")
     return (
         stack(movements, _oldest_open_order(spans))
         .groupBy("region", "calendar_date")
-        .agg(*named(lines="sum(lines)", sales=reversible_sum("sales"), oldest="min(oldest)"))
-        .selectExpr(
-            "*", f"sum(lines) {so_far} AS open_lines", f"{reversible_sum('sales', so_far)} AS open"
+        .agg(
+            F.sum("lines").alias("lines"),
+            balance_sum("sales").alias("sales"),
+            F.min("oldest").alias("oldest"),
         )
+        .withColumn("open_lines", F.sum("lines").over(so_far))
+        .withColumn("open_balance", balance_sum("sales", so_far))
         .where("open_lines > 0")
-        .selectExpr(
+        .select(
             "region",
             "calendar_date",
             "open_lines",
-            f"{reversible_cents('open')} AS open_sales",
-            "datediff(calendar_date, oldest) AS oldest_age_days",
+            balance_cents("open_balance").alias("open_sales"),
+            F.datediff("calendar_date", "oldest").alias("oldest_age_days"),
         )
     )
 
@@ -99,18 +103,15 @@ def _oldest_open_order(spans: DataFrame) -> DataFrame:
 
     An order day is the oldest from when all earlier ones have shipped until it has itself.
     """
-    earlier_shipped = """max(shipped) OVER (PARTITION BY region ORDER BY order_date
-                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    in_turn = Window.partitionBy("region").orderBy("oldest")
+    earlier_shipped = F.max("shipped").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    days = F.sequence("oldest_from", F.date_sub("shipped", 1))
     return (
-        spans.groupBy("region", "order_date")
-        .agg(*named(shipped="max(ship_date)"))
-        .selectExpr("*", f"greatest(order_date, {earlier_shipped}) AS oldest_from")
+        spans.groupBy("region", F.col("order_date").alias("oldest"))
+        .agg(F.max("ship_date").alias("shipped"))
+        .withColumn("oldest_from", F.greatest("oldest", earlier_shipped))
         .where("oldest_from < shipped")
-        .selectExpr(
-            "region",
-            "order_date AS oldest",
-            "explode(sequence(oldest_from, date_sub(shipped, 1))) AS calendar_date",
-        )
+        .select("region", "oldest", F.explode(days).alias("calendar_date"))
     )
 
 

@@ -1,14 +1,14 @@
 """Estimates from small mergeable sketches, where exact answers would need a large shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_MONTH
-from tillstar.functions.expressions import named
+from tillstar.functions.aggregates import rollup_depth
+from tillstar.functions.dates import order_month
 from tillstar.functions.money import money_sum
 from tillstar.functions.parsing import is_finite
 from tillstar.plans.cleaning import kept_lines
 from tillstar.plans.dimensions import with_customer
-from tillstar.plans.gold import publish
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ from tillstar.sources.warehouse import Warehouse
 _HLL_BITS = 15
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 5000
-_PERCENTILES = (25, 50, 75, 90, 99)
+_PERCENTILES = [25, 50, 75, 90, 99]
 # Each slice of the input reports this many products out of four times as many counters. Summed
 # over the slices, a product's count is then off by less than 0.04% of all lines.
 _SLICES = 256
@@ -26,56 +26,51 @@ _REPORTED_PER_SLICE = 5000
 
 def monthly_sketches(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines per region and month, with sketches of the distinct orders and customers."""
+
+    def sketch(name: str) -> Column:
+        # Given the text itself, the sketch would not count an empty one.
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _HLL_BITS)
+
     return (
         with_customer(fact.where("order_date IS NOT NULL"), customers, "region")
-        .groupBy("region", *named(order_month=ORDER_MONTH))
+        .groupBy("region", order_month())
         .agg(
-            *named(
-                line_count="count(*)",
-                orders=f"hll_sketch_agg(xxhash64(order_id), {_HLL_BITS}) "
-                "FILTER (WHERE order_id IS NOT NULL)",
-                customers=f"hll_sketch_agg(xxhash64(customer_key), {_HLL_BITS}) "
-                "FILTER (WHERE customer_key IS NOT NULL)",
-            )
+            F.count("*").alias("line_count"),
+            sketch("order_id").alias("orders"),
+            sketch("customer_key").alias("customers"),
         )
     )
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct counts per month (``depth`` 2), region (1) and overall (0), from sketches alone."""
+    levels = ("region", "order_month")
     return (
-        sketches.rollup("region", "order_month")
+        sketches.rollup(*levels)
         .agg(
-            *named(
-                depth="2 - grouping(region) - grouping(order_month)",
-                line_count="sum(line_count)",
-                approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
-                approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
-            )
+            rollup_depth(*levels),
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
-        .selectExpr("depth", "* EXCEPT (depth)")
+        .select("depth", *levels, "line_count", "approx_orders", "approx_customers")
     )
 
 
 def order_value_quantiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Percentiles of the order value in each customer segment."""
-    lines = fact.where(f"order_id IS NOT NULL AND {is_finite('sales_amount')}")
-    shares = ", ".join(f"{percent / 100}D" for percent in _PERCENTILES)
+    lines = fact.where(F.isnotnull("order_id") & is_finite("sales_amount"))
+    shares = [percent / 100 for percent in _PERCENTILES]
+    estimates = F.percentile_approx("value", shares, _QUANTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(_PERCENTILES), "estimates")
     return (
         with_customer(lines, customers, "customer_segment")
         .groupBy("customer_segment", "order_id")
-        .agg(*named(value=money_sum("sales_amount")))
+        .agg(money_sum("sales_amount").alias("value"))
         .groupBy("customer_segment")
-        .agg(
-            *named(
-                order_count="count(*)",
-                estimates=f"percentile_approx(value, array({shares}), {_QUANTILE_ACCURACY})",
-            )
-        )
-        .selectExpr(
-            "*", f"inline(arrays_zip(array{_PERCENTILES}, estimates)) AS (percentile, order_value)"
-        )
-        .selectExpr("customer_segment", "percentile", "order_count", "order_value")
+        .agg(F.count("*").alias("order_count"), estimates.alias("estimates"))
+        .select("*", F.explode(by_percentile).alias("percentile", "order_value"))
+        .select("customer_segment", "percentile", "order_count", "order_value")
     )
 
 
@@ -83,28 +78,31 @@ def best_sellers(bronze: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Products estimated to be on ``min_share`` of the sold lines, from one pass over them.
 
     With the default, every product on 0.5% of the lines is reported and none on less than 0.4%.
+    Sketches are merged slice by slice, so that no single task has to merge those of all others.
     """
-    sketch = f"approx_top_k(product_id_raw, {_REPORTED_PER_SLICE}, {4 * _REPORTED_PER_SLICE})"
+    reported, counters = F.lit(_REPORTED_PER_SLICE), F.lit(4 * _REPORTED_PER_SLICE)
+    frequent = F.call_function("approx_top_k", F.col("product_id_raw"), reported, counters)
     slices = materialize(
         kept_lines(bronze)
         .where("product_id_raw IS NOT NULL")
-        .selectExpr("product_id_raw", f"spark_partition_id() % {_SLICES} AS slice")
+        .select("product_id_raw", (F.spark_partition_id() % _SLICES).alias("slice"))
         .groupBy("slice")
-        .agg(*named(lines="count(*)", frequent=sketch))
+        .agg(F.count("*").alias("lines"), frequent.alias("frequent"))
     )
     return (
-        slices.selectExpr("inline(frequent) AS (product_id, estimate)")
+        slices.select(F.inline("frequent").alias("product_id", "estimate"))
         .groupBy("product_id")
-        .agg(*named(approx_lines="sum(estimate)"))
-        .withColumn("total_lines", slices.selectExpr("sum(lines)").scalar())
-        .where(f"approx_lines >= {min_share}D * total_lines")
+        .agg(F.sum("estimate").alias("approx_lines"))
+        .withColumn("total_lines", slices.select(F.sum("lines")).scalar())
+        .where(F.col("approx_lines") >= min_share * F.col("total_lines"))
     )
 
 
 def approx_distinct_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sketches per region and month, and answer all depths from that table."""
     sketches = monthly_sketches(*read_tables(spark, data_dir, "fact_orders", "dim_customers"))
-    return distinct_counts(publish(Warehouse.temporary(spark), "agg_monthly_sketches", sketches))
+    saved = Warehouse.temporary(spark).save("gold", "agg_monthly_sketches", sketches)
+    return distinct_counts(saved)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

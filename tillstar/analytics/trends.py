@@ -1,10 +1,11 @@
 """Sales over time. Lines are summed per period first, so windows only see the calendar."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_MONTH
-from tillstar.functions.expressions import named
-from tillstar.functions.money import cents, money_sum
+from tillstar.functions.aggregates import sum_if
+from tillstar.functions.dates import order_month
+from tillstar.functions.money import cents
 from tillstar.operators.gaps import fill_periods
 from tillstar.operators.joins import lookup
 from tillstar.plans.dimensions import with_customer, with_product
@@ -13,81 +14,75 @@ from tillstar.sources.inputs import read_tables
 
 def monthly_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Gapless monthly sales per category, to date in the year and against earlier months."""
-    dated = fact.where("order_date IS NOT NULL").selectExpr("*", f"{ORDER_MONTH} AS order_month")
     monthly = (
-        with_product(dated, products, "product_category")
-        .groupBy("product_category", "order_month")
-        .agg(*named(sales="sum(sales_amount)"))
+        with_product(fact.where("order_date IS NOT NULL"), products, "product_category")
+        .groupBy("product_category", order_month())
+        .agg(F.sum("sales_amount").alias("sales"))
     )
-    span = dated.selectExpr("min(order_month) AS earliest", "max(order_month) AS latest")
-    by_month = "OVER (PARTITION BY product_category ORDER BY order_month)"
-    in_year = "OVER (PARTITION BY product_category, year(order_month) ORDER BY order_month)"
+    by_month = Window.partitionBy("product_category").orderBy("order_month")
+    in_year = Window.partitionBy("product_category", F.year("order_month")).orderBy("order_month")
+    now, a_year_ago = F.col("total_sales"), F.col("previous_year_sales")
     return (
-        fill_periods(monthly, ["product_category"], "order_month", "MONTH", span)
-        .selectExpr("*", f"{cents('sales')} AS total_sales")
-        .selectExpr(
-            "* EXCEPT (sales)",
-            f"{cents(f'sum(sales) {in_year}')} AS year_to_date_sales",
-            f"lag(total_sales, 1) {by_month} AS previous_month_sales",
-            f"lag(total_sales, 12) {by_month} AS previous_year_sales",
-        )
-        .selectExpr(
-            "*",
-            """try_divide(100 * (total_sales - previous_year_sales), previous_year_sales)
-               AS year_over_year_pct""",
+        fill_periods(monthly, ["product_category"], "order_month", F.expr("INTERVAL 1 MONTH"))
+        .withColumn("total_sales", cents("sales"))
+        .select(
+            "product_category",
+            "order_month",
+            now,
+            cents(F.sum("sales").over(in_year)).alias("year_to_date_sales"),
+            F.lag(now, 1).over(by_month).alias("previous_month_sales"),
+            F.lag(now, 12).over(by_month).alias("previous_year_sales"),
         )
+        .withColumn("year_over_year_pct", F.try_divide(100 * (now - a_year_ago), a_year_ago))
     )
 
 
 def daily_trend(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Gapless daily sales per region, with averages over the last 7 and 28 days."""
-    dated = fact.where("order_date IS NOT NULL")
     daily = (
-        with_customer(dated, customers, "region")
-        .groupBy("region", *named(calendar_date="order_date"))
-        .agg(*named(lines="count(*)", sales="sum(sales_amount)"))
+        with_customer(fact.where("order_date IS NOT NULL"), customers, "region")
+        .groupBy("region", F.col("order_date").alias("calendar_date"))
+        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"))
     )
-    span = dated.selectExpr("min(order_date) AS earliest", "max(order_date) AS latest")
 
-    def trailing_average(days: int) -> str:
-        window = f"OVER (PARTITION BY region ORDER BY calendar_date ROWS {days - 1} PRECEDING)"
-        return f"{cents(f'sum(sales) {window}')} / count(*) {window} AS average_{days}_days"
+    def trailing_average(days: int) -> Column:
+        window = Window.partitionBy("region").orderBy("calendar_date").rowsBetween(1 - days, 0)
+        return cents(F.sum("sales").over(window)) / F.count("*").over(window)
 
-    return fill_periods(daily, ["region"], "calendar_date", "DAY", span).selectExpr(
+    return fill_periods(daily, ["region"], "calendar_date", F.expr("INTERVAL 1 DAY")).select(
         "region",
         "calendar_date",
-        "coalesce(lines, 0) AS line_count",
-        f"{cents('sales')} AS total_sales",
-        trailing_average(7),
-        trailing_average(28),
+        F.zeroifnull("lines").alias("line_count"),
+        cents("sales").alias("total_sales"),
+        trailing_average(7).alias("average_7_days"),
+        trailing_average(28).alias("average_28_days"),
     )
 
 
 def orders_and_shipments(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Lines and sales ordered and shipped per month. The calendar is joined to pairs of days."""
     day_pairs = fact.groupBy("order_date_key", "ship_date_key").agg(
-        *named(lines="count(*)", sales="sum(sales_amount)")
+        F.count("*").alias("lines"), F.sum("sales_amount").alias("sales")
     )
     for role in ("order", "ship"):
-        days = calendar.selectExpr(
-            f"date_key AS {role}_date_key",
-            f"struct(year, month_number) AS {role}_month",
-            f"is_weekend AS {role}_on_weekend",
-        )
+        days = calendar.select("date_key", F.struct("year", "month_number"), "is_weekend")
+        days = days.toDF(f"{role}_date_key", f"{role}_month", f"{role}_on_weekend")
         day_pairs = lookup(day_pairs, days, f"{role}_date_key", keys_from=fact)
+
+    sides = "stack(2, order_month, true, ship_month, false) AS (month, ordered)"
+    ordered, shipped = F.col("ordered"), ~F.col("ordered")
+    ships_later = F.col("ship_month") > F.col("order_month")
     return (
-        day_pairs.selectExpr("*", "stack(2, order_month, false, ship_month, true) AS (month, shipped)")
+        day_pairs.selectExpr("*", sides)
         .where("month IS NOT NULL")
         .groupBy("month.year", "month.month_number")
         .agg(
-            *named(
-                ordered_lines="sum(if(shipped, 0, lines))",
-                shipped_lines="sum(if(shipped, lines, 0))",
-                ordered_sales=money_sum("if(shipped, NULL, sales)"),
-                shipped_sales=money_sum("if(shipped, sales, NULL)"),
-                weekend_shipped_lines="sum(if(shipped AND ship_on_weekend, lines, 0))",
-                carried_over_lines="sum(if(NOT shipped AND ship_month > order_month, lines, 0))",
-            )
+            sum_if(ordered, "lines").alias("ordered_lines"),
+            sum_if(shipped, "lines").alias("shipped_lines"),
+            cents(sum_if(ordered, "sales")).alias("ordered_sales"),
+            cents(sum_if(shipped, "sales")).alias("shipped_sales"),
+            sum_if(shipped & F.col("ship_on_weekend"), "lines").alias("weekend_shipped_lines"),
+            sum_if(ordered & ships_later, "lines").alias("carried_over_lines"),
         )
     )
 

@@ -1 +1 @@
-"""Per-value business rules. Each takes and returns Spark SQL text, so all of it runs in the JVM."""
+"""Per-value business rules as Spark columns. All of them run in the JVM."""

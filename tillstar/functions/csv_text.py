@@ -6,49 +6,60 @@ These expressions find both per file; the values themselves are parsed by ``from
 
 from collections.abc import Iterable
 
-from tillstar.schemas import ddl
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillstar.schemas import STANDARD_HEADER, ddl
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for any field length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
-def header_record(content: str) -> str:
+def header_record(content: Column | str) -> Column:
     """The text of a file's first record, null if it has none."""
-    pattern = rf"\A(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+{_RECORD}"
-    return f"nullif(regexp_extract({content}, r'{pattern}', 1), '')"
+    first = F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+{_RECORD}", 1)
+    return F.nullif(first, F.lit(""))
 
 
-def data_records(content: str) -> str:
+def data_records(content: Column | str) -> Column:
     """The texts of the records after the header. Blank lines are no records."""
-    pattern = rf"(?:{_BYTE_ORDER_MARK})?+{_RECORD}(?:\r?\n|\z)"
-    records = f"array_remove(regexp_extract_all({content}, r'{pattern}', 1), '')"
-    return f"filter({records}, (record, position) -> position > 0)"
-
-
-def _raw_fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    lines = F.regexp_extract_all(content, F.lit(rf"{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n|\z)"))
+    return F.filter(F.array_remove(lines, ""), lambda _, position: position > 0)
 
 
-def field_count(record: str) -> str:
+def field_count(record: Column | str) -> Column:
     """How many fields a record has, empty ones included."""
-    return f"array_size({_raw_fields(record)})"
+    return F.array_size(_raw_fields(record))
 
 
-def clean_name(name: str) -> str:
+def clean_name(name: Column) -> Column:
     """A header name with white space trimmed and each inner space as an underscore."""
-    return rf"replace(regexp_replace({name}, r'(?U)\A\s+|\s+\z', ''), ' ', '_')"
+    return F.translate(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""), " ", "_")
 
 
-def header_names(record: str) -> str:
+def header_names(record: Column | str) -> Column:
     """The cleaned names in a header record; none for null."""
-    inner = """replace(substring(name, 2, length(name) - 2), '""', '"')"""
-    unquoted = f"""if(name LIKE '"%"', {inner}, name)"""
-    return f"coalesce(transform({_raw_fields(record)}, name -> {clean_name(unquoted)}), array())"
+    names = F.transform(_raw_fields(record), lambda field: clean_name(_unquoted(field)))
+    return F.coalesce(names, F.array())
+
+
+def standard_names() -> Column:
+    """The cleaned names of the standard header, as an array."""
+    return F.split(F.lit(",".join(STANDARD_HEADER)), ",")
 
 
-def parse_record(record: str, names: Iterable[str]) -> str:
+def parse_record(record: Column | str, names: Iterable[str]) -> Column:
     """A struct of untrimmed text. Empty or lacking fields are null; surplus ones are cut."""
     schema = ddl(dict.fromkeys(names, "string"))
-    return f"""from_csv({record}, '{schema}', map('escape', '"', 'mode', 'PERMISSIVE'))"""
+    return F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
+
+
+def _raw_fields(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

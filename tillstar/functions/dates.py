@@ -1,37 +1,54 @@
 """Calendar rules. None depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillstar.functions.keys import date_key
 
-DELIVERY_DAYS = "datediff(ship_date, order_date)"
-ORDER_YEAR = "year(order_date)"
-ORDER_MONTH = "trunc(order_date, 'month')"
+_SECONDS_PER_DAY = 86_400
+_SATURDAY = 5
+
+
+def delivery_days() -> Column:
+    """Days from order to shipment; negative if the dates are the wrong way round."""
+    return F.datediff("ship_date", "order_date").alias("delivery_days")
+
+
+def order_year() -> Column:
+    """The calendar year in which a line was ordered."""
+    return F.year("order_date").alias("order_year")
+
+
+def order_month() -> Column:
+    """The first day of the month in which a line was ordered."""
+    return F.trunc("order_date", "month").alias("order_month")
 
 
-def month_label(day: str) -> str:
+def month_label(day: Column | str) -> Column:
     """The month as a folder name: yyyy-MM, or ``undated``."""
-    return f"coalesce(date_format({day}, 'yyyy-MM'), 'undated')"
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
 
 
-def months_apart(later: str, earlier: str) -> str:
-    """Calendar months between two days."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+def month_index(day: Column | str) -> Column:
+    """Months since January of year 0, so that months can be subtracted."""
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: Column | str) -> Column:
     """The day on which a timestamp falls in UTC."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def calendar_attributes(day: str) -> dict[str, str]:
+def calendar_attributes(day: Column | str) -> dict[str, Column]:
     """The descriptive columns of the date dimension. Weeks are ISO weeks; years are not."""
     return {
         "date_key": date_key(day),
-        "year": f"year({day})",
-        "quarter": f"quarter({day})",
-        "month_number": f"month({day})",
-        "month_name": f"date_format({day}, 'MMMM')",
-        "week_of_year": f"weekofyear({day})",
-        "day_of_month": f"day({day})",
-        "day_name": f"date_format({day}, 'EEEE')",
-        "is_weekend": f"weekday({day}) >= 5",
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month_number": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "week_of_year": F.weekofyear(day),
+        "day_of_month": F.day(day),
+        "day_name": F.date_format(day, "EEEE"),
+        "is_weekend": F.weekday(day) >= _SATURDAY,
     }

@@ -2,16 +2,28 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A customer is a name at an address; the account id is no part of the key.
-CUSTOMER_KEY = "sha2(concat_ws('|', customer_name, city, postal_code), 256)"
-PRODUCT_KEY = "sha2(product_id_raw, 256)"
+CUSTOMER_IDENTITY = ("customer_name", "city", "postal_code")
+
+
+def customer_key() -> Column:
+    """The hex SHA-256 of name, city and postal code. A null part is skipped with its bar."""
+    return F.sha2(F.concat_ws("|", *CUSTOMER_IDENTITY), 256).alias("customer_key")
+
+
+def product_key() -> Column:
+    """The hex SHA-256 of the product id, null without one."""
+    return F.sha2("product_id_raw", 256).alias("product_key")
 
 
-def date_key(day: str) -> str:
+def date_key(day: Column | str) -> Column:
     """The day as the integer yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def fingerprint(text_columns: Iterable[str]) -> str:
+def fingerprint(text_columns: Iterable[str]) -> Column:
     """32 bytes that stand for a row. JSON keeps null, empty text and field borders apart."""
-    return f"unhex(sha2(to_json(array({', '.join(text_columns)})), 256))"
+    return F.unhex(F.sha2(F.to_json(F.array(*text_columns)), 256))

@@ -1,62 +1,52 @@
 """Rounding, totals and margins of amounts, which are doubles and may be NaN or infinite."""
 
-from tillstar.functions.parsing import is_finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Amounts below this size can be added up as decimals without overflow.
-_DECIMAL_LIMIT = "1e15"
-_REVERSIBLE_PARTS = ("ordinary", "outsized", "above", "below")
+from tillstar.functions.parsing import is_finite
 
 
-def cents(amount: str) -> str:
+def cents(amount: Column | str) -> Column:
     """Rounded half away from zero to cents, null as 0."""
-    return f"round(coalesce({amount}, 0D), 2)"
+    return F.round(F.coalesce(amount, F.lit(0.0)), 2)
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: Column | str) -> Column:
     """Aggregate: the sum in cents, 0 if there is nothing to add."""
-    return cents(f"sum({amount})")
+    return cents(F.sum(amount))
+
 
+def line_totals() -> list[Column]:
+    """Aggregates over order lines: ``line_count``, ``total_sales`` and ``total_profit``."""
+    return [
+        F.count("*").alias("line_count"),
+        money_sum("sales_amount").alias("total_sales"),
+        money_sum("profit_amount").alias("total_profit"),
+    ]
 
-def margin_pct(profit: str, sales: str) -> str:
+
+def margin_pct(profit: str = "profit_amount", sales: str = "sales_amount") -> Column:
     """Profit as an unrounded percentage of sales, null without sales."""
-    return f"(try_divide({profit}, {sales}) * 100)"
-
-
-LINE_MARGIN = margin_pct("profit_amount", "sales_amount")
-# On the dashboard a line without sales has margin 0, and that 0 counts in means.
-REPORTED_LINE_MARGIN = f"if(sales_amount != 0, round({LINE_MARGIN}, 2), 0D)"
-DISCOUNTED_SALES = "round(sales_amount * (1 - discount_rate), 2)"
-MARGIN_OF_TOTALS = "try_divide(100 * total_profit, total_sales)"
-SALES_AND_PROFIT = {
-    "total_sales": money_sum("sales_amount"),
-    "total_profit": money_sum("profit_amount"),
-}
-
-
-def reversible(amount: str, sign: str = "1") -> str:
-    """An amount that enters (sign 1) or leaves (sign -1) a total without a trace.
-
-    Doubles cannot do that: errors pile up, and NaN or infinity never leaves a sum again. So
-    ordinary amounts are kept as decimals and infinities are counted, NaN as one of each.
-    """
-    ordinary = f"abs({amount}) < {_DECIMAL_LIMIT}"
-    return f"""struct(
-        CAST(if({ordinary}, {sign} * {amount}, 0D) AS DECIMAL(38, 10)) AS ordinary,
-        if(NOT {ordinary} AND {is_finite(amount)}, {sign} * {amount}, 0D) AS outsized,
-        bigint(if(isnan({amount}) OR {amount} = double('Infinity'), {sign}, 0)) AS above,
-        bigint(if(isnan({amount}) OR {amount} = double('-Infinity'), {sign}, 0)) AS below)"""
-
-
-def reversible_sum(amount: str, over: str = "") -> str:
-    """Aggregate, or window function given an ``OVER`` clause: adds up reversible amounts."""
-    parts = (f"sum({amount}.{part}) {over} AS {part}" for part in _REVERSIBLE_PARTS)
-    return f"struct({', '.join(parts)})"
-
-
-def reversible_cents(total: str) -> str:
-    """A reversible total as a double, rounded to cents."""
-    return f"""CASE
-        WHEN {total}.above > 0 AND {total}.below > 0 THEN double('NaN')
-        WHEN {total}.above > 0 THEN double('Infinity')
-        WHEN {total}.below > 0 THEN double('-Infinity')
-        ELSE double(round({total}.ordinary, 2)) + {total}.outsized END"""
+    return F.try_divide(profit, sales) * 100
+
+
+def margin_of_totals() -> Column:
+    """The unrounded margin of the sums that ``line_totals`` gives."""
+    return F.try_divide(100 * F.col("total_profit"), "total_sales").alias("profit_margin_pct")
+
+
+def reported_line_margin() -> Column:
+    """A line's margin on the dashboard. Without sales it is 0, and that 0 counts in means."""
+    has_sales = F.col("sales_amount") != 0
+    return F.when(has_sales, F.round(margin_pct(), 2)).otherwise(0.0).alias("profit_margin_pct")
+
+
+def has_margin() -> Column:
+    """Whether a line's amounts give it a margin worth studying."""
+    return (F.col("sales_amount") > 0) & is_finite("sales_amount") & is_finite("profit_amount")
+
+
+def discounted_sales() -> Column:
+    """What a line cost after its discount."""
+    share_paid = 1 - F.col("discount_rate")
+    return F.round(F.col("sales_amount") * share_paid, 2).alias("discounted_sales_amount")

@@ -1,26 +1,31 @@
 """Tolerant typing of raw text: a value that does not read becomes null and fails no job."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DAY = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity) *\z"
 
 
-def read_date(text: str) -> str:
+def read_date(text: Column) -> Column:
     """A real day written M/d/yyyy with nothing around it.
 
     Going through ISO text keeps the result independent of the session's time parser policy.
     """
-    iso = f"regexp_replace({text}, r'{_DAY}', '$3-$1-$2')"
-    return f"CASE WHEN {text} RLIKE r'{_DAY}' THEN try_cast({iso} AS DATE) END"
+    iso = F.regexp_replace(text, _DAY, "$3-$1-$2")
+    return F.when(text.rlike(_DAY), iso.try_cast("date"))
 
 
-def read_number(text: str) -> str:
+def read_number(text: Column) -> Column:
     """Decimal or exponent text, NaN or Infinity, with surrounding spaces ignored.
 
     A bare cast would also take Java literals, and read a pack size like ``2f`` as a number.
     """
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return f"(abs({number}) < double('Infinity'))"
+    return F.abs(number) < math.inf

@@ -3,51 +3,59 @@
 import logging
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.analytics.shipping import shipped_lines
-from tillstar.functions.expressions import double
 from tillstar.models.training import CountedExamples, split_off_latest_year
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_FEATURES = {
-    # Modes come in several spellings, too rare to be learned one by one.
-    "mode": "lower(trim(shipping_mode))",
-    "region": "region",
-    "state": "state",
-    "mode_in_region": "concat(lower(trim(shipping_mode)), '/', region)",
-    "month": "string(month(order_date))",
-}
+# Few enough for the normal equations, which fit the model in one pass.
+_FEATURE_SLOTS = 1 << 10
 
 
 def predict_delivery_days(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The latest year's lines with ``predicted_days`` from a ridge regression on earlier years."""
-    earlier, latest = split_off_latest_year(fact.where("ship_date >= order_date"))
     history, scored = (
-        shipped_lines(fact.where(years), customers, "region", "state") for years in (earlier, latest)
+        shipped_lines(lines, customers, "region", "state")
+        for lines in split_off_latest_year(fact.where("ship_date >= order_date"))
     )
-    examples = CountedExamples(history, _FEATURES, "delivery_days")
-    prediction = double(examples.mean_label)
+    examples = CountedExamples(history, _features(), "delivery_days", _FEATURE_SLOTS)
+    prediction = F.lit(examples.mean_label)
     if examples.label_varies:
-        regression = LinearRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
-        scored, prediction = examples.fit_and_apply(regression, scored), "greatest(prediction, 0D)"
-    return scored.selectExpr(
+        regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+        scored = examples.fit_and_apply(regression, scored)
+        prediction = F.greatest("prediction", F.lit(0.0))
+    return scored.select(
         "row_id",
         "order_id",
         "region",
         "shipping_mode",
         "order_date",
         "delivery_days",
-        f"{prediction} AS predicted_days",
+        prediction.alias("predicted_days"),
     )
 
 
 def prediction_error(scored: DataFrame) -> float | None:
     """The root mean squared error, in days."""
-    return scored.selectExpr("sqrt(avg(pow(predicted_days - delivery_days, 2)))").first()[0]
+    miss = scored.predicted_days - scored.delivery_days
+    return scored.select(F.sqrt(F.avg(miss * miss))).first()[0]
+
+
+def _features() -> dict[str, Column]:
+    # Modes come in several spellings, too rare to be learned one by one.
+    mode = F.lower(F.trim("shipping_mode"))
+    return {
+        "mode": mode,
+        "region": F.col("region"),
+        "state": F.col("state"),
+        "mode_in_region": F.concat_ws("/", mode, "region"),
+        "month": F.month("order_date").cast("string"),
+    }
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import double, named
+from tillstar.functions.aggregates import sum_if
+from tillstar.functions.dates import month_index
 from tillstar.functions.money import cents
 from tillstar.functions.parsing import is_finite
 from tillstar.plans.dimensions import with_product
@@ -38,7 +40,7 @@ def business_curve(totals: Mapping[int, float], months: np.ndarray) -> np.ndarra
     def design(of: np.ndarray) -> np.ndarray:
         return np.column_stack([(of - observed.max()) / 12, np.eye(12)[of % 12]])
 
-    weights = 0.5 ** ((observed.max() - observed) / _HALF_LIFE_MONTHS)
+    weights = _weight(observed.max() - observed)
     inputs = design(observed) - np.average(design(observed), axis=0, weights=weights)
     logs = np.log([totals[month] for month in observed])
     weighted = inputs.T * weights
@@ -46,49 +48,59 @@ def business_curve(totals: Mapping[int, float], months: np.ndarray) -> np.ndarra
     return np.exp(np.clip(design(months) @ effects, -20, 20))
 
 
-def sales_forecast(fact: DataFrame, products: DataFrame, horizon: int = 3) -> DataFrame:
-    """Forecast the latest ``horizon`` months from those before, beside their actual sales."""
-    lines = fact.where(f"order_date IS NOT NULL AND {is_finite('sales_amount')}")
+def sales_forecast(
+    fact: DataFrame, products: DataFrame, horizon: int = 3, hold_out: bool = True
+) -> DataFrame:
+    """Forecast ``horizon`` months per sub-category, beside their actual sales.
+
+    With ``hold_out`` these are the latest months, forecast from those before as a test. Without it
+    they are the months still to come.
+    """
+    lines = fact.where(F.isnotnull("order_date") & is_finite("sales_amount"))
     monthly = materialize(
         with_product(lines, products, *SUB_CATEGORY)
-        .groupBy(*SUB_CATEGORY, *named(month="year(order_date) * 12 + month(order_date) - 1"))
-        .agg(*named(sales="sum(sales_amount)"))
+        .groupBy(*SUB_CATEGORY, month_index("order_date").alias("month"))
+        .agg(F.sum("sales_amount").alias("sales"))
     )
     # One number per month of the calendar.
     totals = dict(monthly.groupBy("month").sum("sales").collect())
-    first_held_out = max(totals, default=0) - horizon + 1
-    history = {month: total for month, total in totals.items() if month < first_held_out}
-
-    past = np.array(list(history), dtype=int)
-    ahead = first_held_out + np.arange(horizon)
-    recency = 0.5 ** ((first_held_out - past) / _HALF_LIFE_MONTHS)
-    factors = business_curve(history, ahead) / max(recency @ business_curve(history, past), 1e-9)
-
-    weighted_sales = f"sales * pow(0.5, ({first_held_out} - month) / {_HALF_LIFE_MONTHS})"
-    level = f"sum({weighted_sales}) FILTER (WHERE month < {first_held_out})"
+    start = max(totals, default=0) + 1 - (horizon if hold_out else 0)
+    history = {month: total for month, total in totals.items() if month < start}
+
+    # A level is a weighted sum of past sales, so it is divided by the same sum over the curve.
+    past, ahead = np.array(list(history), dtype=int), start + np.arange(horizon)
+    curve_level = max(_weight(start - past) @ business_curve(history, past), 1e-9)
+    factors = business_curve(history, ahead) / curve_level
+    month = F.col("month")
+    level = F.sum(F.when(month < start, F.col("sales") * _weight(start - month)))
     results = (
-        f"""struct(
-            make_date({month // 12}, {month % 12 + 1}, 1) AS order_month,
-            {cents(f"sum(sales) FILTER (WHERE month = {month})")} AS actual_sales,
-            greatest({level} * {double(factor)}, 0D) AS forecast_sales)"""
-        for month, factor in zip(ahead, factors)
+        F.struct(
+            F.make_date(F.lit(index // 12), F.lit(index % 12 + 1), F.lit(1)).alias("order_month"),
+            cents(sum_if(month == index, "sales")).alias("actual_sales"),
+            F.greatest(level * factor, F.lit(0.0)).alias("forecast_sales"),
+        )
+        for index, factor in zip(ahead.tolist(), factors.tolist())
     )
     return (
         monthly.groupBy(*SUB_CATEGORY)
-        .agg(*named(first_seen="min(month)", results=f"array({', '.join(results)})"))
-        .where(f"first_seen < {first_held_out}")
-        .selectExpr(*SUB_CATEGORY, "inline(results)")
+        .agg(F.min(month).alias("first_seen"), F.array(*results).alias("results"))
+        .where(F.col("first_seen") < start)
+        .select(*SUB_CATEGORY, F.inline("results"))
     )
 
 
 def relative_error(forecast: DataFrame) -> float | None:
     """The total absolute error as a share of actual sales."""
-    share = "try_divide(sum(abs(forecast_sales - actual_sales)), sum(abs(actual_sales)))"
-    return forecast.selectExpr(share).first()[0]
+    missed = F.sum(F.abs(forecast.forecast_sales - forecast.actual_sales))
+    return forecast.select(F.try_divide(missed, F.sum(F.abs("actual_sales")))).first()[0]
+
+
+def _weight(months_ago):
+    return 0.5 ** (months_ago / _HALF_LIFE_MONTHS)
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest three months per sub-category, and log the error."""
     forecast = sales_forecast(*read_tables(spark, data_dir, "fact_orders", "dim_products"))
-    log.info("absolute error on the held-out months, relative to sales: %s", relative_error(forecast))
+    log.info("error on the held-out months, as a share of sales: %s", relative_error(forecast))
     return forecast

@@ -4,12 +4,11 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
-from tillstar.functions.money import LINE_MARGIN
-from tillstar.functions.parsing import is_finite
+from tillstar.functions.aggregates import varies
+from tillstar.functions.money import has_margin, margin_pct
 from tillstar.models.training import CountedExamples, split_off_latest_year
 from tillstar.plans.dimensions import with_product
 from tillstar.schemas import SUB_CATEGORY
@@ -20,35 +19,22 @@ log = logging.getLogger(__name__)
 
 # A margin that falls more slowly than this has no break-even point worth naming.
 _FLAT_SLOPE = -0.001
-_HAS_DISCOUNT = "discount_rate BETWEEN 0 AND 1"
-_LOSS_FEATURES = {
-    "discount": f"if({_HAS_DISCOUNT}, round(discount_rate, 2), 0D)",
-    "discount_unknown": f"double(({_HAS_DISCOUNT}) IS NOT TRUE)",
-    "given_away": "double((sales_amount <= 0) IS TRUE)",
-    "range": "concat_ws('/', product_category, product_sub_category)",
-}
+_FEATURE_SLOTS = 1 << 12
 
 
 def break_even_discounts(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount and where it reaches zero."""
-    usable = fact.where(
-        f"sales_amount > 0 AND {is_finite('sales_amount')} AND {is_finite('profit_amount')} "
-        f"AND {_HAS_DISCOUNT}"
-    )
-    fitted = f"if(min(discount_rate) < max(discount_rate), {{}}({LINE_MARGIN}, discount_rate), NULL)"
+    can_fit, points = varies("discount_rate"), (margin_pct(), "discount_rate")
+    intercept, slope = F.col("intercept"), F.col("slope")
     return (
-        with_product(usable, products, *SUB_CATEGORY)
+        with_product(fact.where(has_margin() & _has_discount_rate()), products, *SUB_CATEGORY)
         .groupBy(*SUB_CATEGORY)
         .agg(
-            *named(
-                line_count="count(*)",
-                intercept=fitted.format("regr_intercept"),
-                slope=fitted.format("regr_slope"),
-            )
-        )
-        .selectExpr(
-            "*", f"if(slope < {_FLAT_SLOPE}D, -intercept / slope, NULL) AS break_even_discount"
+            F.count("*").alias("line_count"),
+            F.when(can_fit, F.regr_intercept(*points)).alias("intercept"),
+            F.when(can_fit, F.regr_slope(*points)).alias("slope"),
         )
+        .withColumn("break_even_discount", F.when(slope < _FLAT_SLOPE, -intercept / slope))
     )
 
 
@@ -58,18 +44,17 @@ def score_losses(fact: DataFrame, products: DataFrame) -> DataFrame:
     The model is a logistic regression on discount and sub-category. If the earlier years show
     only one outcome, or there are none, all lines get the same probability.
     """
-    known = fact.where("profit_amount IS NOT NULL").selectExpr("*", "profit_amount < 0 AS is_loss")
+    known = fact.where("profit_amount IS NOT NULL").withColumn("is_loss", fact.profit_amount < 0)
     history, scored = (
-        with_product(known.where(years), products, *SUB_CATEGORY)
-        for years in split_off_latest_year(known)
+        with_product(lines, products, *SUB_CATEGORY) for lines in split_off_latest_year(known)
     )
-    examples = CountedExamples(history, _LOSS_FEATURES, "is_loss")
+    examples = CountedExamples(history, _loss_features(), "is_loss", _FEATURE_SLOTS)
     probability = F.lit(examples.mean_label)
     if examples.label_varies:
         regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
         scored = examples.fit_and_apply(regression, scored)
         probability = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn("loss_probability", probability).selectExpr(
+    return scored.withColumn("loss_probability", probability).select(
         "row_id", "order_id", "product_key", "discount_rate", "is_loss", "loss_probability"
     )
 
@@ -77,8 +62,8 @@ def score_losses(fact: DataFrame, products: DataFrame) -> DataFrame:
 def area_under_roc(scored: DataFrame, steps: int = 1000) -> float | None:
     """The chance that a losing line is scored above another line, from a histogram of scores."""
     histogram = (
-        scored.groupBy(*named(step=f"floor(loss_probability * {steps})"))
-        .agg(*named(losses="count_if(is_loss)", others="count_if(NOT is_loss)"))
+        scored.groupBy(F.floor(scored.loss_probability * steps))
+        .agg(F.count_if(scored.is_loss), F.count_if(~scored.is_loss))
         .collect()
     )
     ordered_pairs = losses_so_far = others_so_far = 0
@@ -90,6 +75,19 @@ def area_under_roc(scored: DataFrame, steps: int = 1000) -> float | None:
     return ordered_pairs / pairs if pairs else None
 
 
+def _has_discount_rate() -> Column:
+    return F.col("discount_rate").between(0, 1)
+
+
+def _loss_features() -> dict[str, Column]:
+    return {
+        "discount": F.when(_has_discount_rate(), F.round("discount_rate", 2)).otherwise(0.0),
+        "discount_unknown": F.when(_has_discount_rate(), 0.0).otherwise(1.0),
+        "given_away": F.when(F.col("sales_amount") <= 0, 1.0).otherwise(0.0),
+        "range": F.concat_ws("/", *SUB_CATEGORY),
+    }
+
+
 def discount_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount at which each sub-category stops making money."""
     return break_even_discounts(*read_tables(spark, data_dir, "fact_orders", "dim_products"))

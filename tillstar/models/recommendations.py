@@ -1,12 +1,12 @@
 """Products to offer each customer next, from association rules and overall popularity."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
+from tillstar.analytics.baskets import product_pairs
 from tillstar.operators.joins import lookup
-from tillstar.operators.pairs import frequent_pairs
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.running import SortedRanges, running_sum
+from tillstar.operators.running import SortedRanges, position
 from tillstar.operators.summaries import stack
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
@@ -17,16 +17,19 @@ _PRIOR_ORDERS = 10
 
 
 def association_rules(
-    fact: DataFrame, min_orders: int = 3, min_confidence: float = 0.02
+    fact: DataFrame, min_orders: int = 3, min_confidence: float = 0.1
 ) -> DataFrame:
     """With what ``confidence`` an order of a ``product_key`` also holds a ``companion``."""
-    pairs = frequent_pairs(fact.selectExpr("order_id AS basket", "product_key AS item"), min_orders)
-    both_ways = "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)"
-    return (
-        pairs.selectExpr("shared", f"{both_ways} AS (product_key, companion, orders)")
-        .selectExpr("product_key", "companion", f"shared / (orders + {_PRIOR_ORDERS}) AS confidence")
-        .where(f"confidence >= {min_confidence}D")
+    both_ways = (
+        F.struct(
+            F.col(f"product_key_{this}").alias("product_key"),
+            F.col(f"product_key_{other}").alias("companion"),
+            (F.col("pair_orders") / (F.col(f"orders_{this}") + _PRIOR_ORDERS)).alias("confidence"),
+        )
+        for this, other in (("a", "b"), ("b", "a"))
     )
+    rules = product_pairs(fact, min_orders).select(F.inline(F.array(*both_ways)))
+    return rules.where(rules.confidence >= min_confidence)
 
 
 def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
@@ -38,45 +41,46 @@ def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
     n + ``count`` most popular, where n is the number of products that the customer has.
     """
     bought = fact.where("product_key IS NOT NULL")
-    purchases, rules, catalogue = run_together(
+    histories, rules, catalogue = run_together(
         fact.sparkSession,
-        lambda: materialize(bought.select("customer_key", "product_key").distinct()),
+        lambda: materialize(fact.select("customer_key", "product_key").distinct()),
         lambda: materialize(association_rules(bought)),
         lambda: materialize(_by_popularity(bought)),
     )
+    purchases = histories.where("product_key IS NOT NULL")
     owners = materialize(
-        stack(purchases, fact.where("product_key IS NULL").select("customer_key"))
-        .groupBy("customer_key")
-        .agg(*named(owned="count(product_key)"))
-    )
-    places = owners.selectExpr("customer_key", f"explode(sequence(1L, owned + {count})) AS place")
-    popular = lookup(places, catalogue, "place", "inner").select("customer_key", "product_key")
-    led_to = lookup(purchases, rules, "product_key", "inner").selectExpr(
-        "customer_key", "companion AS product_key", "confidence"
+        histories.groupBy("customer_key").agg(F.count("product_key").alias("owned"))
     )
+
+    place = F.explode(F.sequence(F.lit(1), owners.owned + count)).alias("place")
+    popular = lookup(owners.select("customer_key", place), catalogue, "place", "inner")
+    led_to = lookup(purchases, rules, "product_key", "inner")
     candidates = (
-        stack(popular, led_to, purchases.selectExpr("*", "true AS has_it"))
+        stack(
+            popular.select("customer_key", "product_key"),
+            led_to.select("customer_key", F.col("companion").alias("product_key"), "confidence"),
+            purchases.withColumn("has_it", F.lit(True)),
+        )
         .groupBy("customer_key", "product_key")
-        .agg(*named(evidence="coalesce(sum(confidence), 0D)", is_new="count(has_it) = 0"))
-        .where("is_new")
+        .agg(F.zeroifnull(F.sum("confidence")).alias("evidence"), F.count("has_it").alias("has_it"))
+        .where("has_it = 0")
     )
     candidates = lookup(candidates, catalogue.drop("place"), "product_key", keys_from=popular)
-    scored = lookup(candidates, owners, "customer_key", keys_from=purchases).selectExpr(
-        "customer_key", "product_key", "popularity + evidence / greatest(owned, 1) AS score"
-    )
-    best = top_per_group(scored, ["customer_key"], count, "score DESC, product_key")
-    return best.selectExpr("customer_key", "rank", "product_key", "score")
+    candidates = lookup(candidates, owners, "customer_key", keys_from=purchases)
+    scored = candidates.withColumn("score", F.expr("popularity + evidence / greatest(owned, 1)"))
+    best = top_per_group(scored, ["customer_key"], count, F.desc("score"), "product_key")
+    return best.select("customer_key", "rank", "product_key", "score")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:
     """Every product's share of the orders, and its ``place`` from the most popular."""
-    counts = bought.groupBy("product_key").agg(*named(orders="count(DISTINCT order_id)"))
-    all_orders = bought.selectExpr("greatest(count(DISTINCT order_id), 1)").scalar()
+    orders = F.count_distinct("order_id")
+    counts = bought.groupBy("product_key").agg(orders.alias("orders"))
+    all_orders = bought.select(F.greatest(orders, F.lit(1))).scalar()
     return (
-        SortedRanges(counts, ["orders DESC", "product_key"])
-        .running(place=running_sum("1"))
-        .withColumn("all_orders", all_orders)
-        .selectExpr("product_key", "place", "orders / all_orders AS popularity")
+        SortedRanges(counts, ["orders", "product_key"], descending={"orders"})
+        .running(place=position())
+        .select("product_key", "place", (F.col("orders") / all_orders).alias("popularity"))
     )
 
 

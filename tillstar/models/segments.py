@@ -4,11 +4,10 @@ import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import customer_measures
-from tillstar.functions.expressions import double
 from tillstar.functions.parsing import is_finite
 from tillstar.sources.inputs import read_table
 
@@ -27,22 +26,19 @@ def value_clusters(fact: DataFrame, clusters: int = 4) -> DataFrame:
     accounts decide the groups alone.
     """
     customers = customer_measures(fact)
-    logs = [f"ln(1 + if({name} > 0 AND {is_finite(name)}, {name}, 0))" for name in _MEASURES]
-    count, *moments = customers.selectExpr(
-        "count(*)", *(f"array(avg({value}), stddev_pop({value}))" for value in logs)
+    logs = [_logarithm(name) for name in _MEASURES]
+    count, *moments = customers.select(
+        F.count("*"), *(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)
     ).first()
-    axes = [
-        f"({value} - {double(mean)}) / {double(spread)}"
-        for value, (mean, spread) in zip(logs, moments)
-        if spread
-    ]
+    axes = [(value - mean) / spread for value, (mean, spread) in zip(logs, moments) if spread]
     if not axes:
-        return customers.selectExpr("*", "0 AS cluster")
+        return customers.withColumn("cluster", F.lit(0))
 
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
+    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
+    k_means = KMeans(k=clusters, maxIter=100, tol=0.02, predictionCol="cluster")
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         fits.append((model.summary.trainingCost / (count * len(axes)), model))
         if fits[-1][0] <= _ACCEPTED_UNEXPLAINED_SHARE:
             break
@@ -51,6 +47,11 @@ def value_clusters(fact: DataFrame, clusters: int = 4) -> DataFrame:
     return best.transform(points).drop("features")
 
 
+def _logarithm(measure: str) -> Column:
+    is_usable = (F.col(measure) > 0) & is_finite(measure)
+    return F.when(is_usable, F.log1p(measure)).otherwise(0.0)
+
+
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of customers for marketing to address differently."""
     return value_clusters(read_table(spark, data_dir, "fact_orders"))

@@ -4,37 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.sources.scratch import materialize
 
-_HASHED_FEATURES = 1 << 14
 
-
-def split_off_latest_year(lines: DataFrame) -> tuple[str, str]:
-    """Conditions for the lines ordered before the latest year and in it. Both reach the scan."""
-    (new_year,) = lines.selectExpr("coalesce(unix_date(trunc(max(order_date), 'year')), 0)").first()
-    border = f"date_from_unix_date({new_year})"
-    return f"order_date < {border}", f"order_date >= {border}"
+def split_off_latest_year(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines ordered before the latest year, and those in it. Both filters reach the scan."""
+    (new_year,) = lines.select(F.trunc(F.max("order_date"), "year").cast("string")).first()
+    is_earlier = F.col("order_date") < F.lit(new_year).cast("date")
+    return lines.where(is_earlier), lines.where(~is_earlier)
 
 
 class CountedExamples:
     """Training lines reduced to their distinct features and label, weighted by their number.
 
     The fit is that of the full table, but the lines are read once rather than in each iteration.
-    Features are SQL expressions. They are hashed, so null and unseen values need no vocabulary.
+    Features are hashed into ``slots``, so null and unseen values need no vocabulary.
     """
 
-    def __init__(self, lines: DataFrame, features: Mapping[str, str], label: str):
-        self._features = {f"feature_{name}": sql for name, sql in features.items()}
+    def __init__(self, lines: DataFrame, features: Mapping[str, Column], label: str, slots: int):
+        self._features = {f"feature_{name}": value for name, value in features.items()}
         self._hasher = FeatureHasher(
-            inputCols=list(self._features), outputCol="features", numFeatures=_HASHED_FEATURES
+            inputCols=list(self._features), outputCol="features", numFeatures=slots
         )
         self._examples = materialize(
-            lines.groupBy(*named(**self._features, label=f"double({label})")).agg(
-                *named(weight="count(*)")
-            )
+            lines.withColumns(self._features)
+            .groupBy(*self._features, F.col(label).cast("double").alias("label"))
+            .agg(F.count("*").alias("weight"))
         )
         self.mean_label, self.label_varies = self._examples.selectExpr(
             "coalesce(sum(label * weight) / sum(weight), 0D)", "(min(label) < max(label)) IS TRUE"
@@ -43,4 +41,4 @@ class CountedExamples:
     def fit_and_apply(self, estimator: Estimator, lines: DataFrame) -> DataFrame:
         """Fit an estimator that reads ``weight``, and add its output columns to other lines."""
         model = estimator.fit(self._hasher.transform(self._examples))
-        return model.transform(self._hasher.transform(lines.select("*", *named(**self._features))))
+        return model.transform(self._hasher.transform(lines.withColumns(self._features)))

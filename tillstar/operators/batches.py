@@ -1,13 +1,21 @@
 """Cutting a table into batches that follow each other in time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def time_slices(rows: DataFrame, instant: str, count: int) -> str:
-    """An SQL expression for the number, from 0, of the equally long time slice a row falls in.
+def time_slices(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
+    """The rows of ``count`` equally long stretches of a timestamp column that is never null.
 
-    Rows with equal timestamps share a slice, so no load is cut in two.
+    Rows with equal timestamps share a slice, so no load is cut in two. Each slice is a range
+    filter, which lets a scan skip the files of the others.
     """
-    micros = f"unix_micros({instant})"
-    first, last = rows.selectExpr(f"coalesce(min({micros}), 0)", f"coalesce(max({micros}), 0)").first()
-    return f"int(({micros} - ({first})) DIV {(last - first) // count + 1})"
+    first, last = rows.select(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
+    if first is None:
+        return [rows] * count
+    length = (last - first) // count + 1
+    borders = [F.timestamp_micros(F.lit(first + n * length)) for n in range(count + 1)]
+    return [
+        rows.where((F.col(instant) >= start) & (F.col(instant) < end))
+        for start, end in zip(borders, borders[1:])
+    ]

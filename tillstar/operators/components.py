@@ -3,9 +3,10 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.joins import lookup
+from tillstar.operators.summaries import stack
 from tillstar.sources.scratch import materialize
 
 
@@ -18,33 +19,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     that are linked only to themselves get no row.
     """
     links = materialize(links.where("a != b").select("a", "b").distinct())
-    nodes = links.selectExpr("explode(array(a, b)) AS a")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("a"))
     # One table holds both the links left and, as (node, name), the names taken so far.
-    graph = links.selectExpr("a", "b", "true AS is_link").unionByName(
-        nodes.selectExpr("a", "a AS b", "false AS is_link")
+    graph = stack(
+        links.withColumn("is_link", F.lit(True)),
+        nodes.withColumns({"b": F.col("a"), "is_link": F.lit(False)}),
     )
     for seed in count():
         if graph.where("is_link").isEmpty():
             break
         graph = materialize(_contract(graph, seed))
-    return graph.selectExpr("a AS node", "b AS component")
+    return graph.select("a", "b").toDF("node", "component")
 
 
 def _contract(graph: DataFrame, seed: int) -> DataFrame:
-    lesser_end = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    draws = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    )
     names = (
         graph.where("is_link")
-        .selectExpr("explode(array(a, b)) AS node", f"least({lesser_end}) AS choice")
+        .select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("choice"))
         .groupBy("node")
-        .agg(*named(name="min(choice).node"))
+        .agg(F.min("choice")["node"].alias("name"))
     )
     renamed = graph
-    for end in "ab":
+    for end in ("a", "b"):
         renamed = lookup(renamed, names.toDF(end, f"new_{end}"), end, keys_from=graph)
+
+    is_link, new_name = F.col("is_link"), F.coalesce("new_b", "b")
     return (
-        renamed.selectExpr(
-            "if(is_link, least(new_a, new_b), a) AS a",
-            "if(is_link, greatest(new_a, new_b), coalesce(new_b, b)) AS b",
+        renamed.select(
+            F.when(is_link, F.least("new_a", "new_b")).otherwise(F.col("a")).alias("a"),
+            F.when(is_link, F.greatest("new_a", "new_b")).otherwise(new_name).alias("b"),
             "is_link",
         )
         .where("NOT is_link OR a != b")

@@ -2,56 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.summaries import stack
+from tillstar.sources.scratch import materialize
 
-_BLOCK_BITS = 21
+_BLOCK_BITS = 16
 
 
 def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     """``gap_start`` and ``gap_end`` of each run that is absent from a non-negative bigint column.
 
-    Gaps are found inside blocks of 2^21 numbers, then between the blocks of each group of 2^21
-    blocks, then between those groups. No window sees more than 2^21 rows.
+    Gaps are found inside blocks of 2^16 numbers, then between the blocks of each group of 2^16
+    blocks, and so on over four levels. No window sees more than 2^16 rows.
     """
-    spans = rows.selectExpr(f"{number} AS low").dropna().distinct().selectExpr("low", "low AS high")
+    present = rows.select(F.col(number).alias("low")).dropna().distinct()
+    spans = present.withColumn("high", F.col("low"))
+    in_block = Window.partitionBy("block").orderBy("low")
     gaps = []
-    for bits in range(_BLOCK_BITS, 64, _BLOCK_BITS):
-        blocks = spans.selectExpr("low", "high", f"shiftright(low, {bits}) AS block")
-        neighbours = blocks.selectExpr(
-            "lag(high) OVER (PARTITION BY block ORDER BY low) + 1 AS gap_start",
-            "low - 1 AS gap_end",
+    for bits in range(_BLOCK_BITS, 65, _BLOCK_BITS):
+        # A shift by 64 bits would be no shift at all; the sign bit is never set.
+        blocks = spans.withColumn("block", F.shiftright("low", min(bits, 63)))
+        between = blocks.select(
+            (F.lag("high").over(in_block) + 1).alias("gap_start"),
+            (F.col("low") - 1).alias("gap_end"),
         )
-        gaps.append(neighbours.where("gap_start <= gap_end"))
-        spans = blocks.groupBy("block").agg(*named(low="min(low)", high="max(high)"))
+        gaps.append(between.where("gap_start <= gap_end"))
+        spans = blocks.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return stack(*gaps)
 
 
-def fill_periods(
-    totals: DataFrame, group: Sequence[str], period: str, unit: str, span: DataFrame
-) -> DataFrame:
-    """Give every group a row for each ``DAY`` or ``MONTH``; added rows have null figures.
+def fill_periods(totals: DataFrame, group: Sequence[str], period: str, step: Column) -> DataFrame:
+    """Give every group a row for each period from the first to the last of all groups.
 
-    ``totals`` has at most one row per group and period, so the calendar bounds the window. The
-    single row of ``span`` names the ``earliest`` and ``latest`` period. Each row is stretched up
-    to its successor, which needs neither a grid of groups and periods nor a join.
+    ``totals`` has at most one row per group and period, so the calendar bounds the window. Each
+    row is stretched up to its successor by the interval ``step``, which needs neither a grid of
+    groups and periods nor a join. Added rows have null figures.
     """
-    step = f"INTERVAL 1 {unit}"
-    window = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {period})"
-    figures = [name for name in totals.columns if name not in (*group, period)]
-    return (
-        totals.withColumn("_span", span.selectExpr("struct(earliest, latest)").scalar())
-        .selectExpr(
+    totals = materialize(totals)
+    in_turn = Window.partitionBy(*group).orderBy(period)
+    span = totals.select(F.struct(F.min(period).alias("first"), F.max(period).alias("last")))
+    is_first = F.lag(period).over(in_turn).isNull()
+    stretched = (
+        totals.withColumn("_span", span.scalar())
+        .select(
             "*",
-            f"if(lag({period}) {window} IS NULL, _span.earliest, {period}) AS _from",
-            f"coalesce(lead({period}) {window} - {step}, _span.latest) AS _to",
-        )
-        .selectExpr("*", f"explode(sequence(_from, _to, {step})) AS _period")
-        .selectExpr(
-            *group,
-            f"_period AS {period}",
-            *(f"if(_period = {period}, {name}, NULL) AS {name}" for name in figures),
+            F.when(is_first, F.col("_span.first")).otherwise(F.col(period)).alias("_from"),
+            F.coalesce(F.lead(period).over(in_turn) - step, "_span.last").alias("_to"),
         )
+        .withColumn("_period", F.explode(F.sequence("_from", "_to", step)))
+    )
+    is_own = F.col("_period") == F.col(period)
+    figures = (name for name in totals.columns if name not in (*group, period))
+    return stretched.select(
+        *group,
+        F.col("_period").alias(period),
+        *(F.when(is_own, F.col(name)).alias(name) for name in figures),
     )

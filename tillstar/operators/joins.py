@@ -2,29 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
+from tillstar.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from tillstar.sources.scratch import materialize
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 HOT_KEYS = 1000
-# Share of the keys that is counted to find the frequent ones. All rows are joined regardless.
+# Share of the rows whose keys are counted to find the frequent ones. All rows are joined.
 _PROFILED_SHARE = 0.01
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which starts from file sizes and takes no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,23 +23,23 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for a left, inner, semi or anti join, without a hot task.
 
-    A table that passes the size check is broadcast. Beyond that both sides are shuffled, with
-    the most frequent keys (null among them) salted. Adaptive execution alone does not do this:
-    it leaves a skewed join unsplit when one side comes straight out of an aggregation.
+    A table within the session's broadcast threshold is broadcast. Beyond that both sides are
+    shuffled, with the most frequent keys (null among them) salted. Adaptive execution alone is not
+    enough: it leaves a skewed join unsplit when one side comes straight out of an aggregation.
 
     ``keys_from`` is a cheaper frame with the same keys as ``rows``, for finding the hot ones.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
     hot = _hot_keys(rows if keys_from is None else keys_from, key)
     # A row stays in its input partition when a task is retried, so it keeps its salt too.
-    spread = _salted(rows, key, hot, "pmod(spark_partition_id(), _salts)")
-    copies = _salted(
-        table.where(f"{key} IS NOT NULL"), key, hot, "explode(sequence(0, _salts - 1))"
-    )
+    one_salt = F.pmod(F.spark_partition_id(), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    spread = _salted(rows, key, hot, one_salt)
+    copies = _salted(table.where(F.isnotnull(key)), key, hot, every_salt)
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -58,29 +47,30 @@ def lookup_group(
     rows: DataFrame, table: DataFrame, group: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join per-group figures back to their rows. As in ``groupBy``, null equals null."""
-    packed = f"struct({', '.join(group)}) AS _group"
-    figures = table.selectExpr("*", packed).drop(*group)
-    return lookup(rows.selectExpr("*", packed), figures, "_group", how).drop("_group")
+    packed = F.struct(*group)
+    figures = table.withColumn("_group", packed).drop(*group)
+    return lookup(rows.withColumn("_group", packed), figures, "_group", how).drop("_group")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """At most ``HOT_KEYS`` key hashes with their number of salts, fixed for both join sides."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least("count", F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
     return materialize(
         rows.select(key)
         .sample(_PROFILED_SHARE, seed=0)
-        .groupBy(*named(_key_hash=f"xxhash64({key})"))
+        .groupBy(F.xxhash64(key).alias("_key_hash"))
         .count()
         .orderBy(F.desc("count"))
         .limit(HOT_KEYS)
-        .selectExpr("_key_hash", f"int(least(count, {partitions})) AS _salts")
+        .select("_key_hash", salts.alias("_salts"))
     )
 
 
-def _salted(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+def _salted(rows: DataFrame, key: str, hot: DataFrame, salt: Column) -> DataFrame:
     return (
-        rows.selectExpr("*", f"xxhash64({key}) AS _key_hash")
+        rows.withColumn("_key_hash", F.xxhash64(key))
         .join(F.broadcast(hot), "_key_hash", "left")
         .fillna({"_salts": 1})
-        .selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+        .withColumn("_salt", salt)
+        .drop("_key_hash", "_salts")
     )

@@ -1,15 +1,15 @@
 """Exact counts of the item pairs that share several baskets, whatever the size of a basket."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.joins import lookup, lookup_group
 from tillstar.operators.ranking import top_per_group
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 
 # Items of one basket that are joined to each other under one key. Larger baskets are "large".
-TILE = 256
+TILE = 512
 
 
 def frequent_pairs(rows: DataFrame, min_shared: int, tile: int = TILE) -> DataFrame:
@@ -27,55 +27,63 @@ def frequent_pairs(rows: DataFrame, min_shared: int, tile: int = TILE) -> DataFr
     * What remains of a large basket is joined tile by tile, across many tasks.
     """
     members = materialize(rows.select("basket", "item").dropna().distinct())
-    sizes = members.groupBy("basket").agg(*named(size="count(*)"))
-    counts = members.groupBy("item").agg(*named(baskets="count(*)"))
-    # Pairs are shuffled as two numbers instead of two long keys.
-    numbered = counts.where(f"baskets >= {min_shared}").selectExpr(
-        "*", "monotonically_increasing_id() AS id"
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > tile
+    # Pairs are shuffled as two numbers instead of two long keys. Writing fixes the numbers.
+    numbered = (
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_shared)
+        .withColumn("id", F.monotonically_increasing_id())
     )
     (all_baskets, large_baskets), items = run_together(
         rows.sparkSession,
-        sizes.selectExpr("count(*)", f"count_if(size > {tile})").first,
+        sizes.select(F.count("*"), F.count_if(is_large)).first,
         lambda: materialize(numbered),
     )
 
     entries = lookup(members, items.select("item", "id"), "item", "inner").drop("item")
     if large_baskets:
-        large = materialize(sizes.where(f"size > {tile}"))
-        sized = materialize(lookup(entries, large, "basket", keys_from=members))
-        shared = _count_with_prefix_filter(sized, min_shared, tile)
+        sized = lookup(entries, materialize(sizes.where(is_large)), "basket", keys_from=members)
+        shared = _count_with_prefix_filter(materialize(sized), min_shared, tile)
     else:
-        shared = _count_meetings(
-            entries.selectExpr("basket", "id AS a"), entries.selectExpr("basket", "id AS b")
-        )
+        shared = _count_meetings(entries, entries)
 
-    pairs = frequent = materialize(shared.where(f"shared >= {min_shared}"))
-    for end in "ab":
-        described = items.selectExpr(f"id AS {end}", f"struct(item, baskets) AS about_{end}")
+    pairs = frequent = materialize(shared.where(F.col("shared") >= min_shared))
+    for end in ("a", "b"):
+        described = items.select("id", F.struct("item", "baskets")).toDF(end, f"about_{end}")
         pairs = lookup(pairs, described, end, "inner", keys_from=frequent)
-    return pairs.selectExpr(
-        "least(about_a, about_b).item AS item_a",
-        "greatest(about_a, about_b).item AS item_b",
+    lesser, greater = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
+    return pairs.select(
+        lesser["item"].alias("item_a"),
+        greater["item"].alias("item_b"),
         "shared",
-        "least(about_a, about_b).baskets AS baskets_a",
-        "greatest(about_a, about_b).baskets AS baskets_b",
-        f"bigint({all_baskets}) AS all_baskets",
+        lesser["baskets"].alias("baskets_a"),
+        greater["baskets"].alias("baskets_b"),
+        F.lit(all_baskets).cast("bigint").alias("all_baskets"),
     )
 
 
 def _count_meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    """How often item ``a`` meets item ``b``; all other columns name the tile they meet in."""
-    tile = [name for name in left.columns if name != "a"]
-    return left.join(right, tile).where("a < b").groupBy("a", "b").agg(*named(shared="count(*)"))
+    """How often id ``a`` meets id ``b``; all other columns name the tile that they meet in."""
+    tile = [name for name in left.columns if name != "id"]
+    return (
+        left.withColumnRenamed("id", "a")
+        .join(right.withColumnRenamed("id", "b"), tile)
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _count_in_tiles(entries: DataFrame, tile: int) -> DataFrame:
-    """Count pairs with each basket cut into a grid, so that a join key has about a tile of items."""
-    cut = entries.selectExpr("basket", "id", f"int(coalesce(ceil(size / {tile}), 1)) AS strips")
-    own, every = "pmod(hash(id), strips)", "explode(sequence(0, strips - 1))"
+    """Count pairs with each basket cut into a grid, so that a join key has a tile of items."""
+    strips = F.coalesce(F.ceil(F.col("size") / tile).cast("int"), F.lit(1))
+    own = F.pmod(F.hash("id"), strips)
+    every = F.explode(F.sequence(F.lit(0), strips - 1))
     return _count_meetings(
-        cut.selectExpr("basket", "id AS a", f"{own} AS strip_a", f"{every} AS strip_b"),
-        cut.selectExpr("basket", "id AS b", f"{every} AS strip_a", f"{own} AS strip_b"),
+        entries.select("basket", "id", own.alias("strip_a"), every.alias("strip_b")),
+        entries.select("basket", "id", every.alias("strip_a"), own.alias("strip_b")),
     )
 
 
@@ -83,27 +91,29 @@ def _count_with_prefix_filter(entries: DataFrame, min_shared: int, tile: int) ->
     """Shared baskets of every pair that may be frequent. ``size`` is null in small baskets."""
     in_large = entries.where("size IS NOT NULL")
     sat_out = materialize(
-        top_per_group(in_large, ["id"], min_shared - 1, "size DESC, basket")
+        top_per_group(in_large, ["id"], min_shared - 1, F.desc("size"), "basket")
         .groupBy("id")
-        .agg(*named(sat_out="collect_list(basket)"))
+        .agg(F.collect_list("basket").alias("sat_out"))
     )
     playing = lookup(entries, sat_out, "id").where(
-        "sat_out IS NULL OR NOT array_contains(sat_out, basket)"
+        F.isnull("sat_out") | ~F.array_contains("sat_out", F.col("basket"))
     )
     candidates = met = materialize(_count_in_tiles(playing, tile))
-    for end in "ab":
+    for end in ("a", "b"):
         candidates = lookup(candidates, sat_out.toDF(end, f"out_{end}"), end, keys_from=met)
+
+    # A basket that one of the two sat out is shared if the other is in it too.
+    unseen = F.coalesce(F.array_union("out_a", "out_b"), "out_a", "out_b")
+    other = F.when(F.array_contains("out_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
     probes = (
-        candidates.selectExpr("*", "coalesce(array_union(out_a, out_b), out_a, out_b) AS unseen")
-        .where(f"shared + array_size(unseen) >= {min_shared}")
-        .selectExpr("a", "b", "out_a", "explode(unseen) AS basket")
-        .selectExpr("a", "b", "basket", "if(array_contains(out_a, basket), b, a) AS id")
-    )
-    hits = lookup_group(
-        probes, materialize(in_large.select("basket", "id")), ["basket", "id"], "left_semi"
+        candidates.where(F.col("shared") + F.array_size(unseen) >= min_shared)
+        .withColumn("basket", F.explode(unseen))
+        .select("a", "b", "basket", other.alias("id"))
     )
+    present = materialize(in_large.select("basket", "id"))
+    hits = lookup_group(probes, present, ["basket", "id"], "left_semi")
     return (
-        met.unionByName(hits.selectExpr("a", "b", "1L AS shared"))
+        met.unionByName(hits.select("a", "b", F.lit(1).alias("shared")))
         .groupBy("a", "b")
-        .agg(*named(shared="sum(shared)"))
+        .agg(F.sum("shared").alias("shared"))
     )

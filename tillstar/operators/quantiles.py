@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.joins import lookup_group
 from tillstar.operators.running import SortedRanges, running_sum
+from tillstar.sources.scratch import materialize
 
 
 def exact_quantiles(
@@ -22,20 +23,21 @@ def exact_quantiles(
     counted first. If their type bounds the distinct ones (days, say), pass ``few_values`` and a
     plain window adds up the counts; otherwise they are added up range by range.
     """
-    counts = rows.groupBy(*group, value).agg(*named(_rows="count(*)"))
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
     if few_values:
-        window = f"PARTITION BY {', '.join(group)}"
-        positions = counts.selectExpr(
+        in_group = Window.partitionBy(*group)
+        positions = counts.select(
             "*",
-            f"sum(_rows) OVER ({window} ORDER BY {value}) AS _through",
-            f"sum(_rows) OVER ({window}) AS row_count",
+            F.sum("_rows").over(in_group.orderBy(value)).alias("_through"),
+            F.sum("_rows").over(in_group).alias("row_count"),
         )
     else:
         ranges = SortedRanges(counts, [*group, value])
-        sizes = ranges.rows.groupBy(*group).agg(*named(row_count="sum(_rows)"))
+        sizes = materialize(ranges.rows.groupBy(*group).agg(F.sum("_rows").alias("row_count")))
         positions = lookup_group(ranges.running(_through=running_sum("_rows", group)), sizes, group)
-    picks = {
-        name: f"min({value}) FILTER (WHERE _through * 100 >= {percent} * row_count)"
-        for name, percent in percents.items()
-    }
-    return positions.groupBy(*group, "row_count").agg(*named(**picks))
+
+    picks = []
+    for name, percent in percents.items():
+        is_reached = F.col("_through") * 100 >= F.col("row_count") * percent
+        picks.append(F.min(F.when(is_reached, F.col(value))).alias(name))
+    return positions.groupBy(*group, "row_count").agg(*picks)

@@ -2,47 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from tillstar.functions.expressions import named
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def least_row(rows: DataFrame, key: str) -> DataFrame:
     """One whole row per key: the least, comparing columns left to right with nulls last."""
-    order = [f"{name} IS NULL, {name}" for name in rows.columns if name != key]
+    attributes = [name for name in rows.columns if name != key]
+    nulls_last = F.struct(*(term for name in attributes for term in (F.isnull(name), name)))
     return (
         rows.groupBy(key)
-        .agg(*named(_least=f"min(struct({', '.join(order)}))"))
-        .selectExpr(*(name if name == key else f"_least.{name}" for name in rows.columns))
+        .agg(F.min(nulls_last).alias("_least"))
+        .select(*(name if name == key else f"_least.{name}" for name in rows.columns))
     )
 
 
-def greatest_row(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The key and ``order`` columns of each key's greatest row, null being least."""
-    return (
-        rows.groupBy(key)
-        .agg(*named(_greatest=f"max(struct({', '.join(order)}))"))
-        .selectExpr(key, "_greatest.*")
-    )
-
-
-def top(rows: DataFrame, count: int, order: str) -> DataFrame:
-    """The first rows by an ``ORDER BY`` list, with their position as ``rank``.
+def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first rows in an order, with their position as ``rank``.
 
     The limit comes first, so only ``count`` rows reach the window that numbers them.
     """
-    return rows.sparkSession.sql(
-        f"""SELECT *, row_number() OVER (ORDER BY {order}) AS rank
-            FROM (SELECT * FROM {{rows}} ORDER BY {order} LIMIT {int(count)})""",
-        rows=rows,
-    )
+    first = rows.orderBy(*order).limit(count)
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], count: int, order: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], count: int, *order: Column | str
+) -> DataFrame:
     """The first rows of each group, with their position as ``rank``.
 
     Spark plans this filter as a partial ``WindowGroupLimit``: each task passes on at most
     ``count`` rows per group, so no task receives a whole group.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS rank"
-    return rows.selectExpr("*", rank).where(f"rank <= {int(count)}")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -1,36 +1,37 @@
 """Running totals over a whole table, or over groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.sources.scratch import materialize
 
-_THROUGH_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 class Running(NamedTuple):
     """A running aggregate, and how the results of two stretches of rows combine."""
 
-    function: str
-    value: str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+    value: Column | str
     group: tuple[str, ...]
-    frame: str
-    combine: str
+    last_row: int
+
+
+def running_sum(value: Column | str, group: Sequence[str] = ()) -> Running:
+    """The sum from the start of the group through this row."""
+    return Running(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, tuple(group), last_row=0)
 
 
-def running_sum(value: str, group: Sequence[str] = ()) -> Running:
-    """The sum from the start of the group through this row. Summing ``1`` numbers the rows."""
-    return Running("sum", value, tuple(group), _THROUGH_ROW, "coalesce({0} + {1}, {0}, {1})")
+def position(group: Sequence[str] = ()) -> Running:
+    """The row's number within its group, from 1."""
+    return running_sum(F.lit(1), group)
 
 
-def max_before(value: str, group: Sequence[str] = ()) -> Running:
+def max_before(value: Column | str, group: Sequence[str] = ()) -> Running:
     """The greatest value on the group's earlier rows, null on its first."""
-    return Running("max", value, tuple(group), _BEFORE_ROW, "greatest({0}, {1})")
+    return Running(F.max, F.greatest, value, tuple(group), last_row=-1)
 
 
 class SortedRanges:
@@ -39,63 +40,64 @@ class SortedRanges:
     A plain window gives each group to one task. Here every range is scanned on its own, and what
     a group gathered in earlier ranges is added afterwards.
 
-    ``order`` lists column names, optionally followed by ``DESC``. It must tell all rows apart and
-    begin with the columns of each group that is used.
+    The ``order`` must tell all rows apart and begin with the columns of each group that is used.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
-        self._order = list(order)
-        self._names = [term.removesuffix(" DESC") for term in order]
-        sort = [F.asc(name) if name in order else F.desc(name) for name in self._names]
+    def __init__(self, rows: DataFrame, order: Sequence[str], descending: Collection[str] = ()):
+        self._order = tuple(order)
+        self._sort = [F.desc(name) if name in descending else F.asc(name) for name in order]
         # Range borders come from a sample; writing the rows fixes them for every later reader.
-        self.rows = materialize(
-            rows.repartitionByRange(*sort).selectExpr("*", "spark_partition_id() AS _range")
+        self._ranged = materialize(
+            rows.repartitionByRange(*self._sort).withColumn("_range", F.spark_partition_id())
         )
+        self.rows = self._ranged.drop("_range")
 
     def running(self, **measures: Running) -> DataFrame:
         """The rows with one more column per measure."""
-        groups = dict.fromkeys(measure.group for measure in measures.values())
-        for group in groups:
-            if list(group) != self._names[: len(group)]:
-                raise ValueError(f"the order {self._order} does not begin with the group {group}")
-
-        result = self.rows.selectExpr(
-            "*", *(f"{self._within_range(m)} AS _own_{name}" for name, m in measures.items())
+        by_group: dict[tuple[str, ...], dict[str, Running]] = {}
+        for name, measure in measures.items():
+            if measure.group != self._order[: len(measure.group)]:
+                raise ValueError(f"the order {self._order} does not begin with {measure.group}")
+            by_group.setdefault(measure.group, {})[name] = measure
+
+        result = self._ranged.withColumns(
+            {name: self._within_range(measure) for name, measure in measures.items()}
         )
-        for group in groups:
-            piece = f"struct({', '.join(['_range', *group])})"
-            carried = self._carried_in(
-                group, piece, {name: m for name, m in measures.items() if m.group == group}
-            )
+        for group, of_group in by_group.items():
             # Only one group can reach into a range from the one before: a row per range at most.
-            result = result.withColumn("_piece", F.expr(piece)).join(
-                F.broadcast(carried), "_piece", "left"
-            )
+            carried = F.broadcast(self._carried_in(group, of_group))
+            pieces = result.withColumn("_piece", F.struct("_range", *group))
+            result = pieces.join(carried, "_piece", "left")
         totals = (
-            f"{m.combine.format(f'_earlier_{name}', f'_own_{name}')} AS {name}"
-            for name, m in measures.items()
+            measure.combine(F.col(f"_earlier_{name}"), F.col(name)).alias(name)
+            for name, measure in measures.items()
         )
-        return result.selectExpr(*(name for name in self.rows.columns if name != "_range"), *totals)
+        return result.select(*self.rows.columns, *totals)
 
-    def _within_range(self, measure: Running) -> str:
-        return f"""{measure.function}({measure.value}) OVER (
-            PARTITION BY {", ".join(["_range", *measure.group])}
-            ORDER BY {", ".join(self._order)} {measure.frame})"""
+    def _within_range(self, measure: Running) -> Column:
+        window = (
+            Window.partitionBy("_range", *measure.group)
+            .orderBy(*self._sort)
+            .rowsBetween(Window.unboundedPreceding, measure.last_row)
+        )
+        return measure.aggregate(measure.value).over(window)
 
-    def _carried_in(
-        self, group: tuple[str, ...], piece: str, measures: dict[str, Running]
-    ) -> DataFrame:
+    def _carried_in(self, group: tuple[str, ...], measures: dict[str, Running]) -> DataFrame:
         """What each group brings into every range but its first."""
-        window = f"PARTITION BY {', '.join(group)} ORDER BY _range" if group else "ORDER BY _range"
-        pieces = self.rows.groupBy("_range", *group).agg(
-            *named(**{name: f"{m.function}({m.value})" for name, m in measures.items()})
-        )
+        in_turn = Window.partitionBy(*group).orderBy("_range")
+        before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+        per_piece = (m.aggregate(m.value).alias(name) for name, m in measures.items())
         earlier = (
-            f"{m.function}({name}) OVER ({window} {_BEFORE_ROW}) AS _earlier_{name}"
-            for name, m in measures.items()
+            m.aggregate(name).over(before).alias(f"_earlier_{name}") for name, m in measures.items()
         )
         return (
-            pieces.selectExpr(f"{piece} AS _piece", f"row_number() OVER ({window}) AS _nth", *earlier)
+            self._ranged.groupBy("_range", *group)
+            .agg(*per_piece)
+            .select(
+                F.struct("_range", *group).alias("_piece"),
+                F.row_number().over(in_turn).alias("_nth"),
+                *earlier,
+            )
             .where("_nth > 1")
             .drop("_nth")
         )

@@ -1,12 +1,10 @@
-"""Putting the small figures of a report together."""
+"""Putting frames, and the small figures of a report, together."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from tillstar.schemas import ddl
+from pyspark.sql import functions as F
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -17,12 +15,10 @@ def stack(*frames: DataFrame) -> DataFrame:
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, computed in a single query."""
     rows = stack(*summaries)
-    return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
+    return rows.select(*(F.max(name).alias(name) for name in rows.columns))
 
 
-def report_frame(
-    spark: SparkSession, rows: Sequence[Mapping], columns: Mapping[str, str]
-) -> DataFrame:
-    """A few rows that a job has at hand, as a frame with the given column types."""
-    table = pa.table({name: [row[name] for row in rows] for name in columns})
-    return spark.createDataFrame(table, ddl(columns))
+def counts_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Counts that a job has at hand, as a frame of one row."""
+    columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return spark.range(1, numPartitions=1).select(*columns)

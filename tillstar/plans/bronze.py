@@ -2,21 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import parse_record
-from tillstar.functions.expressions import named, text_list
+from tillstar.functions.csv_text import parse_record, standard_names
+from tillstar.plans.cleaning import raw_lines
 from tillstar.quality.landing import audit_headers
-from tillstar.schemas import RAW_COLUMNS, STANDARD_HEADER, raw_name
+from tillstar.schemas import RAW_COLUMNS, STANDARD_HEADER
 from tillstar.session import run_together
-from tillstar.sources.csv_files import STANDARD_NAMES, CsvFiles
+from tillstar.sources.csv_files import CsvFiles
 from tillstar.sources.inputs import read_table
 from tillstar.sources.landing import LandingFolder
-from tillstar.sources.warehouse import Table, Warehouse
+from tillstar.sources.tables import Table
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_ORIGIN = ("current_timestamp() AS _ingest_timestamp", "_source_file", "file_name")
 _MATCHABLE_BY_NAME = ("ok", "reordered", "extra", "missing")
 
 
@@ -29,8 +30,8 @@ def standard_rows(records: DataFrame) -> DataFrame:
     """Bronze rows from the files that have the standard header."""
     return (
         records.where("is_standard")
-        .selectExpr("*", f"{parse_record('record', STANDARD_HEADER)} AS fields")
-        .selectExpr("fields.*", *_ORIGIN)
+        .withColumn("fields", parse_record("record", STANDARD_HEADER))
+        .select("fields.*", *_origin())
     )
 
 
@@ -39,18 +40,21 @@ def rows_matched_by_name(records: DataFrame, widest_header: int) -> DataFrame:
 
     Values of columns outside the standard are kept in ``extra_fields`` as ``name=value|...``.
     """
-    slots = [f"slot_{index}" for index in range(widest_header)]
-    extra = f"if(array_contains({STANDARD_NAMES}, name), NULL, concat(name, '=', fields[index]))"
-    extras = f"nullif(array_join(transform(header, (name, index) -> {extra}), '|'), '')"
+
+    def extra(name: Column, index: Column) -> Column:
+        pair = F.concat(name, F.lit("="), F.get("fields", index))
+        return F.when(~F.array_contains(standard_names(), name), pair)
+
+    extras = F.nullif(F.array_join(F.transform("header", extra), "|"), F.lit(""))
+    values = (
+        F.get("fields", F.get("positions", index)).alias(name)
+        for index, name in enumerate(STANDARD_HEADER)
+    )
     return (
         records.where("header = array_distinct(header)")
-        .selectExpr("*", f"{parse_record('record', slots)} AS parsed")
-        .selectExpr("*", "array(parsed.*) AS fields")
-        .selectExpr(
-            *(f"get(fields, positions[{n}]) AS `{name}`" for n, name in enumerate(STANDARD_HEADER)),
-            f"if(is_standard, NULL, {extras}) AS extra_fields",
-            *_ORIGIN,
-        )
+        .withColumn("parsed", parse_record("record", (f"f{n}" for n in range(widest_header))))
+        .withColumn("fields", F.array("parsed.*"))
+        .select(*values, F.when(~F.col("is_standard"), extras).alias("extra_fields"), *_origin())
     )
 
 
@@ -60,26 +64,22 @@ def load_bronze(warehouse: Warehouse, landing: LandingFolder, by_name: bool = Fa
     Only files with the standard header load, unless ``by_name`` also admits those whose columns
     were reordered, dropped or added. The table ``landing_audit`` says what became of each file.
     """
-    warehouse.create_layers("bronze")
-    files = landing.read()
-    table = bronze_table(warehouse)
+    files, table = landing.read(), bronze_table(warehouse)
     if by_name:
         widest_header = _report_files(warehouse, landing, files, _MATCHABLE_BY_NAME)
-        table.overwrite(rows_matched_by_name(files.records, widest_header), allow_schema_change=True)
-    else:
-        run_together(
-            warehouse.spark,
-            lambda: table.overwrite(standard_rows(files.records), allow_schema_change=True),
-            lambda: _report_files(warehouse, landing, files, ("ok",)),
-        )
+        rows = rows_matched_by_name(files.records, widest_header)
+        return table.overwrite(rows, allow_schema_change=True)
+    run_together(
+        warehouse.spark,
+        lambda: table.overwrite(standard_rows(files.records), allow_schema_change=True),
+        lambda: _report_files(warehouse, landing, files, ("ok",)),
+    )
     return table
 
 
 def loaded_records(table: Table, *extra_columns: str) -> DataFrame:
     """The 21 fields of a bronze table under plain names, with the name of each row's file."""
-    rows = table.read()
-    renamed = rows.toDF(*map(raw_name, rows.columns))
-    return renamed.selectExpr(*RAW_COLUMNS, *extra_columns, "file_name")
+    return raw_lines(table.read()).select(*RAW_COLUMNS, *extra_columns, "file_name")
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> LandingFolder:
@@ -87,31 +87,30 @@ def landed_files(spark: SparkSession, data_dir: str) -> LandingFolder:
     return LandingFolder.temporary(spark).deliver(read_table(spark, data_dir, "landing_files"))
 
 
+def _origin() -> list[Column | str]:
+    return [F.current_timestamp().alias("_ingest_timestamp"), "_source_file", "file_name"]
+
+
 def _report_files(
     warehouse: Warehouse, landing: LandingFolder, files: CsvFiles, admitted: tuple[str, ...]
 ) -> int:
     """Write and log the audit of all headers; return the most columns that a loaded file has."""
-    headers = landing.listing().join(files.headers, "file_name", "left")
-    audit = warehouse.table("bronze", "landing_audit")
-    audit.overwrite(
-        audit_headers(headers).selectExpr("*", f"status NOT IN ({text_list(admitted)}) AS set_aside")
-    )
+    audit = audit_headers(landing.names().join(files.headers, "file_name", "left"))
+    audit = audit.withColumn("set_aside", ~audit.status.isin(*admitted))
+    example = F.concat_ws(": ", "file_name", F.nullif("clashing_columns", F.lit("")))
     statuses = (
-        audit.read()
+        warehouse.save("bronze", "landing_audit", audit)
         .groupBy("status", "set_aside")
-        .agg(
-            *named(
-                files="count(*)",
-                example="min(concat_ws(': ', file_name, nullif(clashing_columns, '')))",
-                width="max(column_count)",
-            )
-        )
+        .agg(F.count("*"), F.min(example), F.max("column_count"))
         .collect()
     )
-    for row in statuses:
-        if row.set_aside:
-            log.warning("set aside %d file(s) as %s, such as %s", row.files, row.status, row.example)
-    return max((row.width for row in statuses if not row.set_aside), default=1)
+    widest_header = 1
+    for status, set_aside, count, first, width in statuses:
+        if set_aside:
+            log.warning("set aside %d file(s) as %s, such as %s", count, status, first)
+        else:
+            widest_header = max(widest_header, width)
+    return widest_header
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.operators.batches import time_slices
 from tillstar.operators.joins import lookup
+from tillstar.operators.summaries import stack
 from tillstar.plans.bronze import bronze_table, standard_rows
 from tillstar.sources.inputs import read_table
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.scratch import materialize
-from tillstar.sources.warehouse import Table, Warehouse
+from tillstar.sources.tables import WHOLE, Table
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,65 +36,64 @@ def append_new_files(
     Bronze rows go in under the number of the ledger's next write. If the job stops before that
     write, the restart uses the same number and so replaces the rows instead of doubling them.
     """
-    warehouse.create_layers("bronze")
-    ledger = file_ledger(warehouse)
-    batch = ledger.versions.count()
+    bronze, ledger = bronze_table(warehouse), file_ledger(warehouse)
+    if WHOLE in bronze.parts():
+        raise ValueError("bronze holds a full load, whose files appending would load again")
+    batch = ledger.writes()
     known = ledger.read() if batch else None
 
     unseen = landing.listing()
     if known is not None:
         unseen = unseen.join(known, "file_name", "left_anti")
-    new_files, oldest = unseen.selectExpr(
-        "count(*)", f"coalesce(unix_micros(min(modified_at)), {_END_OF_TIME_MICROS})"
-    ).first()
+    new_files, oldest = unseen.select(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
     log.info("%d new file(s) in %s", new_files, landing.folder.path)
     if known is not None and not new_files:
         return 0
 
     if manifest is not None:
-        stated = manifest.selectExpr("file_name", "modified_at AS stated_at")
-        unseen = unseen.join(stated, "file_name", "left").selectExpr(
-            "file_name", "coalesce(stated_at, modified_at) AS modified_at"
+        stated = manifest.select("file_name", F.col("modified_at").alias("stated_at"))
+        unseen = unseen.join(stated, "file_name", "left").select(
+            "file_name", F.coalesce("stated_at", "modified_at").alias("modified_at")
         )
-    files = landing.read(modified_from_micros=oldest)
+    files = landing.read(modified_from_micros=_END_OF_TIME_MICROS if oldest is None else oldest)
     headers = files.headers.select("file_name", "is_standard", "digest")
     arrivals = materialize(unseen.join(headers, "file_name", "left"))
     entries = materialize(_ledger_entries(arrivals, known))
 
     to_load = entries.where("status = 'loaded'").select("file_name")
     records = lookup(files.records, to_load, "file_name", "left_semi")
-    bronze_table(warehouse).append(standard_rows(records), batch)
+    bronze.append(standard_rows(records), batch)
     ledger.append(entries, batch)
     return new_files
 
 
 def ledger_report(warehouse: Warehouse) -> DataFrame:
     """Every file seen, with its status and the number of its rows in the bronze table."""
-    rows = bronze_table(warehouse).read().groupBy("file_name").agg(*named(rows="count(*)"))
+    rows_per_file = bronze_table(warehouse).read().groupBy("file_name").count()
     return (
         file_ledger(warehouse)
         .read()
-        .join(rows, "file_name", "left")
-        .selectExpr("file_name", "status", "copy_of", "coalesce(rows, 0) AS bronze_rows")
+        .join(rows_per_file, "file_name", "left")
+        .select("file_name", "status", "copy_of", F.zeroifnull("count").alias("bronze_rows"))
     )
 
 
 def _ledger_entries(arrivals: DataFrame, known: DataFrame | None) -> DataFrame:
     """Decide each new file's status. A file that an earlier run loaded stays the original."""
-    claim = "struct({} AS is_new, modified_at, file_name) AS claim"
-    claims = arrivals.where("is_standard").selectExpr("digest", claim.format("true"))
+    claims = arrivals.where("is_standard").withColumn("is_new", F.lit(True))
     if known is not None:
-        loaded = known.where("status = 'loaded'")
-        claims = claims.unionByName(loaded.selectExpr("digest", claim.format("false")))
-    originals = claims.groupBy("digest").agg(*named(original="min(claim).file_name"))
-    return lookup(arrivals, originals, "digest").selectExpr(
+        claims = stack(claims, known.where("status = 'loaded'").withColumn("is_new", F.lit(False)))
+    earliest = F.min(F.struct("is_new", "modified_at", "file_name"))
+    originals = claims.groupBy("digest").agg(earliest["file_name"].alias("original"))
+
+    copy_of = F.nullif("original", "file_name")
+    status = F.when(F.isnull("original"), "rejected").when(copy_of.isNull(), "loaded")
+    return lookup(arrivals, originals, "digest").select(
         "file_name",
         "modified_at",
         "digest",
-        """CASE WHEN original IS NULL THEN 'rejected'
-                WHEN original != file_name THEN 'copy'
-                ELSE 'loaded' END AS status""",
-        "nullif(original, file_name) AS copy_of",
+        status.otherwise("copy").alias("status"),
+        copy_of.alias("copy_of"),
     )
 
 
@@ -100,9 +101,7 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str, deliveries: int
     """Deliver the order files over time, load after each delivery, and return the ledger."""
     files = read_table(spark, data_dir, "landing_files")
     warehouse, landing = Warehouse.temporary(spark), LandingFolder.temporary(spark)
-    delivery = time_slices(files, "modified_at", deliveries)
-    for number in range(deliveries):
-        landing.deliver(files.where(f"{delivery} = {number}"))
-        append_new_files(warehouse, landing, manifest=files)
+    for delivery in time_slices(files, "modified_at", deliveries):
+        append_new_files(warehouse, landing.deliver(delivery), manifest=files)
     append_new_files(warehouse, landing, manifest=files)
     return ledger_report(warehouse)

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.keys import CUSTOMER_KEY, PRODUCT_KEY, date_key
+from tillstar.functions.keys import customer_key, date_key, product_key
 from tillstar.functions.parsing import is_finite, read_date, read_number
 from tillstar.schemas import (
     CLEAN_LINE_COLUMNS,
@@ -16,19 +17,34 @@ from tillstar.schemas import (
 )
 from tillstar.sources.inputs import read_table
 
-# Returns, cancellations and lines without a readable quantity are no sales.
-IS_KEPT = "order_quantity > 0"
 # What stands in for a missing part of the address.
 ADDRESS_DEFAULTS = {"city": "Unknown City", "postal_code": "00000"}
-HAS_FULL_ADDRESS = "raw.city IS NOT NULL AND raw.postal_code IS NOT NULL"
-# True where the customer key rests on real values alone.
-HAS_FULL_IDENTITY = f"customer_name IS NOT NULL AND {HAS_FULL_ADDRESS}"
 
 
 class MissingColumnsError(ValueError):
     """A bronze table lacks some of the 21 business columns."""
 
 
+def is_sale() -> Column:
+    """False for returns, cancellations and typed lines without a readable quantity; never null."""
+    return (F.col("order_quantity") > 0).eqNullSafe(True)
+
+
+def is_unreadable(raw_column: str) -> Column:
+    """Whether a typed line had text in a column that did not read as a date or number."""
+    return F.isnotnull(f"raw.{raw_column}") & F.isnull(SILVER_NAMES.get(raw_column, raw_column))
+
+
+def has_full_address() -> Column:
+    """Whether a typed line needed no default for its address."""
+    return F.isnotnull("raw.city") & F.isnotnull("raw.postal_code")
+
+
+def has_full_identity() -> Column:
+    """Whether a typed line's customer key rests on real values alone."""
+    return F.isnotnull("customer_name") & has_full_address()
+
+
 @dataclass(frozen=True)
 class CleaningRules:
     """Stricter choices than the default, which turns unreadable values into null and goes on."""
@@ -36,65 +52,63 @@ class CleaningRules:
     fail_on_bad_dates: bool = False
     drop_non_finite: bool = False
 
-    @property
-    def is_kept(self) -> str:
+    def keeps(self) -> Column:
         """The condition that a typed line has to meet."""
-        if not self.drop_non_finite:
-            return IS_KEPT
-        finite = (f"{is_finite(SILVER_NAMES[name])} IS NOT FALSE" for name in RAW_NUMBERS)
-        return " AND ".join([IS_KEPT, *finite])
+        condition = is_sale()
+        if self.drop_non_finite:
+            for name in (SILVER_NAMES[raw] for raw in RAW_NUMBERS):
+                condition &= F.isnull(name) | is_finite(name)
+        return condition
+
+    def date(self, name: str) -> Column:
+        """The typed value of a raw date column."""
+        text = F.col(name)
+        if not self.fail_on_bad_dates:
+            return read_date(text)
+        failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
+        return F.when(text.isNotNull(), F.coalesce(read_date(text), failure))
 
 
 TOLERANT = CleaningRules()
 
 
 def raw_lines(bronze: DataFrame) -> DataFrame:
-    """Bronze under plain column names, whether it is stored with ``Row_ID`` or ``row_id``."""
-    names = [raw_name(name) for name in bronze.columns]
-    missing = [name for name in RAW_COLUMNS if name not in names]
+    """Bronze as text under plain names, whether it is stored with ``Row_ID`` or ``row_id``."""
+    types = {raw_name(name): kind for name, kind in bronze.dtypes}
+    missing = [name for name in RAW_COLUMNS if name not in types]
     if missing:
         raise MissingColumnsError(f"the bronze table lacks the columns {', '.join(missing)}")
-    return bronze if names == bronze.columns else bronze.toDF(*names)
+    rows = bronze if list(types) == bronze.columns else bronze.toDF(*types)
+    as_text = {name: F.col(name).cast("string") for name in RAW_COLUMNS if types[name] != "string"}
+    return rows.withColumns(as_text) if as_text else rows
 
 
 def typed_lines(bronze: DataFrame, rules: CleaningRules = TOLERANT) -> DataFrame:
-    """Every bronze row renamed, typed, defaulted and keyed, before any is filtered out.
+    """Every bronze row typed, defaulted, renamed and keyed, before any is filtered out.
 
     Other columns are carried along, and the struct ``raw`` keeps the text as it came. Spark
     computes only the columns that a caller goes on to use.
     """
-    rows = raw_lines(bronze)
-    carried = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in RAW_COLUMNS]
-    typed = (f"{_typed(name, rules)} AS {SILVER_NAMES.get(name, name)}" for name in RAW_COLUMNS)
-    return rows.selectExpr(*typed, *carried, f"struct({', '.join(RAW_COLUMNS)}) AS raw").selectExpr(
-        "*",
-        f"{CUSTOMER_KEY} AS customer_key",
-        f"{PRODUCT_KEY} AS product_key",
-        f"{date_key('order_date')} AS order_date_key",
-        f"{date_key('ship_date')} AS ship_date_key",
+    values = {
+        "raw": F.struct(*RAW_COLUMNS),
+        **{name: rules.date(name) for name in RAW_DATES},
+        **{name: read_number(F.col(name)) for name in RAW_NUMBERS},
+        **{name: F.coalesce(name, F.lit(default)) for name, default in ADDRESS_DEFAULTS.items()},
+    }
+    date_keys = (date_key(name).alias(f"{name}_key") for name in RAW_DATES)
+    return (
+        raw_lines(bronze)
+        .withColumns(values)
+        .withColumnsRenamed(SILVER_NAMES)
+        .select("*", customer_key(), product_key(), *date_keys)
     )
 
 
 def kept_lines(bronze: DataFrame, rules: CleaningRules = TOLERANT) -> DataFrame:
     """The typed lines that count as sales. Repeated rows stay."""
-    return typed_lines(bronze, rules).where(rules.is_kept)
-
-
-def _typed(name: str, rules: CleaningRules) -> str:
-    text = f"string({name})"
-    if name in RAW_NUMBERS:
-        return read_number(text)
-    if name in RAW_DATES and rules.fail_on_bad_dates:
-        failure = f"raise_error(concat('unreadable {name}: ', {text}))"
-        return f"CASE WHEN {text} IS NOT NULL THEN coalesce({read_date(text)}, {failure}) END"
-    if name in RAW_DATES:
-        return read_date(text)
-    if name in ADDRESS_DEFAULTS:
-        return f"coalesce({text}, '{ADDRESS_DEFAULTS[name]}')"
-    return text
+    return typed_lines(bronze, rules).where(rules.keeps())
 
 
 def silver_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order lines that every silver table is cut from."""
-    bronze = read_table(spark, data_dir, "raw_order_lines")
-    return kept_lines(bronze).selectExpr(*CLEAN_LINE_COLUMNS)
+    return kept_lines(read_table(spark, data_dir, "raw_order_lines")).select(*CLEAN_LINE_COLUMNS)

@@ -5,6 +5,7 @@ These helpers take the key's least row instead, so that every line counts exactl
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import least_row
@@ -13,7 +14,7 @@ from tillstar.sources.inputs import Star
 
 def one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
     """The least whole row of every non-null key."""
-    return least_row(dimension.where(f"{key} IS NOT NULL"), key)
+    return least_row(dimension.where(F.isnotnull(key)), key)
 
 
 def with_unique_keys(star: Star) -> Star:
@@ -26,7 +27,7 @@ def with_unique_keys(star: Star) -> Star:
 
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Add customer attributes by ``customer_key``; they are null for unknown keys."""
-    chosen = one_row_per_key(customers, "customer_key").selectExpr("customer_key", *attributes)
+    chosen = one_row_per_key(customers, "customer_key").select("customer_key", *attributes)
     return lookup(rows, chosen, "customer_key")
 
 
@@ -34,5 +35,5 @@ def with_product(
     rows: DataFrame, products: DataFrame, *attributes: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add product attributes by ``product_key``; they are null for null and unknown keys."""
-    chosen = one_row_per_key(products, "product_key").selectExpr("product_key", *attributes)
+    chosen = one_row_per_key(products, "product_key").select("product_key", *attributes)
     return lookup(rows, chosen, "product_key", keys_from=keys_from)

@@ -4,7 +4,8 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.summaries import stack
 from tillstar.plans import marts
@@ -47,10 +48,9 @@ PLAIN_JOIN = GoldRules()
 
 
 def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Overwrite a gold table, refusing any change of schema, and return it as saved."""
-    table = warehouse.table("gold", name)
-    table.overwrite(rows.orderBy(_ROW_ORDER[name]) if name in _ROW_ORDER else rows)
-    return table.read()
+    """Overwrite a gold table in its row order, refusing any change of schema, and return it."""
+    ordered = rows.orderBy(_ROW_ORDER[name]) if name in _ROW_ORDER else rows
+    return warehouse.save("gold", name, ordered)
 
 
 def build_gold(warehouse: Warehouse, star: Star, rules: GoldRules = PLAIN_JOIN) -> dict:
@@ -90,11 +90,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         sales = _whichever(rows, "sales_amount", "total_sales", "total_spend")
         lines = _whichever(rows, "total_orders", "total_shipments")
         totals.append(
-            rows.selectExpr(
-                f"'{name}' AS table_name",
-                "count(*) AS row_count",
-                f"round(sum(double({sales})), 2) AS sales_total",
-                f"sum(bigint({lines})) AS line_total",
+            rows.select(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.round(F.sum(sales.cast("double")), 2).alias("sales_total"),
+                F.sum(lines.cast("bigint")).alias("line_total"),
             )
         )
     return stack(*totals)
@@ -118,8 +118,8 @@ def publish_sales_once_per_line(warehouse: Warehouse, star: Star) -> DataFrame:
     return sales
 
 
-def _whichever(rows: DataFrame, *names: str) -> str:
-    return next((name for name in names if name in rows.columns), "NULL")
+def _whichever(rows: DataFrame, *names: str) -> Column:
+    return next((rows[name] for name in names if name in rows.columns), F.lit(None))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def gold_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     year = marts.latest_year(star)
     log.info("ranking the customers of %s", year)
-    rows = marts.top_customers(marts.fact_sales(star), year)
+    rows = marts.top_customers(marts.fact_sales(marts.narrowed_to_year(star, year)), year)
     return publish(Warehouse.temporary(spark), TOP_CUSTOMERS, rows)
 
 

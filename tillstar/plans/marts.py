@@ -1,10 +1,10 @@
 """What the gold tables hold: the wide sales fact and the dashboard's aggregates over it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DELIVERY_DAYS
-from tillstar.functions.expressions import named
-from tillstar.functions.money import DISCOUNTED_SALES, REPORTED_LINE_MARGIN, margin_pct
+from tillstar.functions.dates import delivery_days
+from tillstar.functions.money import discounted_sales, margin_pct, reported_line_margin
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top
 from tillstar.schemas import SUB_CATEGORY
@@ -12,7 +12,6 @@ from tillstar.sources.inputs import Star
 
 _ORDER_DAY = ("year", "quarter", "month_number", "month_name")
 _CUSTOMER = ("customer_key", "customer_name", "customer_segment", "region")
-_MEAN_DELIVERY_DAYS = "round(avg(delivery_days), 1)"
 
 # Captions for the KPI card: `kpis(sales).withColumnsRenamed(KPI_CAPTIONS)`.
 KPI_CAPTIONS = {
@@ -30,14 +29,14 @@ def fact_sales(star: Star) -> DataFrame:
     A key with several dimension rows multiplies its lines; ``with_unique_keys`` prevents that.
     """
     fact = star.fact_orders
-    order_days = star.dim_date.selectExpr(
-        *(f"{name} AS order_{name}" for name in ("date_key", *_ORDER_DAY))
+    order_days = star.dim_date.select(
+        *(F.col(name).alias(f"order_{name}") for name in ("date_key", *_ORDER_DAY))
     )
-    # The calendar comes first, so that a filter on the year cuts rows ahead of any shuffle.
+    # Products come last, so that their long names never pass through a shuffle of the lines.
     sales = lookup(fact, order_days, "order_date_key")
     sales = lookup(sales, star.dim_customers, "customer_key", keys_from=fact)
     sales = lookup(sales, star.dim_products, "product_key", keys_from=fact)
-    return sales.selectExpr(
+    return sales.select(
         "row_id",
         "order_id",
         "order_date",
@@ -57,10 +56,10 @@ def fact_sales(star: Star) -> DataFrame:
         "order_quantity",
         "sales_amount",
         "discount_rate",
-        f"{DISCOUNTED_SALES} AS discounted_sales_amount",
+        discounted_sales(),
         "profit_amount",
-        f"{REPORTED_LINE_MARGIN} AS profit_margin_pct",
-        f"{DELIVERY_DAYS} AS delivery_days",
+        reported_line_margin(),
+        delivery_days(),
     )
 
 
@@ -69,44 +68,29 @@ def profitability(sales: DataFrame) -> DataFrame:
     return (
         sales.groupBy(*SUB_CATEGORY)
         .agg(
-            *named(
-                total_sales="sum(sales_amount)",
-                total_profit="sum(profit_amount)",
-                total_orders="count(row_id)",
-            )
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("profit_amount").alias("total_profit"),
+            _lines().alias("total_orders"),
         )
-        .selectExpr("*", f"round({margin_pct('total_profit', 'total_sales')}, 2) AS profit_margin_pct")
+        .withColumn("profit_margin_pct", F.round(margin_pct("total_profit", "total_sales"), 2))
     )
 
 
 def lowest_margins(by_sub_category: DataFrame, count: int = 5) -> DataFrame:
     """The least profitable rows of ``profitability``, leaving out those without a margin."""
-    order = ", ".join(f"{name} NULLS LAST" for name in ("profit_margin_pct", *SUB_CATEGORY))
-    ranked = top(by_sub_category.where("profit_margin_pct IS NOT NULL"), count, order)
-    return ranked.selectExpr("rank", "* EXCEPT (rank)")
+    order = map(F.asc_nulls_last, ("profit_margin_pct", *SUB_CATEGORY))
+    ranked = top(by_sub_category.where("profit_margin_pct IS NOT NULL"), count, *order)
+    return ranked.select("rank", *by_sub_category.columns)
 
 
 def shipping_performance(sales: DataFrame) -> DataFrame:
     """Mean and extreme days to ship per region and mode."""
-    return sales.groupBy("region", "shipping_mode").agg(
-        *named(
-            average_delivery_days=_MEAN_DELIVERY_DAYS,
-            min_delivery_days="min(delivery_days)",
-            max_delivery_days="max(delivery_days)",
-            total_shipments="count(row_id)",
-        )
-    )
+    return _shipping(sales, "region", "shipping_mode").drop("measured_shipments")
 
 
 def shipping_by_region(sales: DataFrame) -> DataFrame:
     """Mean days to ship over all of a region's lines, which is not the mean of its modes."""
-    return sales.groupBy("region").agg(
-        *named(
-            average_delivery_days=_MEAN_DELIVERY_DAYS,
-            measured_shipments="count(delivery_days)",
-            total_shipments="count(row_id)",
-        )
-    )
+    return _shipping(sales, "region").drop("min_delivery_days", "max_delivery_days")
 
 
 def latest_year(star: Star, with_orders: bool = False) -> int | None:
@@ -117,9 +101,17 @@ def latest_year(star: Star, with_orders: bool = False) -> int | None:
     """
     days = star.dim_date
     if with_orders:
-        ordered = star.fact_orders.selectExpr("order_date_key AS date_key").distinct()
+        ordered = star.fact_orders.select(F.col("order_date_key").alias("date_key")).distinct()
         days = days.join(ordered, "date_key", "left_semi")
-    return days.selectExpr("max(year)").first()[0]
+    return days.select(F.max("year")).first()[0]
+
+
+def narrowed_to_year(star: Star, year: int | None) -> Star:
+    """The star without the lines whose date keys lie outside a year. The scan skips their files."""
+    days = star.dim_date.where(F.col("year") == year)
+    first, last = days.select(F.min("date_key"), F.max("date_key")).first()
+    in_year = F.col("order_date_key").between(first, last)
+    return star._replace(fact_orders=star.fact_orders.where(in_year))
 
 
 def top_customers(sales: DataFrame, year: int | None, count: int = 10) -> DataFrame:
@@ -128,24 +120,46 @@ def top_customers(sales: DataFrame, year: int | None, count: int = 10) -> DataFr
         sales.where(sales.order_year == year)
         .groupBy(*_CUSTOMER)
         .agg(
-            *named(
-                total_spend="round(sum(sales_amount), 2)",
-                total_profit_generated="round(sum(profit_amount), 2)",
-                total_orders="count(order_id)",
-                distinct_orders="count(DISTINCT order_id)",
-            )
+            _total("sales_amount").alias("total_spend"),
+            _total("profit_amount").alias("total_profit_generated"),
+            F.count("order_id").alias("total_orders"),
+            F.count_distinct("order_id").alias("distinct_orders"),
         )
     )
-    order = ", ".join(f"{term} NULLS LAST" for term in ("total_spend DESC", *_CUSTOMER))
-    return top(spend, count, order)
+    return top(spend, count, F.desc_nulls_last("total_spend"), *map(F.asc_nulls_last, _CUSTOMER))
 
 
 def kpis(sales: DataFrame) -> DataFrame:
     """The KPI card. Its margin is the mean of line margins, not total profit over revenue."""
-    return sales.selectExpr(
-        "round(sum(sales_amount), 2) AS total_revenue",
-        "round(sum(profit_amount), 2) AS total_profit",
-        "round(avg(profit_margin_pct), 2) AS avg_profit_margin_pct",
-        "count(DISTINCT order_id) AS total_orders",
-        f"{_MEAN_DELIVERY_DAYS} AS avg_delivery_days",
+    return sales.select(
+        _total("sales_amount").alias("total_revenue"),
+        _total("profit_amount").alias("total_profit"),
+        F.round(F.avg("profit_margin_pct"), 2).alias("avg_profit_margin_pct"),
+        F.count_distinct("order_id").alias("total_orders"),
+        _mean_days().alias("avg_delivery_days"),
     )
+
+
+def _shipping(sales: DataFrame, *group: str) -> DataFrame:
+    days = F.col("delivery_days")
+    return sales.groupBy(*group).agg(
+        _mean_days().alias("average_delivery_days"),
+        F.min(days).alias("min_delivery_days"),
+        F.max(days).alias("max_delivery_days"),
+        F.count(days).alias("measured_shipments"),
+        _lines().alias("total_shipments"),
+    )
+
+
+def _total(amount: str) -> Column:
+    """A dashboard total is in cents, and stays null where there was nothing to add."""
+    return F.round(F.sum(amount), 2)
+
+
+def _mean_days() -> Column:
+    return F.round(F.avg("delivery_days"), 1)
+
+
+def _lines() -> Column:
+    """The dashboard counts only the lines that have an id."""
+    return F.count("row_id")

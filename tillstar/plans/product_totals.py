@@ -1,20 +1,18 @@
 """Sales and profit per product, kept current from changed lines instead of being summed anew."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
-from tillstar.functions.money import (
-    MARGIN_OF_TOTALS,
-    reversible,
-    reversible_cents,
-    reversible_sum,
-)
+from tillstar.functions.balances import balance_cents, balance_entry, balance_sum
+from tillstar.functions.money import margin_of_totals
 from tillstar.operators.batches import time_slices
 from tillstar.operators.joins import lookup
 from tillstar.operators.summaries import stack
-from tillstar.plans.cleaning import IS_KEPT, typed_lines
+from tillstar.plans.cleaning import is_sale
 from tillstar.plans.fact_merge import latest_versions
+from tillstar.schemas import AUDIT_COLUMNS
 from tillstar.sources.inputs import read_tables
+from tillstar.sources.tables import batch_part
 from tillstar.sources.warehouse import Warehouse
 
 _LINE = ("product_key", "sales_amount", "profit_amount")
@@ -28,7 +26,6 @@ class ProductTotals:
     """
 
     def __init__(self, warehouse: Warehouse, fact: DataFrame):
-        warehouse.create_layers("silver", "gold")
         self._fact = fact
         self._totals = warehouse.table("gold", "agg_profitability_by_product")
         self._applied = warehouse.table("silver", "applied_line_versions")
@@ -36,7 +33,7 @@ class ProductTotals:
     def start(self) -> None:
         """Write the totals of the fact, unless an earlier run did."""
         if not self._totals.exists():
-            self._totals.overwrite(_add_up(_entries(self._fact.selectExpr(*_LINE, "1 AS sign"))))
+            self._totals.overwrite(_add_up(_entries(self._fact.withColumn("sign", F.lit(1)))))
 
     def apply(self, batch: int, updates: DataFrame) -> None:
         """Apply the next batch of bronze rows, counting from 0. One applied before is skipped.
@@ -44,68 +41,68 @@ class ProductTotals:
         The table has one write per batch after its first, so its rows and its progress are
         published together.
         """
-        due = self._totals.versions.count() - 1
+        due = self._totals.writes() - 1
         if batch < due:
             return
         if batch > due:
             raise ValueError(f"batch {batch} cannot be applied before batch {due}")
 
-        self._applied.append(
-            typed_lines(latest_versions(updates)).selectExpr(
-                "row_id",
-                f"{batch} AS batch",
-                f"""struct(_ingest_timestamp, _source_file, raw,
-                           {IS_KEPT} AS is_kept, {", ".join(_LINE)}) AS version""",
-            ),
-            batch,
-        )
+        # The leading fields sort versions as the fact merge does.
+        version = F.struct(*AUDIT_COLUMNS, "raw", "order_quantity", *_LINE).alias("version")
+        versions = latest_versions(updates).select("row_id", F.lit(batch).alias("batch"), version)
+        self._applied.append(versions, batch)
         changes = _entries(self._movements(batch))
-        self._totals.overwrite(_add_up(stack(self._totals.read(), changes)))
+        self._totals.overwrite(_add_up(self._totals.read().unionByName(changes)))
 
     def read(self) -> DataFrame:
         """Lines, sales, profit and margin of every product that has lines."""
-        return (
-            self._totals.read()
-            .selectExpr(
-                "product_key",
-                "line_count",
-                f"{reversible_cents('sales')} AS total_sales",
-                f"{reversible_cents('profit')} AS total_profit",
-            )
-            .selectExpr("*", f"{MARGIN_OF_TOTALS} AS profit_margin_pct")
+        totals = self._totals.read().select(
+            "product_key",
+            "line_count",
+            balance_cents("sales").alias("total_sales"),
+            balance_cents("profit").alias("total_profit"),
         )
+        return totals.select("*", margin_of_totals())
 
     def _movements(self, batch: int) -> DataFrame:
         """The lines that a batch takes out of the totals (``sign`` -1) and puts in (1)."""
-        changed = self._applied.read([f"batch-{batch}"]).select("row_id")
+        changed = self._applied.read([batch_part(batch)]).select("row_id")
+        earlier = F.when(F.col("batch") < batch, F.col("version"))
         lines = (
             lookup(self._applied.read(), changed, "row_id", "left_semi")
             .groupBy("row_id")
-            .agg(*named(old=f"max(version) FILTER (WHERE batch < {batch})", new="max(version)"))
+            .agg(
+                F.min("batch").alias("first_batch"),
+                F.max(earlier).alias("old"),
+                F.max("version").alias("new"),
+            )
         )
         versions = lines.selectExpr("stack(2, old, -1, new, 1) AS (version, sign)")
-        changed_first_time = lines.where("old IS NULL").select("row_id")
+        changed_first_time = lines.where(F.col("first_batch") == batch).select("row_id")
         stored = lookup(self._fact, changed_first_time, "row_id", "left_semi")
         return stack(
-            versions.where("version.is_kept").selectExpr(*(f"version.{n}" for n in _LINE), "sign"),
-            stored.selectExpr(*_LINE, "-1 AS sign"),
+            versions.select("version.*", "sign").where(is_sale()).select(*_LINE, "sign"),
+            stored.select(*_LINE, F.lit(-1).alias("sign")),
         )
 
 
 def _entries(movements: DataFrame) -> DataFrame:
-    return movements.selectExpr(
+    sign = F.col("sign")
+    return movements.select(
         "product_key",
-        "bigint(sign) AS line_count",
-        f"{reversible('sales_amount', 'sign')} AS sales",
-        f"{reversible('profit_amount', 'sign')} AS profit",
+        sign.cast("bigint").alias("line_count"),
+        balance_entry("sales_amount", sign).alias("sales"),
+        balance_entry("profit_amount", sign).alias("profit"),
     )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    sums = named(
-        line_count="sum(line_count)", sales=reversible_sum("sales"), profit=reversible_sum("profit")
+    balances = (balance_sum(name).alias(name) for name in ("sales", "profit"))
+    return (
+        entries.groupBy("product_key")
+        .agg(F.sum("line_count").alias("line_count"), *balances)
+        .where("line_count > 0")
     )
-    return entries.groupBy("product_key").agg(*sums).where("line_count > 0")
 
 
 def profitability_incremental_refresh(
@@ -115,7 +112,6 @@ def profitability_incremental_refresh(
     fact, updates = read_tables(spark, data_dir, "fact_orders", "raw_order_updates")
     totals = ProductTotals(Warehouse.temporary(spark), fact)
     totals.start()
-    batch_of_row = time_slices(updates, "_ingest_timestamp", batches)
-    for batch in range(batches):
-        totals.apply(batch, updates.where(f"{batch_of_row} = {batch}"))
+    for batch, rows in enumerate(time_slices(updates, "_ingest_timestamp", batches)):
+        totals.apply(batch, rows)
     return totals.read()

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.summaries import stack
 from tillstar.plans.bronze import bronze_table, landed_files, load_bronze
@@ -29,6 +30,7 @@ def rebuild(
     warehouse: Warehouse,
     landing: LandingFolder,
     *,
+    by_name: bool = False,
     cleaning: CleaningRules = TOLERANT,
     gold: GoldRules = PLAIN_JOIN,
     fail_on_findings: bool = False,
@@ -43,26 +45,30 @@ def rebuild(
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; expected one of {list(STAGES)}")
+
+    def run(stage: str) -> dict:
+        if stage == "bronze":
+            return {"bronze_columns": load_bronze(warehouse, landing, by_name).read().columns}
+        if stage == "silver_validation":
+            return {"validation": check_star(warehouse.star(), fail_on_findings)}
+        if stage == "gold":
+            return build_gold(warehouse, warehouse.star(), gold)
+        lines = kept_lines(bronze_table(warehouse).read(), cleaning)
+        write_silver(warehouse, lines, *(name for _, name in STAGES[stage]))
+        return {}
+
     warehouse.create_layers()
     journal = warehouse.journal("rebuild")
-    report = journal.latest_note()
+    report = journal.latest()
     if not resume or not report or "gold" in report["finished_in_run"]:
         report = {"run": 0, "finished_in_run": {}}
     report["run"] += 1
     journal.record(report)
 
-    for stage, tables in STAGES.items():
+    for stage in STAGES:
         if stage not in report["finished_in_run"]:
             log.info("run %d: stage %s", report["run"], stage)
-            if stage == "bronze":
-                load_bronze(warehouse, landing)
-            elif stage == "silver_validation":
-                report["validation"] = check_star(warehouse.star(), fail_on_findings)
-            elif stage == "gold":
-                report |= build_gold(warehouse, warehouse.star(), gold)
-            else:
-                lines = kept_lines(bronze_table(warehouse).read(), cleaning)
-                write_silver(warehouse, lines, *(name for _, name in tables))
+            report |= run(stage)
             report["finished_in_run"][stage] = report["run"]
             journal.record(report)
         if stage == stop_after:
@@ -76,15 +82,15 @@ def rebuild(
 
 def rebuilt_tables(warehouse: Warehouse) -> DataFrame:
     """The size of each table that the latest rebuild has finished, and the run that wrote it."""
-    finished = warehouse.journal("rebuild").latest_note()["finished_in_run"]
+    finished = warehouse.journal("rebuild").latest()["finished_in_run"]
     sizes = (
         warehouse.table(layer, name)
         .read()
-        .selectExpr(
-            f"'{layer}' AS layer",
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"{run} AS written_in_run",
+        .select(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(run).alias("written_in_run"),
         )
         for stage, run in finished.items()
         for layer, name in STAGES[stage]

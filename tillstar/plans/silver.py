@@ -1,54 +1,65 @@
 """Silver: the cleaned lines as a star of one fact and three dimensions."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_attributes
-from tillstar.functions.keys import CUSTOMER_KEY, PRODUCT_KEY
-from tillstar.operators.summaries import report_frame
-from tillstar.plans.cleaning import TOLERANT, CleaningRules, kept_lines, typed_lines
+from tillstar.functions.keys import customer_key, product_key
+from tillstar.functions.parsing import read_date
+from tillstar.operators.summaries import counts_row
+from tillstar.plans.cleaning import (
+    ADDRESS_DEFAULTS,
+    TOLERANT,
+    CleaningRules,
+    kept_lines,
+    typed_lines,
+)
 from tillstar.quality.star import check_star
 from tillstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
-from tillstar.sources.warehouse import Table, Warehouse
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def order_fact(lines: DataFrame) -> DataFrame:
     """One keyed row per line; nothing is deduplicated."""
-    return lines.selectExpr(*FACT_ORDERS)
+    return lines.select(*FACT_ORDERS)
 
 
 def customer_dimension(lines: DataFrame) -> DataFrame:
     """The distinct customer rows. A key that was seen with two accounts or segments has two."""
-    return _distinct_then_keyed(lines, list(DIM_CUSTOMERS), CUSTOMER_KEY)
+    return _distinct_then_keyed(lines, DIM_CUSTOMERS, customer_key())
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:
     """The distinct product rows. A key that was seen with two names or categories has two."""
-    return _distinct_then_keyed(lines, list(DIM_PRODUCTS), PRODUCT_KEY)
+    return _distinct_then_keyed(lines, DIM_PRODUCTS, product_key())
 
 
 def date_dimension(lines: DataFrame) -> DataFrame:
-    """The days on which a line was ordered or shipped, in order."""
-    days = lines.selectExpr("explode(array(order_date, ship_date)) AS calendar_date")
-    return describe_days(days.dropna().distinct()).orderBy("calendar_date")
+    """The days on which a line was ordered or shipped, in order. Each text is parsed once."""
+    texts = lines.select(F.explode(F.array("raw.order_date", "raw.ship_date")).alias("text"))
+    # A filter on the parsed day would be pushed below `distinct`, and parse every line after all.
+    if_readable = F.explode(F.array_compact(F.array(read_date(F.col("text")))))
+    days = texts.distinct().select(if_readable.alias("calendar_date")).distinct()
+    return describe_days(days).orderBy("calendar_date")
 
 
 def describe_days(days: DataFrame) -> DataFrame:
     """Date dimension rows for a ``calendar_date`` column."""
-    attributes = calendar_attributes("calendar_date")
-    return days.selectExpr("calendar_date", *(f"{sql} AS {n}" for n, sql in attributes.items()))
+    return days.withColumns(calendar_attributes("calendar_date"))
 
 
-def _distinct_then_keyed(lines: DataFrame, columns: list[str], key_sql: str) -> DataFrame:
+def _distinct_then_keyed(lines: DataFrame, columns: Iterable[str], key: Column) -> DataFrame:
     """Keying last hashes each distinct row once, and keeps the long key out of the shuffle."""
-    key, *attributes = columns
-    return lines.selectExpr(*attributes).distinct().selectExpr(f"{key_sql} AS {key}", "*")
+    _, *attributes = columns
+    return lines.select(*attributes).distinct().select(key, "*")
 
 
 SILVER_TABLES = {
@@ -60,13 +71,14 @@ SILVER_TABLES = {
 DIMENSIONS = ("dim_customers", "dim_products", "dim_date")
 
 
-def write_silver(warehouse: Warehouse, lines: DataFrame, *names: str) -> list[Table]:
-    """Overwrite the named silver tables from kept lines, refusing any change of schema."""
+def write_silver(warehouse: Warehouse, lines: DataFrame, *names: str) -> list[DataFrame]:
+    """Overwrite the named silver tables from kept lines, refusing any change of schema.
 
-    def write(name: str) -> Table:
-        table = warehouse.table("silver", name)
-        table.overwrite(SILVER_TABLES[name](lines))
-        return table
+    Each table scans only its own bronze columns, so the lines are neither cached nor staged.
+    """
+
+    def write(name: str) -> DataFrame:
+        return warehouse.save("silver", name, SILVER_TABLES[name](lines))
 
     warehouse.create_layers("silver")
     return run_together(warehouse.spark, *(partial(write, name) for name in names))
@@ -74,15 +86,16 @@ def write_silver(warehouse: Warehouse, lines: DataFrame, *names: str) -> list[Ta
 
 def filter_counts(bronze: DataFrame, rules: CleaningRules = TOLERANT) -> dict[str, int]:
     """Rows before and after the quality filter, and the address nulls left in kept lines."""
+    kept = F.col("kept")
+    nulls = (F.count_if(kept & F.isnull(name)).alias(f"null_{name}") for name in ADDRESS_DEFAULTS)
     counts = (
         typed_lines(bronze, rules)
-        .selectExpr("city", "postal_code", f"({rules.is_kept}) IS TRUE AS kept")
-        .selectExpr(
-            "count(*) AS rows_before",
-            "count_if(kept) AS rows_after",
-            "count_if(NOT kept) AS rows_removed",
-            "count_if(kept AND city IS NULL) AS null_city",
-            "count_if(kept AND postal_code IS NULL) AS null_postal_code",
+        .withColumn("kept", rules.keeps())
+        .select(
+            F.count("*").alias("rows_before"),
+            F.count_if(kept).alias("rows_after"),
+            F.count_if(~kept).alias("rows_removed"),
+            *nulls,
         )
         .first()
         .asDict()
@@ -102,13 +115,13 @@ def build_star(
         lambda: filter_counts(bronze, rules),
     )
     findings = check_star(warehouse.star())
-    return counts | {k: v for k, v in findings.items() if k not in counts and k != "passed"}
+    return counts | {name: n for name, n in findings.items() if name not in (*counts, "passed")}
 
 
 def _written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lines = kept_lines(read_table(spark, data_dir, "raw_order_lines"))
-    (table,) = write_silver(Warehouse.temporary(spark), lines, name)
-    return table.read()
+    (saved,) = write_silver(Warehouse.temporary(spark), lines, name)
+    return saved
 
 
 def silver_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +146,5 @@ def silver_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and validate the whole star, and return the report as one row."""
-    report = build_star(Warehouse.temporary(spark), read_table(spark, data_dir, "raw_order_lines"))
-    return report_frame(spark, [report], dict.fromkeys(report, "bigint"))
+    bronze = read_table(spark, data_dir, "raw_order_lines")
+    return counts_row(spark, build_star(Warehouse.temporary(spark), bronze))

@@ -1,11 +1,11 @@
 """Gates between bronze and silver that keep what they hold back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.expressions import named
 from tillstar.functions.parsing import is_finite
 from tillstar.operators.joins import lookup
-from tillstar.plans.cleaning import IS_KEPT, kept_lines, raw_lines, typed_lines
+from tillstar.plans.cleaning import is_sale, is_unreadable, kept_lines, raw_lines, typed_lines
 from tillstar.plans.silver import filter_counts
 from tillstar.schemas import AUDIT_COLUMNS, CLEAN_LINE_COLUMNS, RAW_NUMBERS, SILVER_NAMES
 from tillstar.session import run_together
@@ -15,54 +15,44 @@ from tillstar.sources.warehouse import Warehouse
 
 def removed_lines(bronze: DataFrame) -> DataFrame:
     """The rows that the quality filter drops, as they were loaded, with the ``reason``."""
-    return (
-        typed_lines(bronze)
-        .where(f"({IS_KEPT}) IS NOT TRUE")
-        .selectExpr(
-            "raw.*",
-            *AUDIT_COLUMNS,
-            """CASE WHEN raw.quantity IS NULL THEN 'missing'
-                    WHEN order_quantity IS NULL THEN 'unreadable'
-                    WHEN order_quantity = 0 THEN 'zero'
-                    ELSE 'return' END AS reason""",
-        )
+    reason = (
+        F.when(F.isnull("raw.quantity"), "missing")
+        .when(F.isnull("order_quantity"), "unreadable")
+        .when(F.col("order_quantity") == 0, "zero")
+        .otherwise("return")
     )
+    removed = typed_lines(bronze).where(~is_sale())
+    return removed.select("raw.*", *AUDIT_COLUMNS, reason.alias("reason"))
 
 
 def split_off_quarantine(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Write kept and removed lines to separate tables, log their numbers, and return the latter."""
+    kept = kept_lines(bronze).select(*CLEAN_LINE_COLUMNS)
     warehouse.create_layers("silver")
-    kept = warehouse.table("silver", "clean_lines")
-    quarantine = warehouse.table("silver", "quarantined_lines")
-    run_together(
+    _, quarantined, _ = run_together(
         warehouse.spark,
-        lambda: kept.overwrite(kept_lines(bronze).selectExpr(*CLEAN_LINE_COLUMNS)),
-        lambda: quarantine.overwrite(removed_lines(bronze)),
+        lambda: warehouse.save("silver", "clean_lines", kept),
+        lambda: warehouse.save("silver", "quarantined_lines", removed_lines(bronze)),
         lambda: filter_counts(bronze),
     )
-    return quarantine.read()
+    return quarantined
 
 
 def typing_failures(bronze: DataFrame) -> DataFrame:
     """Values per source file that are there but do not read. A bad date fails the file."""
-
-    def unreadable(name: str) -> str:
-        return f"count_if(raw.{name} IS NOT NULL AND {SILVER_NAMES.get(name, name)} IS NULL)"
-
-    non_finite = (f"count_if(NOT {is_finite(SILVER_NAMES[name])})" for name in RAW_NUMBERS)
+    bad_numbers = sum(F.count_if(is_unreadable(name)) for name in RAW_NUMBERS)
+    non_finite = sum(F.count_if(~is_finite(SILVER_NAMES[name])) for name in RAW_NUMBERS)
     return (
         typed_lines(bronze)
         .groupBy("_source_file")
         .agg(
-            *named(
-                row_count="count(*)",
-                bad_order_dates=unreadable("order_date"),
-                bad_ship_dates=unreadable("ship_date"),
-                bad_numbers=" + ".join(map(unreadable, RAW_NUMBERS)),
-                non_finite_numbers=" + ".join(non_finite),
-            )
+            F.count("*").alias("row_count"),
+            F.count_if(is_unreadable("order_date")).alias("bad_order_dates"),
+            F.count_if(is_unreadable("ship_date")).alias("bad_ship_dates"),
+            bad_numbers.alias("bad_numbers"),
+            non_finite.alias("non_finite_numbers"),
         )
-        .selectExpr("*", "bad_order_dates + bad_ship_dates = 0 AS passed")
+        .withColumn("passed", F.expr("bad_order_dates = 0 AND bad_ship_dates = 0"))
     )
 
 
@@ -71,19 +61,13 @@ def load_strictly(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
     Failing files stay whole in bronze, and ``typing_verdicts`` lists them for repair.
     """
-    warehouse.create_layers("silver")
-    verdict_table = warehouse.table("silver", "typing_verdicts")
-    verdict_table.overwrite(typing_failures(bronze))
-    verdicts = verdict_table.read()
-
+    verdicts = warehouse.save("silver", "typing_verdicts", typing_failures(bronze))
     failed = verdicts.where("NOT passed").select("_source_file")
-    admitted = lookup(raw_lines(bronze), failed, "_source_file", "left_anti")
-    table = warehouse.table("silver", "strictly_typed_lines")
-    table.overwrite(kept_lines(admitted).selectExpr(*CLEAN_LINE_COLUMNS, *AUDIT_COLUMNS))
-
-    written = table.read().groupBy("_source_file").agg(*named(written="count(*)"))
-    return verdicts.join(written, "_source_file", "left").selectExpr(
-        "* EXCEPT (written)", "coalesce(written, 0) AS loaded_rows"
+    admitted = kept_lines(lookup(raw_lines(bronze), failed, "_source_file", "left_anti"))
+    lines = admitted.select(*CLEAN_LINE_COLUMNS, *AUDIT_COLUMNS)
+    written = warehouse.save("silver", "strictly_typed_lines", lines)
+    return verdicts.join(written.groupBy("_source_file").count(), "_source_file", "left").select(
+        *verdicts.columns, F.zeroifnull("count").alias("loaded_rows")
     )
 
 

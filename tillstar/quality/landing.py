@@ -1,56 +1,56 @@
 """Checks on order files before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import field_count, parse_record
-from tillstar.sources.csv_files import STANDARD_NAMES, split_contents
+from tillstar.functions.csv_text import field_count, parse_record, standard_names
+from tillstar.sources.csv_files import split_contents
 from tillstar.sources.inputs import read_table
 from tillstar.sources.warehouse import Warehouse
 
 
 def audit_headers(headers: DataFrame) -> DataFrame:
     """How each file's cleaned header departs from the standard one, with its gravest ``status``."""
-    return (
-        headers.selectExpr("file_name", "coalesce(header, array()) AS header")
-        .selectExpr(
-            "*",
-            f"array_except({STANDARD_NAMES}, header) AS missing",
-            f"filter(header, name -> NOT array_contains({STANDARD_NAMES}, name)) AS extra",
-            "filter(header, (name, index) -> array_position(header, name) <= index) AS repeated",
-        )
-        .selectExpr(
-            "file_name",
-            "array_size(header) AS column_count",
-            "array_join(header, '|') AS cleaned_header",
-            "array_join(missing, '|') AS missing_columns",
-            "array_join(extra, '|') AS extra_columns",
-            f"""CASE WHEN array_size(header) = 0 THEN 'empty'
-                     WHEN array_size(repeated) > 0 THEN 'clash'
-                     WHEN array_size(missing) > 0 THEN 'missing'
-                     WHEN array_size(extra) > 0 THEN 'extra'
-                     WHEN header != {STANDARD_NAMES} THEN 'reordered'
-                     ELSE 'ok' END AS status""",
-            "array_join(array_distinct(repeated), '|') AS clashing_columns",
-        )
+    header, standard = F.coalesce("header", F.array()), standard_names()
+    compared = headers.select(
+        "file_name",
+        header.alias("header"),
+        F.array_except(standard, header).alias("missing"),
+        F.filter(header, lambda name: ~F.array_contains(standard, name)).alias("extra"),
+        F.filter(header, lambda name, n: F.array_position(header, name) <= n).alias("repeated"),
+    )
+    status = (
+        F.when(F.array_size("header") == 0, "empty")
+        .when(F.array_size("repeated") > 0, "clash")
+        .when(F.array_size("missing") > 0, "missing")
+        .when(F.array_size("extra") > 0, "extra")
+        .when(F.col("header") != standard, "reordered")
+        .otherwise("ok")
+    )
+    return compared.select(
+        "file_name",
+        F.array_size("header").alias("column_count"),
+        F.array_join("header", "|").alias("cleaned_header"),
+        F.array_join("missing", "|").alias("missing_columns"),
+        F.array_join("extra", "|").alias("extra_columns"),
+        status.alias("status"),
+        F.array_join(F.array_distinct("repeated"), "|").alias("clashing_columns"),
     )
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their own header, which a load pads or cuts."""
+    expected, found = F.col("expected_fields"), F.col("found_fields")
     return (
-        records.selectExpr(
-            "file_name",
-            "record",
-            "array_size(header) AS expected_fields",
-            f"{field_count('record')} AS found_fields",
-        )
-        .where("found_fields != expected_fields")
-        .selectExpr(
+        records.withColumn("expected_fields", F.array_size("header"))
+        .withColumn("found_fields", field_count("record"))
+        .where(found != expected)
+        .select(
             "file_name",
-            f"{parse_record('record', ['first_field'])}.first_field AS first_field",
-            "expected_fields",
-            "found_fields",
-            "if(found_fields < expected_fields, 'short', 'long') AS problem",
+            parse_record("record", ["first"])["first"].alias("first_field"),
+            expected,
+            found,
+            F.when(found < expected, "short").otherwise("long").alias("problem"),
             "record",
         )
     )
@@ -58,10 +58,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
 def quarantine_malformed(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Write the malformed records with their text to a bronze table, and return it."""
-    warehouse.create_layers("bronze")
-    table = warehouse.table("bronze", "malformed_records")
-    table.overwrite(malformed_records(records))
-    return table.read()
+    return warehouse.save("bronze", "malformed_records", malformed_records(records))
 
 
 def landing_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_MONTH, utc_day
-from tillstar.functions.expressions import named, text_list
-from tillstar.functions.keys import fingerprint
+from tillstar.functions.aggregates import sum_if
+from tillstar.functions.dates import order_month, utc_day
 from tillstar.operators.gaps import missing_ranges
+from tillstar.operators.joins import lookup
 from tillstar.operators.summaries import stack
 from tillstar.plans.cleaning import kept_lines, raw_lines
 from tillstar.schemas import RAW_COLUMNS
 from tillstar.sources.inputs import read_table
+from tillstar.sources.scratch import materialize
 
 # How long sales took to be reported when the month-end spreadsheets were made by hand.
 MANUAL_REPORTING_DAYS = 30
@@ -22,62 +24,58 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Equal values are counted before the shuffle, and each distinct value is examined once.
     """
-    values = (
-        rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
-        .groupBy("position", "value")
-        .agg(*named(times="count(*)"))
-    )
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
     # Every column is reported, even of a table without rows.
-    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) AS position", "0L AS times"
+    every_column = rows.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("position"), F.lit(0).alias("count")
     )
+    value, trimmed = F.col("value"), F.trim("value")
     return (
-        stack(values, every_column)
-        .groupBy("position")
+        stack(cells.groupBy("position", "value").count(), every_column)
+        .groupBy(F.get(F.lit(list(columns)), "position").alias("column_name"))
         .agg(
-            *named(
-                row_count="sum(times)",
-                null_count="sum(if(value IS NULL, times, 0))",
-                blank_count="sum(if(trim(value) = '', times, 0))",
-                padded_count="sum(if(trim(value) NOT IN ('', value), times, 0))",
-                distinct_count="count(value)",
-                min_length="min(length(value))",
-                max_length="max(length(value))",
-            )
+            F.sum("count").alias("row_count"),
+            sum_if(value.isNull(), "count").alias("null_count"),
+            sum_if(trimmed == "", "count").alias("blank_count"),
+            sum_if((trimmed != "") & (trimmed != value), "count").alias("padded_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(F.length(value)).alias("min_length"),
+            F.max(F.length(value)).alias("max_length"),
         )
-        .selectExpr(f"array({text_list(columns)})[position] AS column_name", "* EXCEPT (position)")
     )
 
 
+def column_profile(bronze: DataFrame) -> DataFrame:
+    """The profile of the 21 business columns."""
+    return profile_text_columns(raw_lines(bronze), RAW_COLUMNS)
+
+
 def repeated_line_ids(bronze: DataFrame) -> DataFrame:
-    """Line ids with several rows. One version means plain resends; more mean changed values."""
+    """Line ids with several rows. One version means plain resends; more mean changed values.
+
+    The ids are counted alone first, so only the rows of repeated ones are compared in full.
+    """
+    lines = raw_lines(bronze).where("row_id IS NOT NULL")
+    repeated = materialize(lines.groupBy("row_id").count().where("count > 1").select("row_id"))
     return (
-        raw_lines(bronze)
-        .where("row_id IS NOT NULL")
-        .selectExpr("row_id", "_ingest_timestamp", f"{fingerprint(RAW_COLUMNS)} AS version")
+        lookup(lines, repeated, "row_id", "left_semi")
         .groupBy("row_id")
         .agg(
-            *named(
-                row_count="count(*)",
-                version_count="count(DISTINCT version)",
-                load_count="count(DISTINCT _ingest_timestamp)",
-                first_loaded="min(_ingest_timestamp)",
-                last_loaded="max(_ingest_timestamp)",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*RAW_COLUMNS)).alias("version_count"),
+            F.count_distinct("_ingest_timestamp").alias("load_count"),
+            F.min("_ingest_timestamp").alias("first_loaded"),
+            F.max("_ingest_timestamp").alias("last_loaded"),
         )
-        .where("row_count > 1")
     )
 
 
 def missing_line_numbers(bronze: DataFrame) -> DataFrame:
     """Runs of line numbers that never arrived, between the least and the greatest that did."""
-    numbers = (
-        raw_lines(bronze)
-        .where(r"row_id RLIKE r'\A[0-9]{1,18}\z'")
-        .selectExpr("try_cast(row_id AS BIGINT) AS number")
-    )
-    gaps = missing_ranges(numbers, "number")
-    return gaps.selectExpr("*", "gap_end - gap_start + 1 AS missing_count")
+    row_id = F.col("row_id")
+    numbered = raw_lines(bronze).where(row_id.rlike(r"\A[0-9]{1,18}\z"))
+    gaps = missing_ranges(numbered.select(row_id.try_cast("bigint").alias("number")), "number")
+    return gaps.withColumn("missing_count", gaps.gap_end - gaps.gap_start + 1)
 
 
 def load_latency(bronze: DataFrame) -> DataFrame:
@@ -86,23 +84,20 @@ def load_latency(bronze: DataFrame) -> DataFrame:
         kept_lines(bronze)
         .where("row_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("row_id", "order_date")
-        .agg(*named(lag=f"datediff({utc_day('min(_ingest_timestamp)')}, order_date)"))
-        .groupBy(*named(order_month=ORDER_MONTH))
+        .agg(F.datediff(utc_day(F.min("_ingest_timestamp")), "order_date").alias("lag"))
+        .groupBy(order_month())
         .agg(
-            *named(
-                line_count="count(*)",
-                average_lag_days="avg(lag)",
-                max_lag_days="max(lag)",
-                lines_over_30_days=f"count_if(lag > {MANUAL_REPORTING_DAYS})",
-            )
+            F.count("*").alias("line_count"),
+            F.avg("lag").alias("average_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+            F.count_if(F.col("lag") > MANUAL_REPORTING_DAYS).alias("lines_over_30_days"),
         )
     )
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the 21 business columns of bronze."""
-    bronze = raw_lines(read_table(spark, data_dir, "raw_order_lines"))
-    return profile_text_columns(bronze, RAW_COLUMNS)
+    """Nulls, blanks, padding, distinct values and lengths of every business column of bronze."""
+    return column_profile(read_table(spark, data_dir, "raw_order_lines"))
 
 
 def duplicate_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

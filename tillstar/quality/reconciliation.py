@@ -1,13 +1,19 @@
 """What cleaning and keying do to the data: rows lost, rows gained, and customers merged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.keys import CUSTOMER_KEY
+from tillstar.functions.dates import order_year
+from tillstar.functions.keys import CUSTOMER_IDENTITY, customer_key
 from tillstar.functions.money import money_sum
 from tillstar.operators.joins import lookup
-from tillstar.plans.cleaning import HAS_FULL_IDENTITY, IS_KEPT, kept_lines, typed_lines
+from tillstar.plans.cleaning import (
+    has_full_identity,
+    is_sale,
+    is_unreadable,
+    kept_lines,
+    typed_lines,
+)
 from tillstar.plans.silver import customer_dimension, product_dimension
 from tillstar.schemas import RAW_COLUMNS, SILVER_NAMES
 from tillstar.session import run_together
@@ -21,8 +27,8 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     Gold is not built for this. A line's copies there are the product of its keys' numbers of
     dimension rows, so only the few keys that have several are joined.
     """
-    lines = typed_lines(bronze)
-    kept = lines.where(IS_KEPT)
+    lines = typed_lines(bronze).withColumn("kept", is_sale())
+    kept = lines.where("kept")
     customers, products = run_together(
         bronze.sparkSession,
         lambda: _repeated_keys(customer_dimension(kept), "customer_key", "customer_rows"),
@@ -33,31 +39,31 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
 
     # How often a row counts at each stage. Null, not 0, keeps a NaN out of the other sums.
     weights = {
-        "bronze": "1",
-        "removed": f"if({IS_KEPT}, NULL, 1)",
-        "silver": f"if({IS_KEPT}, 1, NULL)",
-        "gold": f"if({IS_KEPT}, coalesce(customer_rows, 1) * coalesce(product_rows, 1), NULL)",
+        "bronze": F.lit(1),
+        "removed": F.when(~F.col("kept"), 1),
+        "silver": F.when(F.col("kept"), 1),
+        "gold": F.when(F.col("kept"), F.col("customer_rows") * F.col("product_rows")),
     }
-    rows = {f"{stage}_rows": f"coalesce(sum({weight}), 0)" for stage, weight in weights.items()}
-    sales = {f"{stage}_sales": money_sum(f"sales_amount * {w}") for stage, w in weights.items()}
-    return joined.groupBy(*named(order_year=ORDER_YEAR)).agg(*named(**rows, **sales))
+    rows, sales = [], []
+    for stage, weight in weights.items():
+        rows.append(F.zeroifnull(F.sum(weight)).alias(f"{stage}_rows"))
+        sales.append(money_sum(F.col("sales_amount") * weight).alias(f"{stage}_sales"))
+    joined = joined.fillna(1, ["customer_rows", "product_rows"])
+    return joined.groupBy(order_year()).agg(*rows, *sales)
 
 
 def key_collisions(bronze: DataFrame) -> DataFrame:
     """Customer keys that stand for several accounts, or for different names and addresses."""
-    key_inputs = ("customer_name", "city", "postal_code")
     return (
         kept_lines(bronze)
-        .groupBy("customer_id_raw", *key_inputs)
-        .agg(*named(lines="count(*)", incomplete=f"count_if(NOT ({HAS_FULL_IDENTITY}))"))
-        .groupBy(*named(customer_key=CUSTOMER_KEY))
+        .groupBy("customer_id_raw", *CUSTOMER_IDENTITY)
+        .agg(F.count("*").alias("lines"), F.count_if(~has_full_identity()).alias("incomplete"))
+        .groupBy(customer_key())
         .agg(
-            *named(
-                account_count="count(DISTINCT customer_id_raw)",
-                input_count=f"count(DISTINCT struct({', '.join(key_inputs)}))",
-                line_count="sum(lines)",
-                incomplete_lines="sum(incomplete)",
-            )
+            F.count_distinct("customer_id_raw").alias("account_count"),
+            F.count_distinct(F.struct(*CUSTOMER_IDENTITY)).alias("input_count"),
+            F.sum("lines").alias("line_count"),
+            F.sum("incomplete").alias("incomplete_lines"),
         )
         .where("account_count > 1 OR input_count > 1")
     )
@@ -65,21 +71,22 @@ def key_collisions(bronze: DataFrame) -> DataFrame:
 
 def null_profile(bronze: DataFrame) -> DataFrame:
     """Per column of the kept lines: nulls that came in, that typing made, and that are left."""
-    columns = []
+    lines, columns = F.count("*"), []
     for raw in RAW_COLUMNS:
         clean = SILVER_NAMES.get(raw, raw)
         columns.append(
-            f"""struct(
-                '{clean}' AS column_name,
-                count(*) AS line_count,
-                count_if(raw.{raw} IS NULL) AS missing_count,
-                count_if(raw.{raw} IS NOT NULL AND {clean} IS NULL) AS unreadable_count,
-                count_if({clean} IS NULL) AS null_count)"""
+            F.struct(
+                F.lit(clean).alias("column_name"),
+                lines.alias("line_count"),
+                (lines - F.count(f"raw.{raw}")).alias("missing_count"),
+                F.count_if(is_unreadable(raw)).alias("unreadable_count"),
+                (lines - F.count(clean)).alias("null_count"),
+            )
         )
     return (
         kept_lines(bronze)
-        .selectExpr(f"inline(array({', '.join(columns)}))")
-        .selectExpr("*", "missing_count + unreadable_count - null_count AS defaulted_count")
+        .select(F.inline(F.array(*columns)))
+        .withColumn("defaulted_count", F.expr("missing_count + unreadable_count - null_count"))
     )
 
 

@@ -33,9 +33,14 @@ def raw_name(header_name: str) -> str:
     return header_name.lower().replace("-", "_")
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A mapping of names to types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 RAW_COLUMNS = tuple(raw_name(name) for name in STANDARD_HEADER)

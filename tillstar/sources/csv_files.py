@@ -3,28 +3,21 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import data_records, header_names, header_record
-from tillstar.functions.expressions import named, text_list
+from tillstar.functions.csv_text import data_records, header_names, header_record, standard_names
 from tillstar.operators.joins import lookup, lookup_group
-from tillstar.schemas import STANDARD_HEADER
 from tillstar.sources.folder import escape_glob
 from tillstar.sources.scratch import materialize
 
-STANDARD_NAMES = f"array({text_list(STANDARD_HEADER)})"
-# Worked out once per file: its cleaned names, and where each standard name is among them (or -1).
-_HEADER = f"{header_names('header_text')} AS header"
-_LAYOUT = (
-    f"header = {STANDARD_NAMES} AS is_standard",
-    f"transform({STANDARD_NAMES}, name -> int(array_position(header, name)) - 1) AS positions",
-)
-
 
 class CsvFiles(NamedTuple):
-    """Both frames name the file and have its ``header``, ``is_standard`` and ``positions``.
+    """Both frames name the file and describe its header.
 
-    ``headers`` adds a ``digest`` of the content, and ``records`` the text of each ``record``.
+    ``header`` holds the cleaned names, ``is_standard`` says whether they are the standard ones in
+    order, and ``positions`` where each standard name is among them (or -1). ``headers`` adds a
+    ``digest`` of the content, and ``records`` the text of each ``record``.
     """
 
     headers: DataFrame
@@ -33,15 +26,10 @@ class CsvFiles(NamedTuple):
 
 def split_contents(files: DataFrame) -> CsvFiles:
     """Split files that are held whole in a ``content`` column. This needs no shuffle."""
-    described = (
-        files.selectExpr("*", f"{header_record('content')} AS header_text")
-        .selectExpr("* EXCEPT (header_text)", _HEADER)
-        .selectExpr("*", *_LAYOUT)
-    )
-    others = "* EXCEPT (content)"
+    described = _describe_header(files.withColumn("header", header_record("content")))
     return CsvFiles(
-        headers=described.selectExpr(others, "sha2(content, 256) AS digest"),
-        records=described.selectExpr(others, f"explode({data_records('content')}) AS record"),
+        headers=described.withColumn("digest", F.sha2("content", 256)).drop("content"),
+        records=described.withColumn("record", F.explode(data_records("content"))).drop("content"),
     )
 
 
@@ -51,38 +39,19 @@ def split_large_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     They are read as lines, block by block. A line break lies inside a quoted value exactly if an
     odd number of quotes comes before it, so quotes have to be balanced in these files.
     """
-    lines = _numbered_lines(spark, paths)
-    is_whole = "odd_before % 2 = 0 AND odd = 0"
-    rejoined = (
-        lines.where(f"NOT ({is_whole})")
-        .groupBy("_source_file", *named(nth="odd_before DIV 2"))
-        .agg(
-            *named(
-                line="min(line)",
-                text=r"array_join(array_sort(collect_list(struct(line, text))).text, '\n')",
-            )
-        )
-        .drop("nth")
-    )
-    records = materialize(
-        lines.where(is_whole)
-        .select(*rejoined.columns)
-        .unionByName(rejoined)
-        .selectExpr("*", r"regexp_replace(text, r'\r\z', '') AS record")
-        # Text reading drops a byte order mark, so two copies may differ in that.
-        .selectExpr("* EXCEPT (text)", *(f"xxhash64({n}, line, text) AS hash_{n}" for n in (1, 2)))
-    )
+    texts = materialize(_rejoin_records(_numbered_lines(spark, paths)))
+    records = texts.withColumn("record", F.regexp_replace("text", r"\r\z", ""))
+    filled_line = F.when(F.col("record") != "", F.col("line"))
+    # Two checksums that can be merged in any order, as the line number is part of each hash.
+    checksums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "line", "text"))) for seed in (1, 2))
     headers = materialize(
         records.groupBy("_source_file")
         .agg(
-            *named(
-                header_line="min(line) FILTER (WHERE record != '')",
-                header_text="min_by(record, line) FILTER (WHERE record != '')",
-                digest="concat_ws('-', count(*), hex(bit_xor(hash_1)), hex(bit_xor(hash_2)))",
-            )
+            F.min(filled_line).alias("header_line"),
+            F.min_by("record", filled_line).alias("header"),
+            F.concat_ws("-", F.count("*"), *checksums).alias("digest"),
         )
-        .selectExpr("* EXCEPT (header_text)", _HEADER)
-        .selectExpr("*", *_LAYOUT)
+        .transform(_describe_header)
     )
     body = lookup(records.where("record != ''"), headers, "_source_file", "inner")
     described = ["_source_file", "header", "is_standard", "positions"]
@@ -92,31 +61,56 @@ def split_large_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     )
 
 
+def _describe_header(files: DataFrame) -> DataFrame:
+    """Work out once per file what the text in its ``header`` column means."""
+    standard = standard_names()
+    positions = F.transform(standard, lambda name: F.array_position("header", name) - 1)
+    return files.withColumn("header", header_names("header")).withColumns(
+        {"is_standard": F.col("header") == standard, "positions": positions.cast("array<int>")}
+    )
+
+
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line's number, whether it has an ``odd`` number of quotes, and how many before it do."""
-    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _source_file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    """Each line's number, whether its quotes are ``odd``, and on how many lines before they are."""
+    # The metadata column holds a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
+        path.alias("_source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+        (quotes % 2).alias("odd"),
     )
-    in_file = "OVER (PARTITION BY _source_file ORDER BY block)"
+    in_file = Window.partitionBy("_source_file").orderBy("block")
     blocks = materialize(
         lines.groupBy("_source_file", "block")
-        .agg(*named(lines="count(*)", odd="sum(odd)"))
-        .selectExpr(
+        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
+        .select(
             "_source_file",
             "block",
-            f"sum(lines) {in_file} - lines AS earlier_lines",
-            f"sum(odd) {in_file} - odd AS earlier_odd",
+            (F.sum("lines").over(in_file) - F.col("lines")).alias("earlier_lines"),
+            (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier_odd"),
         )
     )
-    in_block = "OVER (PARTITION BY _source_file, block ORDER BY position)"
-    return lookup_group(lines, blocks, ["_source_file", "block"]).selectExpr(
+    in_block = Window.partitionBy("_source_file", "block").orderBy("position")
+    return lookup_group(lines, blocks, ["_source_file", "block"]).select(
         "_source_file",
         "text",
         "odd",
-        f"earlier_lines + row_number() {in_block} AS line",
-        f"earlier_odd + sum(odd) {in_block} - odd AS odd_before",
+        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line"),
+        (F.col("earlier_odd") + F.sum("odd").over(in_block) - F.col("odd")).alias("odd_before"),
+    )
+
+
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """The ``text`` and first ``line`` of each record. Only records of several lines are grouped."""
+    is_whole = F.expr("odd_before % 2 = 0 AND odd = 0")
+    in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
+    rejoined = (
+        lines.where(~is_whole)
+        .groupBy("_source_file", F.expr("odd_before DIV 2 AS nth"))
+        .agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
+        .drop("nth")
     )
+    return lines.where(is_whole).select(*rejoined.columns).unionByName(rejoined)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar import schemas
 from tillstar.sources.folder import escape_glob
@@ -42,3 +43,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The stored silver star."""
     return Star(*read_tables(spark, data_dir, *Star._fields))
+
+
+def watch_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that arrive in a folder or below it, as a stream."""
+    return spark.readStream.schema(schema).parquet(escape_glob(path), recursiveFileLookup=True)

@@ -3,9 +3,10 @@
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.joins import estimated_bytes
+from tillstar.session import estimated_bytes
 from tillstar.sources.csv_files import CsvFiles, split_contents, split_large_files
 from tillstar.sources.folder import Folder, escape_glob
 from tillstar.sources.scratch import scratch_folder
@@ -14,15 +15,19 @@ from tillstar.sources.scratch import scratch_folder
 WHOLE_FILE_BYTES = 32 << 20
 _BYTES_PER_TASK = 128 << 20
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Names that Hadoop would hide or refuse. They are delivered URL-encoded between two %% marks.
+_UNSAFE_NAME = r"\A(?:[._]|%%|\z)|[:/\p{Cntrl}]|\._COPYING_\z"
 
-# Names that Hadoop would hide or refuse are delivered URL-encoded between two %% marks.
-_STORED_NAME = r"""if(file_name RLIKE r'\A(?:[._]|%%|\z)|[:/\p{Cntrl}]|\._COPYING_\z',
-    concat('%%', url_encode(file_name), '%%'), file_name)"""
 
+def _stored_name(name: Column) -> Column:
+    encoded = F.concat(F.lit("%%"), F.url_encode(name), F.lit("%%"))
+    return F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name)
 
-def _file_name(path: str) -> str:
-    encoded = f"nullif(regexp_extract({path}, r'/%%([^/]*)%%\\z', 1), '')"
-    return f"coalesce(try_url_decode({encoded}), substring_index({path}, '/', -1)) AS file_name"
+
+def _file_name(path: str) -> Column:
+    encoded = F.nullif(F.regexp_extract(path, r"/%%([^/]*)%%\z", 1), F.lit(""))
+    plain = F.substring_index(path, "/", -1)
+    return F.coalesce(F.try_url_decode(encoded), plain).alias("file_name")
 
 
 class LandingFolder:
@@ -61,28 +66,30 @@ class LandingFolder:
                     stream.write(content)
                 file_system.move(pending, f"{folder}/{name}")
 
-        files.selectExpr(_STORED_NAME, "CAST(content AS BINARY)").foreachPartition(write_files)
+        stored = files.select(_stored_name(files.file_name), files.content.cast("binary"))
+        stored.foreachPartition(write_files)
         return self
 
-    def listing(self) -> DataFrame:
-        """``file_name`` and ``modified_at`` of every file, without opening any.
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every file, also of the empty ones that Spark's scans pass over."""
+        paths = pa.array([f"/{name}" for name in self.folder.glob("[^._]*")], pa.string())
+        present = self.spark.createDataFrame(pa.table({"path": paths}))
+        return present.where(~present.path.endswith("._COPYING_")).select(_file_name("path"))
 
-        Spark's scans pass over files of no bytes; those are listed without a time.
-        """
-        names = [f"/{name}" for name in self.folder.glob("[^._]*")]
-        present = self.spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
-        times = self._scan(self.spark.read).selectExpr(
-            _file_name("path"), "modificationTime AS modified_at"
+    def listing(self) -> DataFrame:
+        """All names with ``modified_at``, which is null for empty files. No file is opened."""
+        times = self._scan(self.spark.read).select(
+            _file_name("path"), F.col("modificationTime").alias("modified_at")
         )
-        whole = present.where("NOT endswith(path, '._COPYING_')").selectExpr(_file_name("path"))
-        return whole.join(times, "file_name", "left")
+        return self.names().join(times, "file_name", "left")
 
     def read(self, modified_from_micros: int | None = None) -> CsvFiles:
         """The non-empty files. Those modified before the given instant are not even opened."""
         files = self._scan(self.spark.read)
         total_bytes = estimated_bytes(files)
         if modified_from_micros is not None:
-            files = files.where(f"modificationTime >= timestamp_micros({modified_from_micros})")
+            since = F.timestamp_micros(F.lit(modified_from_micros))
+            files = files.where(files.modificationTime >= since)
         # Left alone, Spark gives each task only a few dozen files, however small they are.
         tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
         whole = self._whole(files).coalesce(tasks)
@@ -90,11 +97,11 @@ class LandingFolder:
             return split_contents(whole)
         return self._split(whole, self._large(files))
 
-    def watch(self, max_files_per_batch: int) -> DataFrame:
+    def watch(self, max_bytes_per_batch: int) -> DataFrame:
         """The arriving files as a stream; pass each of its batches to ``split_batch``."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         # By default a file that arrives with a week-old modification time would be ignored.
-        files = self._scan(reader.option("maxFileAge", "36500d"))
+        options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        files = self._scan(self.spark.readStream.options(**options))
         return self._whole(files).unionByName(self._large(files), allowMissingColumns=True)
 
     def split_batch(self, batch: DataFrame) -> CsvFiles:
@@ -105,12 +112,13 @@ class LandingFolder:
         return reader.format("binaryFile").schema(_BINARY_FILE).load(escape_glob(self.folder.path))
 
     def _whole(self, files: DataFrame) -> DataFrame:
-        return files.where(f"length <= {self.whole_file_bytes}").selectExpr(
-            "path AS _source_file", _file_name("path"), "string(content) AS content"
+        return files.where(files.length <= self.whole_file_bytes).select(
+            files.path.alias("_source_file"), _file_name("path"), files.content.cast("string")
         )
 
     def _large(self, files: DataFrame) -> DataFrame:
-        return files.where(f"length > {self.whole_file_bytes}").selectExpr("path AS _source_file")
+        large = files.where(files.length > self.whole_file_bytes)
+        return large.select(files.path.alias("_source_file"))
 
     def _split(self, whole: DataFrame, large: DataFrame) -> CsvFiles:
         small = split_contents(whole)
@@ -120,5 +128,5 @@ class LandingFolder:
             return small
         frames = zip(small, split_large_files(whole.sparkSession, paths))
         return CsvFiles(
-            *(a.unionByName(b.selectExpr("*", _file_name("_source_file"))) for a, b in frames)
+            *(a.unionByName(b.select("*", _file_name("_source_file"))) for a, b in frames)
         )

@@ -1,198 +1,21 @@
-"""Parquet tables that are written first and published afterwards.
+"""The three layers of tables under one root folder."""
 
-Spark's own overwrite of a Parquet table deletes the old rows before the new ones exist, accepts
-any schema, and cannot read the table it replaces. So every write here goes to a new numbered
-folder, and counts only once a marker file says that it is whole::
-
-    <root>/silver/fact_orders/00000001.full.3f2a9c1e/part=2019-09/...
-    <root>/silver/fact_orders/00000001.full.3f2a9c1e/part=2019-10/...
-    <root>/silver/fact_orders/00000002.parts.77b0d4aa/part=2019-10/...   replaces that month
-
-A job that stops leaves the table as it was. A table has one writer at a time.
-"""
-
-import json
 import re
-from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tillstar.functions.expressions import text_list
-from tillstar.schemas import ddl
-from tillstar.sources.folder import Folder, escape_glob
+from tillstar.sources.folder import Folder
 from tillstar.sources.inputs import Star
+from tillstar.sources.journal import Journal
 from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
-_MARKER = "_published.json"
-
-
-class SchemaChangeError(ValueError):
-    """A write would change the column names or types of a table."""
-
-
-def column_types(schema: StructType) -> dict[str, str]:
-    """Names and types of a schema, without the nullability that Parquet does not keep."""
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-class Versions:
-    """The published writes in a folder, each with a small JSON note."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def published(self) -> list[str]:
-        """Names of the whole writes, oldest first."""
-        return [marker.split("/")[0] for marker in self.folder.glob(f"*/{_MARKER}")]
-
-    def count(self) -> int:
-        """How many writes were ever published."""
-        published = self.published()
-        return int(published[-1].split(".")[0]) if published else 0
-
-    def next(self, kind: str = "full") -> Folder:
-        """Where the next write goes. The random suffix keeps it clear of failed attempts."""
-        return self.folder / f"{self.count() + 1:08d}.{kind}.{uuid4().hex[:8]}"
-
-    def publish(self, version: Folder, note: dict) -> None:
-        """Make a finished write visible."""
-        version.write_text(_MARKER, json.dumps(note))
-
-    def record(self, note: dict) -> None:
-        """Publish a note without data, such as a job's progress."""
-        self.publish(self.next(), note)
-
-    def note(self, version: str) -> dict:
-        """The note that a write was published with."""
-        return json.loads((self.folder / version).read_text(_MARKER))
-
-    def latest_note(self) -> dict:
-        """The note of the newest write; empty if there is none."""
-        published = self.published()
-        return self.note(published[-1]) if published else {}
-
-
-class Table:
-    """One table of a warehouse. Every write checks the schema and takes effect in one step."""
-
-    def __init__(self, folder: Folder, catalog_name: str | None = None):
-        self.spark = folder.spark
-        self.folder = folder
-        self.versions = Versions(folder)
-        self.catalog_name = catalog_name
-
-    def exists(self) -> bool:
-        """Whether any write was published."""
-        return bool(self.versions.published())
-
-    def parts(self) -> dict[str, str]:
-        """The subfolder that now holds each part. A table written in one piece has part ``full``."""
-        return self._parts_of(self.versions.published())
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or some. Later writes do not affect the frame."""
-        published = self.versions.published()
-        if not published:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        paths = [
-            escape_glob(f"{self.folder.path}/{subfolder}")
-            for part, subfolder in self._parts_of(published).items()
-            if parts is None or part in parts
-        ]
-        schema = ddl(self.versions.note(published[-1])["columns"])
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def overwrite(
-        self, rows: DataFrame, part: str | None = None, allow_schema_change: bool = False
-    ) -> None:
-        """Replace all rows. ``part`` is an SQL expression that names each row's part."""
-        if not allow_schema_change:
-            self._check_schema(rows)
-        self._write(rows, "full", part)
-
-    def replace_parts(self, rows: DataFrame, part: str, parts: Collection[str]) -> None:
-        """Replace the listed parts, clearing those without rows. Other files are not touched."""
-        self._check_schema(rows)
-        if parts:
-            self._write(rows.where(f"{part} IN ({text_list(parts)})"), "parts", part, parts)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A batch number written again replaces its first try, so retries double nothing."""
-        self._check_schema(rows)
-        self._write(rows, f"batch-{uuid4().hex if batch is None else batch}")
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader needs, for the storage's retention job to expire."""
-        published = self.versions.published()
-        in_use = {subfolder.split("/")[0] for subfolder in self._parts_of(published).values()}
-        return [
-            f"{self.folder.path}/{version}"
-            for version in self.folder.glob("*.*.*")
-            if published and version < published[-1] and version not in in_use
-        ]
-
-    def _parts_of(self, published: list[str]) -> dict[str, str]:
-        split: dict[str, dict[str, str]] = {}
-        for subfolder in self.folder.glob("*/part=*"):
-            version, part = subfolder.split("/part=")
-            split.setdefault(version, {})[part] = subfolder
-        parts: dict[str, str] = {}
-        for version in published:
-            kind = version.split(".")[1]
-            if kind == "full":
-                parts.clear()
-            parts.update(split.get(version, {kind: version}))
-        return parts
-
-    def _check_schema(self, rows: DataFrame) -> None:
-        stored = self.versions.latest_note().get("columns")
-        new = column_types(rows.schema)
-        if stored is not None and stored != new:
-            differences = ", ".join(
-                f"{name} ({stored.get(name, 'absent')} -> {new.get(name, 'absent')})"
-                for name in stored | new
-                if stored.get(name) != new.get(name)
-            )
-            raise SchemaChangeError(f"refusing to change {self.folder.path}: {differences}")
-
-    def _write(
-        self, rows: DataFrame, kind: str, part: str | None = None, parts: Collection[str] = ()
-    ) -> None:
-        version = self.versions.next(kind)
-        if part is None:
-            rows.write.parquet(version.path)
-        else:
-            # Rebalancing gathers a small part into one file and splits a large one over tasks.
-            labelled = rows.selectExpr("*", f"{part} AS part").hint("rebalance", "part")
-            labelled.write.partitionBy("part").parquet(version.path)
-            for emptied in {f"part={name}" for name in parts} - set(version.glob("part=*")):
-                (version / emptied).create()
-        columns = column_types(rows.schema)
-        self.versions.publish(version, {"columns": columns})
-        if self.catalog_name:
-            self._register(columns)
-
-    def _register(self, columns: dict[str, str]) -> None:
-        """Point the external catalog table, which SQL and BI clients query, at the current parts."""
-        subfolders = list(self.parts().values())
-        current = subfolders[0] if len(subfolders) == 1 else "{" + ",".join(subfolders) + "}"
-        location = text_list([f"{escape_glob(self.folder.uri)}/{current}"])
-        name = self.catalog_name
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is in the catalog but was not made by this warehouse")
-            if column_types(self.spark.table(name).schema) == columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {location}")
 
 
 class Warehouse:
-    """The bronze, silver and gold tables under one root folder.
+    """The bronze, silver and gold tables, with the journals and checkpoints of their jobs.
 
     Given a name, tables also appear in Spark's catalog as ``<layer>_<name>.<table>``.
     """
@@ -203,6 +26,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = name
+        self._created: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
@@ -212,31 +36,37 @@ class Warehouse:
 
     def create_layers(self, *layers: str) -> None:
         """Create the folder and catalog namespace of some layers, or of all, if absent."""
-        for layer in layers or LAYERS:
+        for layer in set(layers or LAYERS) - self._created:
+            if layer not in LAYERS:
+                raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
             folder = (self.root / layer).create()
             if self.name:
-                self.spark.sql(
-                    f"CREATE SCHEMA IF NOT EXISTS {layer}_{self.name} "
-                    f"LOCATION {text_list([folder.uri])}"
-                )
+                statement = f"CREATE SCHEMA IF NOT EXISTS {layer}_{self.name} LOCATION {{folder}}"
+                self.spark.sql(statement, folder=folder.uri)
+            self._created.add(layer)
 
     def table(self, layer: str, name: str) -> Table:
-        """A table, which need not exist yet."""
-        if layer not in LAYERS:
-            raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-        catalog_name = f"{layer}_{self.name}.{name}" if self.name else None
-        return Table(self.root / layer / name, catalog_name)
-
-    def tables(self) -> list[Table]:
-        """Every table that has a folder."""
-        return [
-            self.table(layer, name) for layer in LAYERS for name in (self.root / layer).glob("*")
-        ]
+        """A table, which need not exist yet. Its layer is created if absent."""
+        self.create_layers(layer)
+        view = f"{layer}_{self.name}.{name}" if self.name else None
+        return Table(self.root / layer / name, view)
+
+    def save(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite a table, refusing any change of schema, and return it as saved."""
+        return self.table(layer, name).overwrite(rows).read()
+
+    def tables(self) -> dict[str, Table]:
+        """Every table that was written, by ``<layer>.<name>``."""
+        return {
+            f"{layer}.{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name, _ in (path.split("/") for path in (self.root / layer).glob("*/_published"))
+        }
 
     def star(self) -> Star:
         """The silver star as saved."""
         return Star(*(self.table("silver", name).read() for name in Star._fields))
 
-    def journal(self, job: str) -> Versions:
+    def journal(self, job: str) -> Journal:
         """Where a job records its progress for its next run."""
-        return Versions(self.root / "journal" / job)
+        return Journal(self.root / "journal" / job)

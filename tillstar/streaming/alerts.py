@@ -2,25 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.analytics.shipping import LATE_AFTER_DAYS, shipped_lines
-from tillstar.functions.dates import DELIVERY_DAYS
-from tillstar.functions.expressions import named
+from tillstar.functions.dates import delivery_days
 from tillstar.functions.parsing import is_finite
 from tillstar.operators.joins import lookup_group
 from tillstar.plans.cleaning import kept_lines, typed_lines
-from tillstar.session import temporary_settings
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import replay, start_stream
+from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
 
 DELAY_ALERTS = "shipping_delay_alerts"
 MATCHED_RETURNS = "matched_returns"
 RETURN_WINDOW_HOURS = 720
+_MICROS_PER_HOUR = 3_600_000_000
 _ROUTE = ("region", "shipping_mode")
 _SALTS = 8
 
@@ -28,7 +27,7 @@ _SALTS = 8
 def usual_shipping_days(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The mean days to ship of each region and mode in the stored fact."""
     lines = shipped_lines(fact, customers, "region").dropna(subset=_ROUTE)
-    return lines.groupBy(*_ROUTE).agg(*named(usual_days="avg(delivery_days)"))
+    return lines.groupBy(*_ROUTE).agg(F.avg("delivery_days").alias("usual_days"))
 
 
 def start_delay_alerts(
@@ -38,15 +37,13 @@ def start_delay_alerts(
 
     ``usual`` is read in each batch, so it should be a saved result of ``usual_shipping_days``.
     """
-    warehouse.create_layers("gold")
-    lines = kept_lines(bronze).selectExpr(
-        "row_id", "order_id", *_ROUTE, "order_date", f"{DELIVERY_DAYS} AS delivery_days"
-    )
+    table = warehouse.table("gold", DELAY_ALERTS)
+    lines = kept_lines(bronze).select("row_id", "order_id", *_ROUTE, "order_date", delivery_days())
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
         compared = lookup_group(batch, usual, _ROUTE)
-        late = compared.where(f"delivery_days > usual_days + {LATE_AFTER_DAYS}")
-        warehouse.table("gold", DELAY_ALERTS).append(late, number)
+        is_late = compared.delivery_days > compared.usual_days + LATE_AFTER_DAYS
+        table.append(compared.where(is_late), number)
 
     return start_stream(warehouse, DELAY_ALERTS, lines, raise_alerts, every=every)
 
@@ -60,52 +57,51 @@ def start_return_matching(
     return can match them. The sales of one order and product are spread over several partitions,
     and the far rarer returns are copied to each.
     """
-    warehouse.create_layers("gold")
-    lines = typed_lines(bronze).where(is_finite("order_quantity"))
-    sales = lines.where("order_quantity > 0").selectExpr(
-        "order_id",
-        "product_id_raw AS product_id",
-        "row_id AS sale_row_id",
-        "_ingest_timestamp AS sale_loaded_at",
-        "order_quantity AS sold_units",
-        f"pmod(hash(row_id, _ingest_timestamp, _source_file), {_SALTS}) AS salt",
-    )
-    returns = lines.where("order_quantity < 0").selectExpr(
-        "order_id AS return_order_id",
-        "product_id_raw AS return_product_id",
-        "row_id AS return_row_id",
-        "_ingest_timestamp AS return_loaded_at",
-        "-order_quantity AS returned_units",
-        f"explode(sequence(0, {_SALTS - 1})) AS return_salt",
-    )
+    units = F.col("order_quantity")
+    lines = typed_lines(bronze).where(is_finite(units))
+    own_salt = F.pmod(F.hash("row_id", "_ingest_timestamp", "_source_file"), F.lit(_SALTS))
+    every_salt = F.explode(F.lit(list(range(_SALTS))))
+    sales = _side(lines.where(units > 0), "sale", own_salt, disorder)
+    returns = _side(lines.where(units < 0), "return", every_salt, disorder)
+
     # Spark derives from the interval when to drop state, but adds it by the local clock. So the
     # interval has a day to spare for daylight saving, and the last term draws the exact line.
-    undoes = F.expr(
-        f"""order_id = return_order_id AND product_id = return_product_id AND salt = return_salt
-            AND return_loaded_at >= sale_loaded_at
-            AND return_loaded_at <= sale_loaded_at + INTERVAL {RETURN_WINDOW_HOURS + 24} HOURS
-            AND unix_micros(return_loaded_at) - unix_micros(sale_loaded_at)
-                <= {RETURN_WINDOW_HOURS * 3_600_000_000}"""
-    )
-    matches = (
-        sales.withWatermark("sale_loaded_at", disorder)
-        .join(returns.withWatermark("return_loaded_at", disorder), undoes)
-        .selectExpr(
-            "order_id",
-            "product_id",
-            "sale_row_id",
-            "return_row_id",
-            "sale_loaded_at",
-            "return_loaded_at",
-            "sold_units",
-            "returned_units",
-        )
+    sold_at, returned_at = F.col("sale_loaded_at"), F.col("return_loaded_at")
+    forgotten_at = sold_at + F.expr(f"INTERVAL {RETURN_WINDOW_HOURS + 24} HOURS")
+    elapsed = F.unix_micros(returned_at) - F.unix_micros(sold_at)
+    undoes = [
+        *(F.col(f"sale_{key}") == F.col(f"return_{key}") for key in ("order", "product", "salt")),
+        returned_at.between(sold_at, forgotten_at),
+        elapsed <= RETURN_WINDOW_HOURS * _MICROS_PER_HOUR,
+    ]
+    matches = sales.join(returns, undoes).select(
+        F.col("sale_order").alias("order_id"),
+        F.col("sale_product").alias("product_id"),
+        "sale_row_id",
+        "return_row_id",
+        sold_at,
+        returned_at,
+        F.col("sale_units").alias("sold_units"),
+        F.col("return_units").alias("returned_units"),
     )
     # An inner join emits nothing when only its watermark moves.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     append = warehouse.table("gold", MATCHED_RETURNS).append
-    with temporary_settings(bronze.sparkSession, settings):
-        return start_stream(warehouse, MATCHED_RETURNS, matches, append, every=every, large_state=True)
+    return start_stream(warehouse, MATCHED_RETURNS, matches, append, every=every, settings=settings)
+
+
+def _side(lines: DataFrame, prefix: str, salt: Column, disorder: str) -> DataFrame:
+    """What the join keeps in its state of a sale or a return."""
+    values = {
+        "order": F.col("order_id"),
+        "product": F.col("product_id_raw"),
+        "row_id": F.col("row_id"),
+        "loaded_at": F.col("_ingest_timestamp"),
+        "units": F.abs("order_quantity"),
+        "salt": salt,
+    }
+    side = lines.select(*(value.alias(f"{prefix}_{name}") for name, value in values.items()))
+    return side.withWatermark(f"{prefix}_loaded_at", disorder)
 
 
 def stream_shipping_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

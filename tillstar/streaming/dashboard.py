@@ -1,16 +1,15 @@
 """Serving tables that follow the bronze stream. There is no watermark, so late lines count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.dates import DELIVERY_DAYS, ORDER_YEAR
-from tillstar.functions.expressions import named
-from tillstar.functions.money import SALES_AND_PROFIT, money_sum
+from tillstar.functions.dates import delivery_days, order_year
+from tillstar.functions.money import line_totals
 from tillstar.plans.cleaning import kept_lines
 from tillstar.sources.inputs import read_table
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import replay, start_stream
+from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
 
 WEEKLY_SALES = "agg_weekly_sales"
 LIVE_TOP_CUSTOMERS = "agg_live_top_customers"
@@ -20,16 +19,12 @@ def start_weekly_sales(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep sales, profit and days to ship current. The state is one row per week and region."""
-    warehouse.create_layers("gold")
     table = warehouse.table("gold", WEEKLY_SALES)
     weekly = (
         kept_lines(bronze)
         .where("order_date IS NOT NULL")
-        .groupBy(*named(week_start="trunc(order_date, 'week')"), "region")
-        .agg(
-            *named(line_count="count(*)", **SALES_AND_PROFIT),
-            *named(average_delivery_days=f"avg({DELIVERY_DAYS})"),
-        )
+        .groupBy(F.trunc("order_date", "week").alias("week_start"), "region")
+        .agg(*line_totals(), F.avg(delivery_days()).alias("average_delivery_days"))
     )
     return start_stream(
         warehouse, WEEKLY_SALES, weekly, lambda weeks, _: table.overwrite(weeks), "complete", every
@@ -44,32 +39,29 @@ def start_top_customers(
     Spend can fall as well as rise, so any customer may move up and all totals are kept as state.
     Each state partition hands on only its own first few.
     """
-    warehouse.create_layers("gold")
+    table = warehouse.table("gold", LIVE_TOP_CUSTOMERS)
+    order = (F.desc("order_year"), F.desc("total_spend"), F.asc("customer_key"))
     leaders = (
         kept_lines(bronze)
         .where("order_date IS NOT NULL")
-        .groupBy(*named(order_year=ORDER_YEAR), "customer_key")
-        .agg(
-            *named(
-                line_count="count(*)",
-                total_spend=money_sum("sales_amount"),
-                total_profit=money_sum("profit_amount"),
-            )
-        )
-        .orderBy(F.desc("order_year"), F.desc("total_spend"), "customer_key")
+        .groupBy(order_year(), "customer_key")
+        .agg(*line_totals())
+        .withColumnRenamed("total_sales", "total_spend")
+        .orderBy(*order)
         .limit(count)
     )
 
     def publish(batch: DataFrame, _: int) -> None:
-        in_order = "OVER (ORDER BY order_year DESC, total_spend DESC, customer_key)"
-        ranked = batch.selectExpr(
-            f"row_number() {in_order} AS rank", "*", f"first(order_year) {in_order} AS latest_year"
+        in_order = Window.orderBy(*order)
+        ranked = batch.select(
+            F.row_number().over(in_order).alias("rank"),
+            "*",
+            F.first("order_year").over(in_order).alias("latest_year"),
         )
-        current = ranked.where("order_year = latest_year").drop("latest_year")
-        warehouse.table("gold", LIVE_TOP_CUSTOMERS).overwrite(current)
+        table.overwrite(ranked.where("order_year = latest_year").drop("latest_year"))
 
     return start_stream(
-        warehouse, LIVE_TOP_CUSTOMERS, leaders, publish, "complete", every, large_state=True
+        warehouse, LIVE_TOP_CUSTOMERS, leaders, publish, "complete", every, LARGE_STATE
     )
 
 

@@ -1,94 +1,107 @@
-"""Two ways to keep the silver fact current from a stream of bronze rows."""
+"""Two ways to keep a silver fact current from a stream of bronze rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.functions.dates import month_label
 from tillstar.functions.keys import fingerprint
+from tillstar.functions.parsing import read_date
 from tillstar.operators.summaries import stack
-from tillstar.plans.cleaning import IS_KEPT, kept_lines, raw_lines, typed_lines
+from tillstar.plans.cleaning import is_sale, kept_lines, raw_lines, typed_lines
 from tillstar.plans.fact_merge import (
-    apply_versions,
-    latest_versions,
+    identified_lines,
     quarantine_unidentified,
+    rewrite_months,
     store_by_month,
+    winning_version,
 )
 from tillstar.schemas import FACT_ORDERS, RAW_COLUMNS
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import replay, start_stream
+from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
+
+DISTINCT_LINES = "fact_orders_distinct"
+LATEST_LINES = "fact_orders_latest"
+UNIDENTIFIED = "streamed_without_row_id"
 
 
 def start_deduplication(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct line to the silver fact once, however long after it is sent again.
+    """Append each distinct line to a silver fact once, however long after it is sent again.
 
     That rules out a watermark. The state is one 32-byte fingerprint per line instead.
     """
-    warehouse.create_layers("silver")
-    marked = raw_lines(bronze).selectExpr("*", f"{fingerprint(RAW_COLUMNS)} AS fingerprint")
-    lines = kept_lines(marked).selectExpr(*FACT_ORDERS, "fingerprint")
+    marked = raw_lines(bronze).withColumn("fingerprint", fingerprint(RAW_COLUMNS))
+    lines = kept_lines(marked).select(*FACT_ORDERS, "fingerprint")
     new_lines = _thin_out(lines, "fingerprint").dropDuplicates(["fingerprint"]).drop("fingerprint")
-    append = warehouse.table("silver", "fact_orders").append
-    return start_stream(warehouse, "deduplication", new_lines, append, every=every, large_state=True)
-
-
-def _thin_out(rows: DataFrame, key: str) -> DataFrame:
-    """Drop copies that lie close together, before they are shuffled.
-
-    On a stream ``dropDuplicates`` has no map-side step, so a row that was sent a billion times
-    would otherwise reach one task a billion times.
-    """
-
-    def first_of_each(batches):
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), keys))
-
-    return rows.mapInArrow(first_of_each, rows.schema)
+    append = warehouse.table("silver", DISTINCT_LINES).append
+    return start_stream(warehouse, DISTINCT_LINES, new_lines, append, "append", every, LARGE_STATE)
 
 
 def start_fact_upsert(
     warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the silver fact at the latest version of every line.
+    """Keep a silver fact at the latest version of every line.
 
     The stream's state holds each line's winning version, cancellations included, so an older
-    version that arrives late changes nothing. Each batch rewrites only the months it affects.
+    version that arrives late changes nothing. It also holds the months that the line was ever
+    dated in, so a batch rewrites those without searching the table.
     """
-    warehouse.create_layers("silver")
-    table = warehouse.table("silver", "fact_orders")
-
-    def merge(winners: DataFrame) -> None:
-        versions = typed_lines(winners).selectExpr(*FACT_ORDERS, "_ingest_timestamp AS loaded_at")
+    table, quarantine = (warehouse.table("silver", name) for name in (LATEST_LINES, UNIDENTIFIED))
+    months_seen = F.collect_set(month_label(read_date(F.col("order_date")))).alias("months")
+    winners = identified_lines(bronze).groupBy("row_id").agg(winning_version(), months_seen)
+    changes = stack(
+        winners.select("row_id", "months", "version.*"), raw_lines(bronze).where("row_id IS NULL")
+    )
+
+    def merge(rows: DataFrame) -> None:
+        loaded_at = F.col("_ingest_timestamp").alias("loaded_at")
+        versions = typed_lines(rows).select(*FACT_ORDERS, loaded_at)
         if table.exists():
-            apply_versions(table, versions)
+            months = rows.select(F.explode("months")).distinct().collect()
+            rewrite_months(table, versions, [month for (month,) in months])
         else:
-            store_by_month(warehouse, versions.where(IS_KEPT))
+            store_by_month(table, versions.where(is_sale()))
 
     def write(batch: DataFrame, number: int) -> None:
         rows = materialize(batch)
         run_together(
             warehouse.spark,
-            lambda: merge(rows.where("row_id IS NOT NULL")),
-            lambda: quarantine_unidentified(warehouse, rows, number),
+            lambda: merge(identified_lines(rows)),
+            lambda: quarantine_unidentified(quarantine, rows, number),
         )
 
-    changes = stack(latest_versions(bronze), raw_lines(bronze).where("row_id IS NULL"))
-    return start_stream(warehouse, "fact_upsert", changes, write, "update", every, large_state=True)
+    return start_stream(warehouse, LATEST_LINES, changes, write, "update", every, LARGE_STATE)
+
+
+def _thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that lie close together, before they are shuffled.
+
+    On a stream ``dropDuplicates`` has no map-side step, so a row that was sent a billion times
+    would otherwise reach one task a billion times.
+    """
+
+    def first_of_each(batches):
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 def stream_silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a silver fact without resent rows, and return the table."""
     warehouse = replay(read_table(spark, data_dir, "raw_order_lines"), start_deduplication)
-    return warehouse.table("silver", "fact_orders").read()
+    return warehouse.table("silver", DISTINCT_LINES).read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a silver fact of latest versions, and return the table."""
     warehouse = replay(read_table(spark, data_dir, "raw_order_lines"), start_fact_upsert)
-    return warehouse.table("silver", "fact_orders").read()
+    return warehouse.table("silver", LATEST_LINES).read()

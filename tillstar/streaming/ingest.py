@@ -12,32 +12,34 @@ from tillstar.sources.landing import LandingFolder
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import start_stream
 
+FILES_SET_ASIDE = "files_set_aside"
+
 
 def start_file_ingest(
     warehouse: Warehouse,
     landing: LandingFolder,
     every: str | None = None,
-    max_files_per_batch: int = 100_000,
+    max_bytes_per_batch: int = 64 << 30,
 ) -> StreamingQuery:
     """Append each new file's records once, parsed with the declared all-text schema.
 
     A file with another header does not stop the stream; it is listed in ``files_set_aside``.
     """
-    warehouse.create_layers("bronze")
-    set_aside = warehouse.table("bronze", "files_set_aside")
+    bronze, set_aside = bronze_table(warehouse), warehouse.table("bronze", FILES_SET_ASIDE)
 
     def load(batch: DataFrame, number: int) -> None:
-        files = landing.split_batch(batch.persist())
         try:
+            files = landing.split_batch(batch.persist())
+            refused = audit_headers(files.headers.where("NOT is_standard"))
             run_together(
                 warehouse.spark,
-                lambda: bronze_table(warehouse).append(standard_rows(files.records), number),
-                lambda: set_aside.append(audit_headers(files.headers.where("NOT is_standard")), number),
+                lambda: bronze.append(standard_rows(files.records), number),
+                lambda: set_aside.append(refused, number),
             )
         finally:
             batch.unpersist()
 
-    arrivals = landing.watch(max_files_per_batch)
+    arrivals = landing.watch(max_bytes_per_batch)
     return start_stream(warehouse, "file_ingest", arrivals, load, every=every)
 
 
@@ -45,10 +47,10 @@ def stream_bronze_file_ingest(spark: SparkSession, data_dir: str, deliveries: in
     """Deliver the order files over time, restarting the stream in between; return bronze."""
     files = read_table(spark, data_dir, "landing_files")
     warehouse, landing = Warehouse.temporary(spark), LandingFolder.temporary(spark)
-    delivery = time_slices(files, "modified_at", deliveries)
-    # With no rows the table still exists, even if no file with content ever arrives.
-    bronze_table(warehouse).overwrite(standard_rows(landing.read().records))
-    for number in range(deliveries):
-        landing.deliver(files.where(f"{delivery} = {number}"))
-        start_file_ingest(warehouse, landing).awaitTermination()
-    return loaded_records(bronze_table(warehouse))
+    for delivery in time_slices(files, "modified_at", deliveries):
+        start_file_ingest(warehouse, landing.deliver(delivery)).awaitTermination()
+    bronze = bronze_table(warehouse)
+    if not bronze.exists():
+        # A stream runs no batch until a file with content arrives.
+        bronze.append(standard_rows(landing.read().records))
+    return loaded_records(bronze)

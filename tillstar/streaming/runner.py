@@ -1,14 +1,14 @@
 """Starting a stream from its checkpoint, and feeding one with the history of a stored table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.batches import time_slices
-from tillstar.operators.joins import estimated_bytes
-from tillstar.session import temporary_settings
-from tillstar.sources.folder import escape_glob
+from tillstar.session import estimated_bytes, run_together, shuffle_partitions, temporary_settings
+from tillstar.sources.inputs import watch_table
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.warehouse import Warehouse
 
@@ -18,6 +18,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for progress reports costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _INPUT_BYTES_PER_PARTITION = 2 << 20
 
@@ -29,11 +31,12 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], object],
     output_mode: str = "append",
     every: str | None = None,
-    large_state: bool = False,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in the warehouse, beside the tables that it writes.
 
     After a failure Spark hands the last batch over again, so ``write_batch`` must be repeatable.
+    ``settings`` apply to this stream alone.
     """
     writer = (
         rows.writeStream.outputMode(output_mode)
@@ -41,7 +44,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write_batch)
     )
-    with temporary_settings(rows.sparkSession, LARGE_STATE if large_state else {}):
+    with temporary_settings(rows.sparkSession, settings or {}):
         return writer.start()
 
 
@@ -57,27 +60,20 @@ def replay(
     """
     spark = bronze.sparkSession
     feed = scratch_folder(spark)
-    delivery = time_slices(bronze, "_ingest_timestamp", deliveries)
-    bronze.selectExpr("*", f"{delivery} AS delivery").write.parquet(
-        (feed / "waiting").path, partitionBy="delivery"
-    )
-    stream = spark.readStream.schema(bronze.schema).parquet(
-        escape_glob((feed / "arrived").create().path), recursiveFileLookup=True
+    slices = time_slices(bronze, "_ingest_timestamp", deliveries)
+    run_together(
+        spark,
+        *(partial(rows.write.parquet, f"{feed.path}/waiting/{n}") for n, rows in enumerate(slices)),
     )
+    stream = watch_table(spark, (feed / "arrived").create().path, bronze.schema)
 
     # Streams do not merge small shuffle partitions, and each one has its own state files.
-    partitions = min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        estimated_bytes(bronze) // _INPUT_BYTES_PER_PARTITION + 2,
-    )
+    needed = estimated_bytes(bronze) // _INPUT_BYTES_PER_PARTITION + 2
+    settings = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), needed))}
     warehouse = Warehouse.temporary(spark)
-    waiting = set(feed.glob("waiting/delivery=*"))
     for number in range(deliveries):
-        source = f"waiting/delivery={number}"
-        if source not in waiting:
-            bronze.limit(0).write.parquet((feed / source).path)
-        feed.rename(source, f"arrived/{number}")
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        feed.rename(f"waiting/{number}", f"arrived/{number}")
+        with temporary_settings(spark, settings):
             query = start(warehouse, stream)
         query.awaitTermination()
     return warehouse
