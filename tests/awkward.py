@@ -41,7 +41,7 @@ COLUMNS = {
 
 _FIRST_DAY, _DAYS = date(2021, 12, 20), 500
 # Two Unicode forms of one name, and two letters whose order differs between UTF-8 and UTF-16.
-_NAMES = ["Ada", "ada", " Ada", "Zoë", "Zoë", "Ａ", "\U0001d400", "a|b", "a", ""]
+_NAMES = ["Ada", "ada", " Ada", "Zoë", "Zoe\u0308", "Ａ", "\U0001d400", "a|b", "a", ""]
 _CITIES = ["Elm", "c", "b|c", " ", 'New\r\n"York", NY']
 _REGIONS = ["East", "West", "west", ""]
 _MODES = ["Standard", "Same Day", "standard "]
@@ -85,10 +85,10 @@ def awkward_files() -> dict[str, str]:
         "sent again [1] {a,b} *.csv": order_file(raw_line(), raw_line(), quoted, padded),
         "windows+100%20.csv": order_file(quoted, raw_line(profit="1,5"), line_end="\r\n"),
         "mixed ends.csv": order_file(padded) + csv_text([plain], "\r\n") + csv_text([plain], ""),
-        "marked.csv": "﻿" + order_file(raw_line(row_id="#4", quantity="-1")),
+        "marked.csv": "\ufeff" + order_file(raw_line(row_id="#4", quantity="-1")),
         "blank lines.csv": "\n\r\n" + order_file(padded, line_end="\n\n"),
         "_padded: header.csv": csv_text([[f" {name}\t" for name in HEADER], plain]),
-        ".quoted/header.csv": '﻿"' + '","'.join(HEADER) + '"\n"",""\n',
+        ".quoted/header.csv": '\ufeff"' + '","'.join(HEADER) + '"\n"",""\n',
         "ragged.csv": csv_text([HEADER, plain[:4], [*plain, "x"], [*plain, ""], ["", ""], [" "]]),
         "reordered.csv": csv_text([HEADER[::-1], plain[::-1], plain[:-4:-1]]),
         "narrow.csv": csv_text([HEADER[1:], plain[1:], plain]),
@@ -98,7 +98,7 @@ def awkward_files() -> dict[str, str]:
         "header only.csv": order_file(),
         "header only again.csv": order_file(),
         "empty.csv": "",
-        "only a mark.csv": "﻿\n",
+        "only a mark.csv": "\ufeff\n",
     }
 
 

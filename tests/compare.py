@@ -30,6 +30,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def dicts_of(frame: DataFrame) -> list[dict]:
+    """A frame's rows by column name."""
+    return frame.toArrow().to_pylist()
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the tables of a data folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Both sides hold the same rows equally often."""
     found, wanted = (

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tillstar.session import build_session
+from tillstar.session import build_session, temporary_settings
 from tillstar.sources.landing import LandingFolder
+from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -36,6 +37,32 @@ def large_data_settings():
     }
 
 
+@pytest.fixture
+def as_if_large(spark, large_data_settings):
+    with temporary_settings(spark, large_data_settings):
+        yield
+
+
+@pytest.fixture
+def failing_write(monkeypatch):
+    """Make the next write of a named table fail, before or ``after`` it is published."""
+
+    def arm(name, after=False):
+        publish, armed = Table._publish, [True]
+
+        def failing(table, *arguments):
+            if not (armed and table.folder.path.endswith(f"/{name}")):
+                return publish(table, *arguments)
+            armed.clear()
+            if after:
+                publish(table, *arguments)
+            raise OSError("the job was stopped")
+
+        monkeypatch.setattr(Table, "_publish", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

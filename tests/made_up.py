@@ -4,6 +4,7 @@ import csv
 import io
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillstar.schemas import (
     STANDARD_HEADER,
 )
 from tillstar.sources.inputs import Star
+from tillstar.sources.landing import LandingFolder
 
 NAN, INFINITY = float("nan"), float("inf")
 HEADER = tuple(name.replace("_", " ") for name in STANDARD_HEADER)
@@ -169,3 +171,10 @@ def fields_of(line: dict) -> list:
 def order_file(*lines: dict, line_end: str = "\n") -> str:
     """The content of a file with the standard header."""
     return csv_text([HEADER, *map(fields_of, lines)], line_end)
+
+
+def land(landing: LandingFolder, **contents: str) -> LandingFolder:
+    """Put ``<name>.csv`` files into a local landing folder, as a sender would."""
+    for name, content in contents.items():
+        Path(landing.folder.path, f"{name}.csv").write_bytes(content.encode())
+    return landing

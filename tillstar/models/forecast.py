@@ -89,6 +89,11 @@ def sales_forecast(
     )
 
 
+def coming_months(fact: DataFrame, products: DataFrame, horizon: int = 3) -> DataFrame:
+    """The sales to plan for per sub-category in the months after the latest order."""
+    return sales_forecast(fact, products, horizon, hold_out=False).drop("actual_sales")
+
+
 def relative_error(forecast: DataFrame) -> float | None:
     """The total absolute error as a share of actual sales."""
     missed = F.sum(F.abs(forecast.forecast_sales - forecast.actual_sales))

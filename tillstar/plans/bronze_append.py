@@ -9,8 +9,9 @@ from tillstar.operators.batches import time_slices
 from tillstar.operators.joins import lookup
 from tillstar.operators.summaries import stack
 from tillstar.plans.bronze import bronze_table, standard_rows
+from tillstar.session import temporary_settings
 from tillstar.sources.inputs import read_table
-from tillstar.sources.landing import LandingFolder
+from tillstar.sources.landing import SMALL_FILES, LandingFolder
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import WHOLE, Table
 from tillstar.sources.warehouse import Warehouse
@@ -42,27 +43,21 @@ def append_new_files(
     batch = ledger.writes()
     known = ledger.read() if batch else None
 
-    unseen = landing.listing()
-    if known is not None:
-        unseen = unseen.join(known, "file_name", "left_anti")
-    new_files, oldest = unseen.select(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-    log.info("%d new file(s) in %s", new_files, landing.folder.path)
-    if known is not None and not new_files:
-        return 0
-
-    if manifest is not None:
-        stated = manifest.select("file_name", F.col("modified_at").alias("stated_at"))
-        unseen = unseen.join(stated, "file_name", "left").select(
-            "file_name", F.coalesce("stated_at", "modified_at").alias("modified_at")
-        )
-    files = landing.read(modified_from_micros=_END_OF_TIME_MICROS if oldest is None else oldest)
-    headers = files.headers.select("file_name", "is_standard", "digest")
-    arrivals = materialize(unseen.join(headers, "file_name", "left"))
-    entries = materialize(_ledger_entries(arrivals, known))
-
-    to_load = entries.where("status = 'loaded'").select("file_name")
-    records = lookup(files.records, to_load, "file_name", "left_semi")
-    bronze.append(standard_rows(records), batch)
+    with temporary_settings(warehouse.spark, SMALL_FILES):
+        unseen = landing.listing()
+        if known is not None:
+            unseen = unseen.join(known, "file_name", "left_anti")
+        new_files, oldest = unseen.select(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
+        log.info("%d new file(s) in %s", new_files, landing.folder.path)
+        if known is not None and not new_files:
+            return 0
+
+        files = landing.read(_END_OF_TIME_MICROS if oldest is None else oldest)
+        arrivals = materialize(_arrivals(unseen, files.headers, manifest))
+        entries = materialize(_ledger_entries(arrivals, known))
+        to_load = entries.where("status = 'loaded'").select("file_name")
+        records = lookup(files.records, to_load, "file_name", "left_semi")
+        bronze.append(standard_rows(records), batch)
     ledger.append(entries, batch)
     return new_files
 
@@ -78,6 +73,16 @@ def ledger_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _arrivals(unseen: DataFrame, headers: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """When each new file arrived, whether its header is the standard one, and its digest."""
+    if manifest is not None:
+        stated = manifest.select("file_name", F.col("modified_at").alias("stated_at"))
+        unseen = unseen.join(stated, "file_name", "left").select(
+            "file_name", F.coalesce("stated_at", "modified_at").alias("modified_at")
+        )
+    return unseen.join(headers.select("file_name", "is_standard", "digest"), "file_name", "left")
+
+
 def _ledger_entries(arrivals: DataFrame, known: DataFrame | None) -> DataFrame:
     """Decide each new file's status. A file that an earlier run loaded stays the original."""
     claims = arrivals.where("is_standard").withColumn("is_new", F.lit(True))

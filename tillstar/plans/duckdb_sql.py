@@ -87,6 +87,20 @@ def _shipping(lines: str) -> str:
         FROM {lines} GROUP BY region, shipping_mode"""
 
 
+def _top_customers(sales: str, year: str) -> str:
+    return f"""
+        SELECT *, row_number() OVER (ORDER BY
+            total_spend DESC, customer_key, customer_name, customer_segment, region)::INT AS rank
+        FROM (
+            SELECT customer_key, customer_name, customer_segment, region,
+                {rounded("sum(sales_amount)")} AS total_spend,
+                {rounded("sum(profit_amount)")} AS total_profit_generated,
+                count(order_id) AS total_orders, count(DISTINCT order_id) AS distinct_orders
+            FROM ({sales}) WHERE order_year = ({year})
+            GROUP BY customer_key, customer_name, customer_segment, region)
+        QUALIFY rank <= 10"""
+
+
 LINES = kept("raw_order_lines")
 NEW_LINES = kept("raw_order_updates")
 ONE_CUSTOMER = f"""(SELECT * FROM dim_customers
@@ -136,17 +150,10 @@ SHIPPING_DAYS_BY_REGION = f"""
         count(delivery_days) AS measured_shipments, count(row_id) AS total_shipments
     FROM ({FACT_SALES}) GROUP BY region"""
 
-TOP_CUSTOMERS = f"""
-    SELECT *, row_number() OVER (
-        ORDER BY total_spend DESC, customer_key, customer_name, customer_segment, region)::INT AS rank
-    FROM (
-        SELECT customer_key, customer_name, customer_segment, region,
-            {rounded("sum(sales_amount)")} AS total_spend,
-            {rounded("sum(profit_amount)")} AS total_profit_generated,
-            count(order_id) AS total_orders, count(DISTINCT order_id) AS distinct_orders
-        FROM ({FACT_SALES}) WHERE order_year = (SELECT max(year) FROM dim_date)
-        GROUP BY customer_key, customer_name, customer_segment, region)
-    QUALIFY rank <= 10"""
+TOP_CUSTOMERS = _top_customers(FACT_SALES, "SELECT max(year) FROM dim_date")
+TOP_CUSTOMERS_ONE_PER_LINE = _top_customers(
+    FACT_SALES_ONE_PER_LINE, f"SELECT max(order_year) FROM ({FACT_SALES})"
+)
 
 KPI_SUMMARY = f"""
     SELECT {rounded("sum(sales_amount)")} AS total_revenue,
@@ -198,8 +205,7 @@ EXTENDED_CALENDAR = f"""
     SELECT *, true FROM ({_calendar(_ALL_DAYS, "BIGINT")}) ANTI JOIN dim_date USING (calendar_date)"""
 
 REFRESHED_SHIPPING = _shipping(
-    f"""({MERGED_FACT}) LEFT JOIN ({MERGED_CUSTOMERS}) USING (customer_key)
-        LEFT JOIN ({APPENDED_PRODUCTS}) USING (product_key)"""
+    f"({MERGED_FACT}) LEFT JOIN ({MERGED_CUSTOMERS}) USING (customer_key)"
 )
 
 MONTHLY_RESTATEMENT = f"""

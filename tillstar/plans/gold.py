@@ -126,6 +126,12 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_sales(read_star(spark, data_dir))
 
 
+def _top_customers(star: Star, with_orders: bool = False) -> DataFrame:
+    year = marts.latest_year(star, with_orders)
+    log.info("ranking the customers of %s", year)
+    return marts.top_customers(marts.fact_sales(marts.narrowed_to_year(star, year)), year)
+
+
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold layer from the stored star, and return each table's control totals."""
     warehouse = Warehouse.temporary(spark)
@@ -157,13 +163,15 @@ def gold_shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of the latest year's ten best customers, and return it."""
-    star = read_star(spark, data_dir)
-    year = marts.latest_year(star)
-    log.info("ranking the customers of %s", year)
-    rows = marts.top_customers(marts.fact_sales(marts.narrowed_to_year(star, year)), year)
+    rows = _top_customers(read_star(spark, data_dir))
     return publish(Warehouse.temporary(spark), TOP_CUSTOMERS, rows)
 
 
+def gold_top_customers_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best customers of the latest year with orders, counting every line exactly once."""
+    return _top_customers(with_unique_keys(read_star(spark, data_dir)), with_orders=True)
+
+
 def gold_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, mean line margin, orders and mean days to ship, as one row."""
     return marts.kpis(_sales(spark, data_dir))

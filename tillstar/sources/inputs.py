@@ -45,6 +45,11 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*read_tables(spark, data_dir, *Star._fields))
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream."""
-    return spark.readStream.schema(schema).parquet(escape_glob(path), recursiveFileLookup=True)
+def watch_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder or below it, as a stream.
+
+    Without a ``schema``, that of the files already there is taken.
+    """
+    folder = escape_glob(path)
+    schema = schema or spark.read.parquet(folder, recursiveFileLookup=True).schema
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)

@@ -13,15 +13,18 @@ from tillstar.sources.scratch import scratch_folder
 
 # Files up to this size are read in one piece, larger ones by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
-_BYTES_PER_TASK = 128 << 20
+# For the jobs that read the folder. By default Spark gives a task only a few dozen files, however
+# small they are, and each task then writes a tiny bronze file.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Names that Hadoop would hide or refuse. They are delivered URL-encoded between two %% marks.
-_UNSAFE_NAME = r"\A(?:[._]|%%|\z)|[:/\p{Cntrl}]|\._COPYING_\z"
+# Names that Hadoop would hide, refuse or take for a pattern. They are delivered URL-encoded
+# between two %% marks.
+_UNSAFE_NAME = r"\A(?:[._]|%%|\z)|[:/\\*?\[\]{}\p{Cntrl}]|\._COPYING_\z"
 
 
 def _stored_name(name: Column) -> Column:
-    encoded = F.concat(F.lit("%%"), F.url_encode(name), F.lit("%%"))
-    return F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name)
+    encoded, mark = F.regexp_replace(F.url_encode(name), r"\*", "%2A"), F.lit("%%")
+    return F.when(name.rlike(_UNSAFE_NAME), F.concat(mark, encoded, mark)).otherwise(name)
 
 
 def _file_name(path: str) -> Column:
@@ -90,18 +93,20 @@ class LandingFolder:
         if modified_from_micros is not None:
             since = F.timestamp_micros(F.lit(modified_from_micros))
             files = files.where(files.modificationTime >= since)
-        # Left alone, Spark gives each task only a few dozen files, however small they are.
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-        whole = self._whole(files).coalesce(tasks)
         if total_bytes <= self.whole_file_bytes:
-            return split_contents(whole)
-        return self._split(whole, self._large(files))
+            return split_contents(self._whole(files))
+        return self._split(self._whole(files), self._large(files))
 
     def watch(self, max_bytes_per_batch: int) -> DataFrame:
         """The arriving files as a stream; pass each of its batches to ``split_batch``."""
-        # By default a file that arrives with a week-old modification time would be ignored.
-        options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
-        files = self._scan(self.spark.readStream.options(**options))
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=max_bytes_per_batch,
+            # By default a file that arrives with a week-old modification time would be ignored.
+            maxFileAge="36500d",
+            # Without this, each name with a bracket makes Spark read all of its batch once more.
+            recursiveFileLookup=True,
+        )
+        files = self._scan(reader)
         return self._whole(files).unionByName(self._large(files), allowMissingColumns=True)
 
     def split_batch(self, batch: DataFrame) -> CsvFiles:

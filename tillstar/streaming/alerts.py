@@ -11,33 +11,43 @@ from tillstar.functions.dates import delivery_days
 from tillstar.functions.parsing import is_finite
 from tillstar.operators.joins import lookup_group
 from tillstar.plans.cleaning import kept_lines, typed_lines
-from tillstar.sources.inputs import read_table, read_tables
-from tillstar.sources.scratch import materialize
+from tillstar.sources.inputs import Star, read_star, read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
 
 DELAY_ALERTS = "shipping_delay_alerts"
+USUAL_DAYS = "usual_shipping_days"
 MATCHED_RETURNS = "matched_returns"
 RETURN_WINDOW_HOURS = 720
 _MICROS_PER_HOUR = 3_600_000_000
 _ROUTE = ("region", "shipping_mode")
 _SALTS = 8
+_SELF_JOIN = LARGE_STATE | {
+    # Both sides come from one stream, so time also moves on while only sales arrive.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    # An inner join emits nothing when only its watermark moves.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
-def usual_shipping_days(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def usual_shipping_days(star: Star) -> DataFrame:
     """The mean days to ship of each region and mode in the stored fact."""
-    lines = shipped_lines(fact, customers, "region").dropna(subset=_ROUTE)
+    lines = shipped_lines(star.fact_orders, star.dim_customers, "region").dropna(subset=_ROUTE)
     return lines.groupBy(*_ROUTE).agg(F.avg("delivery_days").alias("usual_days"))
 
 
 def start_delay_alerts(
-    warehouse: Warehouse, bronze: DataFrame, usual: DataFrame, every: str | None = None
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None, star: Star | None = None
 ) -> StreamingQuery:
-    """Append an alert for every line that shipped well behind the ``usual`` days of its route.
+    """Append an alert for every line that shipped well behind the usual days of its route.
 
-    ``usual`` is read in each batch, so it should be a saved result of ``usual_shipping_days``.
+    Those are learned at the first start, from ``star`` or else the warehouse's own, and saved as
+    a gold table. So a restart judges lines as before; overwrite that table to move the bar.
     """
-    table = warehouse.table("gold", DELAY_ALERTS)
+    table, norms = (warehouse.table("gold", name) for name in (DELAY_ALERTS, USUAL_DAYS))
+    if not norms.exists():
+        norms.overwrite(usual_shipping_days(star or warehouse.star()))
+    usual = norms.read()
     lines = kept_lines(bronze).select("row_id", "order_id", *_ROUTE, "order_date", delivery_days())
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
@@ -84,10 +94,8 @@ def start_return_matching(
         F.col("sale_units").alias("sold_units"),
         F.col("return_units").alias("returned_units"),
     )
-    # An inner join emits nothing when only its watermark moves.
-    settings = LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     append = warehouse.table("gold", MATCHED_RETURNS).append
-    return start_stream(warehouse, MATCHED_RETURNS, matches, append, every=every, settings=settings)
+    return start_stream(warehouse, MATCHED_RETURNS, matches, append, "append", every, _SELF_JOIN)
 
 
 def _side(lines: DataFrame, prefix: str, salt: Column, disorder: str) -> DataFrame:
@@ -106,11 +114,8 @@ def _side(lines: DataFrame, prefix: str, salt: Column, disorder: str) -> DataFra
 
 def stream_shipping_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the updates past the stored star's usual shipping days, and return the alerts."""
-    updates, fact, customers = read_tables(
-        spark, data_dir, "raw_order_updates", "fact_orders", "dim_customers"
-    )
-    usual = materialize(usual_shipping_days(fact, customers))
-    warehouse = replay(updates, partial(start_delay_alerts, usual=usual))
+    start = partial(start_delay_alerts, star=read_star(spark, data_dir))
+    warehouse = replay(read_table(spark, data_dir, "raw_order_updates"), start)
     return warehouse.table("gold", DELAY_ALERTS).read()
 
 

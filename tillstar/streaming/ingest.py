@@ -8,7 +8,7 @@ from tillstar.plans.bronze import bronze_table, loaded_records, standard_rows
 from tillstar.quality.landing import audit_headers
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
-from tillstar.sources.landing import LandingFolder
+from tillstar.sources.landing import SMALL_FILES, LandingFolder
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import start_stream
 
@@ -40,7 +40,7 @@ def start_file_ingest(
             batch.unpersist()
 
     arrivals = landing.watch(max_bytes_per_batch)
-    return start_stream(warehouse, "file_ingest", arrivals, load, every=every)
+    return start_stream(warehouse, "file_ingest", arrivals, load, every=every, settings=SMALL_FILES)
 
 
 def stream_bronze_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
