@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, dicts_of, rows_of
 from tests.made_up import INFINITY, NAN, bronze_of, calendar_day, raw_line
 from tillstar.plans import silver
 from tillstar.plans.cleaning import CleaningRules, MissingColumnsError, kept_lines, typed_lines
-from tillstar.quality.gates import load_strictly, removed_lines
+from tillstar.quality.gates import removed_lines
 from tillstar.schemas import AUDIT_COLUMNS, STANDARD_HEADER
 from tillstar.session import temporary_settings
 from tillstar.sources.tables import SchemaChangeError

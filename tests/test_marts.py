@@ -1,13 +1,15 @@
 """The wide sales fact and the dashboard's figures on a few lines whose answers are known."""
 
+from collections import Counter
 from datetime import date
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import customer, fact_line, product, star_of
 from tillstar.plans import marts
 from tillstar.plans.dimensions import with_unique_keys
-from tillstar.plans.gold import PROFITABILITY, TOP_CUSTOMERS, GoldRules, build_gold
+from tillstar.plans.gold import PROFITABILITY, TOP_CUSTOMERS, GoldRules, build_gold, sales_preview
 from tillstar.plans.month_end import export_sales, read_export
+from tillstar.sources.inputs import read_star
 
 
 def priced(*amounts, **changes):
@@ -41,6 +43,13 @@ def test_repeated_keys_multiply_lines_unless_reduced_to_their_least_row(spark):
     assert rows_of(once.select("region", "product_name")) == [("B", "Block")]
 
 
+def test_preview_shows_rows_of_the_wide_fact(spark, awkward_dir):
+    shown = sales_preview(spark, awkward_dir)
+    sales = marts.fact_sales(read_star(spark, awkward_dir)).select(shown.columns)
+    rows = Counter(map(repr, rows_of(shown)))
+    assert rows.total() == 5 and rows <= Counter(map(repr, rows_of(sales)))
+
+
 def test_kpi_margin_is_a_mean_of_lines_and_group_margin_a_ratio_of_totals(spark):
     sales = marts.fact_sales(star_of(spark, priced((100, 50), (300, 30))))
     assert marts.kpis(sales).withColumnsRenamed(marts.KPI_CAPTIONS).first().asDict() == {

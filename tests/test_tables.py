@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillstar.session import temporary_settings
-from tillstar.sources.scratch import materialize, shared_root
+from tillstar.session import run_together, temporary_settings
+from tillstar.sources.scratch import materialize, shared_root, short_lived_scratch
 from tillstar.sources.tables import SchemaChangeError
 from tillstar.sources.warehouse import Warehouse
 
@@ -121,6 +122,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_short_lived_scratch_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(1)))
+        assert ids(passing) == [0]
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert ids(lasting) == [0]
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -18,7 +18,7 @@ from tillstar.operators.joins import lookup_group
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_per_group
 from tillstar.plans.cleaning import raw_lines
-from tillstar.plans.dimensions import with_product
+from tillstar.plans.dimensions import one_row_per_key, with_product
 from tillstar.schemas import RAW_COLUMNS, SUB_CATEGORY
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
@@ -68,11 +68,13 @@ def by_discount_band(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def worst_products(fact: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
-    """The products that lose each sub-category the most. Only losers reach the dimension join."""
+    """The products that lose each sub-category the most.
+
+    Lines are summed per product first, so the join sees no hot key and needs no further shuffle.
+    """
     totals = fact.where("product_key IS NOT NULL").groupBy("product_key").agg(*line_totals())
-    losers = with_product(
-        totals.where("total_profit < 0"), products, "product_name", *SUB_CATEGORY, keys_from=fact
-    )
+    described = one_row_per_key(products, "product_key")
+    losers = totals.where("total_profit < 0").join(described, "product_key", "left")
     return top_per_group(losers, SUB_CATEGORY, count, "total_profit", "product_key").select(
         *SUB_CATEGORY, "rank", "product_key", "product_name", *totals.columns[1:]
     )

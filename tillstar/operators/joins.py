@@ -14,6 +14,11 @@ HOT_KEYS = 1000
 _PROFILED_SHARE = 0.01
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast threshold."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,7 +36,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     hot = _hot_keys(rows if keys_from is None else keys_from, key)

@@ -1,15 +1,16 @@
-"""Attributes for fact rows without fan-out.
+"""Dimensions that hold several rows for one key.
 
-A dimension may hold several rows for one key, and a plain join then counts a line once for each.
-These helpers take the key's least row instead, so that every line counts exactly once.
+A plain join counts a line once for each of those rows. The ``with_*`` functions take the key's
+least row instead, so that every line counts exactly once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.operators.ranking import least_row
 from tillstar.sources.inputs import Star
+from tillstar.sources.scratch import materialize
 
 
 def one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
@@ -25,6 +26,19 @@ def with_unique_keys(star: Star) -> Star:
     )
 
 
+def repeated_keys_only(dimension: DataFrame, key: str) -> DataFrame:
+    """A stand-in for a dimension in a plain left join whose attributes no one reads.
+
+    Such a join only copies the lines of keys that have several rows. Those keys are few, and can
+    often be broadcast where the dimension would have had the lines shuffled.
+    """
+    if fits_broadcast(dimension):
+        return dimension
+    keys = dimension.select(key).dropna()
+    repeated = lookup(keys, keys.groupBy(key).count().where("count > 1"), key, "left_semi")
+    return materialize(repeated.to(dimension.schema))
+
+
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Add customer attributes by ``customer_key``; they are null for unknown keys."""
     chosen = one_row_per_key(customers, "customer_key").select("customer_key", *attributes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.summaries import stack
 from tillstar.plans import marts
-from tillstar.plans.dimensions import with_unique_keys
+from tillstar.plans.dimensions import repeated_keys_only, with_unique_keys
 from tillstar.quality.star import DataQualityError, star_sizes
 from tillstar.session import run_together
 from tillstar.sources.inputs import Star, read_star
@@ -122,14 +122,19 @@ def _whichever(rows: DataFrame, *names: str) -> Column:
     return next((rows[name] for name in names if name in rows.columns), F.lit(None))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fact_sales(read_star(spark, data_dir))
+def _sales(star: Star, *, customers: bool = False, products: bool = False) -> DataFrame:
+    """All rows of the wide fact, with the attributes of only the dimensions asked for."""
+    if not customers:
+        star = star._replace(dim_customers=repeated_keys_only(star.dim_customers, "customer_key"))
+    if not products:
+        star = star._replace(dim_products=repeated_keys_only(star.dim_products, "product_key"))
+    return marts.fact_sales(star)
 
 
 def _top_customers(star: Star, with_orders: bool = False) -> DataFrame:
     year = marts.latest_year(star, with_orders)
     log.info("ranking the customers of %s", year)
-    return marts.top_customers(marts.fact_sales(marts.narrowed_to_year(star, year)), year)
+    return marts.top_customers(_sales(marts.narrowed_to_year(star, year), customers=True), year)
 
 
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,8 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide sales fact and return it."""
-    return publish(Warehouse.temporary(spark), "fact_sales", _sales(spark, data_dir))
+    rows = marts.fact_sales(read_star(spark, data_dir))
+    return publish(Warehouse.temporary(spark), "fact_sales", rows)
 
 
 def gold_fact_sales_one_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,13 +157,13 @@ def gold_fact_sales_one_per_line(spark: SparkSession, data_dir: str) -> DataFram
 
 def gold_profitability_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of sales, profit and margin per sub-category, and return it."""
-    rows = marts.profitability(_sales(spark, data_dir))
+    rows = marts.profitability(_sales(read_star(spark, data_dir), products=True))
     return publish(Warehouse.temporary(spark), PROFITABILITY, rows)
 
 
 def gold_shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of days to ship per region and mode, and return it."""
-    rows = marts.shipping_performance(_sales(spark, data_dir))
+    rows = marts.shipping_performance(_sales(read_star(spark, data_dir), customers=True))
     return publish(Warehouse.temporary(spark), SHIPPING, rows)
 
 
@@ -174,20 +180,20 @@ def gold_top_customers_one_per_line(spark: SparkSession, data_dir: str) -> DataF
 
 def gold_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, mean line margin, orders and mean days to ship, as one row."""
-    return marts.kpis(_sales(spark, data_dir))
+    return marts.kpis(_sales(read_star(spark, data_dir)))
 
 
 def lowest_margin_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sub-categories with the lowest profit margins."""
-    return marts.lowest_margins(marts.profitability(_sales(spark, data_dir)))
+    sales = _sales(read_star(spark, data_dir), products=True)
+    return marts.lowest_margins(marts.profitability(sales))
 
 
 def shipping_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days shipping takes on average in each region."""
-    return marts.shipping_by_region(_sales(spark, data_dir))
+    return marts.shipping_by_region(_sales(read_star(spark, data_dir), customers=True))
 
 
-def sales_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Any few rows of the wide sales fact, for a quick look."""
-    shown = ("order_id", "customer_name", "product_sub_category", "sales_amount")
-    return _sales(spark, data_dir).select(*shown, "profit_margin_pct", "delivery_days").limit(count)
+def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five rows of the wide sales fact, for a quick look."""
+    return marts.preview(read_star(spark, data_dir))

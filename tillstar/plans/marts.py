@@ -63,6 +63,13 @@ def fact_sales(star: Star) -> DataFrame:
     )
 
 
+def preview(star: Star, count: int = 5) -> DataFrame:
+    """Any few rows of the wide fact. Left joins lose no line, so only that many are joined."""
+    sales = fact_sales(star._replace(fact_orders=star.fact_orders.limit(count)))
+    shown = ("order_id", "customer_name", "product_sub_category", "sales_amount")
+    return sales.select(*shown, "profit_margin_pct", "delivery_days").limit(count)
+
+
 def profitability(sales: DataFrame) -> DataFrame:
     """Sales, profit and margin per sub-category. ``total_orders`` counts lines, not orders."""
     return (

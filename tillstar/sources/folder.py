@@ -2,6 +2,7 @@
 
 import re
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -45,14 +46,6 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def new_temporary(self, name: str) -> "Folder":
-        """Create a new subfolder that is removed when the application ends."""
-        folder = Folder(self.spark, f"{self.uri}/{name}")
-        if self._file_system.exists(folder._location):
-            raise FileExistsError(folder.path)
-        self._file_system.deleteOnExit(folder.create()._location)
-        return folder
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
         wanted = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
@@ -86,3 +79,19 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a random name, which is removed at the latest when the application ends.
+
+    No other kind of folder is ever removed.
+    """
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.uri}/tillstar-{uuid4().hex}")
+        self._file_system.deleteOnExit(self.create()._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,13 +1,17 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.folder import Folder, escape_glob
+from tillstar.sources.folder import Folder, TemporaryFolder, escape_glob
 
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,9 +33,20 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path inside a folder that this application made and removes when it ends."""
     root = shared_root(spark)
     if root not in _application_folders:
-        own = Folder(spark, root).new_temporary(f"tillstar-{uuid4().hex}")
-        _application_folders[root] = own.path
-    return Folder(spark, _application_folders[root]) / uuid4().hex
+        _application_folders[root] = TemporaryFolder(Folder(spark, root)).path
+    return Folder(spark, _block_folder.get() or _application_folders[root]) / uuid4().hex
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a ``with`` block at its end, for jobs that never end."""
+    folder = TemporaryFolder(Folder(spark, shared_root(spark)))
+    outer = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

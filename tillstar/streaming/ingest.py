@@ -39,8 +39,11 @@ def start_file_ingest(
         finally:
             batch.unpersist()
 
+    # By default Spark checks each file of a batch in a task of its own.
+    cores = str(warehouse.spark.sparkContext.defaultParallelism)
+    settings = SMALL_FILES | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     arrivals = landing.watch(max_bytes_per_batch)
-    return start_stream(warehouse, "file_ingest", arrivals, load, every=every, settings=SMALL_FILES)
+    return start_stream(warehouse, "file_ingest", arrivals, load, every=every, settings=settings)
 
 
 def stream_bronze_file_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.batches import time_slices
-from tillstar.session import estimated_bytes, run_together, shuffle_partitions, temporary_settings
+from tillstar.session import run_together, shuffle_partitions, temporary_settings
 from tillstar.sources.inputs import watch_table
-from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.scratch import scratch_folder, short_lived_scratch
 from tillstar.sources.warehouse import Warehouse
 
 # For state that grows with the lines or customers: kept off the heap, and saved as changes.
@@ -21,7 +21,7 @@ LARGE_STATE = {
     # Counting the rows of the state for progress reports costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_INPUT_BYTES_PER_PARTITION = 2 << 20
+_ROWS_PER_PARTITION = 30_000
 
 
 def start_stream(
@@ -38,11 +38,16 @@ def start_stream(
     After a failure Spark hands the last batch over again, so ``write_batch`` must be repeatable.
     ``settings`` apply to this stream alone.
     """
+
+    def write(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            write_batch(batch, number)
+
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (warehouse.root / "checkpoints" / name).path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(write_batch)
+        .foreachBatch(write)
     )
     with temporary_settings(rows.sparkSession, settings or {}):
         return writer.start()
@@ -58,22 +63,25 @@ def replay(
     The rows reach a watched folder in load order, one stretch of time after another. The job is
     started after each delivery and stops when it has caught up, as a scheduled run would.
     """
-    spark = bronze.sparkSession
+    spark, total = bronze.sparkSession, bronze.count()
+    # Streams do not merge small shuffle partitions, and each one has its own state files.
+    partitions = min(shuffle_partitions(spark), total // _ROWS_PER_PARTITION + 1)
+    rows_per_file = total // (deliveries * partitions) + 1
+
     feed = scratch_folder(spark)
-    slices = time_slices(bronze, "_ingest_timestamp", deliveries)
-    run_together(
-        spark,
-        *(partial(rows.write.parquet, f"{feed.path}/waiting/{n}") for n, rows in enumerate(slices)),
-    )
+
+    def prepare(number: int, rows: DataFrame) -> None:
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet((feed / f"waiting/{number}").path)
+
+    slices = enumerate(time_slices(bronze, "_ingest_timestamp", deliveries))
+    run_together(spark, *(partial(prepare, number, rows) for number, rows in slices))
     stream = watch_table(spark, (feed / "arrived").create().path, bronze.schema)
 
-    # Streams do not merge small shuffle partitions, and each one has its own state files.
-    needed = estimated_bytes(bronze) // _INPUT_BYTES_PER_PARTITION + 2
-    settings = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), needed))}
     warehouse = Warehouse.temporary(spark)
     for number in range(deliveries):
         feed.rename(f"waiting/{number}", f"arrived/{number}")
-        with temporary_settings(spark, settings):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start(warehouse, stream)
         query.awaitTermination()
     return warehouse
