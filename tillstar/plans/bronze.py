@@ -10,10 +10,10 @@ from tillstar.functions.csv_text import parse_record, standard_names
 from tillstar.plans.cleaning import raw_lines
 from tillstar.quality.landing import audit_headers
 from tillstar.schemas import RAW_COLUMNS, STANDARD_HEADER
-from tillstar.session import run_together, temporary_settings
+from tillstar.session import run_together
 from tillstar.sources.csv_files import CsvFiles
 from tillstar.sources.inputs import read_table
-from tillstar.sources.landing import SMALL_FILES, LandingFolder
+from tillstar.sources.landing import LandingFolder
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 
@@ -67,17 +67,16 @@ def load_bronze(warehouse: Warehouse, landing: LandingFolder, by_name: bool = Fa
     """
     table = bronze_table(warehouse)
     replace = partial(table.overwrite, allow_schema_change=True)
-    with temporary_settings(warehouse.spark, SMALL_FILES):
-        files = landing.read()
-        if by_name:
-            widest_header = _report_files(warehouse, landing, files, _MATCHABLE_BY_NAME)
-            replace(rows_matched_by_name(files.records, widest_header))
-        else:
-            run_together(
-                warehouse.spark,
-                lambda: replace(standard_rows(files.records)),
-                lambda: _report_files(warehouse, landing, files, ("ok",)),
-            )
+    files = landing.read()
+    if by_name:
+        widest_header = _report_files(warehouse, landing, files, _MATCHABLE_BY_NAME)
+        replace(rows_matched_by_name(files.records, widest_header))
+    else:
+        run_together(
+            warehouse.spark,
+            lambda: replace(standard_rows(files.records)),
+            lambda: _report_files(warehouse, landing, files, ("ok",)),
+        )
     return table
 
 

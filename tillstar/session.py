@@ -37,6 +37,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session on the same cluster, with this one's settings and some more."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -1,21 +1,19 @@
 """The flat folder in which order files arrive."""
 
 import re
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import estimated_bytes
+from tillstar.session import estimated_bytes, session_with
 from tillstar.sources.csv_files import CsvFiles, split_contents, split_large_files
 from tillstar.sources.folder import Folder, escape_glob
 from tillstar.sources.scratch import scratch_folder
 
 # Files up to this size are read in one piece, larger ones by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
-# For the jobs that read the folder. By default Spark gives a task only a few dozen files, however
-# small they are, and each task then writes a tiny bronze file.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Names that Hadoop would hide, refuse or take for a pattern. They are delivered URL-encoded
 # between two %% marks.
@@ -81,14 +79,14 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """All names with ``modified_at``, which is null for empty files. No file is opened."""
-        times = self._scan(self.spark.read).select(
+        times = self._scan(self._reading.read).select(
             _file_name("path"), F.col("modificationTime").alias("modified_at")
         )
         return self.names().join(times, "file_name", "left")
 
     def read(self, modified_from_micros: int | None = None) -> CsvFiles:
         """The non-empty files. Those modified before the given instant are not even opened."""
-        files = self._scan(self.spark.read)
+        files = self._scan(self._reading.read)
         total_bytes = estimated_bytes(files)
         if modified_from_micros is not None:
             since = F.timestamp_micros(F.lit(modified_from_micros))
@@ -99,7 +97,7 @@ class LandingFolder:
 
     def watch(self, max_bytes_per_batch: int) -> DataFrame:
         """The arriving files as a stream; pass each of its batches to ``split_batch``."""
-        reader = self.spark.readStream.options(
+        reader = self._reading.readStream.options(
             maxBytesPerTrigger=max_bytes_per_batch,
             # By default a file that arrives with a week-old modification time would be ignored.
             maxFileAge="36500d",
@@ -113,6 +111,20 @@ class LandingFolder:
         """The files in one batch of ``watch``."""
         return self._split(batch.where("content IS NOT NULL"), batch.where("content IS NULL"))
 
+    @cached_property
+    def _reading(self) -> SparkSession:
+        """A session for many small files.
+
+        By default Spark gives a task only a few dozen files however small they are, and looks up
+        each file of a stream's batch in a task of its own.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        }
+        return session_with(self.spark, settings)
+
     def _scan(self, reader) -> DataFrame:
         return reader.format("binaryFile").schema(_BINARY_FILE).load(escape_glob(self.folder.path))
 

@@ -21,7 +21,6 @@ MATCHED_RETURNS = "matched_returns"
 RETURN_WINDOW_HOURS = 720
 _MICROS_PER_HOUR = 3_600_000_000
 _ROUTE = ("region", "shipping_mode")
-_SALTS = 8
 _SELF_JOIN = LARGE_STATE | {
     # Both sides come from one stream, so time also moves on while only sales arrive.
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
@@ -59,18 +58,23 @@ def start_delay_alerts(
 
 
 def start_return_matching(
-    warehouse: Warehouse, bronze: DataFrame, every: str | None = None, disorder: str = "1 day"
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    every: str | None = None,
+    disorder: str = "1 day",
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append each pair of a sale and a return of the same order and product within 30 days.
 
     Rows must arrive in load order, give or take ``disorder``; sales then leave the state once no
-    return can match them. The sales of one order and product are spread over several partitions,
-    and the far rarer returns are copied to each.
+    return can match them. The sales of one order and product are spread over ``salts`` keys, and
+    the far rarer returns are copied to each. That number may grow between runs, but not shrink.
     """
     units = F.col("order_quantity")
     lines = typed_lines(bronze).where(is_finite(units))
-    own_salt = F.pmod(F.hash("row_id", "_ingest_timestamp", "_source_file"), F.lit(_SALTS))
-    every_salt = F.explode(F.lit(list(range(_SALTS))))
+    # The input partition tells copies of one row apart, and is the same when a task is retried.
+    own_salt = F.pmod(F.hash("row_id") % salts + F.spark_partition_id(), F.lit(salts))
+    every_salt = F.explode(F.lit(list(range(salts))))
     sales = _side(lines.where(units > 0), "sale", own_salt, disorder)
     returns = _side(lines.where(units < 0), "return", every_salt, disorder)
 
