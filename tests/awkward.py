@@ -46,8 +46,8 @@ _CITIES = ["Elm", "c", "b|c", " ", 'New\r\n"York", NY']
 _REGIONS = ["East", "West", "west", ""]
 _MODES = ["Standard", "Same Day", "standard "]
 _RANGES = [("Office", "Paper"), ("Office", "Art"), ("Home", "Art"), ("Home", None), (None, "Lamps")]
-_PRODUCT_NAMES = ["Pad", 'The "big" one, boxed', "back\\slash\\", "two\nlines", "\ttab ", "x" * 5000]
-_BAD_DATES = ["2023-01-05", "1/5/23", "2/30/2023", "TBD", " 1/5/2023", "1/5/2023\n", "13/1/2023", ""]
+_PRODUCT_NAMES = ["Pad", 'A "big" one, boxed', "back\\slash\\", "two\nlines", "\ttab ", "x" * 5000]
+_BAD_DATES = ["2023-01-05", "1/5/23", "2/30/2023", "TBD", " 1/5/2023", "1/5/2023\n", "13/1/2023"]
 _BAD_NUMBERS = ["$1,200.00", "12,50", "15%", "n/a", "", " ", "2f", "0x10", "-"]
 
 
@@ -85,14 +85,16 @@ def awkward_files() -> dict[str, str]:
         "sent again [1] {a,b} *.csv": order_file(raw_line(), raw_line(), quoted, padded),
         "windows+100%20.csv": order_file(quoted, raw_line(profit="1,5"), line_end="\r\n"),
         "mixed ends.csv": order_file(padded) + csv_text([plain], "\r\n") + csv_text([plain], ""),
-        "marked.csv": "\ufeff" + order_file(raw_line(row_id="#4", quantity="-1")),
+        "marked é.csv": "\ufeff" + order_file(raw_line(row_id="#4", quantity="-1")),
         "blank lines.csv": "\n\r\n" + order_file(padded, line_end="\n\n"),
         "_padded: header.csv": csv_text([[f" {name}\t" for name in HEADER], plain]),
         ".quoted/header.csv": '\ufeff"' + '","'.join(HEADER) + '"\n"",""\n',
         "ragged.csv": csv_text([HEADER, plain[:4], [*plain, "x"], [*plain, ""], ["", ""], [" "]]),
         "reordered.csv": csv_text([HEADER[::-1], plain[::-1], plain[:-4:-1]]),
         "narrow.csv": csv_text([HEADER[1:], plain[1:], plain]),
-        "wide.csv": csv_text([["Gift `note`", *HEADER, "Tax, %"], ["hi", *plain, "7"], ["", *plain]]),
+        "wide.csv": csv_text(
+            [["Gift `note`", *HEADER, "Tax, %"], ["hi", *plain, "7"], ["", *plain]]
+        ),
         "clash.csv": csv_text([[*HEADER, " Row_ID"], [*plain, "9"]]),
         "lower case.csv": csv_text([[name.lower() for name in HEADER], plain]),
         "header only.csv": order_file(),
@@ -184,7 +186,7 @@ def _fact(dice: _Dice, count: int) -> list[dict]:
 
 def _bronze(dice: _Dice, count: int, line_numbers: range) -> list[dict]:
     def text(day: date) -> str:
-        return dice.rarely(f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}", *_BAD_DATES)
+        return dice.rarely(f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}", *_BAD_DATES, "")
 
     lines = []
     for _ in range(count):

@@ -4,22 +4,26 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tillstar.session import build_session, temporary_settings
+from tillstar.session import build_session, session_with, temporary_settings
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 
+# On tiny inputs the optimising compiler costs more time than it saves.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    shared = tmp_path_factory.mktemp("shared")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # On tiny inputs the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+            "spark.hadoop.fs.viewfs.mounttable.cluster.link./shared": shared.as_uri(),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -43,6 +47,12 @@ def as_if_large(spark, large_data_settings):
         yield
 
 
+@pytest.fixture
+def on_cluster_storage(spark):
+    """A session whose scratch space is on a file system that only Hadoop can reach."""
+    return session_with(spark, {"spark.checkpoint.dir": "viewfs://cluster/shared"})
+
+
 @pytest.fixture
 def failing_write(monkeypatch):
     """Make the next write of a named table fail, before or ``after`` it is published."""

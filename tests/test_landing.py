@@ -62,6 +62,20 @@ def test_files_with_the_standard_header_load_unchanged(spark, data_dir, files, l
     assert_same_rows(load(spark, data_dir), standard_rows(files))
 
 
+@pytest.mark.parametrize("load", [bronze.bronze_csv_ingest, stream_bronze_file_ingest])
+def test_files_load_on_cluster_storage(on_cluster_storage, awkward_dir, load):
+    loaded = load(on_cluster_storage, awkward_dir)
+    assert all(path.startswith("viewfs:") for path in loaded.inputFiles())
+    assert_same_rows(loaded, standard_rows(parsed(*file) for file in awkward_files().items()))
+
+
+def test_subfolders_and_hidden_files_are_not_loaded(warehouse, landing):
+    os.mkdir(f"{landing.folder.path}/archive")
+    land(landing, **dict.fromkeys(["a", "archive/b", "_c", ".d"], order_file(raw_line())))
+    loaded = bronze.load_bronze(warehouse, landing).read()
+    assert rows_of(loaded.select("file_name")) == [("a.csv",)]
+
+
 def test_drifted_files_load_by_name(spark, data_dir, files):
     usable = (file for file in files if len(set(file.header)) == len(file.header))
     expected = [row for file in usable for row in rows_by_name(file)]

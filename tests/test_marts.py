@@ -8,7 +8,7 @@ from tests.made_up import customer, fact_line, product, star_of
 from tillstar.plans import marts
 from tillstar.plans.dimensions import with_unique_keys
 from tillstar.plans.gold import PROFITABILITY, TOP_CUSTOMERS, GoldRules, build_gold, sales_preview
-from tillstar.plans.month_end import export_sales, read_export
+from tillstar.plans.month_end import export_sales, read_export, superseded_exports
 from tillstar.sources.inputs import read_star
 
 
@@ -94,8 +94,9 @@ def test_export_reads_back_exactly_and_replaces_the_one_before(spark, warehouse)
     products = [product(product_key=str(n), product_name=name) for n, name in enumerate(names)]
     star = star_of(spark, [*lines, fact_line(order_date=None)], products=products)
 
-    export_sales(warehouse, star_of(spark, [fact_line(order_date=date(1999, 1, 1))]))
+    earlier = export_sales(warehouse, star_of(spark, [fact_line(order_date=date(1999, 1, 1))]))
     export_sales(warehouse, star)
+    assert superseded_exports(warehouse) == [earlier]
     exported = read_export(warehouse)
     assert_same_rows(exported.drop("report_month"), marts.fact_sales(star))
     assert set(rows_of(exported.select("report_month"))) == {("2023-01",), ("undated",)}

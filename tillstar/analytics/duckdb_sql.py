@@ -12,7 +12,8 @@ _TOTALS = f"{total('sales_amount')} AS total_sales, {total('profit_amount')} AS
 _MARGIN = "100 * total_profit / nullif(total_sales, 0) AS profit_margin_pct"
 
 PROFITABILITY_ROLLUP = f"""
-    SELECT (3 - bit_count(grouping(order_year, product_category, product_sub_category)))::INT AS depth,
+    SELECT (3 - bit_count(grouping(order_year, product_category, product_sub_category)))::INT
+            AS depth,
         order_year, product_category, product_sub_category, count(*) AS line_count,
         {_TOTALS}, {_MARGIN}
     FROM {DESCRIBED} GROUP BY ROLLUP (order_year, product_category, product_sub_category)
@@ -34,7 +35,8 @@ DISCOUNT_BANDS = f"""
              WHEN discount_rate > 0.2 AND discount_rate <= 0.4 THEN 'medium'
              WHEN discount_rate > 0.4 AND discount_rate <= 1 THEN 'high'
              ELSE 'unknown' END AS discount_band,
-        count(*) AS line_count, count(*) FILTER (profit_amount < 0) AS loss_lines, {_TOTALS}, {_MARGIN}
+        count(*) AS line_count, count(*) FILTER (profit_amount < 0) AS loss_lines,
+        {_TOTALS}, {_MARGIN}
     FROM {DESCRIBED} GROUP BY product_category, product_sub_category, discount_band"""
 
 LOSS_MAKING_PRODUCTS = f"""
@@ -62,7 +64,8 @@ MARGIN_OUTLIERS = f"""
         SELECT kind, ascending[(n + 3) // 4] AS lower_quartile,
             ascending[(3 * n + 3) // 4] AS upper_quartile FROM sorted)
     SELECT margins.*, lower_quartile, upper_quartile
-    FROM margins JOIN quartiles ON kind IS NOT DISTINCT FROM [product_category, product_sub_category]
+    FROM margins JOIN quartiles
+        ON kind IS NOT DISTINCT FROM [product_category, product_sub_category]
     WHERE margin_pct < lower_quartile - 3 * (upper_quartile - lower_quartile)
         OR margin_pct > upper_quartile + 3 * (upper_quartile - lower_quartile)"""
 
@@ -182,7 +185,8 @@ _ACCOUNT_LINES = f"(FROM {DESCRIBED} WHERE order_date IS NOT NULL AND customer_i
 
 TOP_ACCOUNTS = f"""
     SELECT order_year, region, row_number() OVER (
-            PARTITION BY order_year, region ORDER BY total_spend DESC, customer_id_raw)::INT AS rank,
+            PARTITION BY order_year, region ORDER BY total_spend DESC, customer_id_raw
+        )::INT AS rank,
         customer_id_raw, total_spend, total_profit, distinct_orders
     FROM (SELECT order_year, region, customer_id_raw, {total("sales_amount")} AS total_spend,
               {total("profit_amount")} AS total_profit, count(DISTINCT order_id) AS distinct_orders

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import varies
 from tillstar.functions.dates import order_year
+from tillstar.functions.keys import short_hash
 from tillstar.functions.money import cents, money_sum
 from tillstar.operators.joins import lookup, lookup_group
 from tillstar.operators.ranking import top_per_group
@@ -17,7 +18,9 @@ from tillstar.sources.scratch import materialize
 def order_headers(fact: DataFrame) -> DataFrame:
     """One row per order, with totals, fulfilment time and flags for lines that disagree."""
     ordered, shipped = F.min("order_date"), F.max("ship_date")
-    disagrees = varies("customer_key") | varies("order_date") | varies("shipping_mode")
+    # Extremes of text would force a sort and carry two copies of each key through the shuffle.
+    customer, mode = short_hash("customer_key"), short_hash("shipping_mode")
+    disagrees = varies(customer) | varies("order_date") | varies(mode)
     return (
         fact.where("order_id IS NOT NULL")
         .groupBy("order_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import rollup_depth, sum_if
 from tillstar.functions.dates import order_year
+from tillstar.functions.keys import fingerprint
 from tillstar.functions.money import (
     cents,
     has_margin,
@@ -100,12 +101,15 @@ def margin_outliers(fact: DataFrame, products: DataFrame, spreads: float = 3) ->
 
 
 def return_rates(bronze: DataFrame) -> DataFrame:
-    """Units sold and returned, and sales before and after refunds. Resent rows count once."""
+    """Units sold and returned, and sales before and after refunds.
+
+    Resent rows count once. They are told by their fingerprint, which keeps the shuffle narrow.
+    """
     units = F.col("quantity")
     sold, returned = sum_if(units > 0, "quantity"), F.abs(sum_if(units < 0, "quantity"))
     return (
         raw_lines(bronze)
-        .select(*RAW_COLUMNS)
+        .select(fingerprint(RAW_COLUMNS), "category", "sub_category", "quantity", "sales")
         .distinct()
         .withColumns({name: read_number(F.col(name)) for name in ("quantity", "sales")})
         .where((units != 0) & is_finite(units))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import rollup_depth
 from tillstar.functions.dates import order_month
+from tillstar.functions.keys import short_hash
 from tillstar.functions.money import money_sum
 from tillstar.functions.parsing import is_finite
 from tillstar.plans.cleaning import kept_lines
@@ -13,8 +14,8 @@ from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
 
-# 2^15 HyperLogLog registers have a standard error of 0.6%.
-_HLL_BITS = 15
+# 2^14 HyperLogLog registers have a standard error of 0.8%.
+_HLL_BITS = 14
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 5000
 _PERCENTILES = [25, 50, 75, 90, 99]
@@ -29,7 +30,7 @@ def monthly_sketches(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     def sketch(name: str) -> Column:
         # Given the text itself, the sketch would not count an empty one.
-        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _HLL_BITS)
+        return F.hll_sketch_agg(short_hash(name), _HLL_BITS)
 
     return (
         with_customer(fact.where("order_date IS NOT NULL"), customers, "region")

@@ -10,7 +10,7 @@ from tillstar.plans.bronze import bronze_table
 from tillstar.plans.bronze_append import append_new_files
 from tillstar.plans.cleaning import CleaningRules, MissingColumnsError
 from tillstar.plans.gold import GoldRules
-from tillstar.plans.month_end import export_sales
+from tillstar.plans.month_end import export_sales, superseded_exports
 from tillstar.plans.rebuild import STAGES, rebuild
 from tillstar.plans.refresh import refresh
 from tillstar.quality.star import DataQualityError
@@ -107,9 +107,9 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the folders of replaced writes, which may be expired."""
-    for table in warehouse.tables().values():
-        for path in table.superseded():
-            print(path)
+    of_tables = (path for table in warehouse.tables().values() for path in table.superseded())
+    for path in (*of_tables, *superseded_exports(warehouse)):
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,9 +9,9 @@ def sum_if(condition: Column, name: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
 
 
-def varies(name: str) -> Column:
+def varies(value: Column | str) -> Column:
     """Whether a column has several non-null values. Unlike a distinct count, it copies no rows."""
-    return ~F.min(name).eqNullSafe(F.max(name))
+    return ~F.min(value).eqNullSafe(F.max(value))
 
 
 def rollup_depth(*levels: str) -> Column:

@@ -18,8 +18,8 @@ def total(amount: str, clause: str = "") -> str:
 
 def day(text: str) -> str:
     """M/d/yyyy text as a date."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}') AND {text} NOT LIKE '%/0000'
-        THEN try_strptime({text}, '%m/%d/%Y')::DATE END"""
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}')
+        AND {text} NOT LIKE '%/0000' THEN try_strptime({text}, '%m/%d/%Y')::DATE END"""
 
 
 def number(text: str) -> str:

@@ -24,6 +24,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
+def short_hash(name: str) -> Column:
+    """64 bits that stand for a value, and null for null."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
+
+
 def fingerprint(text_columns: Iterable[str]) -> Column:
     """32 bytes that stand for a row. JSON keeps null, empty text and field borders apart."""
     return F.unhex(F.sha2(F.to_json(F.array(*text_columns)), 256))

@@ -4,7 +4,8 @@ from tillstar.analytics.duckdb_sql import DESCRIBED
 
 BREAK_EVEN_DISCOUNTS = f"""
     SELECT product_category, product_sub_category, count(*) AS line_count,
-        if(count(DISTINCT discount_rate) > 1, regr_intercept(margin, discount_rate), NULL) AS intercept,
+        if(count(DISTINCT discount_rate) > 1, regr_intercept(margin, discount_rate), NULL)
+            AS intercept,
         if(count(DISTINCT discount_rate) > 1, regr_slope(margin, discount_rate), NULL) AS slope,
         if(slope < -0.001, -intercept / slope, NULL) AS break_even_discount
     FROM (SELECT *, profit_amount / sales_amount * 100 AS margin FROM {DESCRIBED}

@@ -1,5 +1,7 @@
 """Products to offer each customer next, from association rules and overall popularity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
 
     A product's ``score`` is the share of all orders that hold it, plus the mean confidence with
     which the customer's own products lead to it. The result is exact over the whole catalogue
-    without scoring all of it: a product that no rule leads to can only place if it is among the
-    n + ``count`` most popular, where n is the number of products that the customer has.
+    without scoring all of it: a product that no rule leads to can only be chosen if it is among
+    the ``count`` most popular that the customer lacks.
     """
     bought = fact.where("product_key IS NOT NULL")
     histories, rules, catalogue = run_together(
@@ -47,29 +49,54 @@ def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
         lambda: materialize(association_rules(bought)),
         lambda: materialize(_by_popularity(bought)),
     )
-    purchases = histories.where("product_key IS NOT NULL")
+    # Scoring runs on numbers instead of long keys: a product's place, and one per customer.
+    places = catalogue.select("product_key", "place")
     owners = materialize(
-        histories.groupBy("customer_key").agg(F.count("product_key").alias("owned"))
+        histories.groupBy("customer_key")
+        .agg(F.count("product_key").alias("owned"))
+        .withColumn("customer", F.monotonically_increasing_id())
+    )
+    purchases = lookup(histories, places, "product_key", "inner")
+    purchases = lookup(purchases, owners, "customer_key", "inner", keys_from=histories)
+    leads = lookup(rules, places, "product_key")
+    leads = lookup(leads, places.toDF("companion", "leads_to"), "companion", keys_from=rules)
+    purchases, leads = run_together(
+        fact.sparkSession,
+        partial(materialize, purchases.select("customer", "place", "owned")),
+        partial(materialize, leads.select("place", "leads_to", "confidence")),
     )
 
-    place = F.explode(F.sequence(F.lit(1), owners.owned + count)).alias("place")
-    popular = lookup(owners.select("customer_key", place), catalogue, "place", "inner")
-    led_to = lookup(purchases, rules, "product_key", "inner")
-    candidates = (
-        stack(
-            popular.select("customer_key", "product_key"),
-            led_to.select("customer_key", F.col("companion").alias("product_key"), "confidence"),
-            purchases.withColumn("has_it", F.lit(True)),
-        )
-        .groupBy("customer_key", "product_key")
-        .agg(F.zeroifnull(F.sum("confidence")).alias("evidence"), F.count("has_it").alias("has_it"))
-        .where("has_it = 0")
+    popular = _around_first_lacking(owners, purchases, count)
+    candidates = _not_owned(popular, purchases, leads)
+    scored = lookup(candidates, catalogue, "place", "inner", keys_from=popular)
+    scored = scored.withColumn("score", F.col("popularity") + F.col("evidence"))
+    best = top_per_group(scored, ["customer"], count, F.desc("score"), "place")
+    return best.join(owners, "customer").select("customer_key", "rank", "product_key", "score")
+
+
+def _around_first_lacking(owners: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Places among which are the first ``count`` that each customer lacks.
+
+    Such a place lies at most ``count`` behind the start of the catalogue or behind a purchase, and
+    that purchase is no further back than the number of products owned plus ``count``.
+    """
+    near_the_top = purchases.where(F.col("place") < F.col("owned") + count)
+    starts = stack(owners.select("customer", F.lit(0).alias("place")), near_the_top.drop("owned"))
+    following = F.sequence(F.col("place") + 1, F.col("place") + count)
+    return starts.select("customer", F.explode(following).alias("place"))
+
+
+def _not_owned(popular: DataFrame, purchases: DataFrame, leads: DataFrame) -> DataFrame:
+    """The popular places and those that rules lead to, if new to a customer, with the evidence."""
+    led_to = lookup(purchases, leads, "place", "inner").selectExpr(
+        "customer", "leads_to AS place", "confidence / owned AS evidence"
+    )
+    return (
+        stack(popular, led_to, purchases)
+        .groupBy("customer", "place")
+        .agg(F.zeroifnull(F.sum("evidence")).alias("evidence"), F.count("owned").alias("bought"))
+        .where("bought = 0")
     )
-    candidates = lookup(candidates, catalogue.drop("place"), "product_key", keys_from=popular)
-    candidates = lookup(candidates, owners, "customer_key", keys_from=purchases)
-    scored = candidates.withColumn("score", F.expr("popularity + evidence / greatest(owned, 1)"))
-    best = top_per_group(scored, ["customer_key"], count, F.desc("score"), "product_key")
-    return best.select("customer_key", "rank", "product_key", "score")
 
 
 def _by_popularity(bought: DataFrame) -> DataFrame:

@@ -28,11 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         if graph.where("is_link").isEmpty():
             break
-        graph = materialize(_contract(graph, seed))
+        graph = materialize(_shrink(graph, seed))
     return graph.select("a", "b").toDF("node", "component")
 
 
-def _contract(graph: DataFrame, seed: int) -> DataFrame:
+def _shrink(graph: DataFrame, seed: int) -> DataFrame:
     draws = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
         for end in ("a", "b")

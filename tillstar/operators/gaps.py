@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from tillstar.operators.summaries import stack
 from tillstar.sources.scratch import materialize
 
-_BLOCK_BITS = 16
+# Numbers share a block if they differ only in this many low bits.
+_BLOCK_LEVELS = (16, 32, 48, 63)
 
 
 def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     """``gap_start`` and ``gap_end`` of each run that is absent from a non-negative bigint column.
 
-    Gaps are found inside blocks of 2^16 numbers, then between the blocks of each group of 2^16
-    blocks, and so on over four levels. No window sees more than 2^16 rows.
+    Gaps are found inside blocks of numbers, then between the blocks of each larger block, and so
+    on. No window sees more than 2^16 rows.
     """
-    present = rows.select(F.col(number).alias("low")).dropna().distinct()
-    spans = present.withColumn("high", F.col("low"))
+    spans = materialize(_present_runs(rows.select(F.col(number).alias("number")).dropna()))
     in_block = Window.partitionBy("block").orderBy("low")
     gaps = []
-    for bits in range(_BLOCK_BITS, 65, _BLOCK_BITS):
-        # A shift by 64 bits would be no shift at all; the sign bit is never set.
-        blocks = spans.withColumn("block", F.shiftright("low", min(bits, 63)))
+    for bits in _BLOCK_LEVELS:
+        blocks = spans.withColumn("block", F.shiftright("low", bits))
         between = blocks.select(
             (F.lag("high").over(in_block) + 1).alias("gap_start"),
             (F.col("low") - 1).alias("gap_end"),
@@ -33,6 +32,24 @@ def missing_ranges(rows: DataFrame, number: str) -> DataFrame:
     return stack(*gaps)
 
 
+def _present_runs(numbers: DataFrame) -> DataFrame:
+    """``low`` and ``high`` of runs of consecutive numbers, cut at every multiple of 64.
+
+    Each task packs its numbers into bit sets, so a dense sequence is shuffled at 64 to the row.
+    """
+    words = numbers.groupBy(F.expr("number - number % 64").alias("base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits")
+    )
+
+    def lacking(neighbours: Column) -> Column:
+        alone = words.bits.bitwiseAND(F.bitwise_not(neighbours))
+        offsets = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(alone, bit) == 1)
+        return F.transform(offsets, lambda bit: words.base + bit)
+
+    lows, highs = lacking(F.shiftleft("bits", 1)), lacking(F.shiftrightunsigned("bits", 1))
+    return words.select(F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
+
+
 def fill_periods(totals: DataFrame, group: Sequence[str], period: str, step: Column) -> DataFrame:
     """Give every group a row for each period from the first to the last of all groups.
 

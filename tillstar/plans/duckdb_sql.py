@@ -168,7 +168,8 @@ GOLD_CONTROL_TOTALS = f"""
         NULL::BIGINT AS line_total FROM dim_customers
     UNION ALL SELECT 'dim_product', count(*), NULL, NULL FROM dim_products
     UNION ALL SELECT 'dim_date', count(*), NULL, NULL FROM dim_date
-    UNION ALL SELECT 'fact_sales', count(*), {rounded("sum(sales_amount)")}, NULL FROM ({FACT_SALES})
+    UNION ALL SELECT 'fact_sales', count(*), {rounded("sum(sales_amount)")}, NULL
+        FROM ({FACT_SALES})
     UNION ALL SELECT 'agg_profitability_by_subcategory', count(*), {rounded("sum(total_sales)")},
         sum(total_orders)::BIGINT FROM ({PROFITABILITY})
     UNION ALL SELECT 'agg_shipping_performance_by_region', count(*), NULL,
@@ -202,7 +203,8 @@ _ALL_DAYS = f"""
 EXTENDED_CALENDAR = f"""
     SELECT *, false AS is_new FROM dim_date
     UNION ALL
-    SELECT *, true FROM ({_calendar(_ALL_DAYS, "BIGINT")}) ANTI JOIN dim_date USING (calendar_date)"""
+    SELECT *, true FROM ({_calendar(_ALL_DAYS, "BIGINT")})
+    ANTI JOIN dim_date USING (calendar_date)"""
 
 REFRESHED_SHIPPING = _shipping(
     f"({MERGED_FACT}) LEFT JOIN ({MERGED_CUSTOMERS}) USING (customer_key)"
@@ -232,7 +234,8 @@ PRODUCT_TOTALS = f"""
 
 _KNOWN_AT_CLOSE = f"""(
     SELECT * FROM raw_order_lines
-    JOIN (SELECT DISTINCT row_id, {first_of_month("order_date")} AS closing FROM {LINES}) USING (row_id)
+    JOIN (SELECT DISTINCT row_id, {first_of_month("order_date")} AS closing FROM {LINES})
+        USING (row_id)
     WHERE epoch_us(_ingest_timestamp) < epoch_us(closing + INTERVAL 1 MONTH)
     QUALIFY row_number() OVER (PARTITION BY row_id, closing ORDER BY {LATEST_FIRST}) = 1)"""
 CLOSE_VERSUS_FINAL = f"""

@@ -59,7 +59,8 @@ NULL_PROFILE = " UNION ALL ".join(
     f"""SELECT '{SILVER_NAMES.get(name, name)}' AS column_name, count(*) AS line_count,
         count(*) - count({name}) AS missing_count,
         count({name}) - count({_READ.get(name, name)}) AS unreadable_count,
-        if(column_name IN ('city', 'postal_code'), 0, missing_count + unreadable_count) AS null_count,
+        if(column_name IN ('city', 'postal_code'), 0, missing_count + unreadable_count)
+            AS null_count,
         if(column_name IN ('city', 'postal_code'), missing_count, 0) AS defaulted_count
     FROM raw_order_lines WHERE {number("quantity")} > 0"""
     for name in RAW_COLUMNS
@@ -83,13 +84,15 @@ LOAD_LATENCY = f"""
         avg(days) AS average_lag_days, max(days)::INT AS max_lag_days,
         count(*) FILTER (days > 30) AS lines_over_30_days
     FROM (
-        SELECT order_date, make_timestamp(min(epoch_us(_ingest_timestamp)))::DATE - order_date AS days
-        FROM {LINES} WHERE row_id IS NOT NULL AND order_date IS NOT NULL GROUP BY row_id, order_date)
+        SELECT order_date,
+            make_timestamp(min(epoch_us(_ingest_timestamp)))::DATE - order_date AS days
+        FROM {LINES} WHERE row_id IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY row_id, order_date)
     GROUP BY order_month"""
 
 
 def _conflicts(dimension: str, table: str, key: str, *attributes: str) -> str:
-    differing = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in attributes)
+    differing = ", ".join(f"if(count(DISTINCT [{a}]) > 1, '{a}', NULL)" for a in attributes)
     return f"""
         SELECT *, fact_rows * (dimension_rows - 1) AS extra_rows FROM (
             SELECT '{dimension}' AS dimension, {key} AS dimension_key, count(*) AS dimension_rows,
@@ -132,7 +135,8 @@ _STAGE_SALES = ", ".join(
 LAYER_RECONCILIATION = f"""
     WITH bronze AS {typed("raw_order_lines")}, stages AS (
         SELECT 'bronze' AS stage, order_date, sales_amount FROM bronze
-        UNION ALL SELECT if(order_quantity > 0, 'silver', 'removed'), order_date, sales_amount FROM bronze
+        UNION ALL SELECT if(order_quantity > 0, 'silver', 'removed'), order_date, sales_amount
+            FROM bronze
         UNION ALL SELECT 'gold', order_date, sales_amount FROM {LINES}
             LEFT JOIN ({CUSTOMER_DIMENSION}) USING (customer_key)
             LEFT JOIN ({PRODUCT_DIMENSION}) USING (product_key))

@@ -33,7 +33,7 @@ class Report(NamedTuple):
     @property
     def purpose(self) -> str:
         """The first line of the function's docstring."""
-        return getdoc(self.compute).splitlines()[0]
+        return getdoc(self.compute).splitlines()[0].replace("``", "")
 
 
 def _tables(layer: str, *names: str) -> Callable[[Warehouse], list]:

@@ -40,6 +40,8 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Another session on the same cluster, with this one's settings and some more."""
     other = spark.newSession()
+    # A builder can put keys like the checkpoint folder on a running session, which `set` refuses.
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
         other.conf.set(key, value)
     return other

@@ -1,11 +1,16 @@
-"""The flat folder in which order files arrive."""
+"""The flat folder in which order files arrive.
+
+Names that begin with a dot or an underscore are hidden, and subfolders are not read. The exception
+is a subfolder ``file_name=<encoded name>``, whose one file counts under that name. It is how Spark
+itself can deliver a file, and how a name is kept that Hadoop would hide or refuse.
+"""
 
-import re
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.session import estimated_bytes, session_with
 from tillstar.sources.csv_files import CsvFiles, split_contents, split_large_files
@@ -15,24 +20,38 @@ from tillstar.sources.scratch import scratch_folder
 # Files up to this size are read in one piece, larger ones by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Names that Hadoop would hide, refuse or take for a pattern. They are delivered URL-encoded
-# between two %% marks.
-_UNSAFE_NAME = r"\A(?:[._]|%%|\z)|[:/\\*?\[\]{}\p{Cntrl}]|\._COPYING_\z"
-
-
-def _stored_name(name: Column) -> Column:
-    encoded, mark = F.regexp_replace(F.url_encode(name), r"\*", "%2A"), F.lit("%%")
-    return F.when(name.rlike(_UNSAFE_NAME), F.concat(mark, encoded, mark)).otherwise(name)
+_PLAIN_NAME = r"\A\p{Alnum}[\w ().,+-]*(?<!\._COPYING_)\z"
 
 
 def _file_name(path: str) -> Column:
-    encoded = F.nullif(F.regexp_extract(path, r"/%%([^/]*)%%\z", 1), F.lit(""))
+    # A name is encoded on delivery, and once more as a partition value.
+    encoded = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)(/[^/]+)?\z", 1), F.lit(""))
     plain = F.substring_index(path, "/", -1)
-    return F.coalesce(F.try_url_decode(encoded), plain).alias("file_name")
+    return F.coalesce(F.try_url_decode(F.try_url_decode(encoded)), plain).alias("file_name")
+
+
+def _write_to_mount(files: DataFrame, folder: str) -> None:
+    """Write files into a folder that all executors have mounted. A retried task does no harm."""
+
+    def write_files(rows):
+        from pathlib import Path
+        from urllib.parse import quote
+        from uuid import uuid4
+
+        for name, is_plain, content in rows:
+            pending = Path(folder, f".{uuid4().hex}")
+            pending.write_bytes(content)
+            encoded = quote(quote(name, safe=""))
+            target = Path(folder, name if is_plain else f"file_name={encoded}/content")
+            target.parent.mkdir(exist_ok=True)
+            pending.replace(target)
+
+    rows = files.select("file_name", files.file_name.rlike(_PLAIN_NAME), F.expr("binary(content)"))
+    rows.foreachPartition(write_files)
 
 
 class LandingFolder:
-    """A landing folder, created if absent. Names that begin with a dot or underscore are hidden."""
+    """A landing folder, created if absent."""
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self.spark = spark
@@ -47,28 +66,14 @@ class LandingFolder:
     def deliver(self, files: DataFrame) -> "LandingFolder":
         """Write each ``(file_name, content)`` row as a file, from the executors.
 
-        Spark's writers choose their own file names, so this goes through Arrow's file systems.
-        A file gets its name only when it is whole, which makes a retried task harmless.
+        Each name is delivered once, and no file is visible before it is whole.
         """
-        scheme, _, rest = self.folder.uri.partition(":")
-        service, path = re.fullmatch(r"(//[^/]*)?(/.*)", rest, re.DOTALL).groups("//")
-        root_uri = f"{'s3' if scheme == 's3a' else scheme}:{service}/"
-
-        def write_files(rows):
-            from uuid import uuid4
-
-            from pyarrow.fs import FileSystem
-
-            file_system, root = FileSystem.from_uri(root_uri)
-            folder = root.rstrip("/") + path
-            for name, content in rows:
-                pending = f"{folder}/.{uuid4().hex}"
-                with file_system.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content)
-                file_system.move(pending, f"{folder}/{name}")
-
-        stored = files.select(_stored_name(files.file_name), files.content.cast("binary"))
-        stored.foreachPartition(write_files)
+        scheme, _, path = self.folder.uri.partition(":")
+        if scheme == "file":
+            _write_to_mount(files, path)
+        else:
+            rows = files.select(F.url_encode("file_name").alias("file_name"), "content")
+            rows.write.mode("append").partitionBy("file_name").text(self.folder.path)
         return self
 
     def names(self) -> DataFrame:
@@ -97,14 +102,9 @@ class LandingFolder:
 
     def watch(self, max_bytes_per_batch: int) -> DataFrame:
         """The arriving files as a stream; pass each of its batches to ``split_batch``."""
-        reader = self._reading.readStream.options(
-            maxBytesPerTrigger=max_bytes_per_batch,
-            # By default a file that arrives with a week-old modification time would be ignored.
-            maxFileAge="36500d",
-            # Without this, each name with a bracket makes Spark read all of its batch once more.
-            recursiveFileLookup=True,
-        )
-        files = self._scan(reader)
+        # By default a file that arrives with a week-old modification time would be ignored.
+        options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        files = self._scan(self._reading.readStream.options(**options))
         return self._whole(files).unionByName(self._large(files), allowMissingColumns=True)
 
     def split_batch(self, batch: DataFrame) -> CsvFiles:
@@ -125,8 +125,13 @@ class LandingFolder:
         }
         return session_with(self.spark, settings)
 
-    def _scan(self, reader) -> DataFrame:
-        return reader.format("binaryFile").schema(_BINARY_FILE).load(escape_glob(self.folder.path))
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Unless the lookup is recursive, each name with a bracket repeats its whole stream batch.
+        files = reader.load(
+            escape_glob(self.folder.path), "binaryFile", _BINARY_FILE, recursiveFileLookup=True
+        )
+        below = F.substr("path", F.lit(len(self.folder.uri) + 1))
+        return files.where(below.rlike(r"\A/?(file_name=[^/]+/)?[^/]+\z"))
 
     def _whole(self, files: DataFrame) -> DataFrame:
         return files.where(files.length <= self.whole_file_bytes).select(

@@ -148,5 +148,7 @@ class Table:
         if not parts:
             nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
             return f"SELECT {', '.join(nulls)} WHERE false"
-        pattern = f"{escape_glob(self.folder.uri)}/{{{','.join(parts.values())}}}"
-        return f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(pattern)}"
+        subfolders = ",".join(parts.values())
+        current = subfolders if len(parts) == 1 else "{" + subfolders + "}"
+        path = f"{escape_glob(self.folder.uri)}/{current}"
+        return f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(path)}"
