@@ -63,7 +63,8 @@ def test_best_sellers(spark, data_dir):
 
 
 def test_best_sellers_among_more_products_than_counters(spark):
-    product = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 260 = 1 THEN 'out' ELSE string(id) END"
+    product = """CASE WHEN id % 200 = 0 THEN 'Zoë 青' WHEN id % 200 = 2 THEN ''
+                      WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END"""
     bronze = (
         spark.range(200_000, numPartitions=2)
         .withColumns({name: F.lit(value) for name, value in raw_line().items()})

@@ -16,6 +16,7 @@ from tillstar.sources.tables import batch_part
 from tillstar.sources.warehouse import Warehouse
 
 _LINE = ("product_key", "sales_amount", "profit_amount")
+_BALANCES = ("sales_balance", "profit_balance")
 
 
 class ProductTotals:
@@ -52,17 +53,11 @@ class ProductTotals:
         versions = latest_versions(updates).select("row_id", F.lit(batch).alias("batch"), version)
         self._applied.append(versions, batch)
         changes = _entries(self._movements(batch))
-        self._totals.overwrite(_add_up(self._totals.read().unionByName(changes)))
+        self._totals.overwrite(_add_up(stack(self._totals.read(), changes)))
 
     def read(self) -> DataFrame:
         """Lines, sales, profit and margin of every product that has lines."""
-        totals = self._totals.read().select(
-            "product_key",
-            "line_count",
-            balance_cents("sales").alias("total_sales"),
-            balance_cents("profit").alias("total_profit"),
-        )
-        return totals.select("*", margin_of_totals())
+        return self._totals.read().drop(*_BALANCES)
 
     def _movements(self, batch: int) -> DataFrame:
         """The lines that a batch takes out of the totals (``sign`` -1) and puts in (1)."""
@@ -91,17 +86,21 @@ def _entries(movements: DataFrame) -> DataFrame:
     return movements.select(
         "product_key",
         sign.cast("bigint").alias("line_count"),
-        balance_entry("sales_amount", sign).alias("sales"),
-        balance_entry("profit_amount", sign).alias("profit"),
+        balance_entry("sales_amount", sign).alias("sales_balance"),
+        balance_entry("profit_amount", sign).alias("profit_balance"),
     )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    balances = (balance_sum(name).alias(name) for name in ("sales", "profit"))
+    """Rounded figures for readers, beside the exact balances that the next batch builds on."""
+    balances = (balance_sum(name).alias(name) for name in _BALANCES)
     return (
         entries.groupBy("product_key")
         .agg(F.sum("line_count").alias("line_count"), *balances)
         .where("line_count > 0")
+        .withColumn("total_sales", balance_cents("sales_balance"))
+        .withColumn("total_profit", balance_cents("profit_balance"))
+        .select("*", margin_of_totals())
     )
 
 

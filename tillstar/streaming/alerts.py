@@ -125,5 +125,7 @@ def stream_shipping_delay_alerts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze through the return matching, and return all matches."""
-    warehouse = replay(read_table(spark, data_dir, "raw_order_lines"), start_return_matching)
+    bronze = read_table(spark, data_dir, "raw_order_lines")
+    columns = ["row_id", "order_id", "product_id", "quantity", "_ingest_timestamp"]
+    warehouse = replay(bronze, start_return_matching, columns)
     return warehouse.table("gold", MATCHED_RETURNS).read()

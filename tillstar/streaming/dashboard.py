@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import delivery_days, order_year
+from tillstar.functions.keys import CUSTOMER_IDENTITY
 from tillstar.functions.money import line_totals
 from tillstar.plans.cleaning import kept_lines
+from tillstar.schemas import RAW_DATES, RAW_NUMBERS
 from tillstar.sources.inputs import read_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
@@ -67,11 +69,13 @@ def start_top_customers(
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into the table of weekly sales per region, and return it."""
-    warehouse = replay(read_table(spark, data_dir, "raw_order_lines"), start_weekly_sales)
+    bronze = read_table(spark, data_dir, "raw_order_lines")
+    warehouse = replay(bronze, start_weekly_sales, [*RAW_DATES, *RAW_NUMBERS, "region"])
     return warehouse.table("gold", WEEKLY_SALES).read()
 
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into the live top ten of customers, and return it."""
-    warehouse = replay(read_table(spark, data_dir, "raw_order_lines"), start_top_customers)
+    bronze = read_table(spark, data_dir, "raw_order_lines")
+    warehouse = replay(bronze, start_top_customers, [*RAW_DATES, *RAW_NUMBERS, *CUSTOMER_IDENTITY])
     return warehouse.table("gold", LIVE_TOP_CUSTOMERS).read()

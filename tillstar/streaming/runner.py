@@ -1,12 +1,13 @@
 """Starting a stream from its checkpoint, and feeding one with the history of a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.batches import time_slices
+from tillstar.plans.cleaning import raw_lines
 from tillstar.session import run_together, shuffle_partitions, temporary_settings
 from tillstar.sources.inputs import watch_table
 from tillstar.sources.scratch import scratch_folder, short_lived_scratch
@@ -56,13 +57,16 @@ def start_stream(
 def replay(
     bronze: DataFrame,
     start: Callable[[Warehouse, DataFrame], StreamingQuery],
+    columns: Sequence[str] = ("*",),
     deliveries: int = 3,
 ) -> Warehouse:
     """Run a streaming job over stored bronze rows, and return the new warehouse that it filled.
 
     The rows reach a watched folder in load order, one stretch of time after another. The job is
-    started after each delivery and stops when it has caught up, as a scheduled run would.
+    started after each delivery and stops when it has caught up, as a scheduled run would. Naming
+    the ``columns`` that it reads spares copying the others, which then arrive as null.
     """
+    bronze = raw_lines(bronze)
     spark, total = bronze.sparkSession, bronze.count()
     # Streams do not merge small shuffle partitions, and each one has its own state files.
     partitions = min(shuffle_partitions(spark), total // _ROWS_PER_PARTITION + 1)
@@ -71,7 +75,7 @@ def replay(
     feed = scratch_folder(spark)
 
     def prepare(number: int, rows: DataFrame) -> None:
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer = rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet((feed / f"waiting/{number}").path)
 
     slices = enumerate(time_slices(bronze, "_ingest_timestamp", deliveries))
