@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import land, order_file, raw_line
+from tests.made_up import HEADER, csv_text, fields_of, land, order_file, raw_line
 from tillstar.cli import main
 from tillstar.plans.bronze import bronze_table
 from tillstar.plans.gold import build_gold
@@ -37,6 +37,17 @@ def test_rebuild_then_look_at_the_results(spark, run, landing):
     assert run("superseded") == ""
 
 
+def test_layers_one_by_one_after_an_audit(run, landing):
+    reordered = csv_text([HEADER[::-1], fields_of(raw_line())[::-1], ["stray"]])
+    folder = land(landing, orders=reordered).folder.path
+    audit = run("audit", folder)
+    assert "reordered" in audit and "short" in audit
+
+    assert json.loads(run("bronze", folder, "--by-name")) == {"bronze_rows": 2}
+    assert json.loads(run("silver"))["rows_removed"] == 1
+    assert json.loads(run("gold"))["kpis"]["total_revenue"] == 100
+
+
 def test_nightly_loads_and_refreshes(run, landing):
     for night, sales in (("monday", 5), ("tuesday", 8)):
         land(landing, **{night: order_file(raw_line(sales=str(sales)))})

@@ -182,10 +182,23 @@ def test_stop_between_append_and_ledger_doubles_nothing(warehouse, landing, fail
     assert table.writes() == writes
 
 
-def test_appending_to_a_full_load_is_refused(warehouse, landing):
-    bronze.load_bronze(warehouse, land(landing, a=order_file(raw_line())))
-    with pytest.raises(ValueError, match="full load"):
+def test_kinds_of_load_cannot_be_mixed(warehouse, landing):
+    start_file_ingest(warehouse, landing).awaitTermination()
+    with pytest.raises(bronze.MixedLoadsError, match="that the file stream filled"):
         append_new_files(warehouse, landing)
+    bronze.load_bronze(warehouse, landing)
+    for appending in (append_new_files, start_file_ingest):
+        with pytest.raises(bronze.MixedLoadsError, match="that a full load filled"):
+            appending(warehouse, landing)
+
+
+def test_a_file_that_arrives_during_the_listing_is_not_lost(warehouse, landing, monkeypatch):
+    def names_after_an_arrival():
+        return LandingFolder.names(land(landing, late=order_file(raw_line())))
+
+    monkeypatch.setattr(landing, "names", names_after_an_arrival)
+    append_new_files(warehouse, landing)
+    assert rows_of(ledger_report(warehouse)) == [("late.csv", "loaded", None, 1)]
 
 
 def test_stream_survives_a_stop_and_takes_files_with_old_times(warehouse, landing, failing_write):

@@ -6,13 +6,15 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from tillstar.plans.bronze import bronze_table
+from tillstar.plans.bronze import MixedLoadsError, bronze_table, load_bronze
 from tillstar.plans.bronze_append import append_new_files
 from tillstar.plans.cleaning import CleaningRules, MissingColumnsError
-from tillstar.plans.gold import GoldRules
+from tillstar.plans.gold import GoldRules, build_gold
 from tillstar.plans.month_end import export_sales, superseded_exports
 from tillstar.plans.rebuild import STAGES, rebuild
 from tillstar.plans.refresh import refresh
+from tillstar.plans.silver import build_star
+from tillstar.quality.landing import audit_folder, quarantine_malformed
 from tillstar.quality.star import DataQualityError
 from tillstar.reports import REPORTS, run_report
 from tillstar.session import build_session
@@ -31,7 +33,13 @@ STREAMS = {
     "returns": alerts.start_return_matching,
 }
 # Failures whose message says all that an operator needs.
-_EXPLAINED = (DataQualityError, FileNotFoundError, MissingColumnsError, SchemaChangeError)
+_EXPLAINED = (
+    DataQualityError,
+    FileNotFoundError,
+    MissingColumnsError,
+    MixedLoadsError,
+    SchemaChangeError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -53,19 +61,44 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
         warehouse,
         LandingFolder(warehouse.spark, options.landing),
         by_name=options.by_name,
-        cleaning=CleaningRules(options.fail_on_bad_dates, options.drop_non_finite),
-        gold=GoldRules(options.one_row_per_key, options.latest_year_with_orders),
+        cleaning=_cleaning_rules(options),
+        gold=_gold_rules(options),
         fail_on_findings=options.fail_on_findings,
         stop_after=options.stop_after,
         resume=not options.start_over,
     )
-    print(json.dumps(report, indent=2))
+    _print(report)
+
+
+def _bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace bronze with the landed files."""
+    table = load_bronze(warehouse, LandingFolder(warehouse.spark, options.landing), options.by_name)
+    _print({"bronze_rows": table.read().count()})
+
+
+def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace the star with one built from all of bronze."""
+    _print(build_star(warehouse, bronze_table(warehouse).read(), _cleaning_rules(options)))
+
+
+def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace the gold tables with those of the saved star."""
+    _print(build_gold(warehouse, warehouse.star(), _gold_rules(options)))
+
+
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show odd headers and quarantine malformed records, without loading the files."""
+    landing = LandingFolder(warehouse.spark, options.landing)
+    files = landing.read()
+    odd = audit_folder(landing, files).where("status != 'ok'").drop("cleaned_header")
+    odd.show(options.rows, truncate=40)
+    quarantine_malformed(warehouse, files.records).show(options.rows, truncate=40)
 
 
 def _append(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Add the landed files that were not loaded before to bronze."""
     new_files = append_new_files(warehouse, LandingFolder(warehouse.spark, options.landing))
-    print(json.dumps({"new_files": new_files}))
+    _print({"new_files": new_files})
 
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -76,8 +109,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge new bronze loads into the star, and bring gold up to date."""
-    rules = GoldRules(options.one_row_per_key, options.latest_year_with_orders)
-    print(json.dumps(refresh(warehouse, bronze_table(warehouse).read(), rules), indent=2))
+    _print(refresh(warehouse, bronze_table(warehouse).read(), _gold_rules(options)))
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -112,6 +144,18 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
         print(path)
 
 
+def _cleaning_rules(options: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(options.fail_on_bad_dates, options.drop_non_finite)
+
+
+def _gold_rules(options: argparse.Namespace) -> GoldRules:
+    return GoldRules(options.one_row_per_key, options.latest_year_with_orders)
+
+
+def _print(report: dict) -> None:
+    print(json.dumps(report, indent=2))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstar", description="A retail order warehouse on Spark.")
     parser.add_argument("--root", required=True, help="the warehouse's folder")
@@ -128,20 +172,26 @@ def _parser() -> argparse.ArgumentParser:
     def flag(of: argparse.ArgumentParser, name: str, meaning: str) -> None:
         of.add_argument(name, action="store_true", help=meaning)
 
-    landing, gold, timing, preview = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing, drift, cleaning, gold, timing, preview = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     landing.add_argument("landing", help="the folder of order CSV files")
+    flag(drift, "--by-name", "also load files with reordered, missing or added columns")
+    flag(cleaning, "--fail-on-bad-dates", "stop at a date that does not read")
+    flag(cleaning, "--drop-non-finite", "leave out lines with NaN or infinite numbers")
     flag(gold, "--one-row-per-key", "keep repeated dimension keys from multiplying lines")
     flag(gold, "--latest-year-with-orders", "rank customers in the last year that has orders")
     timing.add_argument("--every", help="keep running at an interval, such as '1 minute'")
     preview.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    rebuilding = command(_rebuild, landing, gold)
-    flag(rebuilding, "--by-name", "also load files with reordered, missing or added columns")
-    flag(rebuilding, "--fail-on-bad-dates", "stop at a date that does not read")
-    flag(rebuilding, "--drop-non-finite", "leave out lines with NaN or infinite numbers")
+    rebuilding = command(_rebuild, landing, drift, cleaning, gold)
     flag(rebuilding, "--fail-on-findings", "stop before gold if silver fails validation")
     flag(rebuilding, "--start-over", "do not resume an unfinished rebuild")
     rebuilding.add_argument("--stop-after", choices=STAGES, help="leave later stages for next time")
+    command(_bronze, landing, drift)
+    command(_silver, cleaning)
+    command(_gold, gold)
+    command(_audit, landing, preview)
     command(_append, landing)
     command(_watch, landing, timing)
     command(_refresh, gold)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import parse_record, standard_names
 from tillstar.plans.cleaning import raw_lines
-from tillstar.quality.landing import audit_headers
+from tillstar.quality.landing import audit_folder
 from tillstar.schemas import RAW_COLUMNS, STANDARD_HEADER
 from tillstar.session import run_together
 from tillstar.sources.csv_files import CsvFiles
 from tillstar.sources.inputs import read_table
 from tillstar.sources.landing import LandingFolder
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import WHOLE, Table
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,11 +22,26 @@ log = logging.getLogger(__name__)
 _MATCHABLE_BY_NAME = ("ok", "reordered", "extra", "missing")
 
 
+class MixedLoadsError(ValueError):
+    """Bronze was filled by another kind of load, whose files this one would load again."""
+
+
 def bronze_table(warehouse: Warehouse) -> Table:
     """The table of loaded records, under the cleaned names of the standard header."""
     return warehouse.table("bronze", "raw_orders")
 
 
+def claim_bronze(warehouse: Warehouse, loader: str) -> Table:
+    """The bronze table for a job that appends to it. Only the first job to ask may do so."""
+    table, journal = bronze_table(warehouse), warehouse.journal("bronze_loader")
+    owner = "a full load" if WHOLE in table.parts() else journal.latest().get("loader")
+    if owner is None:
+        journal.record({"loader": loader})
+    elif owner != loader:
+        raise MixedLoadsError(f"{loader} cannot add to a bronze table that {owner} filled")
+    return table
+
+
 def standard_rows(records: DataFrame) -> DataFrame:
     """Bronze rows from the files that have the standard header."""
     return (
@@ -98,7 +113,7 @@ def _report_files(
     warehouse: Warehouse, landing: LandingFolder, files: CsvFiles, admitted: tuple[str, ...]
 ) -> int:
     """Write and log the audit of all headers; return the most columns that a loaded file has."""
-    audit = audit_headers(landing.names().join(files.headers, "file_name", "left"))
+    audit = audit_folder(landing, files)
     audit = audit.withColumn("set_aside", ~audit.status.isin(*admitted))
     example = F.concat_ws(": ", "file_name", F.nullif("clashing_columns", F.lit("")))
     statuses = (

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillstar.operators.batches import time_slices
 from tillstar.operators.joins import lookup
 from tillstar.operators.summaries import stack
-from tillstar.plans.bronze import bronze_table, standard_rows
+from tillstar.plans.bronze import bronze_table, claim_bronze, standard_rows
 from tillstar.sources.inputs import read_table
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.scratch import materialize
-from tillstar.sources.tables import WHOLE, Table
+from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,7 @@ def append_new_files(
     Bronze rows go in under the number of the ledger's next write. If the job stops before that
     write, the restart uses the same number and so replaces the rows instead of doubling them.
     """
-    bronze, ledger = bronze_table(warehouse), file_ledger(warehouse)
-    if WHOLE in bronze.parts():
-        raise ValueError("bronze holds a full load, whose files appending would load again")
+    bronze, ledger = claim_bronze(warehouse, "the append job"), file_ledger(warehouse)
     batch = ledger.writes()
     known = ledger.read() if batch else None
 
@@ -50,6 +48,7 @@ def append_new_files(
     if known is not None and not new_files:
         return 0
 
+    # Only empty files have no time. If all new ones are empty, nothing needs to be opened.
     files = landing.read(_END_OF_TIME_MICROS if oldest is None else oldest)
     arrivals = materialize(_arrivals(unseen, files.headers, manifest))
     entries = materialize(_ledger_entries(arrivals, known))

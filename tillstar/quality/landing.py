@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import field_count, parse_record, standard_names
-from tillstar.sources.csv_files import split_contents
+from tillstar.sources.csv_files import CsvFiles, split_contents
 from tillstar.sources.inputs import read_table
+from tillstar.sources.landing import LandingFolder
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -38,6 +39,11 @@ def audit_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def audit_folder(landing: LandingFolder, files: CsvFiles) -> DataFrame:
+    """The header audit of the ``files`` read from a folder, and of its empty ones."""
+    return audit_headers(landing.names().join(files.headers, "file_name", "left"))
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their own header, which a load pads or cuts."""
     expected, found = F.col("expected_fields"), F.col("found_fields")

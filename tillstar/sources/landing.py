@@ -84,10 +84,12 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """All names with ``modified_at``, which is null for empty files. No file is opened."""
+        # In the other order, a file that arrives between the two would pass for an empty one.
+        names = self.names()
         times = self._scan(self._reading.read).select(
             _file_name("path"), F.col("modificationTime").alias("modified_at")
         )
-        return self.names().join(times, "file_name", "left")
+        return names.join(times, "file_name", "left")
 
     def read(self, modified_from_micros: int | None = None) -> CsvFiles:
         """The non-empty files. Those modified before the given instant are not even opened."""

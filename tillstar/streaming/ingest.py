@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.batches import time_slices
-from tillstar.plans.bronze import bronze_table, loaded_records, standard_rows
+from tillstar.plans.bronze import bronze_table, claim_bronze, loaded_records, standard_rows
 from tillstar.quality.landing import audit_headers
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
@@ -25,7 +25,8 @@ def start_file_ingest(
 
     A file with another header does not stop the stream; it is listed in ``files_set_aside``.
     """
-    bronze, set_aside = bronze_table(warehouse), warehouse.table("bronze", FILES_SET_ASIDE)
+    bronze = claim_bronze(warehouse, "the file stream")
+    set_aside = warehouse.table("bronze", FILES_SET_ASIDE)
 
     def load(batch: DataFrame, number: int) -> None:
         try:
