@@ -13,7 +13,7 @@ from tests.made_up import frame, loaded
 from tillstar.operators.batches import time_slices
 from tillstar.operators.components import connected_components
 from tillstar.operators.gaps import missing_ranges
-from tillstar.operators.joins import lookup, lookup_group
+from tillstar.operators.joins import lookup, lookup_group, lookup_totals
 from tillstar.operators.pairs import frequent_pairs
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.running import SortedRanges, max_before, position, running_sum
@@ -49,6 +49,17 @@ def test_salted_lookup_equals_a_plain_join(spark, dice, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
+def test_totals_before_the_join_equal_totals_after_it(spark, dice):
+    rows = frame(spark, zip(skewed_keys(dice, 500), range(500)), key="string", n="int")
+    entries = [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("k1", None)]
+    table = frame(spark, entries, key="string", value="int")
+    parity, totals = F.expr("n % 2 AS parity"), {"rows_in": F.count("*"), "total": F.sum("n")}
+    assert_same_rows(
+        lookup_totals(rows, table, "key", parity, **totals),
+        rows.join(table, "key", "left").groupBy("value", parity).agg(*totals.values()),
+    )
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_spreads_a_hot_key_over_tasks(spark, hot_key):
     rows = spark.range(90_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import BRONZE, arrow_table, loaded, raw_line
-from tillstar.session import temporary_settings
+from tests.made_up import BRONZE, arrow_table, bronze_of, loaded, raw_line
+from tillstar.session import session_with, temporary_settings
 from tillstar.sources.inputs import read_star, watch_table
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import alerts, dashboard, duckdb_sql, facts
 
 # Each job by its table, with the SQL for what that holds in the end.
@@ -104,3 +105,24 @@ def test_a_new_year_replaces_the_top_customers(warehouse, feed):
     assert rows_of(table.read().select("rank", "total_spend")) == [(1, 100), (2, 7)]
     feed(dashboard.start_top_customers, raw_line(order_date="1/1/2024", sales="1"))
     assert rows_of(table.read().select("rank", "order_year", "total_spend")) == [(1, 2024, 1)]
+
+
+def test_a_running_stream_picks_up_rows_and_leaves_no_scratch_tables(spark, warehouse, tmp_path):
+    scratch, folder = tmp_path / "scratch", tmp_path / "feed"
+    settings = {"spark.checkpoint.dir": str(scratch), "spark.sql.shuffle.partitions": "2"}
+    warehouse = Warehouse(session_with(spark, settings), warehouse.root.path)
+
+    def deliver(row_id):
+        bronze_of(spark, raw_line(row_id=row_id)).write.parquet(str(folder), mode="append")
+
+    deliver("1")
+    bronze = watch_table(warehouse.spark, str(folder))
+    query = facts.start_fact_upsert(warehouse, bronze, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver("2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.table("silver", facts.LATEST_LINES).read().count() == 2
+    assert scratch.exists() and not list(scratch.rglob("*.parquet"))

@@ -81,8 +81,9 @@ def test_superseded_folders_are_listed_but_kept(spark, table):
     (first,) = table.overwrite(spark.range(1)).parts().values()
     table.overwrite(spark.range(2))
     Path(table.folder.path, "3-underway").mkdir()
-    assert table.superseded() == [f"{table.folder.path}/{first}"]
-    assert Path(table.superseded()[0]).exists()
+    expected = [f"{table.folder.path}/{name}" for name in (first, "_published/0000000001.json")]
+    assert table.superseded() == expected
+    assert all(Path(path).exists() for path in expected)
 
 
 def test_catalog_follows_every_kind_of_write(spark, tmp_path):

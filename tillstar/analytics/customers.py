@@ -8,7 +8,7 @@ from tillstar.functions.money import cents, money_sum
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.running import SortedRanges, position, running_sum
-from tillstar.plans.dimensions import with_customer
+from tillstar.plans.dimensions import totals_by_customer, with_customer
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
 
@@ -19,7 +19,8 @@ def top_accounts(fact: DataFrame, customers: DataFrame, count: int = 10) -> Data
     """The best accounts of each year and region. An account counts once across its addresses."""
     group = ("order_year", "region")
     spend = (
-        _account_lines(fact, customers, "region")
+        with_customer(fact.where("order_date IS NOT NULL"), customers, "customer_id_raw", "region")
+        .where("customer_id_raw IS NOT NULL")
         .groupBy(order_year(), "region", "customer_id_raw")
         .agg(
             money_sum("sales_amount").alias("total_spend"),
@@ -99,10 +100,10 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     months_since = month_index("order_month") - month_index("cohort_month")
     # In its first month the whole cohort is active.
     cohort_size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
+    dated = fact.where("order_date IS NOT NULL")
     return (
-        _account_lines(fact, customers)
-        .groupBy("customer_id_raw", order_month())
-        .agg(F.sum("sales_amount").alias("sales"))
+        totals_by_customer(dated, customers, ["customer_id_raw"], order_month())
+        .where("customer_id_raw IS NOT NULL")
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_accounts"), money_sum("sales").alias("total_sales"))
@@ -118,12 +119,6 @@ def cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _account_lines(fact: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    dated = fact.where("order_date IS NOT NULL")
-    lines = with_customer(dated, customers, "customer_id_raw", *attributes)
-    return lines.where("customer_id_raw IS NOT NULL")
-
-
 def top_accounts_per_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten accounts that spent most in every region and year."""
     return top_accounts(*read_tables(spark, data_dir, "fact_orders", "dim_customers"))

@@ -1,6 +1,6 @@
 """Where margin is made and lost: by sub-category, discount, product and single line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import rollup_depth, sum_if
@@ -19,7 +19,7 @@ from tillstar.operators.joins import lookup_group
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_per_group
 from tillstar.plans.cleaning import raw_lines
-from tillstar.plans.dimensions import one_row_per_key, with_product
+from tillstar.plans.dimensions import one_row_per_key, totals_by_product, with_product
 from tillstar.schemas import RAW_COLUMNS, SUB_CATEGORY
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.scratch import materialize
@@ -34,36 +34,28 @@ def drill_down(fact: DataFrame, products: DataFrame) -> DataFrame:
     The subtotals are rolled up from the finest totals, so lines are not copied once per depth.
     """
     levels = ("order_year", *SUB_CATEGORY)
-    totals = {
-        "line_count": F.sum("lines"),
-        "total_sales": money_sum("sales"),
-        "total_profit": money_sum("profit"),
-    }
     return (
-        with_product(fact, products, *SUB_CATEGORY)
-        .groupBy(order_year(), *SUB_CATEGORY)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("sales_amount").alias("sales"),
-            F.sum("profit_amount").alias("profit"),
-        )
+        totals_by_product(fact, products, SUB_CATEGORY, order_year())
         .rollup(*levels)
-        .agg(rollup_depth(*levels), *(total.alias(name) for name, total in totals.items()))
-        .select("depth", *levels, *totals, margin_of_totals())
+        .agg(rollup_depth(*levels), F.sum("lines").alias("line_count"), *_rounded_totals())
+        .select("depth", *levels, "line_count", "total_sales", "total_profit", margin_of_totals())
     )
 
 
 def by_discount_band(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Margin and loss-making lines of each sub-category at each depth of discount."""
-    rate = F.col("discount_rate")
-    band = F.when(rate < 0, "unknown")
+    band = F.when(fact.discount_rate < 0, "unknown")
     for name, greatest in DISCOUNT_BANDS.items():
-        band = band.when(rate <= greatest, name)
-    lines, *amounts = line_totals()
+        band = band.when(fact.discount_rate <= greatest, name)
+    kinds = {"discount_band": band.otherwise("unknown"), "is_loss": fact.profit_amount < 0}
     return (
-        with_product(fact, products, *SUB_CATEGORY)
-        .groupBy(*SUB_CATEGORY, band.otherwise("unknown").alias("discount_band"))
-        .agg(lines, F.count_if(F.col("profit_amount") < 0).alias("loss_lines"), *amounts)
+        totals_by_product(fact.withColumns(kinds), products, SUB_CATEGORY, *kinds)
+        .groupBy(*SUB_CATEGORY, "discount_band")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            sum_if(F.col("is_loss"), "lines").alias("loss_lines"),
+            *_rounded_totals(),
+        )
         .select("*", margin_of_totals())
     )
 
@@ -124,6 +116,10 @@ def return_rates(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _rounded_totals() -> list[Column]:
+    return [money_sum(name).alias(f"total_{name}") for name in ("sales", "profit")]
+
+
 def profitability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and margin with subtotals from sub-category up to the whole business."""
     return drill_down(*read_tables(spark, data_dir, "fact_orders", "dim_products"))

@@ -1,6 +1,8 @@
 """How long shipping takes, where it is slow, and what is waiting to go out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.aggregates import sum_if
@@ -8,7 +10,7 @@ from tillstar.functions.balances import balance_cents, balance_entry, balance_su
 from tillstar.functions.dates import delivery_days, order_year
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.summaries import stack
-from tillstar.plans.dimensions import with_customer
+from tillstar.plans.dimensions import totals_by_customer
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.scratch import materialize
 
@@ -16,19 +18,22 @@ from tillstar.sources.scratch import materialize
 LATE_AFTER_DAYS = 2
 
 
-def shipped_lines(fact: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Lines with plausible dates, with their days to ship, order year and customer attributes."""
-    lines = fact.where("ship_date >= order_date").select("*", delivery_days(), order_year())
-    return with_customer(lines, customers, *attributes)
+def shipping_times(
+    fact: DataFrame, customers: DataFrame, attributes: Sequence[str], *group: Column
+) -> DataFrame:
+    """How many ``lines`` with plausible dates took each number of days, by mode and more."""
+    shipped, times = fact.where("ship_date >= order_date"), ("shipping_mode", delivery_days())
+    return totals_by_customer(shipped, customers, attributes, *times, *group)
 
 
 def delivery_percentiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The exact median, tail and maximum of days to ship per year, region and mode."""
     return exact_quantiles(
-        shipped_lines(fact, customers, "region"),
+        shipping_times(fact, customers, ["region"], order_year()),
         ["order_year", "region", "shipping_mode"],
         "delivery_days",
         {"p50_days": 50, "p90_days": 90, "p99_days": 99, "max_days": 100},
+        weight="lines",
         few_values=True,
     ).withColumnRenamed("row_count", "line_count")
 
@@ -39,20 +44,18 @@ def slow_states(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Lines are first counted per state, mode and duration. Both windows run over such counts,
     whose number follows the map and not the sales.
     """
-    lines, days, expected = F.col("count"), F.col("delivery_days"), F.col("expected")
+    lines, days, expected = F.col("lines"), F.col("delivery_days"), F.col("expected")
     in_mode = Window.partitionBy("shipping_mode")
     excess = F.round(F.col("average_days") - F.col("expected_days"), 4)
     return (
-        shipped_lines(fact, customers, "region", "state")
-        .groupBy("region", "state", "shipping_mode", days)
-        .count()
+        shipping_times(fact, customers, ["region", "state"])
         .withColumn("expected", F.sum(lines * days).over(in_mode) / F.sum(lines).over(in_mode))
         .groupBy("region", "state")
         .agg(
             F.sum(lines).alias("line_count"),
             (F.sum(lines * days) / F.sum(lines)).alias("average_days"),
             (F.sum(lines * expected) / F.sum(lines)).alias("expected_days"),
-            sum_if(days > expected + LATE_AFTER_DAYS, "count").alias("late_lines"),
+            sum_if(days > expected + LATE_AFTER_DAYS, "lines").alias("late_lines"),
         )
         .withColumn("rank", F.rank().over(Window.orderBy(excess.desc())))
     )
@@ -64,10 +67,9 @@ def backlog(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Lines are not expanded into their days. They enter a running total when ordered and leave it
     when shipped, so a line that is open for years costs no more than any other.
     """
+    waited = fact.where("ship_date > order_date")
     spans = materialize(
-        with_customer(fact.where("ship_date > order_date"), customers, "region")
-        .groupBy("region", "order_date", "ship_date")
-        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"))
+        totals_by_customer(waited, customers, ["region"], "order_date", "ship_date").drop("profit")
     )
     ends = spans.selectExpr("*", "stack(2, order_date, 1, ship_date, -1) AS (calendar_date, sign)")
     movements = ends.select(

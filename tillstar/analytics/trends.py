@@ -8,17 +8,14 @@ from tillstar.functions.dates import order_month
 from tillstar.functions.money import cents
 from tillstar.operators.gaps import fill_periods
 from tillstar.operators.joins import lookup
-from tillstar.plans.dimensions import with_customer, with_product
+from tillstar.plans.dimensions import totals_by_customer, totals_by_product
 from tillstar.sources.inputs import read_tables
 
 
 def monthly_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Gapless monthly sales per category, to date in the year and against earlier months."""
-    monthly = (
-        with_product(fact.where("order_date IS NOT NULL"), products, "product_category")
-        .groupBy("product_category", order_month())
-        .agg(F.sum("sales_amount").alias("sales"))
-    )
+    dated = fact.where("order_date IS NOT NULL")
+    monthly = totals_by_product(dated, products, ["product_category"], order_month()).drop("profit")
     by_month = Window.partitionBy("product_category").orderBy("order_month")
     in_year = Window.partitionBy("product_category", F.year("order_month")).orderBy("order_month")
     now, a_year_ago = F.col("total_sales"), F.col("previous_year_sales")
@@ -39,11 +36,8 @@ def monthly_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def daily_trend(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Gapless daily sales per region, with averages over the last 7 and 28 days."""
-    daily = (
-        with_customer(fact.where("order_date IS NOT NULL"), customers, "region")
-        .groupBy("region", F.col("order_date").alias("calendar_date"))
-        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"))
-    )
+    dated, day = fact.where("order_date IS NOT NULL"), fact.order_date.alias("calendar_date")
+    daily = totals_by_customer(dated, customers, ["region"], day).drop("profit")
 
     def trailing_average(days: int) -> Column:
         window = Window.partitionBy("region").orderBy("calendar_date").rowsBetween(1 - days, 0)

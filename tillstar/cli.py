@@ -138,7 +138,7 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """List the folders of replaced writes, which may be expired."""
+    """List the folders and notes of replaced writes, which may be expired."""
     of_tables = (path for table in warehouse.tables().values() for path in table.superseded())
     for path in (*of_tables, *superseded_exports(warehouse)):
         print(path)

@@ -6,8 +6,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.analytics.shipping import shipped_lines
+from tillstar.functions.dates import delivery_days
 from tillstar.models.training import CountedExamples, split_off_latest_year
+from tillstar.plans.dimensions import with_customer
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.scratch import materialize
 
@@ -19,9 +20,10 @@ _FEATURE_SLOTS = 1 << 10
 
 def predict_delivery_days(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The latest year's lines with ``predicted_days`` from a ridge regression on earlier years."""
+    shipped = fact.where("ship_date >= order_date").select("*", delivery_days())
     history, scored = (
-        shipped_lines(lines, customers, "region", "state")
-        for lines in split_off_latest_year(fact.where("ship_date >= order_date"))
+        with_customer(lines, customers, "region", "state")
+        for lines in split_off_latest_year(shipped)
     )
     examples = CountedExamples(history, _features(), "delivery_days", _FEATURE_SLOTS)
     prediction = F.lit(examples.mean_label)

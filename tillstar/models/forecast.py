@@ -15,7 +15,7 @@ from tillstar.functions.aggregates import sum_if
 from tillstar.functions.dates import month_index
 from tillstar.functions.money import cents
 from tillstar.functions.parsing import is_finite
-from tillstar.plans.dimensions import with_product
+from tillstar.plans.dimensions import totals_by_product
 from tillstar.schemas import SUB_CATEGORY
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.scratch import materialize
@@ -57,11 +57,8 @@ def sales_forecast(
     they are the months still to come.
     """
     lines = fact.where(F.isnotnull("order_date") & is_finite("sales_amount"))
-    monthly = materialize(
-        with_product(lines, products, *SUB_CATEGORY)
-        .groupBy(*SUB_CATEGORY, month_index("order_date").alias("month"))
-        .agg(F.sum("sales_amount").alias("sales"))
-    )
+    in_month = month_index("order_date").alias("month")
+    monthly = materialize(totals_by_product(lines, products, SUB_CATEGORY, in_month).drop("profit"))
     # One number per month of the calendar.
     totals = dict(monthly.groupBy("month").sum("sales").collect())
     start = max(totals, default=0) + 1 - (horizon if hold_out else 0)

@@ -48,6 +48,28 @@ def lookup(
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_totals(
+    rows: DataFrame, table: DataFrame, key: str, *group: Column | str, **totals: Column
+) -> DataFrame:
+    """Sums and counts over a left join, by the table's other columns and ``group`` of the rows.
+
+    If the table is too large to broadcast, the rows are totalled per key before they meet it. A
+    hot key then brings only one row per group into the join, and needs no salt.
+    """
+    attributes = [name for name in table.columns if name != key]
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), key, "left")
+        return joined.groupBy(*attributes, *group).agg(*aggregates)
+
+    per_key = rows.groupBy(*group, key).agg(*aggregates)
+    return (
+        per_key.join(table, key, "left")
+        .groupBy(*attributes, *per_key.columns[: len(group)])
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+
+
 def lookup_group(
     rows: DataFrame, table: DataFrame, group: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -16,14 +16,17 @@ def exact_quantiles(
     value: str,
     percents: Mapping[str, int],
     few_values: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, its ``row_count`` n and the value at position p * n / 100, rounded up.
 
-    ``percents`` maps each output column to its p; ``value`` must not be null. Equal values are
-    counted first. If their type bounds the distinct ones (days, say), pass ``few_values`` and a
-    plain window adds up the counts; otherwise they are added up range by range.
+    ``percents`` maps each output column to its p; ``value`` must not be null. A row counts once, or
+    as often as its ``weight`` column says.
+
+    Equal values are counted first. If their type bounds the distinct ones (days, say), pass
+    ``few_values`` and a plain window adds up the counts; otherwise that is done range by range.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(*group, value).agg(F.sum(weight or F.lit(1)).alias("_rows"))
     if few_values:
         in_group = Window.partitionBy(*group)
         positions = counts.select(

@@ -1,13 +1,15 @@
 """Dimensions that hold several rows for one key.
 
-A plain join counts a line once for each of those rows. The ``with_*`` functions take the key's
-least row instead, so that every line counts exactly once.
+A plain join counts a line once for each of those rows. The ``with_*`` and ``totals_by_*``
+functions take the key's least row instead, so that every line counts exactly once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import fits_broadcast, lookup
+from tillstar.operators.joins import fits_broadcast, lookup, lookup_totals
 from tillstar.operators.ranking import least_row
 from tillstar.sources.inputs import Star
 from tillstar.sources.scratch import materialize
@@ -41,13 +43,36 @@ def repeated_keys_only(dimension: DataFrame, key: str) -> DataFrame:
 
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Add customer attributes by ``customer_key``; they are null for unknown keys."""
-    chosen = one_row_per_key(customers, "customer_key").select("customer_key", *attributes)
-    return lookup(rows, chosen, "customer_key")
+    return lookup(rows, _attributes(customers, "customer_key", attributes), "customer_key")
 
 
 def with_product(
     rows: DataFrame, products: DataFrame, *attributes: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add product attributes by ``product_key``; they are null for null and unknown keys."""
-    chosen = one_row_per_key(products, "product_key").select("product_key", *attributes)
+    chosen = _attributes(products, "product_key", attributes)
     return lookup(rows, chosen, "product_key", keys_from=keys_from)
+
+
+def totals_by_customer(
+    fact: DataFrame, customers: DataFrame, attributes: Sequence[str], *group: Column | str
+) -> DataFrame:
+    """``lines``, ``sales`` and ``profit``, unrounded, by customer attributes and fact columns."""
+    chosen = _attributes(customers, "customer_key", attributes)
+    return lookup_totals(fact, chosen, "customer_key", *group, **_totals())
+
+
+def totals_by_product(
+    fact: DataFrame, products: DataFrame, attributes: Sequence[str], *group: Column | str
+) -> DataFrame:
+    """``lines``, ``sales`` and ``profit``, unrounded, by product attributes and fact columns."""
+    chosen = _attributes(products, "product_key", attributes)
+    return lookup_totals(fact, chosen, "product_key", *group, **_totals())
+
+
+def _attributes(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    return one_row_per_key(dimension, key).select(key, *attributes)
+
+
+def _totals() -> dict[str, Column]:
+    return {"lines": F.count("*"), "sales": F.sum("sales_amount"), "profit": F.sum("profit_amount")}

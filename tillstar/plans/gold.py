@@ -11,6 +11,7 @@ from tillstar.operators.summaries import stack
 from tillstar.plans import marts
 from tillstar.plans.dimensions import repeated_keys_only, with_unique_keys
 from tillstar.quality.star import DataQualityError, star_sizes
+from tillstar.schemas import SUB_CATEGORY
 from tillstar.session import run_together
 from tillstar.sources.inputs import Star, read_star
 from tillstar.sources.warehouse import Warehouse
@@ -122,19 +123,16 @@ def _whichever(rows: DataFrame, *names: str) -> Column:
     return next((rows[name] for name in names if name in rows.columns), F.lit(None))
 
 
-def _sales(star: Star, *, customers: bool = False, products: bool = False) -> DataFrame:
-    """All rows of the wide fact, with the attributes of only the dimensions asked for."""
-    if not customers:
-        star = star._replace(dim_customers=repeated_keys_only(star.dim_customers, "customer_key"))
-    if not products:
-        star = star._replace(dim_products=repeated_keys_only(star.dim_products, "product_key"))
-    return marts.fact_sales(star)
+def _sales_without_products(star: Star) -> DataFrame:
+    """All rows of the wide fact, for figures that read no product attribute."""
+    copies = repeated_keys_only(star.dim_products, "product_key")
+    return marts.fact_sales(star._replace(dim_products=copies)).drop("product_name", *SUB_CATEGORY)
 
 
 def _top_customers(star: Star, with_orders: bool = False) -> DataFrame:
     year = marts.latest_year(star, with_orders)
     log.info("ranking the customers of %s", year)
-    return marts.top_customers(_sales(marts.narrowed_to_year(star, year), customers=True), year)
+    return marts.top_customers(_sales_without_products(marts.narrowed_to_year(star, year)), year)
 
 
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +155,13 @@ def gold_fact_sales_one_per_line(spark: SparkSession, data_dir: str) -> DataFram
 
 def gold_profitability_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of sales, profit and margin per sub-category, and return it."""
-    rows = marts.profitability(_sales(read_star(spark, data_dir), products=True))
+    rows = marts.profitability_of_star(read_star(spark, data_dir))
     return publish(Warehouse.temporary(spark), PROFITABILITY, rows)
 
 
 def gold_shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of days to ship per region and mode, and return it."""
-    rows = marts.shipping_performance(_sales(read_star(spark, data_dir), customers=True))
+    rows = marts.shipping_performance(_sales_without_products(read_star(spark, data_dir)))
     return publish(Warehouse.temporary(spark), SHIPPING, rows)
 
 
@@ -180,18 +178,19 @@ def gold_top_customers_one_per_line(spark: SparkSession, data_dir: str) -> DataF
 
 def gold_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, mean line margin, orders and mean days to ship, as one row."""
-    return marts.kpis(_sales(read_star(spark, data_dir)))
+    star = read_star(spark, data_dir)
+    copies = repeated_keys_only(star.dim_customers, "customer_key")
+    return marts.kpis(_sales_without_products(star._replace(dim_customers=copies)))
 
 
 def lowest_margin_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sub-categories with the lowest profit margins."""
-    sales = _sales(read_star(spark, data_dir), products=True)
-    return marts.lowest_margins(marts.profitability(sales))
+    return marts.lowest_margins(marts.profitability_of_star(read_star(spark, data_dir)))
 
 
 def shipping_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days shipping takes on average in each region."""
-    return marts.shipping_by_region(_sales(read_star(spark, data_dir), customers=True))
+    return marts.shipping_by_region(_sales_without_products(read_star(spark, data_dir)))
 
 
 def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import delivery_days
 from tillstar.functions.money import discounted_sales, margin_pct, reported_line_margin
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, lookup_totals
 from tillstar.operators.ranking import top
+from tillstar.plans.dimensions import repeated_keys_only
 from tillstar.schemas import SUB_CATEGORY
 from tillstar.sources.inputs import Star
 
@@ -28,14 +29,9 @@ def fact_sales(star: Star) -> DataFrame:
 
     A key with several dimension rows multiplies its lines; ``with_unique_keys`` prevents that.
     """
-    fact = star.fact_orders
-    order_days = star.dim_date.select(
-        *(F.col(name).alias(f"order_{name}") for name in ("date_key", *_ORDER_DAY))
-    )
     # Products come last, so that their long names never pass through a shuffle of the lines.
-    sales = lookup(fact, order_days, "order_date_key")
-    sales = lookup(sales, star.dim_customers, "customer_key", keys_from=fact)
-    sales = lookup(sales, star.dim_products, "product_key", keys_from=fact)
+    lines = _with_day_and_customer(star)
+    sales = lookup(lines, star.dim_products, "product_key", keys_from=star.fact_orders)
     return sales.select(
         "row_id",
         "order_id",
@@ -72,15 +68,16 @@ def preview(star: Star, count: int = 5) -> DataFrame:
 
 def profitability(sales: DataFrame) -> DataFrame:
     """Sales, profit and margin per sub-category. ``total_orders`` counts lines, not orders."""
-    return (
-        sales.groupBy(*SUB_CATEGORY)
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("profit_amount").alias("total_profit"),
-            _lines().alias("total_orders"),
-        )
-        .withColumn("profit_margin_pct", F.round(margin_pct("total_profit", "total_sales"), 2))
-    )
+    totals = (total.alias(name) for name, total in _profit_totals().items())
+    return _with_margin(sales.groupBy(*SUB_CATEGORY).agg(*totals))
+
+
+def profitability_of_star(star: Star) -> DataFrame:
+    """``profitability`` without building the wide fact, for when that is not saved anyway."""
+    copies = repeated_keys_only(star.dim_customers, "customer_key")
+    lines = _with_day_and_customer(star._replace(dim_customers=copies))
+    ranges = star.dim_products.select("product_key", *SUB_CATEGORY)
+    return _with_margin(lookup_totals(lines, ranges, "product_key", **_profit_totals()))
 
 
 def lowest_margins(by_sub_category: DataFrame, count: int = 5) -> DataFrame:
@@ -147,6 +144,27 @@ def kpis(sales: DataFrame) -> DataFrame:
     )
 
 
+def _with_day_and_customer(star: Star) -> DataFrame:
+    order_days = star.dim_date.select(
+        *(F.col(name).alias(f"order_{name}") for name in ("date_key", *_ORDER_DAY))
+    )
+    dated = lookup(star.fact_orders, order_days, "order_date_key")
+    return lookup(dated, star.dim_customers, "customer_key", keys_from=star.fact_orders)
+
+
+def _profit_totals() -> dict[str, Column]:
+    return {
+        "total_sales": F.sum("sales_amount"),
+        "total_profit": F.sum("profit_amount"),
+        "total_orders": _lines(),
+    }
+
+
+def _with_margin(totals: DataFrame) -> DataFrame:
+    margin = margin_pct("total_profit", "total_sales")
+    return totals.withColumn("profit_margin_pct", F.round(margin, 2))
+
+
 def _shipping(sales: DataFrame, *group: str) -> DataFrame:
     days = F.col("delivery_days")
     return sales.groupBy(*group).agg(

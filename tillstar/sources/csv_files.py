@@ -43,6 +43,7 @@ def split_large_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     records = texts.withColumn("record", F.regexp_replace("text", r"\r\z", ""))
     filled_line = F.when(F.col("record") != "", F.col("line"))
     # Two checksums that can be merged in any order, as the line number is part of each hash.
+    # Reading lines drops a byte order mark, so files that differ only in that count as copies.
     checksums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "line", "text"))) for seed in (1, 2))
     headers = materialize(
         records.groupBy("_source_file")

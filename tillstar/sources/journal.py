@@ -24,3 +24,7 @@ class Journal:
     def record(self, note: dict) -> None:
         """Add a note, which appears whole or not at all."""
         self._folder.write_text(f"{self.length() + 1:010d}.json", json.dumps(note))
+
+    def superseded(self) -> list[str]:
+        """The paths of all notes but the latest. Expiring them keeps the folder quick to list."""
+        return [(self._folder / name).path for name in self._folder.glob("*.json")[:-1]]

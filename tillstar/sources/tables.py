@@ -101,14 +101,15 @@ class Table:
         return self._publish(columns, self.parts() | {part: subfolder})
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs, for the storage's retention job to expire."""
+        """Folders and notes that no new reader needs, for the storage's retention job to expire."""
         writes = self.writes()
         in_use = {subfolder.split("/")[0] for subfolder in self.parts().values()}
-        return [
+        folders = [
             (self.folder / name).path
             for name in self.folder.glob("[0-9]*-*")
             if name not in in_use and int(name.split("-")[0]) <= writes
         ]
+        return folders + self._published.superseded()
 
     def _checked_columns(self, rows: DataFrame) -> dict[str, str]:
         new = dict(rows.dtypes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.analytics.shipping import LATE_AFTER_DAYS, shipped_lines
+from tillstar.analytics.shipping import LATE_AFTER_DAYS, shipping_times
 from tillstar.functions.dates import delivery_days
 from tillstar.functions.parsing import is_finite
 from tillstar.operators.joins import lookup_group
@@ -31,8 +31,9 @@ _SELF_JOIN = LARGE_STATE | {
 
 def usual_shipping_days(star: Star) -> DataFrame:
     """The mean days to ship of each region and mode in the stored fact."""
-    lines = shipped_lines(star.fact_orders, star.dim_customers, "region").dropna(subset=_ROUTE)
-    return lines.groupBy(*_ROUTE).agg(F.avg("delivery_days").alias("usual_days"))
+    times = shipping_times(star.fact_orders, star.dim_customers, ["region"]).dropna(subset=_ROUTE)
+    mean_days = F.sum(times.lines * times.delivery_days) / F.sum(times.lines)
+    return times.groupBy(*_ROUTE).agg(mean_days.alias("usual_days"))
 
 
 def start_delay_alerts(
