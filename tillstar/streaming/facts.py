@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import month_label
-from tillstar.functions.keys import fingerprint
+from tillstar.functions.keys import CUSTOMER_IDENTITY, customer_key, fingerprint, product_key
 from tillstar.functions.parsing import read_date
 from tillstar.operators.summaries import stack
 from tillstar.plans.cleaning import is_sale, kept_lines, raw_lines, typed_lines
@@ -26,6 +26,7 @@ from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
 DISTINCT_LINES = "fact_orders_distinct"
 LATEST_LINES = "fact_orders_latest"
 UNIDENTIFIED = "streamed_without_row_id"
+_KEY_INPUTS = (*CUSTOMER_IDENTITY, "product_id_raw")
 
 
 def start_deduplication(
@@ -36,8 +37,15 @@ def start_deduplication(
     That rules out a watermark. The state is one 32-byte fingerprint per line instead.
     """
     marked = raw_lines(bronze).withColumn("fingerprint", fingerprint(RAW_COLUMNS))
-    lines = kept_lines(marked).select(*FACT_ORDERS, "fingerprint")
-    new_lines = _thin_out(lines, "fingerprint").dropDuplicates(["fingerprint"]).drop("fingerprint")
+    # The hashed keys are longer than what they are made of, so they are added after the shuffle.
+    keys = {"customer_key": customer_key(), "product_key": product_key()}
+    lines = kept_lines(marked).select(*FACT_ORDERS, *_KEY_INPUTS, "fingerprint").drop(*keys)
+    new_lines = (
+        _thin_out(lines, "fingerprint")
+        .dropDuplicates(["fingerprint"])
+        .withColumns(keys)
+        .select(*FACT_ORDERS)
+    )
     append = warehouse.table("silver", DISTINCT_LINES).append
     return start_stream(warehouse, DISTINCT_LINES, new_lines, append, "append", every, LARGE_STATE)
 
