@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tillstar.llm.batches import (
     offsets_of,
@@ -182,6 +183,8 @@ class Tokenizer:
         return [w for p in parts for w in ([p] if p in self.special else self._plain_words(p))]
 
     def _plain_words(self, text: str) -> list[str]:
+        if not text.isascii() and _has_recent_character(text):
+            return _words_by_library(text, self.words.pattern, self.lowers)
         if self.lowers:
             # Tokenizers lower letter by letter, without Python's rule for a final sigma.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -208,6 +211,19 @@ class Tokenizer:
         return pa.ListArray.from_arrays(offsets_of(tokens >= 0)[offsets], tokens[tokens >= 0])
 
 
+def _has_recent_character(text: str) -> bool:
+    """Whether a text has a character that Unicode 3.2 lacks; it has all up to U+0220."""
+    return max(text) > "\u0220" and "Cn" in map(unicodedata.ucd_3_2_0.category, text)
+
+
+def _words_by_library(text: str, pattern: str, lowers: bool) -> list[str]:
+    """Cut by the Unicode tables of ``tokenizers``, which differ from Python's for new characters."""
+    if lowers:
+        text = normalizers.Lowercase().normalize_str(normalizers.NFC().normalize_str(text))
+    cutter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    return [word for word, _ in cutter.pre_tokenize_str(text)]
+
+
 def _word_pattern(spec: dict) -> str:
     """The pattern of a tokenizer's words, if all its settings are supported."""
     model, normalizer, cutter = spec["model"], spec["normalizer"], spec["pre_tokenizer"] or {}

@@ -19,14 +19,17 @@ def draw_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.orderBy("turn", "draw").limit(max_rows).drop("turn")
 
 
-def texts_of_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def texts_of_labels(
+    docs: DataFrame, labels: DataFrame, max_rows: int, balanced: bool = True
+) -> DataFrame:
     """The documents of at most ``max_rows`` of the ``(doc_id, label)`` rows, with that ``label``.
 
     The labels are drawn first and broadcast, so that no text is shuffled. Of several labels for
     one id the greatest counts; null ids and null labels are passed over.
     """
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = draw_per_label(known.withColumn("draw", F.xxhash64("doc_id")), max_rows)
+    known = known.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = draw_per_label(known, max_rows) if balanced else known.orderBy("draw").limit(max_rows)
     return docs.drop("label").join(F.broadcast(drawn.drop("draw")), "doc_id")
 
 
@@ -64,20 +67,19 @@ def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:
 
 
 class Adam:
-    """Gradient descent with moment estimates (Kingma and Ba, 2015) and decoupled weight decay."""
+    """Gradient descent with running estimates of two moments (Kingma and Ba, 2015)."""
 
-    def __init__(self, weights: Mapping[str, np.ndarray], rate: float, decay: float = 0.0):
-        self.weights, self.rate, self.decay, self.steps = weights, rate, decay, 0
+    def __init__(self, weights: Mapping[str, np.ndarray], rate: float):
+        self.weights, self.rate, self.steps = weights, rate, 0
         self.means = {name: np.zeros_like(value) for name, value in weights.items()}
         self.squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
-    def step(self, gradients: Mapping[str, np.ndarray]) -> None:
-        """Move the weights, in place, against their gradients."""
+    def step(self, gradients: Mapping[str, np.ndarray], pace: float = 1.0) -> None:
+        """Move the weights, in place, against their gradients at ``pace`` times the rate."""
         self.steps += 1
-        rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        rate = pace * self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
             weight, mean, square = self.weights[name], self.means[name], self.squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            weight *= 1 - self.rate * self.decay
             weight -= rate * mean / (np.sqrt(square) + 1e-4)
