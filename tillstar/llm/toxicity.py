@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional recurrent network with attention.
 
-A word enters the network as its own embedding beside the pooled embeddings of its runs of four
-characters, which also recognise spellings never seen in training. The network reads every one of a
+A word enters the network as its own embedding beside the pooled embeddings of its runs of
+characters, which also recognise word forms never seen in training. The network reads every one of a
 text's overlapping windows, and the text is as toxic as its worst window. Labels are given to whole
 texts, so training likewise corrects the worst window of each.
 """
@@ -31,7 +31,11 @@ from tillstar.sources.inputs import read_tables
 
 # Turns every ASCII character that is neither letter nor digit into a space.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-_RUN = 4
+# A word is spelled by all its runs of four characters, and by three longer ones from its start.
+_RUN, _STEMS = 4, 3
+# 2**64 divided by the golden ratio, and odd.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MIN_TEXTS = 3
 _WINDOWS_AT_ONCE = 512
 _BYTES_AT_ONCE = 4 << 20
 
@@ -80,15 +84,22 @@ class Words(NamedTuple):
         return self.numbers[places * (places < np.repeat(ends, counts))], offsets_of(counts)
 
     def character_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the runs in each distinct word between its spaces, and each word's first."""
+        """Hashes of each distinct word's beginnings and short runs, and where each word's start."""
         padded = [f" {word} ".ljust(_RUN) for word in self.distinct.to_pylist()]
-        lengths = np.fromiter(map(len, padded), np.int64)
+        offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        starts = ranges(offsets_of(lengths)[:-1], lengths - _RUN + 1)
+        counts = np.diff(offsets) - _RUN + 1
+        starts, firsts = ranges(offsets[:-1], counts), offsets_of(counts)[:-1]
         runs = np.zeros(len(starts), np.uint64)
         for step in range(_RUN):
-            runs = runs * np.uint64(0x110001) + characters[step:][starts]
-        return runs, offsets_of(lengths - _RUN + 1)
+            runs = runs * _MULTIPLIER + characters[step:][starts]
+
+        stems = [runs[firsts]]
+        for step in range(_RUN, _RUN + _STEMS):
+            following = np.minimum(offsets[:-1] + step, offsets[1:] - 1)
+            stems.append(stems[-1] * _MULTIPLIER + characters[following])
+        runs = np.insert(runs, np.repeat(firsts, _STEMS), np.stack(stems[1:], axis=1).ravel())
+        return runs, offsets_of(counts + _STEMS)
 
 
 class Spelling(NamedTuple):
@@ -115,13 +126,14 @@ class Embedding:
     def __init__(self, features: pa.Array, counts: np.ndarray, settings: ToxicitySettings):
         """``counts`` says in how many clean and in how many toxic texts each feature occurs."""
         texts = counts.sum(axis=0)
+        is_common = texts >= _MIN_TEXTS
         shares = ((counts.sum(axis=1) + 1) / (counts.sum() + 2))[:, None]
         surprise = (counts * np.log((counts + 1e-9) / (texts * shares + 1e-9))).sum(axis=0)
         clean, toxic = np.log(counts / shares + 1)
-        evidence = np.where(surprise > np.log(len(features) + 1), toxic - clean, 0).clip(0, 4)
+        evidence = np.where(surprise > np.log1p(is_common.sum()), toxic - clean, 0).clip(0, 4)
 
         kept = np.lexsort((-texts, evidence == 0))[: settings.vocabulary]
-        kept = kept[texts[kept] >= 3]
+        kept = kept[is_common[kept]]
         self.features = features.take(kept)
         self.vectors = np.zeros((len(kept) + 1, settings.embedding), np.float32)
         self.vectors[:-1, 0] = evidence[kept]
@@ -135,6 +147,14 @@ class Embedding:
         return gradient
 
 
+def _sketch(words: np.ndarray) -> int:
+    """The least hash of five consecutive words, which near copies are likely to share."""
+    hashes = np.zeros(max(len(words) - 4, 1), np.uint64)
+    for step in range(min(len(words), 5)):
+        hashes = (hashes + words[step:][: len(hashes)].astype(np.uint64)) * _MULTIPLIER
+    return hashes.min()
+
+
 def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(rows, part, size) for part in values.T], axis=1, dtype=np.float32)
 
@@ -170,8 +190,10 @@ class ToxicityModel:
         spelling = Spelling(np.arange(len(words.distinct)), runs.indices.to_numpy(), run_offsets)
         word_counts = np.zeros((2, len(words.distinct)), np.int32)
         run_counts = np.zeros((2, len(runs.dictionary)), np.int32)
-        for label, start, end in zip(toxic, words.offsets, words.offsets[1:]):
-            text = spelling.subset(words.numbers[start:end])
+        # Near copies count once, or all rare words of one much copied text would seem telling.
+        texts = zip(toxic, np.split(words.numbers, words.offsets)[1:])
+        for label, numbers in {(text[0], _sketch(text[1])): text for text in texts}.values():
+            text = spelling.subset(numbers)
             word_counts[label, text.word_rows] += 1
             run_counts[label, text.run_rows] += 1
         return (
