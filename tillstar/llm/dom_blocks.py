@@ -36,6 +36,8 @@ _ENDS_OPEN = {
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits. Eight are already beyond the last character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # So many letters of a name count, which makes "comment", "comments" and "commentlist" one word.
 _STEM = 5
 
@@ -72,7 +74,7 @@ class Page(HTMLParser):
         self._open: list[tuple[str, Element | None]] = [("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts, self._linked = [], 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self.close()
         self._close_to(1)
         self._end_block()

@@ -56,9 +56,10 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int) ->
 
     Rows with an equal ``group`` (null equals null) get adjacent slots of one shard, in the order of
     their columns. The fullest shard holds at most 4/3 of what the best assignment would give it.
-    Groups of equal size are taken in the order of their keys. A null or negative ``size`` counts as
-    0, and repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced. All
-    others are shuffled along and must be sortable, so pass digests rather than long texts.
+    Of two groups of equal size, that with the lesser key never gets the higher shard. A null or
+    negative ``size`` counts as 0, repeated rows each get a slot, and no rows give no rows. Columns
+    named ``shard`` or ``slot`` are replaced. All others are shuffled along and must be sortable, so
+    pass digests rather than long texts.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

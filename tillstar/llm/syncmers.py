@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What counts as one symbol. In scripts that are written without spaces, each character is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
