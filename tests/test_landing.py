@@ -3,20 +3,23 @@
 import csv
 import io
 import os
+import random
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_files
 from tests.compare import assert_same_rows, query, rows_of
-from tests.made_up import land, order_file, raw_line
+from tests.made_up import HEADER, csv_text, fields_of, land, order_file, raw_line
 from tillstar.plans import bronze
 from tillstar.plans.bronze_append import append_new_files, bronze_append_new_files, ledger_report
 from tillstar.quality.landing import landing_header_audit, landing_malformed_records
 from tillstar.schemas import STANDARD_HEADER
 from tillstar.session import temporary_settings
 from tillstar.sources.inputs import read_table
-from tillstar.sources.landing import LandingFolder
+from tillstar.sources.landing import WHOLE_FILE_BYTES, LandingFolder
 from tillstar.streaming.ingest import start_file_ingest, stream_bronze_file_ingest
 
 
@@ -138,6 +141,71 @@ def test_large_files_are_split_over_tasks_with_the_same_result(
     assert_same_rows(bronze.loaded_records(bronze.bronze_table(warehouse)), standard_rows(files))
 
 
+def by_both_readers(spark, folder, contents):
+    """Per reader, the records of some files and the groups of names that have one digest."""
+    for whole_file_bytes in (WHOLE_FILE_BYTES, 0):
+        landing = land(LandingFolder(spark, str(folder), whole_file_bytes), **contents)
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+            files = landing.read()
+            copies = files.headers.groupBy("digest").agg(F.sort_array(F.collect_set("file_name")))
+            records = files.records.select("file_name", "header", "record")
+            yield rows_of(records), rows_of(copies.drop("digest"))
+
+
+def test_file_size_changes_neither_records_nor_copies(spark, tmp_path):
+    # The quoting of these files is deliberately broken.
+    plain, bare = "a,b\r\n" * 20, 'Monitor 24" wide,"x\ny"\n'
+    contents = {
+        "one_bare": plain + bare + plain,
+        "two_bare": bare + plain + bare + plain,
+        "many_bare": bare * 15,
+        "unclosed": plain + '"x\ny","open\n' + plain + 'c,""\n',
+        "plain": plain,
+        "copy": plain,
+        "marked": "\ufeff" + plain,
+        "no_break": plain[:-2],
+        "half_a_break": plain[:-1],
+        "marked_half_a_break": "\ufeff" + plain[:-1],
+    }
+    for seed in range(12):
+        contents[f"random_{seed}"] = "".join(random.Random(seed).choices('"",,\n\n\raé', k=500))
+    for whole, split in zip(*by_both_readers(spark, tmp_path, contents)):
+        assert_same_rows(split, whole)
+
+
+def test_bare_quotes_lose_nothing_of_a_really_large_file(warehouse, landing):
+    record = ",".join(fields_of(raw_line(row_id="{}", product_name="{}", city="Elm" * 70))) + "\n"
+    names = {0: 'Monitor 24" wide', 50: '"Two\nlines"'}
+    content = order_file() + "".join(record.format(n, names.get(n % 100, "Pad")) for n in range(110_000))
+    assert len(content) > WHOLE_FILE_BYTES
+    loaded = bronze.load_bronze(warehouse, land(landing, large=content)).read()
+    counts = loaded.groupBy("Product_Name", "Profit").agg(F.count_distinct("Row_ID"), F.count("*"))
+    expected = {'Monitor 24" wide': 1100, "Two\nlines": 1100, "Pad": 107_800}
+    assert_same_rows(counts, [(name, "20", count, count) for name, count in expected.items()])
+
+
+def test_surplus_fields_are_cut_and_nul_characters_kept(warehouse, landing):
+    # These records are deliberately corrupted.
+    records = [["1", "", 'a,"b"', *"x" * 21_000], ["\0", 'a\0"b\0', "\0\0,", '\0"']]
+    content = csv_text([HEADER, *records])
+    loaded = bronze.loaded_records(bronze.load_bronze(warehouse, land(landing, odd=content)))
+    assert_same_rows(loaded, standard_rows([parsed("odd.csv", content)]))
+
+
+def test_only_new_files_are_opened_whatever_their_time(warehouse, landing):
+    orders = {name: order_file(raw_line(row_id=name)) for name in "abcd"}
+    append_new_files(warehouse, land(landing, a=orders.pop("a")))
+    # With a wrong checksum beside it, a file can still be listed but no longer be read.
+    Path(landing.folder.path, ".a.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + b"oops")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        landing.read().records.count()
+
+    os.utime(f"{land(landing, **orders, e=orders['d']).folder.path}/b.csv", (1, 1))
+    assert append_new_files(warehouse, landing, files_per_batch=3) == 4
+    statuses = dict(rows_of(ledger_report(warehouse).select("file_name", "bronze_rows")))
+    assert statuses == {f"{name}.csv": int(name != "e") for name in "abcde"}
+
+
 def test_streamed_names_with_brackets_double_nothing(warehouse, landing):
     names = ["plain", "orders [1]", "orders [2]"]
     land(landing, **dict.fromkeys(names, order_file(raw_line())))

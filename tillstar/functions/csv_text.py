@@ -14,7 +14,10 @@ from tillstar.schemas import STANDARD_HEADER, ddl
 # Possessive quantifiers keep matching linear in time and flat on the stack for any field length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
+_OPEN_AT_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
+# Spark's parser fails on a record with more fields than this.
+_PARSER_FIELDS = 20_000
 
 
 def header_record(content: Column | str) -> Column:
@@ -29,6 +32,16 @@ def data_records(content: Column | str) -> Column:
     return F.filter(F.array_remove(lines, ""), lambda _, position: position > 0)
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted value is open at a line's end. Only a field's first character opens one."""
+    return (F.concat(F.lit('"'), line) if begins_in_quotes else line).rlike(_OPEN_AT_END)
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether a line has a quote that is not one of a doubled pair."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def field_count(record: Column | str) -> Column:
     """How many fields a record has, empty ones included."""
     return F.array_size(_raw_fields(record))
@@ -52,8 +65,17 @@ def standard_names() -> Column:
 
 def parse_record(record: Column | str, names: Iterable[str]) -> Column:
     """A struct of untrimmed text. Empty or lacking fields are null; surplus ones are cut."""
+    record, names = F.col(record) if isinstance(record, str) else record, list(names)
     schema = ddl(dict.fromkeys(names, "string"))
-    return F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
+
+    def named(values: Column) -> Column:
+        return F.struct(*(F.get(values, at).alias(name) for at, name in enumerate(names)))
+
+    # The parser also takes NUL for an escape character. Such rare records are cut by pattern.
+    unsafe = (F.octet_length(record) > _PARSER_FIELDS) | record.contains("\0")
+    values = F.transform(_raw_fields(record), lambda f: F.when(~f.isin("", '""'), _unquoted(f)))
+    parsed = F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
+    return F.when(unsafe, F.transform(F.array(values), named)[0]).otherwise(parsed)
 
 
 def _raw_fields(record: Column | str) -> Column:

@@ -17,8 +17,6 @@ from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_END_OF_TIME_MICROS = 253_402_300_799_000_000
-
 
 def file_ledger(warehouse: Warehouse) -> Table:
     """One row per file seen: ``loaded``, ``rejected`` for its header, or a ``copy`` of another."""
@@ -26,37 +24,45 @@ def file_ledger(warehouse: Warehouse) -> Table:
 
 
 def append_new_files(
-    warehouse: Warehouse, landing: LandingFolder, manifest: DataFrame | None = None
+    warehouse: Warehouse,
+    landing: LandingFolder,
+    manifest: DataFrame | None = None,
+    files_per_batch: int = 50_000,
 ) -> int:
-    """Load the files that the ledger lacks, and return how many there were.
+    """Load the files that the ledger lacks, batch after batch, and return how many there were.
 
-    Of files with equal content the first to arrive is loaded. Arrival is the modification time,
-    unless the sender's ``manifest`` of ``(file_name, modified_at)`` states it.
+    No other file is opened. Of files with equal content the first to arrive is loaded. Arrival is
+    the modification time, unless the sender's ``manifest`` of ``(file_name, modified_at)`` states it.
 
-    Bronze rows go in under the number of the ledger's next write. If the job stops before that
-    write, the restart uses the same number and so replaces the rows instead of doubling them.
+    A batch's ledger entries are drafted before its rows are published. If the job stops between
+    rows and ledger, the restart only enters that draft, so published rows are never written again.
     """
     bronze, ledger = claim_bronze(warehouse, "the append job"), file_ledger(warehouse)
-    batch = ledger.writes()
-    known = ledger.read() if batch else None
-
-    unseen = landing.listing()
-    if known is not None:
-        unseen = unseen.join(known, "file_name", "left_anti")
-    new_files, oldest = unseen.select(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-    log.info("%d new file(s) in %s", new_files, landing.folder.path)
-    if known is not None and not new_files:
-        return 0
-
-    # Only empty files have no time. If all new ones are empty, nothing needs to be opened.
-    files = landing.read(_END_OF_TIME_MICROS if oldest is None else oldest)
-    arrivals = materialize(_arrivals(unseen, files.headers, manifest))
-    entries = materialize(_ledger_entries(arrivals, known))
-    to_load = entries.where("status = 'loaded'").select("file_name")
-    records = lookup(files.records, to_load, "file_name", "left_semi")
-    bronze.append(standard_rows(records), batch)
-    ledger.append(entries, batch)
-    return new_files
+    draft, entered = warehouse.table("bronze", "file_ledger_draft"), 0
+    if bronze.has_batch(ledger.writes()):
+        entered = draft.read().count()
+        ledger.append(draft.read(), ledger.writes())
+
+    listing = _with_stated_times(landing.listing(), manifest)
+    while True:
+        batch = ledger.writes()
+        known = ledger.read() if batch else None
+        unseen = listing.join(known, "file_name", "left_anti") if batch else listing
+        due = unseen.orderBy("modified_at", "file_name").limit(files_per_batch).toArrow()
+        log.info("%d new file(s) in %s", len(due), landing.folder.path)
+        if batch and not len(due):
+            return entered
+
+        files = landing.read(due["file_id"].drop_null().to_pylist())
+        described = files.headers.select("file_name", "is_standard", "digest")
+        arrivals = warehouse.spark.createDataFrame(due).join(described, "file_name", "left")
+        entries = draft.overwrite(_ledger_entries(materialize(arrivals), known)).read()
+        to_load = entries.where("status = 'loaded'").select("file_name")
+        bronze.append(standard_rows(lookup(files.records, to_load, "file_name", "left_semi")), batch)
+        ledger.append(entries, batch)
+        entered += len(due)
+        if len(due) < files_per_batch:
+            return entered
 
 
 def ledger_report(warehouse: Warehouse) -> DataFrame:
@@ -70,14 +76,13 @@ def ledger_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _arrivals(unseen: DataFrame, headers: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    """When each new file arrived, whether its header is the standard one, and its digest."""
-    if manifest is not None:
-        stated = manifest.select("file_name", F.col("modified_at").alias("stated_at"))
-        unseen = unseen.join(stated, "file_name", "left").select(
-            "file_name", F.coalesce("stated_at", "modified_at").alias("modified_at")
-        )
-    return unseen.join(headers.select("file_name", "is_standard", "digest"), "file_name", "left")
+def _with_stated_times(listing: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    if manifest is None:
+        return listing
+    stated = manifest.select("file_name", F.col("modified_at").alias("stated_at"))
+    return listing.join(stated, "file_name", "left").select(
+        "file_name", F.coalesce("stated_at", "modified_at").alias("modified_at"), "file_id"
+    )
 
 
 def _ledger_entries(arrivals: DataFrame, known: DataFrame | None) -> DataFrame:

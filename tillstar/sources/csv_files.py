@@ -6,11 +6,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_text import data_records, header_names, header_record, standard_names
+from tillstar.functions.csv_text import (
+    can_close_quotes,
+    data_records,
+    ends_in_quotes,
+    header_names,
+    header_record,
+    standard_names,
+)
 from tillstar.operators.joins import lookup, lookup_group
+from tillstar.operators.running import SortedRanges, position
 from tillstar.sources.folder import escape_glob
 from tillstar.sources.scratch import materialize
 
+_BLOCK = ("_source_file", "block")
+
 
 class CsvFiles(NamedTuple):
     """Both frames name the file and describe its header.
@@ -36,21 +46,19 @@ def split_contents(files: DataFrame) -> CsvFiles:
 def split_large_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     """Split files too large for one task, which is how Spark's multi-line mode would read them.
 
-    They are read as lines, block by block. A line break lies inside a quoted value exactly if an
-    odd number of quotes comes before it, so quotes have to be balanced in these files.
+    They are read as lines, block by block, and give the same records as ``split_contents``.
     """
-    texts = materialize(_rejoin_records(_numbered_lines(spark, paths)))
-    records = texts.withColumn("record", F.regexp_replace("text", r"\r\z", ""))
+    lines = _place_in_file(materialize(_lines_by_block(spark, paths)))
+    records = _rejoin_records(lines)
     filled_line = F.when(F.col("record") != "", F.col("line"))
-    # Two checksums that can be merged in any order, as the line number is part of each hash.
-    # Reading lines drops a byte order mark, so files that differ only in that count as copies.
-    checksums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "line", "text"))) for seed in (1, 2))
+    # Reading lines hides a byte order mark and a final line break; the file's size shows both.
+    checksums = (F.hex(F.bit_xor(name)) for name in ("checksum_1", "checksum_2"))
     headers = materialize(
         records.groupBy("_source_file")
         .agg(
             F.min(filled_line).alias("header_line"),
             F.min_by("record", filled_line).alias("header"),
-            F.concat_ws("-", F.count("*"), *checksums).alias("digest"),
+            F.concat_ws("-", F.max("file_size"), *checksums).alias("digest"),
         )
         .transform(_describe_header)
     )
@@ -71,47 +79,97 @@ def _describe_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line's number, whether its quotes are ``odd``, and on how many lines before they are."""
+def _lines_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line, numbered within its block, with what the block does up to there to the state.
+
+    The state is 1 inside a quoted value and 0 outside. A line keeps it, flips it, or settles it
+    whatever it was. So after a line it is ``(base + flips) % 2``, where ``base`` follows from the
+    last settling line, and is null if the block has had none and the state at its start counts.
+    """
     # The metadata column holds a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    text = F.col("value")
     lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
         path.alias("_source_file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("odd"),
+        text.alias("text"),
+        ends_in_quotes(text, begins_in_quotes=False).cast("int").alias("from_0"),
+        ends_in_quotes(text, begins_in_quotes=True).cast("int").alias("from_1"),
     )
-    in_file = Window.partitionBy("_source_file").orderBy("block")
+    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    settled = F.expr("CASE WHEN from_0 = from_1 THEN from_0 + flips END")
+    return lines.withColumn("flips", F.count_if(F.expr("from_0 > from_1")).over(so_far)).select(
+        *_BLOCK,
+        "file_size",
+        "text",
+        F.octet_length("text").alias("bytes"),
+        can_close_quotes(F.col("text")).alias("can_close"),
+        F.row_number().over(so_far).alias("nth"),
+        "flips",
+        F.last(settled, ignorenulls=True).over(so_far).alias("base"),
+    )
+
+
+def _place_in_file(lines: DataFrame) -> DataFrame:
+    """Each line's number in its file, and whether its line break is part of a quoted value."""
+    in_file = Window.partitionBy("_source_file")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = materialize(
-        lines.groupBy("_source_file", "block")
-        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("bytes").alias("bytes"),
+            F.max("flips").alias("flips"),
+            F.max_by("base", "nth").alias("base"),
+            F.max(F.when(F.col("can_close"), F.col("nth"))).alias("last_closing"),
+        )
+        .withColumns({f"earlier_{n}": F.zeroifnull(F.sum(n).over(earlier)) for n in ("lines", "flips")})
+        .withColumn("base", F.last(F.expr("base + earlier_flips"), ignorenulls=True).over(earlier))
         .select(
-            "_source_file",
-            "block",
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("earlier_lines"),
-            (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier_odd"),
+            *_BLOCK,
+            "earlier_lines",
+            F.expr("zeroifnull(base) + earlier_flips AS start"),
+            F.max(F.expr("earlier_lines + last_closing")).over(in_file).alias("last_closing"),
+            F.sum("lines").over(in_file).alias("last_line"),
+            F.sum(F.expr("bytes + lines")).over(in_file).alias("bytes_with_breaks"),
         )
     )
-    in_block = Window.partitionBy("_source_file", "block").orderBy("position")
-    return lookup_group(lines, blocks, ["_source_file", "block"]).select(
-        "_source_file",
-        "text",
-        "odd",
-        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line"),
-        (F.col("earlier_odd") + F.sum("odd").over(in_block) - F.col("odd")).alias("odd_before"),
+    return (
+        lookup_group(lines, blocks, _BLOCK)
+        .withColumn("line", F.expr("earlier_lines + nth"))
+        .select(
+            *_BLOCK,
+            "file_size",
+            "text",
+            "line",
+            # A quote that nothing after it could close is an ordinary character.
+            F.expr("(coalesce(base, start) + flips) % 2 = 1 AND line < last_closing AS goes_on"),
+            # The file is one byte shorter than its lines, apart from three of a byte order mark.
+            F.expr("line = last_line AND file_size - bytes_with_breaks IN (-1, 2) AS lacks_break"),
+        )
     )
 
 
 def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """The ``text`` and first ``line`` of each record. Only records of several lines are grouped."""
-    is_whole = F.expr("odd_before % 2 = 0 AND odd = 0")
+    """Each ``record`` with its last ``line``. Only the lines of one record are ever gathered."""
+    # Two checksums that can be merged in any order, as the line number is part of each hash.
+    checksums = (F.xxhash64(F.lit(n), "line", "text").alias(f"checksum_{n}") for n in (1, 2))
+    record = F.when(F.col("lacks_break"), F.col("text")).otherwise(F.regexp_replace("text", r"\r\z", ""))
+
+    # Consecutive lines that go on have the same difference between their number and their rank.
+    unfinished = lines.where("goes_on").select("_source_file", "line", "text")
     in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("_source_file", F.expr("odd_before DIV 2 AS nth"))
-        .agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
-        .drop("nth")
+    beginnings = materialize(
+        SortedRanges(unfinished, ["_source_file", "line"])
+        .running(rank=position(["_source_file"]))
+        .groupBy("_source_file", F.expr("line - rank AS run"))
+        .agg((F.max("line") + 1).alias("line"), F.array_join(in_order["text"], "\n").alias("before"))
+        .drop("run")
+    )
+    return (
+        lookup_group(lines.where("NOT goes_on"), beginnings, ["_source_file", "line"], "left")
+        .withColumn("text", F.concat_ws("\n", "before", "text"))
+        .select("_source_file", "file_size", "line", record.alias("record"), *checksums)
     )
-    return lines.where(is_whole).select(*rejoined.columns).unionByName(rejoined)

@@ -4,7 +4,7 @@ import re
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -46,18 +46,37 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match a pattern, relative to this folder."""
+    def _matches(self, pattern: str):
+        """The matching paths as a sequence inside the JVM, or None if there are none."""
         wanted = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
         matches = self._file_system.globStatus(wanted)
         if not matches:
-            return []
-        # One joined string crosses from the JVM in a single call, however many paths there are.
+            return None
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return self._java("scala.Predef").genericWrapArray(paths)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths that match a pattern, relative to this folder."""
+        if (paths := self._matches(pattern)) is None:
+            return []
         depth = pattern.count("/") + 1
+        # One joined string crosses from the JVM in a single call.
+        joined = paths.mkString("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
+    def list_into(self, pattern: str, file: "Folder") -> DataFrame:
+        """The full ``path`` of each match, by way of a new file, for more than Python should hold."""
+        listing = self._java("scala.collection.mutable.StringBuilder")()
+        if (paths := self._matches(pattern)) is not None:
+            paths.addString(listing, "\0")
+        stream = file._file_system.create(file._location, False)
+        writer = self._java("java.io.OutputStreamWriter")(stream, "UTF-8")
+        try:
+            self._java("org.apache.commons.io.IOUtils").write(listing, writer)
+        finally:
+            writer.close()
+        return self.spark.read.text(escape_glob(file.path), lineSep="\0").toDF("path")
+
     def rename(self, source: str, target: str) -> None:
         """Move an entry to a new place within this folder."""
         if not self._file_system.rename((self / source)._location, (self / target)._location):

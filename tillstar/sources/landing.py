@@ -5,9 +5,9 @@ is a subfolder ``file_name=<encoded name>``, whose one file counts under that na
 itself can deliver a file, and how a name is kept that Hadoop would hide or refuse.
 """
 
+from collections.abc import Collection
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +20,8 @@ from tillstar.sources.scratch import scratch_folder
 # Files up to this size are read in one piece, larger ones by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark applies a condition on file metadata to its list of files, before it makes any task.
+_FILE_ID = "xxhash64(_metadata.file_path)"
 _PLAIN_NAME = r"\A\p{Alnum}[\w ().,+-]*(?<!\._COPYING_)\z"
 
 
@@ -78,26 +80,30 @@ class LandingFolder:
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file, also of the empty ones that Spark's scans pass over."""
-        paths = pa.array([f"/{name}" for name in self.folder.glob("[^._]*")], pa.string())
-        present = self.spark.createDataFrame(pa.table({"path": paths}))
+        present = self.folder.list_into("[^._]*", scratch_folder(self.spark))
         return present.where(~present.path.endswith("._COPYING_")).select(_file_name("path"))
 
     def listing(self) -> DataFrame:
-        """All names with ``modified_at``, which is null for empty files. No file is opened."""
+        """All names with ``modified_at`` and a ``file_id``, both null for empty files.
+
+        No file is opened.
+        """
         # In the other order, a file that arrives between the two would pass for an empty one.
         names = self.names()
         times = self._scan(self._reading.read).select(
-            _file_name("path"), F.col("modificationTime").alias("modified_at")
+            _file_name("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.expr(_FILE_ID).alias("file_id"),
         )
         return names.join(times, "file_name", "left")
 
-    def read(self, modified_from_micros: int | None = None) -> CsvFiles:
-        """The non-empty files. Those modified before the given instant are not even opened."""
+    def read(self, file_ids: Collection[int] | None = None) -> CsvFiles:
+        """The non-empty files: all, or those with some ids. Others are not even opened."""
         files = self._scan(self._reading.read)
         total_bytes = estimated_bytes(files)
-        if modified_from_micros is not None:
-            since = F.timestamp_micros(F.lit(modified_from_micros))
-            files = files.where(files.modificationTime >= since)
+        if file_ids is not None:
+            listed = ", ".join(f"{file_id:d}L" for file_id in file_ids)
+            files = files.where(f"{_FILE_ID} IN ({listed})" if listed else "false")
         if total_bytes <= self.whole_file_bytes:
             return split_contents(self._whole(files))
         return self._split(self._whole(files), self._large(files))

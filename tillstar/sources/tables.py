@@ -30,6 +30,17 @@ class SchemaChangeError(ValueError):
     """A write would change the column names or types of a table."""
 
 
+def require_same_columns(table: str, stored: dict[str, str], new: dict[str, str]) -> None:
+    """Raise, naming every difference, unless both have the same names and types in any order."""
+    differences = ", ".join(
+        f"{name} ({stored.get(name, 'absent')} -> {new.get(name, 'absent')})"
+        for name in stored | new
+        if stored.get(name) != new.get(name)
+    )
+    if differences:
+        raise SchemaChangeError(f"refusing to change {table}: {differences}")
+
+
 def batch_part(batch: int) -> str:
     """The part that holds an appended batch."""
     return f"batch-{batch}"
@@ -59,6 +70,10 @@ class Table:
         """The subfolder that now holds each part."""
         return self._published.latest().get("parts", {})
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether an appended batch of this number is published."""
+        return batch_part(batch) in self.parts()
+
     def is_split(self) -> bool:
         """Whether all rows were written with ``split_by``, so that parts can be replaced."""
         return all("/part=" in subfolder for subfolder in self.parts().values())
@@ -76,6 +91,10 @@ class Table:
         reader = self.spark.read.schema(ddl(current["columns"]))
         return reader.parquet(*paths, recursiveFileLookup=True)
 
+    def check(self, rows: DataFrame) -> None:
+        """Raise if writing these rows would change the table's schema."""
+        self._checked_columns(rows)
+
     def overwrite(
         self, rows: DataFrame, split_by: Column | None = None, allow_schema_change: bool = False
     ) -> "Table":
@@ -114,13 +133,7 @@ class Table:
     def _checked_columns(self, rows: DataFrame) -> dict[str, str]:
         new = dict(rows.dtypes)
         stored = self._published.latest().get("columns", new)
-        differences = ", ".join(
-            f"{name} ({stored.get(name, 'absent')} -> {new.get(name, 'absent')})"
-            for name in stored | new
-            if stored.get(name) != new.get(name)
-        )
-        if differences:
-            raise SchemaChangeError(f"refusing to change {self.folder.path}: {differences}")
+        require_same_columns(self.folder.path, stored, new)
         return stored
 
     def _new_subfolder(self) -> str:
