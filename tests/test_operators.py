@@ -15,7 +15,7 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.gaps import missing_ranges
 from tillstar.operators.joins import lookup, lookup_group, lookup_totals
 from tillstar.operators.pairs import frequent_pairs
-from tillstar.operators.quantiles import exact_quantiles
+from tillstar.operators.quantiles import bracketed_quantiles, exact_quantiles
 from tillstar.operators.running import SortedRanges, max_before, position, running_sum
 from tillstar.session import broadcast_limit, temporary_settings
 
@@ -155,3 +155,10 @@ def test_time_slices_keep_loads_whole_and_in_order(spark):
     rows = frame(spark, [(loaded(day), day) for day in (0, 0, 1, 8, 9)], at="timestamp", day="int")
     slices = [sorted(rows_of(part.select("day"))) for part in time_slices(rows, "at", 3)]
     assert slices == [[(0,), (0,), (1,)], [], [(8,), (9,)]]
+
+
+def test_bracketing_changes_no_quantile(spark):
+    skewed = "IF(id % 3 = 0, 7, exp(hash(id) / 1e8))"
+    values = spark.range(150_000).selectExpr("nullif(floor(log10(id + 1)), 2) AS key", f"{skewed} AS value")
+    arguments = (values, ["key"], "value", {f"p{percent}": percent for percent in (1, 25, 60, 75, 100)})
+    assert_same_rows(bracketed_quantiles(*arguments), exact_quantiles(*arguments))

@@ -16,7 +16,7 @@ from tillstar.functions.money import (
 )
 from tillstar.functions.parsing import is_finite, read_number
 from tillstar.operators.joins import lookup_group
-from tillstar.operators.quantiles import exact_quantiles
+from tillstar.operators.quantiles import bracketed_quantiles
 from tillstar.operators.ranking import top_per_group
 from tillstar.plans.cleaning import raw_lines
 from tillstar.plans.dimensions import one_row_per_key, totals_by_product, with_product
@@ -75,16 +75,13 @@ def worst_products(fact: DataFrame, products: DataFrame, count: int = 5) -> Data
 
 def margin_outliers(fact: DataFrame, products: DataFrame, spreads: float = 3) -> DataFrame:
     """Lines whose margin is over ``spreads`` interquartile ranges outside their sub-category's."""
-    lines = with_product(fact.where(has_margin()), products, *SUB_CATEGORY).select(
-        "row_id",
-        "order_id",
-        *SUB_CATEGORY,
-        "sales_amount",
-        "profit_amount",
-        margin_pct().alias("margin_pct"),
-    )
+    lines = materialize(
+        with_product(fact.where(has_margin()), products, *SUB_CATEGORY).select(
+            "row_id", "order_id", *SUB_CATEGORY, "sales_amount", "profit_amount"
+        )
+    ).withColumn("margin_pct", margin_pct())
     percents = {"lower_quartile": 25, "upper_quartile": 75}
-    quartiles = exact_quantiles(lines, SUB_CATEGORY, "margin_pct", percents).drop("row_count")
+    quartiles = bracketed_quantiles(lines, SUB_CATEGORY, "margin_pct", percents).drop("row_count")
     margin, lower, upper = map(F.col, ("margin_pct", *percents))
     reach = spreads * (upper - lower)
     return lookup_group(lines, materialize(quartiles), SUB_CATEGORY).where(

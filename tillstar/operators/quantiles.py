@@ -9,6 +9,34 @@ from tillstar.operators.joins import lookup_group
 from tillstar.operators.running import SortedRanges, running_sum
 from tillstar.sources.scratch import materialize
 
+# The sketch errs by a thousandth of a group's rows at most; brackets reach five times as far.
+_SKETCH_ACCURACY = 1000
+_BRACKET = 5 / _SKETCH_ACCURACY
+
+
+def bracketed_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """``exact_quantiles`` for values that are nearly all different. It reads the rows twice.
+
+    A sketch brackets each quantile. Every value outside the brackets is then moved to a bracket's
+    edge, which changes no order and no quantile, but lets tasks count such rows instead of
+    shuffling them. About 1% of the rows per quantile remain distinct.
+    """
+    shares = sorted(percent / 100 for percent in percents.values())
+    edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-_BRACKET, _BRACKET)]
+    sketch = F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("_edges")
+    bracketed = lookup_group(rows, materialize(rows.groupBy(*group).agg(sketch)), group)
+
+    number, edge = F.col(value), F.col("_edges")
+    reached = (
+        F.when(number >= edge[low], F.least(number, edge[low + 1]))
+        for low in range(0, len(edges), 2)
+    )
+    moved = bracketed.select(*group, F.greatest(edge[0], *reached).alias(value))
+    counts = materialize(moved.groupBy(*group, value).agg(F.count("*").alias("_weight")))
+    return exact_quantiles(counts, group, value, percents, weight="_weight")
+
 
 def exact_quantiles(
     rows: DataFrame,
