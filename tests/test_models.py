@@ -13,6 +13,7 @@ from tests.made_up import fact_line, fact_of, star_of
 from tillstar.analytics.duckdb_sql import CUSTOMER_MEASURES, DESCRIBED
 from tillstar.functions.duckdb_sql import total
 from tillstar.models import delivery, forecast, losses, recommendations, segments
+from tillstar.plans.duckdb_sql import MERGED_FACT, ONE_PRODUCT
 from tillstar.sources.inputs import read_star, read_table
 
 
@@ -131,6 +132,25 @@ def test_forecast_beats_the_mean_month(spark, large_sample_dir):
     assert (result.forecast_sales - result.actual_sales).abs().sum() <= 0.8 * of_mean
 
 
+def test_forecast_of_coming_months_beats_the_mean_month(spark, large_sample_dir):
+    dated = f"""LEFT JOIN {ONE_PRODUCT} USING (product_key)
+        WHERE order_date IS NOT NULL AND isfinite(sales_amount)"""
+    group = "product_category, product_sub_category"
+    months = "(SELECT date_diff('month', min(order_date), max(order_date)) + 1 FROM fact_orders)"
+    means, actual = (
+        {tuple(key): sales for *key, sales in query(large_sample_dir, f"{sql} {dated} GROUP BY ALL")}
+        for sql in (
+            f"SELECT {group}, sum(sales_amount / {months}) FROM fact_orders",
+            f"SELECT {group}, date_trunc('month', order_date)::DATE, sum(sales_amount)"
+            f" FROM ({MERGED_FACT})",
+        )
+    )
+    rows = rows_of(forecast.sales_forecast_coming_months(spark, large_sample_dir))
+    assert len(rows) == 3 * len(means)
+    of_mean = sum(abs(means[row[:2]] - actual.get(row[:3], 0)) for row in rows)
+    assert sum(abs(row[3] - actual.get(row[:3], 0)) for row in rows) <= 0.7 * of_mean
+
+
 def test_forecast_covers_every_earlier_sub_category(spark, odd_dir):
     result = forecast.monthly_sales_forecast(spark, odd_dir)
     expected = [row[:4] for row in query(odd_dir, HELD_OUT_SALES)]
@@ -167,10 +187,17 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, odd_dir):
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     rules = {pair: count / (orders[pair[0]] + 10) for pair, count in shared.items() if count >= 3}
 
+    aged = """SELECT {}, 0.5 ^ ((max(max(order_date)) OVER () - coalesce(max(order_date),
+            min(min(order_date)) OVER ())) / 180) * (order_id IS NOT NULL)::INT
+        FROM fact_orders WHERE product_key IS NOT NULL GROUP BY 1, order_id"""
+    recent, all_orders = Counter(), sum(weight for _, weight in query(odd_dir, aged.format("order_id")))
+    for product, weight in query(odd_dir, aged.format("product_key")):
+        recent[product] += weight / all_orders
+
     def score(has, product):
         confidences = (rules.get((own, product), 0) for own in has)
         evidence = sum(confidence for confidence in confidences if confidence >= 0.1)
-        return orders[product] / len(baskets) + evidence / max(len(has), 1)
+        return recent[product] + 0.1 * evidence / max(len(has), 1)
 
     catalogue, expected = set().union(*owned.values()), []
     for customer, has in owned.items():
@@ -183,22 +210,35 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, odd_dir):
         assert value == pytest.approx(score(owned[customer], product))
 
 
-def test_recommendations_find_more_hidden_purchases_than_popularity(spark, large_sample_dir):
-    fact = read_table(spark, large_sample_dir, "fact_orders").where("product_key IS NOT NULL")
-    is_hidden = F.pmod(F.hash("customer_key", "product_key"), 5) == 0
+def hits_beside_popularity(spark, data_dir, is_hidden, scoring):
+    """How many hidden purchases the recommendations find, and how many plain popularity does."""
+    fact = read_table(spark, data_dir, "fact_orders").where("product_key IS NOT NULL")
     known, hidden, offered = (
         set(rows_of(rows.select("customer_key", "product_key")))
         for rows in (
             fact.where(~is_hidden),
             fact.where(is_hidden),
-            recommendations.recommend(fact.where(~is_hidden)),
+            recommendations.recommend(fact.where(~is_hidden), scoring=scoring),
         )
     )
     popular = [product for product, _ in Counter(product for _, product in known).most_common(99)]
     by_popularity = set()
     for customer in {customer for customer, _ in known}:
         by_popularity.update([(customer, p) for p in popular if (customer, p) not in known][:5])
-    assert len(offered & hidden) > 1.1 * len(by_popularity & hidden)
+    return len(offered & hidden), len(by_popularity & hidden)
+
+
+def test_rules_find_more_hidden_purchases_than_popularity(spark, large_sample_dir):
+    is_hidden = F.pmod(F.hash("customer_key", "product_key"), 5) == 0
+    scoring = recommendations.Scoring(half_life_days=float("inf"), rule_weight=1)
+    found, by_popularity = hits_beside_popularity(spark, large_sample_dir, is_hidden, scoring)
+    assert found > 1.1 * by_popularity
+
+
+def test_recommendations_find_no_fewer_later_purchases_than_popularity(spark, large_sample_dir):
+    is_later, scoring = F.col("order_date") >= date(2019, 5, 1), recommendations.Scoring()
+    found, by_popularity = hits_beside_popularity(spark, large_sample_dir, is_later, scoring)
+    assert found >= by_popularity
 
 
 def test_a_customer_without_known_products_is_offered_the_popular_ones(spark):

@@ -106,3 +106,8 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = sales_forecast(*read_tables(spark, data_dir, "fact_orders", "dim_products"))
     log.info("error on the held-out months, as a share of sales: %s", relative_error(forecast))
     return forecast
+
+
+def sales_forecast_coming_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast per sub-category the three months after the latest order."""
+    return coming_months(*read_tables(spark, data_dir, "fact_orders", "dim_products"))

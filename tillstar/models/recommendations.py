@@ -1,11 +1,13 @@
-"""Products to offer each customer next, from association rules and overall popularity."""
+"""Products to offer each customer next, from recent popularity and association rules."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics.baskets import product_pairs
+from tillstar.functions.aggregates import sum_if
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.running import SortedRanges, position
@@ -18,9 +20,23 @@ from tillstar.sources.scratch import materialize
 _PRIOR_ORDERS = 10
 
 
-def association_rules(
-    fact: DataFrame, min_orders: int = 3, min_confidence: float = 0.1
-) -> DataFrame:
+@dataclass(frozen=True)
+class Scoring:
+    """How popularity and rules make a score. The defaults aim at the orders of coming months.
+
+    An order counts half as much for every ``half_life_days`` of its age. A rule needs a pair of
+    products in ``min_orders`` orders and a confidence of ``min_confidence``; 1 and 0 admit all
+    rules. Rules tell what goes into the same order, so for completing an order that is being
+    placed, give them a ``rule_weight`` of 1.
+    """
+
+    half_life_days: float = 180
+    rule_weight: float = 0.1
+    min_orders: int = 3
+    min_confidence: float = 0.1
+
+
+def association_rules(fact: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """With what ``confidence`` an order of a ``product_key`` also holds a ``companion``."""
     both_ways = (
         F.struct(
@@ -34,20 +50,20 @@ def association_rules(
     return rules.where(rules.confidence >= min_confidence)
 
 
-def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
+def recommend(fact: DataFrame, count: int = 5, scoring: Scoring = Scoring()) -> DataFrame:
     """Each customer's best-scoring products among those not bought yet, by ``rank``.
 
-    A product's ``score`` is the share of all orders that hold it, plus the mean confidence with
-    which the customer's own products lead to it. The result is exact over the whole catalogue
-    without scoring all of it: a product that no rule leads to can only be chosen if it is among
-    the ``count`` most popular that the customer lacks.
+    A product's ``score`` is the share of recent orders that hold it, plus the weighted mean
+    confidence with which the customer's own products lead to it. The result is exact over the whole
+    catalogue without scoring all of it: a product that no rule leads to can only be chosen if it is
+    among the ``count`` most popular that the customer lacks.
     """
     bought = fact.where("product_key IS NOT NULL")
     histories, rules, catalogue = run_together(
         fact.sparkSession,
         lambda: materialize(fact.select("customer_key", "product_key").distinct()),
-        lambda: materialize(association_rules(bought)),
-        lambda: materialize(_by_popularity(bought)),
+        lambda: materialize(association_rules(bought, scoring.min_orders, scoring.min_confidence)),
+        lambda: materialize(_by_popularity(bought, scoring.half_life_days)),
     )
     # Scoring runs on numbers instead of long keys: a product's place, and one per customer.
     places = catalogue.select("product_key", "place")
@@ -69,7 +85,7 @@ def recommend(fact: DataFrame, count: int = 5) -> DataFrame:
     popular = _around_first_lacking(owners, purchases, count)
     candidates = _not_owned(popular, purchases, leads)
     scored = lookup(candidates, catalogue, "place", "inner", keys_from=popular)
-    scored = scored.withColumn("score", F.col("popularity") + F.col("evidence"))
+    scored = scored.withColumn("score", scored.popularity + scoring.rule_weight * scored.evidence)
     best = top_per_group(scored, ["customer"], count, F.desc("score"), "place")
     return best.join(owners, "customer").select("customer_key", "rank", "product_key", "score")
 
@@ -99,11 +115,23 @@ def _not_owned(popular: DataFrame, purchases: DataFrame, leads: DataFrame) -> Da
     )
 
 
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Every product's share of the orders, and its ``place`` from the most popular."""
-    orders = F.count_distinct("order_id")
-    counts = bought.groupBy("product_key").agg(orders.alias("orders"))
-    all_orders = bought.select(F.greatest(orders, F.lit(1))).scalar()
+def _by_popularity(bought: DataFrame, half_life_days: float) -> DataFrame:
+    """Every product's share of the orders by weight of age, and its ``place`` from the greatest.
+
+    An order without a date counts as one of the oldest.
+    """
+    day = F.unix_date("order_date")
+    first, last = bought.select(F.min(day), F.max(day)).first()
+    age = (last or 0) - F.coalesce(F.max(day), F.lit(first or 0))
+    weight = F.pow(0.5, age / half_life_days).alias("weight")
+    ordered = bought.where("order_id IS NOT NULL")
+    counts = (
+        bought.groupBy("product_key", "order_id")
+        .agg(weight)
+        .groupBy("product_key")
+        .agg(sum_if(F.isnotnull("order_id"), "weight").alias("orders"))
+    )
+    all_orders = ordered.groupBy("order_id").agg(weight).select(F.sum("weight")).first()[0] or 1
     return (
         SortedRanges(counts, ["orders", "product_key"], descending={"orders"})
         .running(place=position())
