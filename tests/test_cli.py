@@ -4,16 +4,17 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from tests.made_up import HEADER, csv_text, fields_of, land, order_file, raw_line
+from tests.made_up import HEADER, bronze_of, csv_text, fields_of, land, order_file, raw_line
 from tillstar.cli import main
 from tillstar.plans.bronze import bronze_table
 from tillstar.plans.gold import build_gold
 from tillstar.plans.silver import build_star
 from tillstar.reports import REPORTS, run_report
-from tillstar.sources.inputs import read_table
+from tillstar.sources.inputs import Star, read_table
 
 
 @pytest.fixture
@@ -62,6 +63,35 @@ def test_watched_files_feed_a_stream(run, warehouse, landing):
     assert "2023-01-02" in run("show", "gold", "agg_weekly_sales")
 
 
+def test_streams_count_no_rows_of_stopped_loads(run, warehouse, landing, failing_write, monkeypatch):
+    land(landing, orders=order_file(raw_line(), raw_line(row_id="2")))
+    for table in ("raw_orders", "file_ledger"):
+        failing_write(table)
+        with pytest.raises(OSError):
+            run("append", landing.folder.path)
+
+    def load_once_more(seconds):
+        assert seconds == 90
+        if json.loads(run("append", land(landing, late=order_file(raw_line())).folder.path))["new_files"]:
+            return
+        raise InterruptedError
+
+    monkeypatch.setattr("tillstar.cli.time", SimpleNamespace(sleep=load_once_more))
+    with pytest.raises(InterruptedError):
+        run("stream", "weekly-sales", bronze_table(warehouse).folder.path, "--every", "90 seconds")
+    assert warehouse.table("gold", "agg_weekly_sales").read().first().line_count == 3
+
+
+def test_layers_start_from_catalog_tables(spark, run):
+    bronze_of(spark, raw_line(), raw_line(sales="$1,200.50")).createOrReplaceTempView("given")
+    assert json.loads(run("--name", "viewed", "silver", "--bronze", "given"))["fact_rows"] == 2
+    assert json.loads(run("--name", "viewed", "repair", "--bronze", "given"))["repaired_lines"] == 1
+    star = (f"silver_viewed.{name}" for name in Star._fields)
+    assert json.loads(run("gold", "--star", *star))["kpis"]["total_revenue"] == 1300.5
+    run("--name", "managed", "catalog", "--bronze", "given", "--format", "orc")
+    assert spark.table("gold_managed.fact_sales").count() == 2
+
+
 def test_expected_failures_give_a_message_and_a_status(warehouse, capsys):
     assert main(["--root", warehouse.root.path, "refresh"]) == 1
     assert "no table has been written" in capsys.readouterr().err

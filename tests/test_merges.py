@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import NAN, bronze_of, fact_line, fact_of, loaded, raw_line, star_of
 from tillstar.plans.fact_merge import LAST_MERGE, UNIDENTIFIED, merge_fact, store_by_month
+from tillstar.plans.gold import GOLD_TABLES, build_gold
 from tillstar.plans.product_totals import ProductTotals
 from tillstar.plans.refresh import import_star, refresh
 from tillstar.quality.star import DataQualityError, require_unique_key
@@ -54,6 +55,15 @@ def test_stopped_merge_leaves_the_old_table(spark, warehouse, fact, failing_writ
     assert_same_rows(lines_in(fact), MERGED)
 
 
+def test_the_report_survives_a_stop_after_the_fact_changed(spark, warehouse, fact, failing_write):
+    failing_write("fact_orders", after=True)
+    with pytest.raises(OSError):
+        merge_fact(warehouse, bronze_of(spark, *UPDATES))
+    merge_fact(warehouse, bronze_of(spark, *UPDATES, raw_line(row_id="2")))
+    actions = dict(rows_of(warehouse.table("silver", LAST_MERGE).read()))
+    assert actions == {"1": "deleted", "2": "updated", "3": "updated", "9": "inserted"}
+
+
 def test_first_merge_lays_a_whole_table_out_by_month(spark, warehouse):
     fact = warehouse.table("silver", "fact_orders").overwrite(fact_of(spark, *STORED))
     merge_fact(warehouse, bronze_of(spark, *UPDATES))
@@ -69,7 +79,7 @@ def undisturbed(spark, tmp_path_factory):
     return warehouse.tables()
 
 
-@pytest.mark.parametrize("stops_at", ["dim_date", "fact_sales"])
+@pytest.mark.parametrize("stops_at", ["dim_date", "fact_sales", "dim_product"])
 def test_restarted_refresh_gives_the_same_tables(
     spark, warehouse, undisturbed, failing_write, stops_at
 ):
@@ -81,8 +91,37 @@ def test_restarted_refresh_gives_the_same_tables(
 
     tables = warehouse.tables()
     assert tables.keys() == undisturbed.keys()
-    for name in tables.keys() - {f"silver.{LAST_MERGE}"}:
-        assert_same_rows(tables[name].read(), undisturbed[name].read())
+    for name, table in tables.items():
+        # The monthly totals name the folders that they were summed from, which are random.
+        assert_same_rows(table.read().drop("folder"), undisturbed[name].read().drop("folder"))
+
+
+def test_refresh_rewrites_only_the_months_that_a_load_affects(spark, warehouse, tmp_path):
+    def line(month, night, **changes):
+        own = {"row_id": str(month), "customer_name": f"N{month}", "product_id": f"P{month}"}
+        days = dict.fromkeys(["order_date", "ship_date"], f"{month}/3/2023")
+        return raw_line(_ingest_timestamp=loaded(night), **days, **own | changes)
+
+    lines = [line(month, 1) for month in (1, 2, 3, 4, 5)]
+    refresh(warehouse, bronze_of(spark, *lines))
+    sales = warehouse.table("gold", "fact_sales")
+    nights = {
+        ("2023-02",): [line(2, 2, sales="7")],
+        ("2023-01", "2023-03", "2023-04", "2023-06"): [
+            line(6, 3, customer_name="N1", region="West", product_id="P3", product_name="New"),
+            line(4, 3, quantity="0"),
+        ],
+    }
+    for months, load in nights.items():
+        before = sales.parts()
+        lines += load
+        assert refresh(warehouse, bronze_of(spark, *lines))["rewritten_months"] == list(months)
+        assert {month for month, _ in before.items() ^ sales.parts().items()} == set(months)
+
+    built = Warehouse(spark, str(tmp_path / "built"))
+    build_gold(built, warehouse.star())
+    for name in GOLD_TABLES:
+        assert_same_rows(warehouse.table("gold", name).read(), built.table("gold", name).read())
 
 
 def test_refresh_starts_from_nothing_and_applies_each_load_once(spark, warehouse):

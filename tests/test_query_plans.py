@@ -67,6 +67,18 @@ def test_large_dimensions_join_on_salted_keys(star, plan_of, as_if_large):
         assert re.search(rf"hashpartitioning\({key}#\d+, _salt", plan)
 
 
+def test_shipments_are_counted_before_they_meet_a_large_customer_table(star, plan_of, as_if_large):
+    plan = plan_of(marts.shipping_performance(marts.shipments_of_star(star)))
+    assert re.search(r"Keys \[3\]: \[shipping_mode#\d+, delivery_days#\d+, customer_key#\d+\]", plan)
+    assert not re.search(r"hashpartitioning\(customer_key#\d+, _salt", plan)
+
+
+def test_the_preview_reads_only_its_own_dimension_rows(star, plan_of, as_if_large):
+    plan = plan_of(marts.preview(star))
+    for key in ("customer_key", "product_key"):
+        assert re.search(rf"PushedFilters: .*(In|EqualTo)\({key},", plan)
+
+
 def test_top_customers_push_the_year_down_and_limit_before_ranking(star, plan_of):
     plan = plan_of(marts.top_customers(marts.fact_sales(marts.narrowed_to_year(star, 2019)), 2019))
     assert "GreaterThanOrEqual(order_date_key,2019" in plan

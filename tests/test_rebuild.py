@@ -1,16 +1,32 @@
 """The full rebuild from files to gold, and resuming it."""
 
+from datetime import date
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, dicts_of, query, rows_of
-from tests.made_up import land, order_file, raw_line
+from tests.made_up import bronze_of, customer, fact_line, land, order_file, raw_line, star_of
 from tillstar.plans import duckdb_sql
 from tillstar.plans.bronze import bronze_csv_ingest
-from tillstar.plans.gold import GOLD_TABLES, PROFITABILITY, SHIPPING, TOP_CUSTOMERS
-from tillstar.plans.rebuild import full_rebuild, full_rebuild_resume, rebuild, rebuilt_tables
+from tillstar.plans.cleaning import CleaningRules
+from tillstar.plans.gold import GOLD_TABLES, PROFITABILITY, SHIPPING, TOP_CUSTOMERS, build_gold
+from tillstar.plans.gold_refresh import refresh_gold
+from tillstar.plans.rebuild import (
+    STAGES,
+    UnfinishedRebuildError,
+    full_rebuild,
+    full_rebuild_resume,
+    rebuild,
+    rebuilt_tables,
+)
+from tillstar.plans.silver import build_star
 from tillstar.quality.star import DataQualityError
+from tillstar.sources.landing import LandingFolder
+from tillstar.sources.tables import SchemaChangeError
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.to_gold import start_landing_to_gold, stream_landing_to_gold
 
 ORDERS = order_file(
     raw_line(),
@@ -45,6 +61,11 @@ def test_full_rebuild_matches_sql(spark, folders):
     assert_matches_sql(full_rebuild(spark, data_dir), duckdb_sql.PROFITABILITY, star_dir)
 
 
+def test_files_streamed_to_gold_match_sql(spark, folders):
+    data_dir, star_dir = folders
+    assert_matches_sql(stream_landing_to_gold(spark, data_dir), duckdb_sql.FACT_SALES, star_dir)
+
+
 def test_resumed_rebuild_matches_sql(spark, folders):
     data_dir, star_dir = folders
     sizes = f"""
@@ -78,6 +99,7 @@ def test_files_become_the_known_gold_tables_every_time(warehouse, landing):
     for name, rows in first.items():
         assert warehouse.table("gold", name).writes() == 2
         assert_same_rows(gold(warehouse, name), rows)
+    assert refresh_gold(warehouse)["rewritten_months"] == []
 
 
 def test_failed_rebuild_resumes_without_reading_files(spark, warehouse, landing, failing_write):
@@ -100,3 +122,51 @@ def test_findings_can_keep_gold_from_being_built(warehouse, landing):
 
     repaired = land(landing, b=order_file())
     assert rebuild(warehouse, repaired, fail_on_findings=True, resume=False)["validation"]["passed"]
+
+
+def test_a_rebuild_is_not_resumed_with_other_arguments(spark, warehouse, landing, tmp_path):
+    rebuild(warehouse, land(landing, orders=ORDERS), stop_after="bronze")
+    with pytest.raises(UnfinishedRebuildError):
+        rebuild(warehouse, LandingFolder(spark, str(tmp_path / "elsewhere")))
+    with pytest.raises(UnfinishedRebuildError):
+        rebuild(warehouse, landing, cleaning=CleaningRules(drop_non_finite=True))
+
+
+def test_a_refused_schema_changes_no_table_of_the_layer(spark, warehouse):
+    for layer, name in (("silver", "dim_date"), ("gold", TOP_CUSTOMERS)):
+        warehouse.save(layer, name, spark.range(1))
+    with pytest.raises(SchemaChangeError):
+        build_star(warehouse, bronze_of(spark, raw_line()))
+    with pytest.raises(SchemaChangeError):
+        build_gold(warehouse, star_of(spark, [fact_line()]))
+    assert list(warehouse.tables()) == ["silver.dim_date", f"gold.{TOP_CUSTOMERS}"]
+
+
+def test_the_shipping_table_is_in_order_of_region_and_days(spark, warehouse):
+    routes = [("West", "Air", 1), ("East", "Air", 9), ("West", "Sea", 0), ("East", "Road", 2)]
+    lines = [
+        fact_line(customer_key=region, shipping_mode=mode, ship_date=date(2023, 1, 3 + days))
+        for region, mode, days in routes
+    ]
+    customers = [customer(customer_key=region, region=region) for region in ("East", "West")]
+    build_gold(warehouse, star_of(spark, lines, customers))
+    stored = [row[:3] for row in rows_of(gold(warehouse, SHIPPING))]
+    assert stored == sorted(routes, key=lambda route: route[::2])
+
+
+def test_a_stream_stopped_between_layers_ends_like_a_rebuild(
+    spark, warehouse, landing, tmp_path, failing_write
+):
+    start_landing_to_gold(warehouse, land(landing, first=ORDERS)).awaitTermination()
+    renamed = raw_line(product_name="Pad", order_date="12/30/2023", ship_date="1/2/2024")
+    land(landing, second=order_file(renamed), other="Other\n1\n")
+    for table in ("dim_products", "fact_sales"):
+        failing_write(table)
+        with pytest.raises(StreamingQueryException, match="the job was stopped"):
+            start_landing_to_gold(warehouse, landing).awaitTermination()
+    start_landing_to_gold(warehouse, landing).awaitTermination()
+
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    assert rebuild(rebuilt, landing)["row_counts"]["gold.fact_sales"] == 7
+    for table in (table for tables in STAGES.values() for table in tables):
+        assert_same_rows(*(w.table(*table).read().drop("_ingest_timestamp") for w in (warehouse, rebuilt)))

@@ -14,6 +14,7 @@ from tillstar.session import session_with, temporary_settings
 from tillstar.sources.inputs import read_star, watch_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import alerts, dashboard, duckdb_sql, facts
+from tillstar.streaming.load_log import LoadLog
 
 # Each job by its table, with the SQL for what that holds in the end.
 JOBS = {
@@ -54,12 +55,7 @@ def test_failures_around_a_write_lose_and_double_nothing(
     source = "raw_order_lines"
     if start is alerts.start_delay_alerts:
         start, source = partial(start, star=read_star(spark, awkward_dir)), "raw_order_updates"
-    # Only the return matching needs its rows in load order; the others get the newest first.
-    lines = sorted(
-        awkward_tables()[source],
-        key=lambda line: line["_ingest_timestamp"],
-        reverse=start is not alerts.start_return_matching,
-    )
+    lines = sorted(awkward_tables()[source], key=lambda line: line["_ingest_timestamp"])[::-1]
     third = len(lines) // 3
 
     feed(start, *lines[:third])
@@ -95,8 +91,23 @@ def test_returns_match_for_exactly_thirty_days(warehouse, feed):
     assert_same_rows(matches.select("return_row_id"), [["at once"], ["in time"]])
 
     feed(start, raw_line(order_id="O-2", _ingest_timestamp=loaded(99)))
-    progress = feed(start, raw_line(order_id="O-3", _ingest_timestamp=loaded(99))).lastProgress
-    assert progress["stateOperators"][0]["numRowsRemoved"] > 0
+    assert not LoadLog(warehouse, alerts.MATCHABLE_LINES).near(2, window // moment).inputFiles()
+
+
+def test_sales_and_returns_match_however_late_they_arrive(warehouse, feed, as_if_large):
+    start = alerts.start_return_matching
+    feed(start, raw_line(), raw_line(order_id="O-2", _ingest_timestamp=loaded(400)))
+    feed(start, raw_line(row_id="back", quantity="-1", _ingest_timestamp=loaded(12)))
+    feed(start, raw_line(row_id="late", _ingest_timestamp=loaded(11)))
+    matches = warehouse.table("gold", alerts.MATCHED_RETURNS).read()
+    assert_same_rows(matches.select("sale_row_id", "return_row_id"), [["1", "back"], ["late", "back"]])
+
+
+def test_upserts_keep_no_state_and_a_repeated_row_rewrites_nothing(warehouse, feed):
+    feed(facts.start_fact_upsert, raw_line())
+    progress = feed(facts.start_fact_upsert, raw_line(), raw_line(sales="099")).lastProgress
+    assert warehouse.table("silver", facts.LATEST_LINES).writes() == 1
+    assert not progress["stateOperators"]
 
 
 def test_a_new_year_replaces_the_top_customers(warehouse, feed):
@@ -105,6 +116,7 @@ def test_a_new_year_replaces_the_top_customers(warehouse, feed):
     assert rows_of(table.read().select("rank", "total_spend")) == [(1, 100), (2, 7)]
     feed(dashboard.start_top_customers, raw_line(order_date="1/1/2024", sales="1"))
     assert rows_of(table.read().select("rank", "order_year", "total_spend")) == [(1, 2024, 1)]
+    assert warehouse.table("gold", dashboard.YEAR_SPEND).read().count() == 1
 
 
 def test_a_running_stream_picks_up_rows_and_leaves_no_scratch_tables(spark, warehouse, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillstar.session import run_together, temporary_settings
+from tillstar.session import run_together, session_with, temporary_settings
 from tillstar.sources.scratch import materialize, shared_root, short_lived_scratch
 from tillstar.sources.tables import SchemaChangeError
 from tillstar.sources.warehouse import Warehouse
@@ -138,6 +138,24 @@ def test_a_cluster_gets_no_local_scratch_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_has_to_confirm_a_shared_mount(spark, tmp_path, monkeypatch):
+    bare, confirmed = (
+        session_with(spark, {"spark.checkpoint.dir": folder})
+        for folder in (str(tmp_path), tmp_path.as_uri())
+    )
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert shared_root(confirmed) == tmp_path.as_uri()
+    with pytest.raises(RuntimeError, match="begin it with file:"):
+        shared_root(bare)
+
+
+def test_a_trial_leaves_its_tables_readable_but_nothing_in_the_catalog(spark):
+    with Warehouse.on_trial(spark) as warehouse:
+        saved = warehouse.save("gold", "numbers", spark.range(2))
+        assert spark.catalog.tableExists(f"gold_{warehouse.name}.numbers")
+    assert ids(saved) == [0, 1] and not spark.catalog.databaseExists(f"gold_{warehouse.name}")
+
+
 def test_temporary_settings_are_undone_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1k"}
     before = {key: spark.conf.get(key) for key in settings}

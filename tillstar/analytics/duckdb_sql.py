@@ -238,6 +238,12 @@ ADDRESS_HISTORY = f"""
         lead(order_date) OVER in_turn AS valid_to, valid_to IS NULL AS is_current
     FROM moves WINDOW in_turn AS (PARTITION BY customer_id_raw ORDER BY order_date)"""
 
+LINES_AT_ADDRESS = f"""
+    SELECT row_id, order_id, l.customer_id_raw, order_date, sales_amount, l.city AS line_city,
+        l.postal_code AS line_postal_code, h.* EXCLUDE customer_id_raw
+    FROM {LINES} l LEFT JOIN ({ADDRESS_HISTORY}) h ON l.customer_id_raw = h.customer_id_raw
+        AND valid_from <= order_date AND order_date < coalesce(valid_to, 'infinity')"""
+
 IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE lines AS (FROM {LINES} WHERE customer_id_raw IS NOT NULL), sightings AS (
         SELECT DISTINCT customer_id_raw AS id, customer_key FROM lines

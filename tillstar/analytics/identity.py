@@ -7,7 +7,8 @@ from tillstar.functions.aggregates import varies
 from tillstar.functions.keys import CUSTOMER_IDENTITY, customer_key
 from tillstar.functions.money import money_sum
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, lookup_group
+from tillstar.operators.summaries import stack
 from tillstar.plans.cleaning import has_full_address, has_full_identity, kept_lines
 from tillstar.sources.inputs import read_table
 from tillstar.sources.scratch import materialize
@@ -40,6 +41,28 @@ def address_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def lines_at_address(bronze: DataFrame) -> DataFrame:
+    """Every kept line with the version of its account's address that was valid on its order day.
+
+    The version is found once per account and day, by carrying the latest one forward. Lines then
+    join on those two values, so an account with many versions multiplies nothing.
+    """
+    lines, history = kept_lines(bronze), address_history(bronze)
+    day, described = ["customer_id_raw", "order_date"], history.columns[1:]
+    starts = history.select(day[0], F.col("valid_from").alias(day[1]), F.struct(*described).alias("valid"))
+    so_far = Window.partitionBy("customer_id_raw").orderBy("order_date")
+    versions = materialize(
+        stack(lines.select(*day).distinct(), starts)
+        .groupBy(*day)
+        .agg(F.max("valid").alias("valid"))
+        .withColumn("valid", F.max("valid").over(so_far))
+        .where("valid IS NOT NULL")
+    )
+    own = (F.col(name).alias(f"line_{name}") for name in ("city", "postal_code"))
+    lines = lines.select("row_id", "order_id", *day, "sales_amount", *own)
+    return lookup_group(lines, versions, day, "left").select(*lines.columns, "valid.*")
+
+
 def identity_clusters(bronze: DataFrame) -> DataFrame:
     """Accounts grouped by chains of shared customer keys, with each group's size and spend.
 
@@ -82,6 +105,11 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).save("silver", "dim_customer_address_history", history)
 
 
+def lines_at_address_of_the_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line beside the address that its account had on the day of the order."""
+    return lines_at_address(read_table(spark, data_dir, "raw_order_lines"))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every account, which reunites customers split over ids and addresses."""
     return identity_clusters(read_table(spark, data_dir, "raw_order_lines"))

@@ -4,25 +4,32 @@ import argparse
 import json
 import logging
 import sys
+import time
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tillstar.plans.bronze import MixedLoadsError, bronze_table, load_bronze
 from tillstar.plans.bronze_append import append_new_files
+from tillstar.plans.catalog_build import build_catalog_layers, named_star
 from tillstar.plans.cleaning import CleaningRules, MissingColumnsError
+from tillstar.plans.erasure import erase_dormant_accounts
 from tillstar.plans.gold import GoldRules, build_gold
 from tillstar.plans.month_end import export_sales, superseded_exports
-from tillstar.plans.rebuild import STAGES, rebuild
+from tillstar.plans.rebuild import STAGES, UnfinishedRebuildError, rebuild
 from tillstar.plans.refresh import refresh
+from tillstar.plans.repair import replay_repairs
 from tillstar.plans.silver import build_star
 from tillstar.quality.landing import audit_folder, quarantine_malformed
 from tillstar.quality.star import DataQualityError
 from tillstar.reports import REPORTS, run_report
 from tillstar.session import build_session
-from tillstar.sources.inputs import watch_table
+from tillstar.sources.folder import Folder
+from tillstar.sources.inputs import Star, watch_table
 from tillstar.sources.landing import LandingFolder
-from tillstar.sources.tables import SchemaChangeError
+from tillstar.sources.tables import SchemaChangeError, Table
 from tillstar.sources.warehouse import LAYERS, Warehouse
-from tillstar.streaming import alerts, dashboard, facts, ingest
+from tillstar.streaming import alerts, dashboard, facts, ingest, to_gold
 
 STREAMS = {
     "deduplicate": facts.start_deduplication,
@@ -39,6 +46,7 @@ _EXPLAINED = (
     MissingColumnsError,
     MixedLoadsError,
     SchemaChangeError,
+    UnfinishedRebuildError,
 )
 
 
@@ -78,12 +86,32 @@ def _bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the star with one built from all of bronze."""
-    _print(build_star(warehouse, bronze_table(warehouse).read(), _cleaning_rules(options)))
+    _print(build_star(warehouse, _bronze_rows(warehouse, options), _cleaning_rules(options)))
 
 
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the gold tables with those of the saved star."""
-    _print(build_gold(warehouse, warehouse.star(), _gold_rules(options)))
+    star = named_star(warehouse.spark, options.star) if options.star else warehouse.star()
+    _print(build_gold(warehouse, star, _gold_rules(options)))
+
+
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Build silver and gold as managed tables of the catalog, from a bronze table there."""
+    layers = warehouse.as_catalog(options.format)
+    bronze = options.bronze or layers.table("bronze", "raw_orders").name
+    _print(build_catalog_layers(layers, bronze, _cleaning_rules(options), _gold_rules(options)))
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Erase the names and addresses of dormant accounts from the managed tables of all layers."""
+    rules = _cleaning_rules(options), _gold_rules(options)
+    erased = erase_dormant_accounts(warehouse.as_catalog(options.format), options.days, *rules)
+    _print({"erased_accounts": erased})
+
+
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring values written in other known formats into a star that was built from all of bronze."""
+    _print({"repaired_lines": replay_repairs(warehouse, _bronze_rows(warehouse, options)).count()})
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -107,15 +135,27 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     ingest.start_file_ingest(warehouse, landing, every=options.every).awaitTermination()
 
 
+def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Carry files through bronze and silver into gold as they arrive."""
+    landing = LandingFolder(warehouse.spark, options.landing)
+    rules = _cleaning_rules(options), _gold_rules(options)
+    to_gold.start_landing_to_gold(warehouse, landing, options.every, *rules).awaitTermination()
+
+
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge new bronze loads into the star, and bring gold up to date."""
-    _print(refresh(warehouse, bronze_table(warehouse).read(), _gold_rules(options)))
+    _print(refresh(warehouse, _bronze_rows(warehouse, options), _gold_rules(options)))
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep a table current from a folder in which bronze rows arrive as Parquet files."""
-    bronze = watch_table(warehouse.spark, options.source)
-    STREAMS[options.job](warehouse, bronze, every=options.every).awaitTermination()
+    spark, start = warehouse.spark, STREAMS[options.job]
+    # A stream sees the batches of a table that were published at its start, so it starts anew.
+    while options.every and Table(Folder(spark, options.source)).exists():
+        start(warehouse, watch_table(spark, options.source)).awaitTermination()
+        pause = "SELECT unix_millis(timestamp_seconds(0) + CAST(? AS INTERVAL)) / 1000"
+        time.sleep(spark.sql(pause, [options.every]).first()[0])
+    start(warehouse, watch_table(spark, options.source), every=options.every).awaitTermination()
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -144,6 +184,12 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
         print(path)
 
 
+def _bronze_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.bronze:
+        return warehouse.spark.table(options.bronze)
+    return bronze_table(warehouse).read()
+
+
 def _cleaning_rules(options: argparse.Namespace) -> CleaningRules:
     return CleaningRules(options.fail_on_bad_dates, options.drop_non_finite)
 
@@ -172,9 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     def flag(of: argparse.ArgumentParser, name: str, meaning: str) -> None:
         of.add_argument(name, action="store_true", help=meaning)
 
-    landing, drift, cleaning, gold, timing, preview = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    landing, drift, cleaning, gold, timing, preview, source, managed = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
+    source.add_argument("--bronze", metavar="TABLE", help="read this catalog table as bronze")
+    managed.add_argument("--format", default="parquet", help="the format of managed tables")
     landing.add_argument("landing", help="the folder of order CSV files")
     flag(drift, "--by-name", "also load files with reordered, missing or added columns")
     flag(cleaning, "--fail-on-bad-dates", "stop at a date that does not read")
@@ -189,12 +237,20 @@ def _parser() -> argparse.ArgumentParser:
     flag(rebuilding, "--start-over", "do not resume an unfinished rebuild")
     rebuilding.add_argument("--stop-after", choices=STAGES, help="leave later stages for next time")
     command(_bronze, landing, drift)
-    command(_silver, cleaning)
-    command(_gold, gold)
+    command(_silver, cleaning, source)
+    command(_gold, gold).add_argument(
+        "--star", nargs=4, metavar=Star._fields, help="read these catalog tables as silver"
+    )
+    command(_catalog, source, managed, cleaning, gold)
+    command(_erase, managed, cleaning, gold).add_argument(
+        "--days", type=int, default=730, help="how long an account may go without a load"
+    )
+    command(_repair, source)
     command(_audit, landing, preview)
     command(_append, landing)
     command(_watch, landing, timing)
-    command(_refresh, gold)
+    command(_live, landing, timing, cleaning, gold)
+    command(_refresh, gold, source)
 
     streaming = command(_stream, timing)
     streaming.add_argument("job", choices=STREAMS)

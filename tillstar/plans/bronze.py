@@ -133,8 +133,8 @@ def _report_files(
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order files that have the standard header, and return the bronze table."""
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
-    return loaded_records(load_bronze(warehouse, landed_files(spark, data_dir)))
+    with Warehouse.on_trial(spark) as warehouse:
+        return loaded_records(load_bronze(warehouse, landed_files(spark, data_dir)))
 
 
 def bronze_schema_drift_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

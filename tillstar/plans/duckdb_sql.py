@@ -7,6 +7,8 @@ from tillstar.schemas import (
     DIM_PRODUCTS,
     FACT_ORDERS,
     RAW_COLUMNS,
+    RAW_DATES,
+    RAW_NUMBERS,
 )
 
 RAW = ", ".join(RAW_COLUMNS)
@@ -207,7 +209,8 @@ EXTENDED_CALENDAR = f"""
     ANTI JOIN dim_date USING (calendar_date)"""
 
 REFRESHED_SHIPPING = _shipping(
-    f"({MERGED_FACT}) LEFT JOIN ({MERGED_CUSTOMERS}) USING (customer_key)"
+    f"""({MERGED_FACT}) LEFT JOIN ({MERGED_CUSTOMERS}) USING (customer_key)
+        LEFT JOIN ({APPENDED_PRODUCTS}) USING (product_key)"""
 )
 
 MONTHLY_RESTATEMENT = f"""
@@ -256,3 +259,87 @@ EXPORT_TOTALS = f"""
         {total("profit_amount")} AS total_profit,
         sum(length(concat(customer_name, city, product_name)))::BIGINT AS text_length
     FROM ({FACT_SALES_ONE_PER_LINE}) GROUP BY report_month"""
+
+
+def _with_star_of(bronze: str, query: str) -> str:
+    """A query over the star that is built from these bronze rows, in place of the stored one."""
+    return f"""
+        WITH bronze AS ({bronze}) FROM (
+            WITH raw_order_lines AS (FROM bronze), fact_orders AS ({ORDER_FACT}),
+                dim_customers AS ({CUSTOMER_DIMENSION}), dim_products AS ({PRODUCT_DIMENSION}),
+                dim_date AS ({DATE_DIMENSION})
+            {query})"""
+
+
+_DERIVED_TOTALS = f"""
+    SELECT 'gold' AS layer, * FROM ({GOLD_CONTROL_TOTALS})
+    UNION ALL SELECT 'silver', 'fact_orders', count(*), {rounded("sum(sales_amount)")}, NULL
+        FROM fact_orders
+    UNION ALL SELECT 'silver', 'dim_customers', count(*), NULL, NULL FROM dim_customers
+    UNION ALL SELECT 'silver', 'dim_products', count(*), NULL, NULL FROM dim_products
+    UNION ALL SELECT 'silver', 'dim_date', count(*), NULL, NULL FROM dim_date"""
+
+CATALOG_INVENTORY = _with_star_of(
+    "FROM main.raw_order_lines",
+    f"""SELECT layer, table_name, 'parquet' AS table_format, row_count, row_count AS stored_rows,
+        sales_total, line_total FROM ({_DERIVED_TOTALS})""",
+)
+
+_ERASED_BRONZE = """
+    WITH seen AS (
+        SELECT *, floor(epoch(_ingest_timestamp) / 86400) AS seen_on FROM main.raw_order_lines
+    ), marked AS (
+        SELECT * EXCLUDE seen_on, customer_id IS NOT NULL
+            AND max(seen_on) OVER () - max(seen_on) OVER (PARTITION BY customer_id) > 730 AS idle
+        FROM seen)
+    FROM marked WHERE NOT idle UNION ALL BY NAME
+    SELECT * EXCLUDE (customer_id, segment, country, city, state, postal_code, region)
+        REPLACE ('Erased' AS customer_name) FROM marked WHERE idle"""
+_TABLE_SIZES = f"""
+    SELECT layer, table_name, row_count FROM ({_DERIVED_TOTALS})
+    UNION ALL SELECT 'bronze', 'raw_orders', count(*) FROM raw_order_lines"""
+_ERASED_ROWS = f"""
+    SELECT table_name, count(*) AS erased FROM (
+        SELECT 'raw_orders' AS table_name, customer_name FROM raw_order_lines
+        UNION ALL SELECT 'fact_orders', customer_name FROM fact_orders
+            JOIN (SELECT DISTINCT customer_key, customer_name FROM dim_customers) USING (customer_key)
+        UNION ALL SELECT unnest(['dim_customers', 'dim_customer']), customer_name FROM dim_customers
+        UNION ALL SELECT 'fact_sales', customer_name FROM ({FACT_SALES})
+        UNION ALL SELECT 'agg_top_customers_by_spend', customer_name FROM ({TOP_CUSTOMERS}))
+    WHERE customer_name = 'Erased' GROUP BY table_name"""
+_AFTER_ERASURE = f"FROM ({_TABLE_SIZES}) LEFT JOIN ({_ERASED_ROWS}) USING (table_name)"
+ERASURE_REPORT = f"""
+    SELECT layer, table_name, earlier.row_count AS rows_before, later.row_count AS rows_after,
+        coalesce(erased, 0) AS erased_rows
+    FROM ({_with_star_of("FROM main.raw_order_lines", _TABLE_SIZES)}) earlier
+    JOIN ({_with_star_of(_ERASED_BRONZE, _AFTER_ERASURE)}) later USING (layer, table_name)"""
+
+
+def _repaired(name: str) -> str:
+    """The standard text of a value in another known format, or null."""
+    unsigned = r"\d+(\.\d+)?"
+    if name.endswith("date"):
+        text = rf"""CASE WHEN {name} ~ '\d{{4}}-\d\d-\d\d'
+                THEN {name}[6:7] || '/' || {name}[9:] || '/' || {name}[:4]
+            WHEN {name} ~ '\d\d?/\d\d?/\d\d' THEN {name}[:-3] || '20' || {name}[-2:] END"""
+        return f"CASE WHEN {day(text)} IS NOT NULL THEN {text} END"
+    if name == "quantity":
+        return f"CASE WHEN quantity ~ '-?{unsigned} pcs' THEN quantity[:-5] END"
+    if name == "discount":
+        return f"CASE WHEN discount ~ '-?{unsigned}%' THEN (discount[:-2]::DOUBLE / 100)::TEXT END"
+    return rf"""CASE WHEN {name}[1] = '$' AND replace({name}[2:], ',', '') ~ '-?{unsigned}'
+            THEN replace({name}[2:], ',', '')
+        WHEN {name} ~ '-?\d+,\d\d' THEN replace({name}, ',', '.')
+        WHEN {name} ~ '\({unsigned}\)' THEN '-' || {name}[2:-2] END"""
+
+
+_REPAIRS = {name: _repaired(name) for name in (*RAW_DATES, *RAW_NUMBERS)}
+_REPAIRED_NAMES = ", ".join(f"if({new} IS NULL, NULL, '{name}')" for name, new in _REPAIRS.items())
+_REPAIRED_VALUES = ", ".join(f"coalesce({new}, {name}) AS {name}" for name, new in _REPAIRS.items())
+_REPAIRED_BRONZE = f"""(
+    SELECT * REPLACE ({_REPAIRED_VALUES}), concat_ws('|', {_REPAIRED_NAMES}) AS repaired_columns,
+        ({number("quantity")} > 0) IS NOT TRUE AS readmitted
+    FROM raw_order_lines)"""
+REPAIRED_LINES = f"""
+    SELECT {FACT}, repaired_columns, readmitted FROM {kept(_REPAIRED_BRONZE)}
+    WHERE repaired_columns != ''"""

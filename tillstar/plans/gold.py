@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import month_label
 from tillstar.operators.summaries import stack
 from tillstar.plans import marts
 from tillstar.plans.dimensions import repeated_keys_only, with_unique_keys
@@ -14,7 +15,7 @@ from tillstar.quality.star import DataQualityError, star_sizes
 from tillstar.schemas import SUB_CATEGORY
 from tillstar.session import run_together
 from tillstar.sources.inputs import Star, read_star
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Layers, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +49,38 @@ class GoldRules:
 PLAIN_JOIN = GoldRules()
 
 
-def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Overwrite a gold table in its row order, refusing any change of schema, and return it."""
+def publish(warehouse: Layers, name: str, rows: DataFrame) -> DataFrame:
+    """Overwrite a gold table in its order or layout, refusing any change of schema; return it."""
     ordered = rows.orderBy(_ROW_ORDER[name]) if name in _ROW_ORDER else rows
-    return warehouse.save("gold", name, ordered)
+    split_by = month_label("order_date") if name == "fact_sales" else None
+    return warehouse.save("gold", name, ordered, split_by)
 
 
-def build_gold(warehouse: Warehouse, star: Star, rules: GoldRules = PLAIN_JOIN) -> dict:
+def dimension_copies(star: Star) -> dict[str, DataFrame]:
+    """The three dimensions under their names in gold."""
+    return dict(zip(GOLD_TABLES, star[1:]))
+
+
+def check_gold(warehouse: Layers, star: Star) -> None:
+    """Raise if building gold from a star would change the schema of any of its tables."""
+    warehouse.create_layers("gold")
+    if any(warehouse.table("gold", name).exists() for name in GOLD_TABLES):
+        sales = marts.fact_sales(Star(*(rows.limit(0) for rows in star)))
+        aggregates = {
+            PROFITABILITY: marts.profitability(sales),
+            SHIPPING: marts.shipping_performance(sales),
+            TOP_CUSTOMERS: marts.top_customers(sales, None),
+        }
+        warehouse.check("gold", dimension_copies(star) | {"fact_sales": sales} | aggregates)
+
+
+def build_gold(warehouse: Layers, star: Star, rules: GoldRules = PLAIN_JOIN) -> dict:
     """Write the seven gold tables; return the silver sizes, the latest year and the KPI row.
 
-    The star is joined once. The aggregates read their few columns from the saved result.
+    The star is joined once. The aggregates read their few columns from the saved result. If the
+    schema of any table would change, none is written.
     """
-    warehouse.create_layers("gold")
+    check_gold(warehouse, star)
     save = partial(publish, warehouse)
     source = with_unique_keys(star) if rules.one_row_per_key else star
     sales, year, sizes, *_ = run_together(
@@ -67,9 +88,7 @@ def build_gold(warehouse: Warehouse, star: Star, rules: GoldRules = PLAIN_JOIN)
         lambda: save("fact_sales", marts.fact_sales(source)),
         lambda: marts.latest_year(source, rules.latest_year_with_orders),
         lambda: star_sizes(star).first(),
-        lambda: save("dim_customer", source.dim_customers),
-        lambda: save("dim_product", source.dim_products),
-        lambda: save("dim_date", source.dim_date),
+        *(partial(save, name, rows) for name, rows in dimension_copies(source).items()),
     )
     kpi_row, *_ = run_together(
         warehouse.spark,
@@ -83,22 +102,16 @@ def build_gold(warehouse: Warehouse, star: Star, rules: GoldRules = PLAIN_JOIN)
     return report
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Rows, sales and lines of each saved gold table, for checking them against each other."""
-    totals = []
-    for name in GOLD_TABLES:
-        rows = warehouse.table("gold", name).read()
-        sales = _whichever(rows, "sales_amount", "total_sales", "total_spend")
-        lines = _whichever(rows, "total_orders", "total_shipments")
-        totals.append(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.round(F.sum(sales.cast("double")), 2).alias("sales_total"),
-                F.sum(lines.cast("bigint")).alias("line_total"),
-            )
-        )
-    return stack(*totals)
+def control_totals(name: str, rows: DataFrame) -> DataFrame:
+    """Rows, sales and lines of a table as one row, for checking tables against each other."""
+    sales = _whichever(rows, "sales_amount", "total_sales", "total_spend")
+    lines = _whichever(rows, "total_orders", "total_shipments")
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.round(F.sum(sales.cast("double")), 2).alias("sales_total"),
+        F.sum(lines.cast("bigint")).alias("line_total"),
+    )
 
 
 def publish_sales_once_per_line(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -139,7 +152,8 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold layer from the stored star, and return each table's control totals."""
     warehouse = Warehouse.temporary(spark)
     build_gold(warehouse, read_star(spark, data_dir))
-    return control_totals(warehouse)
+    saved = {name: warehouse.table("gold", name).read() for name in GOLD_TABLES}
+    return stack(*(control_totals(name, rows) for name, rows in saved.items()))
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +175,7 @@ def gold_profitability_by_subcategory(spark: SparkSession, data_dir: str) -> Dat
 
 def gold_shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of days to ship per region and mode, and return it."""
-    rows = marts.shipping_performance(_sales_without_products(read_star(spark, data_dir)))
+    rows = marts.shipping_performance(marts.shipments_of_star(read_star(spark, data_dir)))
     return publish(Warehouse.temporary(spark), SHIPPING, rows)
 
 
@@ -190,7 +204,7 @@ def lowest_margin_subcategories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def shipping_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days shipping takes on average in each region."""
-    return marts.shipping_by_region(_sales_without_products(read_star(spark, data_dir)))
+    return marts.shipping_by_region(marts.shipments_of_star(read_star(spark, data_dir)))
 
 
 def sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:

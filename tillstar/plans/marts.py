@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.aggregates import sum_if
 from tillstar.functions.dates import delivery_days
 from tillstar.functions.money import discounted_sales, margin_pct, reported_line_margin
 from tillstar.operators.joins import lookup, lookup_totals
@@ -12,6 +13,7 @@ from tillstar.schemas import SUB_CATEGORY
 from tillstar.sources.inputs import Star
 
 _ORDER_DAY = ("year", "quarter", "month_number", "month_name")
+_ROUTE = ("region", "shipping_mode")
 _CUSTOMER = ("customer_key", "customer_name", "customer_segment", "region")
 
 # Captions for the KPI card: `kpis(sales).withColumnsRenamed(KPI_CAPTIONS)`.
@@ -60,16 +62,29 @@ def fact_sales(star: Star) -> DataFrame:
 
 
 def preview(star: Star, count: int = 5) -> DataFrame:
-    """Any few rows of the wide fact. Left joins lose no line, so only that many are joined."""
-    sales = fact_sales(star._replace(fact_orders=star.fact_orders.limit(count)))
+    """Any few rows of the wide fact.
+
+    Left joins lose no line, so only that many are fetched, and of each dimension only their rows.
+    """
+    lines = star.fact_orders.limit(count).toArrow()
+
+    def own_rows(dimension: DataFrame, key: str) -> DataFrame:
+        return dimension.where(F.col(key).isin(lines[key].drop_null().to_pylist()))
+
+    sales = fact_sales(
+        star._replace(
+            fact_orders=star.fact_orders.sparkSession.createDataFrame(lines),
+            dim_customers=own_rows(star.dim_customers, "customer_key"),
+            dim_products=own_rows(star.dim_products, "product_key"),
+        )
+    )
     shown = ("order_id", "customer_name", "product_sub_category", "sales_amount")
     return sales.select(*shown, "profit_margin_pct", "delivery_days").limit(count)
 
 
 def profitability(sales: DataFrame) -> DataFrame:
     """Sales, profit and margin per sub-category. ``total_orders`` counts lines, not orders."""
-    totals = (total.alias(name) for name, total in _profit_totals().items())
-    return _with_margin(sales.groupBy(*SUB_CATEGORY).agg(*totals))
+    return _with_margin(sales.groupBy(*SUB_CATEGORY).agg(*_named(_profit_totals())))
 
 
 def profitability_of_star(star: Star) -> DataFrame:
@@ -87,14 +102,40 @@ def lowest_margins(by_sub_category: DataFrame, count: int = 5) -> DataFrame:
     return ranked.select("rank", *by_sub_category.columns)
 
 
-def shipping_performance(sales: DataFrame) -> DataFrame:
-    """Mean and extreme days to ship per region and mode."""
-    return _shipping(sales, "region", "shipping_mode").drop("measured_shipments")
+def additive_totals(sales: DataFrame, *group: Column | str) -> DataFrame:
+    """Sums per sub-category, region, mode and days to ship, from which the dashboard's derive."""
+    margin = F.col("profit_margin_pct")
+    totals = _profit_totals() | _shipments() | {"margins": F.sum(margin), "priced": F.count(margin)}
+    return sales.groupBy(*group, *SUB_CATEGORY, *_ROUTE, "delivery_days").agg(*_named(totals))
 
 
-def shipping_by_region(sales: DataFrame) -> DataFrame:
+def profitability_of_totals(totals: DataFrame) -> DataFrame:
+    """``profitability`` from ``additive_totals``."""
+    sums = {name: F.sum(name) for name in _profit_totals()}
+    return _with_margin(totals.groupBy(*SUB_CATEGORY).agg(*_named(sums)))
+
+
+def shipments_of_star(star: Star) -> DataFrame:
+    """The lines of the wide fact per region, mode and days to ship, without building it.
+
+    With many customers, lines are counted per customer before the join that finds their region.
+    """
+    copies = repeated_keys_only(star.dim_products, "product_key").select("product_key")
+    lines = lookup(star.fact_orders.select("*", delivery_days()), copies, "product_key")
+    regions = star.dim_customers.select("customer_key", "region")
+    return lookup_totals(
+        lines, regions, "customer_key", "shipping_mode", "delivery_days", **_shipments()
+    )
+
+
+def shipping_performance(shipments: DataFrame) -> DataFrame:
+    """Mean and extreme days to ship per region and mode, of sales rows or of their counts."""
+    return _shipping(shipments, *_ROUTE).drop("measured_shipments")
+
+
+def shipping_by_region(shipments: DataFrame) -> DataFrame:
     """Mean days to ship over all of a region's lines, which is not the mean of its modes."""
-    return _shipping(sales, "region").drop("min_delivery_days", "max_delivery_days")
+    return _shipping(shipments, "region").drop("min_delivery_days", "max_delivery_days")
 
 
 def latest_year(star: Star, with_orders: bool = False) -> int | None:
@@ -140,7 +181,17 @@ def kpis(sales: DataFrame) -> DataFrame:
         _total("profit_amount").alias("total_profit"),
         F.round(F.avg("profit_margin_pct"), 2).alias("avg_profit_margin_pct"),
         F.count_distinct("order_id").alias("total_orders"),
-        _mean_days().alias("avg_delivery_days"),
+        F.round(F.avg("delivery_days"), 1).alias("avg_delivery_days"),
+    )
+
+
+def kpis_of_totals(totals: DataFrame) -> DataFrame:
+    """The KPI card from ``additive_totals``: all of it but the number of distinct orders."""
+    return totals.select(
+        _total("total_sales").alias("total_revenue"),
+        _total("total_profit").alias("total_profit"),
+        F.round(F.try_divide(F.sum("margins"), F.sum("priced")), 2).alias("avg_profit_margin_pct"),
+        _mean_of_counted_days().alias("avg_delivery_days"),
     )
 
 
@@ -165,24 +216,35 @@ def _with_margin(totals: DataFrame) -> DataFrame:
     return totals.withColumn("profit_margin_pct", F.round(margin, 2))
 
 
-def _shipping(sales: DataFrame, *group: str) -> DataFrame:
+def _shipments() -> dict[str, Column]:
+    return {"lines": F.count("*"), "total_shipments": _lines()}
+
+
+def _shipping(shipments: DataFrame, *group: str) -> DataFrame:
+    if "lines" not in shipments.columns:
+        shipments = shipments.groupBy(*group, "delivery_days").agg(*_named(_shipments()))
     days = F.col("delivery_days")
-    return sales.groupBy(*group).agg(
-        _mean_days().alias("average_delivery_days"),
+    return shipments.groupBy(*group).agg(
+        _mean_of_counted_days().alias("average_delivery_days"),
         F.min(days).alias("min_delivery_days"),
         F.max(days).alias("max_delivery_days"),
-        F.count(days).alias("measured_shipments"),
-        _lines().alias("total_shipments"),
+        sum_if(days.isNotNull(), "lines").alias("measured_shipments"),
+        F.sum("total_shipments").alias("total_shipments"),
     )
 
 
+def _named(totals: dict[str, Column]) -> list[Column]:
+    return [total.alias(name) for name, total in totals.items()]
+
+
 def _total(amount: str) -> Column:
     """A dashboard total is in cents, and stays null where there was nothing to add."""
     return F.round(F.sum(amount), 2)
 
 
-def _mean_days() -> Column:
-    return F.round(F.avg("delivery_days"), 1)
+def _mean_of_counted_days() -> Column:
+    days = F.col("delivery_days")
+    return F.round(F.try_divide(F.sum(days * F.col("lines")), sum_if(days.isNotNull(), "lines")), 1)
 
 
 def _lines() -> Column:

@@ -1,6 +1,7 @@
 """Rebuilding all three layers from the landed files, and resuming a rebuild that stopped."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tillstar.operators.summaries import stack
 from tillstar.plans.bronze import bronze_table, landed_files, load_bronze
 from tillstar.plans.cleaning import TOLERANT, CleaningRules, kept_lines
 from tillstar.plans.gold import GOLD_TABLES, PLAIN_JOIN, PROFITABILITY, GoldRules, build_gold
-from tillstar.plans.silver import DIMENSIONS, write_silver
+from tillstar.plans.gold_refresh import note_gold_is_current
+from tillstar.plans.silver import DIMENSIONS, silver_tables, write_silver
 from tillstar.quality.star import check_star
 from tillstar.sources.landing import LandingFolder
 from tillstar.sources.warehouse import Warehouse
@@ -26,6 +28,10 @@ STAGES = {
 }
 
 
+class UnfinishedRebuildError(ValueError):
+    """Resuming would mix the tables of a stopped rebuild with other files or rules."""
+
+
 def rebuild(
     warehouse: Warehouse,
     landing: LandingFolder,
@@ -41,7 +47,8 @@ def rebuild(
 
     Every finished stage is recorded in the warehouse. If the last rebuild did not reach its end,
     because it failed or was told to ``stop_after`` a stage, this one takes over from there unless
-    ``resume`` is off. Gold comes last, so it is never built from half a silver layer.
+    ``resume`` is off, and refuses another folder or other rules. Gold comes last, so it is never
+    built from half a silver layer.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; expected one of {list(STAGES)}")
@@ -52,16 +59,26 @@ def rebuild(
         if stage == "silver_validation":
             return {"validation": check_star(warehouse.star(), fail_on_findings)}
         if stage == "gold":
-            return build_gold(warehouse, warehouse.star(), gold)
+            published = build_gold(warehouse, warehouse.star(), gold)
+            note_gold_is_current(warehouse)
+            return published
         lines = kept_lines(bronze_table(warehouse).read(), cleaning)
+        warehouse.check("silver", silver_tables(lines))
         write_silver(warehouse, lines, *(name for _, name in STAGES[stage]))
         return {}
 
+    arguments = {"landing": landing.folder.uri, "by_name": by_name} | asdict(cleaning) | asdict(gold)
     warehouse.create_layers()
     journal = warehouse.journal("rebuild")
     report = journal.latest()
     if not resume or not report or "gold" in report["finished_in_run"]:
         report = {"run": 0, "finished_in_run": {}}
+    if report["finished_in_run"] and report.get("arguments") != arguments:
+        raise UnfinishedRebuildError(
+            f"the unfinished rebuild began with {report.get('arguments')}, not {arguments};"
+            " repeat those arguments or start over"
+        )
+    report["arguments"] = arguments
     report["run"] += 1
     journal.record(report)
 
@@ -100,15 +117,15 @@ def rebuilt_tables(warehouse: Warehouse) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all twelve tables from the order files, and return the profitability table."""
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
-    rebuild(warehouse, landed_files(spark, data_dir))
-    return warehouse.table("gold", PROFITABILITY).read()
+    with Warehouse.on_trial(spark) as warehouse:
+        rebuild(warehouse, landed_files(spark, data_dir))
+        return warehouse.table("gold", PROFITABILITY).read()
 
 
 def full_rebuild_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild in two runs, the first of which stops inside silver; return who wrote each table."""
-    warehouse = Warehouse.temporary(spark, in_catalog=True)
     landing = landed_files(spark, data_dir)
-    rebuild(warehouse, landing, stop_after="silver_dimensions")
-    rebuild(warehouse, landing)
-    return rebuilt_tables(warehouse)
+    with Warehouse.on_trial(spark) as warehouse:
+        rebuild(warehouse, landing, stop_after="silver_dimensions")
+        rebuild(warehouse, landing)
+        return rebuilt_tables(warehouse)

@@ -7,22 +7,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import calendar_attributes
+from tillstar.functions.dates import calendar_attributes, month_label
 from tillstar.functions.keys import customer_key, product_key
 from tillstar.functions.parsing import read_date
 from tillstar.operators.summaries import counts_row
-from tillstar.plans.cleaning import (
-    ADDRESS_DEFAULTS,
-    TOLERANT,
-    CleaningRules,
-    kept_lines,
-    typed_lines,
-)
+from tillstar.plans.cleaning import ADDRESS_DEFAULTS, TOLERANT, CleaningRules, kept_lines
 from tillstar.quality.star import check_star
 from tillstar.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Layers, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,51 +65,52 @@ SILVER_TABLES = {
 DIMENSIONS = ("dim_customers", "dim_products", "dim_date")
 
 
-def write_silver(warehouse: Warehouse, lines: DataFrame, *names: str) -> list[DataFrame]:
-    """Overwrite the named silver tables from kept lines, refusing any change of schema.
+def silver_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the four silver tables.
 
     Each table scans only its own bronze columns, so the lines are neither cached nor staged.
     """
+    return {name: rows_of(lines) for name, rows_of in SILVER_TABLES.items()}
+
+
+def write_silver(warehouse: Layers, lines: DataFrame, *names: str) -> list[DataFrame]:
+    """Overwrite the named silver tables from kept lines, the fact by order month.
+
+    If the schema of any of them would change, none is written.
+    """
+    tables = {name: SILVER_TABLES[name](lines) for name in names}
 
     def write(name: str) -> DataFrame:
-        return warehouse.save("silver", name, SILVER_TABLES[name](lines))
+        split_by = month_label("order_date") if name == "fact_orders" else None
+        return warehouse.save("silver", name, tables[name], split_by)
 
     warehouse.create_layers("silver")
+    warehouse.check("silver", tables)
     return run_together(warehouse.spark, *(partial(write, name) for name in names))
 
 
-def filter_counts(bronze: DataFrame, rules: CleaningRules = TOLERANT) -> dict[str, int]:
-    """Rows before and after the quality filter, and the address nulls left in kept lines."""
-    kept = F.col("kept")
-    nulls = (F.count_if(kept & F.isnull(name)).alias(f"null_{name}") for name in ADDRESS_DEFAULTS)
-    counts = (
-        typed_lines(bronze, rules)
-        .withColumn("kept", rules.keeps())
-        .select(
-            F.count("*").alias("rows_before"),
-            F.count_if(kept).alias("rows_after"),
-            F.count_if(~kept).alias("rows_removed"),
-            *nulls,
-        )
-        .first()
-        .asDict()
-    )
+def filter_counts(before: int, after: int) -> dict[str, int]:
+    """Log and return the rows before and after the quality filter."""
+    counts = {"rows_before": before, "rows_after": after, "rows_removed": before - after}
     log.info("quality filter: %s", counts)
     return counts
 
 
 def build_star(
-    warehouse: Warehouse, bronze: DataFrame, rules: CleaningRules = TOLERANT
+    warehouse: Layers, bronze: DataFrame, rules: CleaningRules = TOLERANT
 ) -> dict[str, int]:
-    """Write the four silver tables and validate them as written. Findings do not stop the job."""
+    """Write the four silver tables and validate them as written. Findings do not stop the job.
+
+    The report needs no further look at bronze's values: a plain count reads only file footers.
+    """
     lines = kept_lines(bronze, rules)
-    _, counts = run_together(
-        warehouse.spark,
-        lambda: write_silver(warehouse, lines, *SILVER_TABLES),
-        lambda: filter_counts(bronze, rules),
+    _, before = run_together(
+        warehouse.spark, lambda: write_silver(warehouse, lines, *SILVER_TABLES), bronze.count
     )
     findings = check_star(warehouse.star())
-    return counts | {name: n for name, n in findings.items() if name not in (*counts, "passed")}
+    del findings["passed"]
+    nulls = {f"null_{name}": findings[f"null_{name}"] for name in ADDRESS_DEFAULTS}
+    return filter_counts(before, findings["fact_rows"]) | nulls | findings
 
 
 def _written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -29,12 +29,13 @@ def split_off_quarantine(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Write kept and removed lines to separate tables, log their numbers, and return the latter."""
     kept = kept_lines(bronze).select(*CLEAN_LINE_COLUMNS)
     warehouse.create_layers("silver")
-    _, quarantined, _ = run_together(
+    clean, quarantined, before = run_together(
         warehouse.spark,
         lambda: warehouse.save("silver", "clean_lines", kept),
         lambda: warehouse.save("silver", "quarantined_lines", removed_lines(bronze)),
-        lambda: filter_counts(bronze),
+        bronze.count,
     )
+    filter_counts(before, clean.count())
     return quarantined
 
 

@@ -105,6 +105,7 @@ REPORTS = {
     "rfm_scores": Report(customers.rfm_scores, _fact),
     "cohort_retention": Report(customers.cohort_retention, _with_customers),
     "address_history": Report(identity.address_history, _bronze),
+    "lines_at_address": Report(identity.lines_at_address, _bronze),
     "identity_clusters": Report(identity.identity_clusters, _bronze),
     # Models
     "break_even_discounts": Report(losses.break_even_discounts, _with_products),

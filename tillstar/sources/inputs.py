@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar import schemas
-from tillstar.sources.folder import escape_glob
+from tillstar.sources.folder import Folder, escape_glob
+from tillstar.sources.tables import WHOLE, Table
 
 # Bronze tables are left out: their columns come from outside, so they are discovered and checked.
 _DECLARED = {
@@ -48,8 +49,15 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 def watch_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, as a stream.
 
-    Without a ``schema``, that of the files already there is taken.
+    Without a ``schema``, that of the files already there is taken. If the folder is a warehouse
+    table, the stream holds the batches published so far and nothing that a stopped load left
+    behind; to go on with later batches, start the job again on a new stream.
     """
-    folder = escape_glob(path)
+    folder, table = escape_glob(path), Table(Folder(spark, path))
+    if table.exists():
+        parts = table.parts()
+        if WHOLE in parts or table.is_split():
+            raise ValueError(f"{path} is overwritten, so a stream would count its rows repeatedly")
+        folder = folder + "/{" + ",".join(parts.values()) + "}"
     schema = schema or spark.read.parquet(folder, recursiveFileLookup=True).schema
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)

@@ -1,10 +1,14 @@
-"""The three layers of tables under one root folder."""
+"""The three layers of tables, under one root folder or in Spark's catalog."""
 
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillstar.sources.catalog import CatalogTable
 from tillstar.sources.folder import Folder
 from tillstar.sources.inputs import Star
 from tillstar.sources.journal import Journal
@@ -14,7 +18,54 @@ from tillstar.sources.tables import Table
 LAYERS = ("bronze", "silver", "gold")
 
 
-class Warehouse:
+class Layers(ABC):
+    """Bronze, silver and gold tables that can be read and overwritten: all that a full build needs."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def create_layers(self, *layers: str) -> None:
+        """Create what holds the tables of some layers, or of all, if absent."""
+
+    @abstractmethod
+    def table(self, layer: str, name: str) -> Table | CatalogTable:
+        """A table, which need not exist yet."""
+
+    def check(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
+        """Raise if any of these overwrites would be refused, so that a job can do all or none."""
+        for name, rows in tables.items():
+            self.table(layer, name).check(rows)
+
+    def save(
+        self, layer: str, name: str, rows: DataFrame, split_by: Column | None = None
+    ) -> DataFrame:
+        """Overwrite a table, refusing any change of schema, and return it as saved."""
+        return self.table(layer, name).overwrite(rows, split_by).read()
+
+    def star(self) -> Star:
+        """The silver star as saved."""
+        return Star(*(self.table("silver", name).read() for name in Star._fields))
+
+
+class CatalogLayers(Layers):
+    """Layers of managed tables in Spark's catalog, each in the namespace given for it."""
+
+    def __init__(
+        self, spark: SparkSession, namespaces: Mapping[str, str], table_format: str = "parquet"
+    ):
+        self.spark, self.namespaces, self.table_format = spark, namespaces, table_format
+
+    def create_layers(self, *layers: str) -> None:
+        """Create the namespaces of some layers, or of all, if absent."""
+        for layer in layers or self.namespaces:
+            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [self.namespaces[layer]])
+
+    def table(self, layer: str, name: str) -> CatalogTable:
+        """A table, which need not exist yet."""
+        return CatalogTable(self.spark, f"{self.namespaces[layer]}.{name}", self.table_format)
+
+
+class Warehouse(Layers):
     """The bronze, silver and gold tables, with the journals and checkpoints of their jobs.
 
     Given a name, tables also appear in Spark's catalog as ``<layer>_<name>.<table>``.
@@ -29,20 +80,38 @@ class Warehouse:
         self._created: set[str] = set()
 
     @classmethod
-    def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space, for working copies and trial runs."""
-        name = f"trial_{uuid4().hex[:12]}" if in_catalog else None
-        return cls(spark, scratch_folder(spark).path, name)
+        return cls(spark, scratch_folder(spark).path)
+
+    @classmethod
+    @contextmanager
+    def on_trial(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A temporary warehouse with new namespaces, which leave the catalog when the block ends."""
+        warehouse = cls(spark, scratch_folder(spark).path, f"trial_{uuid4().hex}")
+        try:
+            yield warehouse
+        finally:
+            for layer in warehouse._created:
+                spark.sql(f"DROP SCHEMA {layer}_{warehouse.name} CASCADE")
+
+    def as_catalog(self, table_format: str = "parquet") -> CatalogLayers:
+        """This warehouse's namespaces, to be filled with managed tables instead of views."""
+        if not self.name:
+            raise ValueError("only a warehouse with a name has namespaces")
+        self.create_layers()
+        namespaces = {layer: f"{layer}_{self.name}" for layer in LAYERS}
+        return CatalogLayers(self.spark, namespaces, table_format)
 
     def create_layers(self, *layers: str) -> None:
         """Create the folder and catalog namespace of some layers, or of all, if absent."""
         for layer in set(layers or LAYERS) - self._created:
             if layer not in LAYERS:
                 raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-            folder = (self.root / layer).create()
+            (self.root / layer).create()
             if self.name:
                 statement = f"CREATE SCHEMA IF NOT EXISTS {layer}_{self.name} LOCATION {{folder}}"
-                self.spark.sql(statement, folder=folder.uri)
+                self.spark.sql(statement, folder=(self.root / "managed" / layer).uri)
             self._created.add(layer)
 
     def table(self, layer: str, name: str) -> Table:
@@ -51,10 +120,6 @@ class Warehouse:
         view = f"{layer}_{self.name}.{name}" if self.name else None
         return Table(self.root / layer / name, view)
 
-    def save(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a table, refusing any change of schema, and return it as saved."""
-        return self.table(layer, name).overwrite(rows).read()
-
     def tables(self) -> dict[str, Table]:
         """Every table that was written, by ``<layer>.<name>``."""
         return {
@@ -63,10 +128,6 @@ class Warehouse:
             for name, _ in (path.split("/") for path in (self.root / layer).glob("*/_published"))
         }
 
-    def star(self) -> Star:
-        """The silver star as saved."""
-        return Star(*(self.table("silver", name).read() for name in Star._fields))
-
     def journal(self, job: str) -> Journal:
         """Where a job records its progress for its next run."""
         return Journal(self.root / "journal" / job)

@@ -2,31 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.analytics.shipping import LATE_AFTER_DAYS, shipping_times
 from tillstar.functions.dates import delivery_days
 from tillstar.functions.parsing import is_finite
-from tillstar.operators.joins import lookup_group
+from tillstar.operators.joins import lookup, lookup_group
+from tillstar.operators.summaries import stack
 from tillstar.plans.cleaning import kept_lines, typed_lines
+from tillstar.session import run_together
 from tillstar.sources.inputs import Star, read_star, read_table
+from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
+from tillstar.streaming.load_log import LoadLog
+from tillstar.streaming.runner import replay, start_stream
 
 DELAY_ALERTS = "shipping_delay_alerts"
 USUAL_DAYS = "usual_shipping_days"
 MATCHED_RETURNS = "matched_returns"
+MATCHABLE_LINES = "sales_and_returns"
 RETURN_WINDOW_HOURS = 720
 _MICROS_PER_HOUR = 3_600_000_000
 _ROUTE = ("region", "shipping_mode")
-_SELF_JOIN = LARGE_STATE | {
-    # Both sides come from one stream, so time also moves on while only sales arrive.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-    # An inner join emits nothing when only its watermark moves.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
 def usual_shipping_days(star: Star) -> DataFrame:
@@ -59,62 +58,49 @@ def start_delay_alerts(
 
 
 def start_return_matching(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    every: str | None = None,
-    disorder: str = "1 day",
-    salts: int = 8,
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a sale and a return of the same order and product within 30 days.
 
-    Rows must arrive in load order, give or take ``disorder``; sales then leave the state once no
-    return can match them. The sales of one order and product are spread over ``salts`` keys, and
-    the far rarer returns are copied to each. That number may grow between runs, but not shrink.
+    A pair is reported by the batch that completes it, however late either row arrives. Each batch
+    is joined with itself and with the logged lines of the 30 days around it. Returns are few and
+    as a rule broadcast; if not, the orders and products measured to be frequent are salted.
     """
-    units = F.col("order_quantity")
-    lines = typed_lines(bronze).where(is_finite(units))
-    # The input partition tells copies of one row apart, and is the same when a task is retried.
-    own_salt = F.pmod(F.hash("row_id") % salts + F.spark_partition_id(), F.lit(salts))
-    every_salt = F.explode(F.lit(list(range(salts))))
-    sales = _side(lines.where(units > 0), "sale", own_salt, disorder)
-    returns = _side(lines.where(units < 0), "return", every_salt, disorder)
-
-    # Spark derives from the interval when to drop state, but adds it by the local clock. So the
-    # interval has a day to spare for daylight saving, and the last term draws the exact line.
-    sold_at, returned_at = F.col("sale_loaded_at"), F.col("return_loaded_at")
-    forgotten_at = sold_at + F.expr(f"INTERVAL {RETURN_WINDOW_HOURS + 24} HOURS")
-    elapsed = F.unix_micros(returned_at) - F.unix_micros(sold_at)
-    undoes = [
-        *(F.col(f"sale_{key}") == F.col(f"return_{key}") for key in ("order", "product", "salt")),
-        returned_at.between(sold_at, forgotten_at),
-        elapsed <= RETURN_WINDOW_HOURS * _MICROS_PER_HOUR,
-    ]
-    matches = sales.join(returns, undoes).select(
-        F.col("sale_order").alias("order_id"),
-        F.col("sale_product").alias("product_id"),
-        "sale_row_id",
-        "return_row_id",
-        sold_at,
-        returned_at,
-        F.col("sale_units").alias("sold_units"),
-        F.col("return_units").alias("returned_units"),
+    table, log = warehouse.table("gold", MATCHED_RETURNS), LoadLog(warehouse, MATCHABLE_LINES)
+    units, window = F.col("order_quantity"), RETURN_WINDOW_HOURS * _MICROS_PER_HOUR
+    item = F.struct("order_id", F.col("product_id_raw").alias("product_id")).alias("item")
+    lines = (
+        typed_lines(bronze)
+        .where(is_finite(units) & (units != 0))
+        .dropna(subset=["order_id", "product_id_raw"])
+        .select(item, "row_id", "_ingest_timestamp", units)
     )
-    append = warehouse.table("gold", MATCHED_RETURNS).append
-    return start_stream(warehouse, MATCHED_RETURNS, matches, append, "append", every, _SELF_JOIN)
-
-
-def _side(lines: DataFrame, prefix: str, salt: Column, disorder: str) -> DataFrame:
-    """What the join keeps in its state of a sale or a return."""
-    values = {
-        "order": F.col("order_id"),
-        "product": F.col("product_id_raw"),
-        "row_id": F.col("row_id"),
-        "loaded_at": F.col("_ingest_timestamp"),
-        "units": F.abs("order_quantity"),
-        "salt": salt,
-    }
-    side = lines.select(*(value.alias(f"{prefix}_{name}") for name, value in values.items()))
-    return side.withWatermark(f"{prefix}_loaded_at", disorder)
+
+    def pairs(sold_in: DataFrame, returned_in: DataFrame) -> DataFrame:
+        sales = sold_in.where(units > 0).toDF("item", "sale_row_id", "sale_loaded_at", "sold_units")
+        returns = materialize(returned_in.where(units < 0))
+        elapsed = F.unix_micros("_ingest_timestamp") - F.unix_micros("sale_loaded_at")
+        matches = lookup(sales, returns, "item", "inner").where(elapsed.between(0, window))
+        return matches.select(
+            "item.*",
+            "sale_row_id",
+            F.col("row_id").alias("return_row_id"),
+            "sale_loaded_at",
+            F.col("_ingest_timestamp").alias("return_loaded_at"),
+            "sold_units",
+            F.abs(units).alias("returned_units"),
+        )
+
+    def match(batch: DataFrame, number: int) -> None:
+        new = log.add(batch, number)
+        found = run_together(
+            warehouse.spark,
+            lambda: pairs(new.union(log.near(number, window, 0)), new),
+            lambda: pairs(new, log.near(number, 0, window)),
+        )
+        table.append(stack(*found), number)
+
+    return start_stream(warehouse, MATCHED_RETURNS, lines, match, every=every)
 
 
 def stream_shipping_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

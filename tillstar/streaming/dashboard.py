@@ -1,20 +1,25 @@
 """Serving tables that follow the bronze stream. There is no watermark, so late lines count."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import delivery_days, order_year
 from tillstar.functions.keys import CUSTOMER_IDENTITY
-from tillstar.functions.money import line_totals
+from tillstar.functions.money import cents, line_totals
+from tillstar.operators.ranking import top
+from tillstar.operators.summaries import stack
 from tillstar.plans.cleaning import kept_lines
 from tillstar.schemas import RAW_DATES, RAW_NUMBERS
 from tillstar.sources.inputs import read_table
+from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
+from tillstar.streaming.runner import replay, start_stream
 
 WEEKLY_SALES = "agg_weekly_sales"
 LIVE_TOP_CUSTOMERS = "agg_live_top_customers"
+YEAR_SPEND = "agg_latest_year_spend"
+_AMOUNTS = ("sales_amount", "profit_amount")
 
 
 def start_weekly_sales(
@@ -38,33 +43,39 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Publish the best customers of the latest order year after each batch.
 
-    Spend can fall as well as rise, so any customer may move up and all totals are kept as state.
-    Each state partition hands on only its own first few.
+    Spend can fall as well as rise, so any customer of that year may move up and all their totals
+    are kept in a table. Earlier years can never be the latest again, and are dropped.
     """
-    table = warehouse.table("gold", LIVE_TOP_CUSTOMERS)
-    order = (F.desc("order_year"), F.desc("total_spend"), F.asc("customer_key"))
-    leaders = (
+    table, running = (warehouse.table("gold", name) for name in (LIVE_TOP_CUSTOMERS, YEAR_SPEND))
+    lines = (
         kept_lines(bronze)
         .where("order_date IS NOT NULL")
-        .groupBy(order_year(), "customer_key")
-        .agg(*line_totals())
-        .withColumnRenamed("total_sales", "total_spend")
-        .orderBy(*order)
-        .limit(count)
+        .select(order_year(), "customer_key", F.lit(1).alias("lines"), *_AMOUNTS)
     )
 
-    def publish(batch: DataFrame, _: int) -> None:
-        in_order = Window.orderBy(*order)
-        ranked = batch.select(
-            F.row_number().over(in_order).alias("rank"),
-            "*",
-            F.first("order_year").over(in_order).alias("latest_year"),
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("lines", *_AMOUNTS))
+        return rows.groupBy("order_year", "customer_key").agg(*sums)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        arrived = materialize(add_up(batch)).withColumn("batch", F.lit(None).cast("long"))
+        rows = stack(arrived, running.read()) if running.exists() else arrived
+        year, last_added = rows.select(F.max("order_year"), F.max("batch")).first()
+        # The totals carry the number of their last batch, so that a repeated one is not added again.
+        if last_added != number:
+            totals = add_up(rows.where(F.col("order_year") == year))
+            running.overwrite(totals.withColumn("batch", F.lit(number).cast("long")))
+        spend = running.read().select(
+            "order_year",
+            "customer_key",
+            F.col("lines").alias("line_count"),
+            cents("sales_amount").alias("total_spend"),
+            cents("profit_amount").alias("total_profit"),
         )
-        table.overwrite(ranked.where("order_year = latest_year").drop("latest_year"))
+        best = top(spend, count, F.desc("total_spend"), "customer_key")
+        table.overwrite(best.select("rank", *spend.columns))
 
-    return start_stream(
-        warehouse, LIVE_TOP_CUSTOMERS, leaders, publish, "complete", every, LARGE_STATE
-    )
+    return start_stream(warehouse, LIVE_TOP_CUSTOMERS, lines, publish, every=every)
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.dates import month_label
 from tillstar.functions.keys import CUSTOMER_IDENTITY, customer_key, fingerprint, product_key
-from tillstar.functions.parsing import read_date
-from tillstar.operators.summaries import stack
+from tillstar.operators.joins import lookup
 from tillstar.plans.cleaning import is_sale, kept_lines, raw_lines, typed_lines
 from tillstar.plans.fact_merge import (
-    identified_lines,
+    apply_merge,
+    plan_merge,
     quarantine_unidentified,
-    rewrite_months,
     store_by_month,
-    winning_version,
+    winning_rows,
 )
 from tillstar.schemas import FACT_ORDERS, RAW_COLUMNS
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
-from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.load_log import LoadLog
 from tillstar.streaming.runner import LARGE_STATE, replay, start_stream
 
 DISTINCT_LINES = "fact_orders_distinct"
 LATEST_LINES = "fact_orders_latest"
+LINE_VERSIONS = "line_versions"
 UNIDENTIFIED = "streamed_without_row_id"
 _KEY_INPUTS = (*CUSTOMER_IDENTITY, "product_id_raw")
 
@@ -55,35 +54,35 @@ def start_fact_upsert(
 ) -> StreamingQuery:
     """Keep a silver fact at the latest version of every line.
 
-    The stream's state holds each line's winning version, cancellations included, so an older
-    version that arrives late changes nothing. It also holds the months that the line was ever
-    dated in, so a batch rewrites those without searching the table.
+    The stream has no state. Each batch's winning versions, cancellations included, are added to a
+    log, and compete only with logged ones that were loaded no earlier than the batch begins: none,
+    while rows arrive in order. So an older version that arrives late changes nothing, and a batch
+    rewrites only the months whose rows it really changes.
     """
     table, quarantine = (warehouse.table("silver", name) for name in (LATEST_LINES, UNIDENTIFIED))
-    months_seen = F.collect_set(month_label(read_date(F.col("order_date")))).alias("months")
-    winners = identified_lines(bronze).groupBy("row_id").agg(winning_version(), months_seen)
-    changes = stack(
-        winners.select("row_id", "months", "version.*"), raw_lines(bronze).where("row_id IS NULL")
-    )
-
-    def merge(rows: DataFrame) -> None:
+    log = LoadLog(warehouse, LINE_VERSIONS)
+
+    def merge(rows: DataFrame, number: int) -> None:
+        winners = log.add(winning_rows(rows), number)
+        rivals = log.near(number)
+        if rivals.inputFiles():
+            rivals = lookup(rivals, winners.select("row_id"), "row_id", "left_semi")
+            winners = winning_rows(winners.unionByName(rivals))
         loaded_at = F.col("_ingest_timestamp").alias("loaded_at")
-        versions = typed_lines(rows).select(*FACT_ORDERS, loaded_at)
+        versions = typed_lines(winners).select(*FACT_ORDERS, loaded_at)
         if table.exists():
-            months = rows.select(F.explode("months")).distinct().collect()
-            rewrite_months(table, versions, [month for (month,) in months])
+            apply_merge(table, plan_merge(table, versions))
         else:
             store_by_month(table, versions.where(is_sale()))
 
     def write(batch: DataFrame, number: int) -> None:
-        rows = materialize(batch)
         run_together(
             warehouse.spark,
-            lambda: merge(identified_lines(rows)),
-            lambda: quarantine_unidentified(quarantine, rows, number),
+            lambda: merge(batch, number),
+            lambda: quarantine_unidentified(quarantine, batch, number),
         )
 
-    return start_stream(warehouse, LATEST_LINES, changes, write, "update", every, LARGE_STATE)
+    return start_stream(warehouse, LATEST_LINES, raw_lines(bronze), write, every=every)
 
 
 def _thin_out(rows: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Appending order files to bronze as they arrive in the landing folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +12,7 @@ from tillstar.quality.landing import audit_headers
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
 from tillstar.sources.landing import LandingFolder
+from tillstar.sources.tables import batch_part
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import start_stream
 
@@ -20,25 +24,29 @@ def start_file_ingest(
     landing: LandingFolder,
     every: str | None = None,
     max_bytes_per_batch: int = 64 << 30,
+    then: Callable[[DataFrame, int], object] | None = None,
 ) -> StreamingQuery:
     """Append each new file's records once, parsed with the declared all-text schema.
 
-    A file with another header does not stop the stream; it is listed in ``files_set_aside``.
+    A file with another header does not stop the stream; it is listed in ``files_set_aside``. A
+    published batch is never written again. ``then`` is given each batch's saved rows and number,
+    after a stop perhaps twice.
     """
-    bronze = claim_bronze(warehouse, "the file stream")
+    bronze = claim_bronze(warehouse, "the file stream" if then is None else "the stream to gold")
     set_aside = warehouse.table("bronze", FILES_SET_ASIDE)
 
     def load(batch: DataFrame, number: int) -> None:
         try:
             files = landing.split_batch(batch.persist())
             refused = audit_headers(files.headers.where("NOT is_standard"))
-            run_together(
-                warehouse.spark,
-                lambda: bronze.append(standard_rows(files.records), number),
-                lambda: set_aside.append(refused, number),
-            )
+            writes = [partial(set_aside.append, refused, number)]
+            if not bronze.has_batch(number):
+                writes.append(partial(bronze.append, standard_rows(files.records), number))
+            run_together(warehouse.spark, *writes)
         finally:
             batch.unpersist()
+        if then is not None:
+            then(bronze.read([batch_part(number)]), number)
 
     arrivals = landing.watch(max_bytes_per_batch)
     return start_stream(warehouse, "file_ingest", arrivals, load, every=every)
