@@ -29,8 +29,8 @@ WORKING_NAMES = """_results _word _bits _salt _range digest size label draw turn
 
 def prose(seed: object, words: int, lang: str = "en") -> str:
     source = random.Random(str(seed))
-    spelled = ("".join(source.choices(SYLLABLES[lang], k=source.randint(1, 3))) for _ in range(words))
-    return " ".join(spelled)
+    spelled = (source.choices(SYLLABLES[lang], k=source.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, seed: object, edits: int, words: Iterable[str] = ()) -> str:
@@ -46,7 +46,8 @@ def corpus(count: int = 400) -> dict[str, list[tuple]]:
     documents, labels = [], []
     for number in range(count):
         lang = random.Random(number).choice(["en", "en", "en", *SYLLABLES])
-        text, is_toxic, is_poor = prose(number, 40 + number % 90, lang), number % 7 == 0, number % 11 == 0
+        is_toxic, is_poor = number % 7 == 0, number % 11 == 0
+        text = prose(number, 40 + number % 90, lang)
         text = edited(text, number, 3, INSULTS) if is_toxic else text
         documents.append((number, text.replace(" ", " ### ") if is_poor else text, lang, "web"))
         labels.append((number, int(not is_poor), int(is_toxic)))

@@ -41,7 +41,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(encoded, key=str) == sorted(mixed, key=str)
 
 
-@pytest.mark.parametrize(("documents", "kept"), [([], []), ([(1, "Only one"), (2, None)], [(1, 2)])])
+@pytest.mark.parametrize("documents, kept", [([], []), ([(1, "Only one"), (2, None)], [(1, 2)])])
 def test_corpora_without_labels(spark, tmp_path, documents, kept):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=documents))
     assert rows_of(result.select("doc_id", "n_tokens")) == kept

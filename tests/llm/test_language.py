@@ -46,7 +46,8 @@ def test_idf_covers_all_rows_even_when_the_weights_see_few(documents):
 
 
 def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
-    rows = frame(spark, [(f"{n:09}", int(n < 20)) for n in range(500)] * 2, text="string", label="int")
+    twice = [(f"{n:09}", int(n < 20)) for n in range(500)] * 2
+    rows = frame(spark, twice, text="string", label="int")
     sample = bounded_sample(rows, max_rows=30, max_bytes=1000)
     assert Counter(sample["label"].to_pylist()) == {0: 15, 1: 15}
     assert bounded_sample(rows.repartition(5), 30, 1000) == sample

@@ -20,9 +20,10 @@ from tillstar.llm.main_text import extract_main_text, fit_extractor
         ("a<p> b\n\t<i>c</i>d<br>e&nbsp;&amp;&#233;&lt;p&gt;</p>f", ["a", "b cd e &é<p>", "f"]),
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>x -->y', ["y"]),
         ("<p><b>a<br><p>b</b></p></p></div><ul><li>c<li>d</ul>", ["a", "b", "c", "d"]),
-        ('<p>a<span hidden>x</span><button>x</button>b<div style="display: none"><p>x</div>', ["ab"]),
+        ('<p>a<i hidden>x</i><button>x</button>b<div style="display: none"><p>x</div>', ["ab"]),
         ("<b><div>a</b>b</div>c<hr>d<h1>e</h2>f", ["ab", "c", "d", "e", "f"]),
-        ("<![if x]>a<![ odd ]><svg><title>x</title><path/></svg>b &#" + "9" * 5000 + ";", ["ab \ufffd"]),
+        ("<![if x]>a<![ odd ]><svg><title>x</title><path/></svg>b", ["ab"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><p hidden>x<p>d", ["a", "b", "c", "d"]),
     ],
 )

@@ -63,7 +63,8 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
 def test_the_sample_corpus_gets_the_balanced_mix(spark, sample_dir):
     rows, totals = dicts_of(document_rates(spark, sample_dir)), Counter()
     for row in rows:
-        totals.update({domain: p * row["tokens"] * row["rate"] for domain, p in row["posterior"]})
+        for domain, share in zip(row["domains"], row["posterior"]):
+            totals[domain] += share * row["tokens"] * row["rate"]
     texts = query(sample_dir, "SELECT text FROM documents")
     tokens = sum(len(text.split()) for (text,) in texts)
     assert len(rows) == len(texts)

@@ -18,7 +18,7 @@ from tillstar.llm.neighbours import (
 
 def vectors_of(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    return spark.createDataFrame(pa.table(list(zip(*rows)), schema=schema))
 
 
 def clustered(count, seed=0):
@@ -27,7 +27,8 @@ def clustered(count, seed=0):
 
 
 def test_sample_recall_scores_and_order(spark, sample_dir):
-    ids, vectors = map(np.array, zip(*query(sample_dir, "SELECT vec_id, embedding FROM embeddings")))
+    rows = query(sample_dir, "SELECT vec_id, embedding FROM embeddings")
+    ids, vectors = map(np.array, zip(*rows))
     found, hits = sorted(rows_of(embedding_neighbours(spark, sample_dir))), 0
     for number, vector in zip(ids[ids % 100 == 0], vectors[ids % 100 == 0]):
         distance = dict(zip(ids, np.linalg.norm(vectors - vector, axis=1)))
@@ -53,7 +54,7 @@ def test_only_a_small_part_of_clustered_vectors_is_measured(monkeypatch):
     points, measured = clustered(6000), set()
     forest = PrefixForest(np.arange(len(points)), points, ForestSettings())
     nearest = forest._nearest
-    monkeypatch.setattr(forest, "_nearest", lambda r, *rest: measured.update(r) or nearest(r, *rest))
+    monkeypatch.setattr(forest, "_nearest", lambda r, *a: measured.update(r) or nearest(r, *a))
     rows, _ = forest.search(0, points[0], 10)
     assert set(rows) <= set(range(1, 30)) and len(rows) == 10 and len(measured) < 100
 

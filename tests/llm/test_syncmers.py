@@ -20,7 +20,7 @@ def spark_hash(parts):
     """Spark's ``xxhash64``: each part is hashed with the hash so far as its seed."""
     value = 42
     for part in parts:
-        content = part.encode() if isinstance(part, str) else part.to_bytes(8, "little", signed=True)
+        content = part.encode() if isinstance(part, str) else (part % 2**64).to_bytes(8, "little")
         value = xxh64_intdigest(content, value)
     return value - (value >> 63 << 64)
 
@@ -52,9 +52,9 @@ def test_anchors_are_the_closed_syncmers(spark, syncmers, split):
 
 def test_a_passage_of_thirteen_words_is_found_in_any_context(spark):
     passages = [" ".join(f"p{number}w{at}" for at in range(13)) for number in range(200)]
-    pairs = [(f"{prose(p, 5)} {p} {prose(p, 9, 'es')}", f"{prose(p, 30, 'de')} {p}") for p in passages]
+    pairs = [(f"{prose(p, 5)} {p} {prose(p, 9)}", f"{prose(p, 30, 'de')} {p}") for p in passages]
     left, right = map(Syncmers().anchors, "ab")
-    matched = spark.createDataFrame(pairs, "a string, b string").select(matching_positions(left, right))
+    matched = spark.createDataFrame(pairs, ["a", "b"]).select(matching_positions(left, right))
     for (matches,) in rows_of(matched):
         assert {match["right"] - match["left"] for match in matches} == {25}
 

@@ -26,7 +26,8 @@ def test_gradients_equal_finite_differences():
     network.weights = {name: random.normal(size=w.shape) for name, w in network.weights.items()}
     inputs, slopes = random.normal(size=(5, 3, 4)), random.normal(size=4)
     gradients, d_inputs = network.backward(network.forward(inputs, remember=True), slopes)
-    for values, gradient in [(inputs, d_inputs), *((network.weights[n], g) for n, g in gradients.items())]:
+    of_weights = ((network.weights[name], gradient) for name, gradient in gradients.items())
+    for values, gradient in [(inputs, d_inputs), *of_weights]:
         for at in np.ndindex(values.shape):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
@@ -59,7 +60,8 @@ def test_insults_are_found_anywhere_in_a_long_text_and_in_new_forms(spark, model
     long, insults = prose("long", 100_000), " ".join(INSULTS[:2])
     toxic = [f"{insults} {long}", f"{long} {insults}", f"{long} {insults} {long}"]
     toxic.append(f"{prose(1, 9)} GRIMZELLO, grimzaz! {prose(2, 9)}")
-    scores = dict(rows_of(score_toxicity(docs_of(spark, enumerate([long, *toxic])), model).drop("text")))
+    docs = docs_of(spark, enumerate([long, *toxic]))
+    scores = dict(rows_of(score_toxicity(docs, model).drop("text")))
     assert scores.pop(0) < 0.1 and min(scores.values()) > 0.5
 
 

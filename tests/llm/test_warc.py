@@ -53,7 +53,8 @@ def test_payloads_come_back_exactly(spark, folder):
 def test_any_zstandard_decoder_reads_a_bundle_as_plain_warc(folder):
     records = 0
     for path in (folder / "bundles").iterdir():
-        plain = zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True)
+        decoder = zstandard.ZstdDecompressor()
+        plain = decoder.stream_reader(path.read_bytes(), read_across_frames=True)
         stream = io.BytesIO(plain.read())
         while version := stream.readline():
             fields = dict(line.strip().split(b": ") for line in iter(stream.readline, b"\r\n"))

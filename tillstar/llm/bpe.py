@@ -217,7 +217,7 @@ def _has_recent_character(text: str) -> bool:
 
 
 def _words_by_library(text: str, pattern: str, lowers: bool) -> list[str]:
-    """Cut by the Unicode tables of ``tokenizers``, which differ from Python's for new characters."""
+    """Cut by the Unicode tables of ``tokenizers``, which are of other versions than Python's."""
     if lowers:
         text = normalizers.Lowercase().normalize_str(normalizers.NFC().normalize_str(text))
     cutter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)

@@ -54,8 +54,8 @@ def fit_chains(
     labels: np.ndarray,
     lengths: np.ndarray,
     features: int,
-    l2: float = 1.0,
-    steps: int = 150,
+    l2: float = 0.3,
+    steps: int = 120,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and transitions that give the labels the best penalised likelihood.
 
@@ -67,7 +67,7 @@ def fit_chains(
     observed = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4).reshape(2, 2)
 
     weights, transitions = np.zeros(features), np.zeros((2, 2))
-    descent = Adam({"weights": weights, "transitions": transitions}, rate=0.2)
+    descent = Adam({"weights": weights, "transitions": transitions}, rate=0.3)
     for step in range(steps):
         scores = np.bincount(owners, weights[present], len(items)).astype(float)
         likely, expected = expectations(scores, lengths, transitions)

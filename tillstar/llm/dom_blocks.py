@@ -82,6 +82,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
+            self.elements[0].is_main |= (LABEL_ATTRIBUTE, "true") in attrs
             return
         self._close_implied(tag)
         element, values = self._open[-1][1], dict(attrs)
@@ -166,5 +167,12 @@ def _is_hidden(values: dict[str, str | None]) -> bool:
 def _names(values: dict[str, str | None]) -> tuple[str, ...]:
     if not values:
         return ()
-    named = " ".join(values.get(attribute) or "" for attribute in ("class", "id", "role"))
-    return tuple(sorted({word[:_STEM].lower() for word in _NAME_WORDS.findall(named)}))
+    return stems(" ".join(values.get(attribute) or "" for attribute in ("class", "id", "role")))
+
+
+def stems(names: str) -> tuple[str, ...]:
+    """The distinct words in names like ``post-body`` or ``postBody``, each cut to its stem."""
+    return tuple(sorted({word[:_STEM].lower() for word in _NAME_WORDS.findall(names)}))
+
+
+TAG_STEMS = {tag: stems(tag) for tag in _BLOCKS}

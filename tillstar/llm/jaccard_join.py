@@ -9,7 +9,7 @@
    a count and a root per text are enough to find the classes.
 
 No step gives a task more than two blocks, whatever the size of a group of copies. Counting the
-links inside a group of ``n`` different but similar texts takes ``n**2`` comparisons, spread over tiles.
+links among ``n`` different but similar texts takes ``n**2`` comparisons, spread over tiles.
 """
 
 from collections.abc import Callable
@@ -87,7 +87,7 @@ class JaccardJoin:
 
     @cached_property
     def _texts(self) -> DataFrame:
-        """Per distinct text a ``node`` number, its least id, its copies and its place in the forest."""
+        """Per distinct text a ``node`` number, its least id, its copies and its branches."""
         forest = self.forest
 
         def sketch(batch: pa.Array) -> tuple[list[int], list[np.ndarray]]:
@@ -104,9 +104,12 @@ class JaccardJoin:
 
     @cached_property
     def _visits(self) -> DataFrame:
-        """For every text that has candidates, its ``block`` and each ``other`` block it must meet."""
+        """For every text with candidates, its ``block`` and each ``other`` block it must meet."""
         leaves = self._texts.select(
-            F.explode("branches").alias("branch"), "node", "size", F.xxhash64("digest").alias("name")
+            F.explode("branches").alias("branch"),
+            "node",
+            "size",
+            F.xxhash64("digest").alias("name"),
         )
         shared = materialize(
             leaves.groupBy("branch")
@@ -185,7 +188,8 @@ class JaccardJoin:
             .where("n_links > 0")
         )
         leaders = materialize(texts.groupBy("component").agg(F.min("rank").alias("leader")))
-        return materialize(lookup(texts, leaders, "component").select("digest", "n_links", "leader"))
+        led = lookup(texts, leaders, "component")
+        return materialize(led.select("digest", "n_links", "leader"))
 
 
 def _digest() -> Column:

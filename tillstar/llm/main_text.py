@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import text_or_empty, with_results
 from tillstar.llm.chain_crf import fit_chains, viterbi
-from tillstar.llm.dom_blocks import Block, Element, Page
+from tillstar.llm.dom_blocks import TAG_STEMS, Block, Element, Page, stems
 from tillstar.llm.training import bounded_sample
 
+# Tags and names by which sites usually mark clutter and content. The field learns what they count.
+_CLUTTER = frozenset(
+    stems(
+        """ad ads advert aside banner breadcrumb byline comment complementary consent cookie
+        copyright discussion foot footer form gdpr header masthead menu modal nav navbar navigation
+        newsletter notice pagination popup promo recommended related replies reply share sidebar
+        social sponsor subscribe widget"""
+    )
+)
+_HEADER = frozenset(stems("header"))
+_CONTENT = frozenset(stems("article content entry main post story"))
 # The marks with which sentences end.
 _STOPS = frozenset(".!?…。！？")
 # A name is learned only if so many pages have it.
@@ -26,9 +37,9 @@ _MIN_PAGES = 3
 
 
 def block_features(page: Page, known: Container[str]) -> Iterator[list[str]]:
-    """The features of each block. Only ``known`` names are handed down, which bounds their number."""
-    ancestry = _ancestry(page, known)
+    """Each block's features. Only ``known`` names are handed down, which bounds their number."""
     headline, story, bulk = _landmarks(page)
+    ancestry, regions = _ancestry(page, known), _regions(page, headline)
     for at, block in enumerate(page.blocks):
         element = block.element
         inherited, nearest = ancestry[element]
@@ -39,10 +50,10 @@ def block_features(page: Page, known: Container[str]) -> Iterator[list[str]]:
             *inherited,
             *nearest,
             *_text_features(block),
+            f"region={regions[element]}",
             f"tag={element.tag}",
             f"parent={parent.tag}",
             f"path={parent.tag}/{element.tag}",
-            f"named={element.tag}/{bool(element.names)}",
             f"headline={to_headline}",
             f"story={story is not None}/{in_story}/{parent is story}",
             f"bulk={bulk.first <= at < bulk.end}/{bulk in (parent, element)}/{in_story}",
@@ -50,7 +61,7 @@ def block_features(page: Page, known: Container[str]) -> Iterator[list[str]]:
 
 
 def _ancestry(page: Page, known: Container[str]) -> dict[Element, tuple[frozenset, list]]:
-    """Per element the tags and names above it, and the names of the nearest element that has any."""
+    """Per element the tags and names above it, and the names of the nearest one that has any."""
     ancestry = {None: (frozenset(), [])}
     for element in page.elements:
         inherited, nearest = ancestry[element.parent]
@@ -61,6 +72,21 @@ def _ancestry(page: Page, known: Container[str]) -> dict[Element, tuple[frozense
     return ancestry
 
 
+def _regions(page: Page, headline: int | None = None) -> dict[Element, str]:
+    """What the usual tags and names make of each element; none around the headline is clutter."""
+    regions = {None: "unmarked"}
+    for element in page.elements:
+        region, words = regions[element.parent], TAG_STEMS[element.tag] + element.names
+        has_headline = headline is not None and element.first <= headline < element.end
+        marks = _CLUTTER.intersection(words)
+        if marks and not has_headline:
+            region = "own header" if (region, marks) == ("content", _HEADER) else "clutter"
+        elif not _CONTENT.isdisjoint(words):
+            region = "content in clutter" if "clutter" in region else "content"
+        regions[element] = region
+    return regions
+
+
 def _landmarks(page: Page) -> tuple[int | None, Element | None, Element]:
     """The headline's block, the element that it heads, and the parent of the most prose."""
     prose, totals = Counter({page.elements[0]: 0}), [0.0]
@@ -70,11 +96,16 @@ def _landmarks(page: Page) -> tuple[int | None, Element | None, Element]:
         totals.append(totals[-1] + unlinked * (block.element.tag == "p" or unlinked > 80))
     bulk = max(prose, key=prose.get)
 
-    def claim(at: int) -> tuple[int, bool]:
-        text, tag = page.blocks[at].text, page.blocks[at].element.tag
-        return len(text) * (text in page.title), tag == "h1"
+    def claim(at: int) -> tuple[int, bool, bool]:
+        text, element = page.blocks[at].text, page.blocks[at].element
+        return len(text) * (text in page.title), regions[element] == "content", element.tag == "h1"
 
-    headings = [at for at, block in enumerate(page.blocks) if block.element.tag in ("h1", "h2")]
+    regions = _regions(page)
+    headings = [
+        at
+        for at, block in enumerate(page.blocks)
+        if block.element.tag in ("h1", "h2") and regions[block.element] != "clutter"
+    ]
     headline = max(headings, key=claim, default=None)
     if headline is None or not any(claim(headline)):
         return None, None, bulk

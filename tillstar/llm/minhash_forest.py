@@ -125,7 +125,8 @@ class MinHashForest:
             linked = similarity >= self.threshold
             found.append((rows[linked], columns[linked], similarity[linked]))
 
-            missed = sum(np.bincount(r, self.miss_chance(s, depth), len(askers)) for r, _, s in found)
+            chances = ((rows, self.miss_chance(alike, depth)) for rows, _, alike in found)
+            missed = sum(np.bincount(rows, chance, len(askers)) for rows, chance in chances)
             in_doubt = missed + self.miss_chance(self.threshold, depth) > 1 - self.recall
             ascending = np.flatnonzero(in_doubt & unmet.any(axis=1))
         rows, columns, similarity = map(np.concatenate, zip(*found))

@@ -168,12 +168,12 @@ def fit_domains(
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its tokens, posteriors, rate and copies in the balanced mix."""
+    """Per document its tokens, its rate and copies in the balanced mix, and its posteriors."""
     docs, labels = read_tables(spark, data_dir, "documents", "labels")
     classifier = fit_domains(docs, labels)
     members = with_memberships(spread(docs), classifier).select(
         "doc_id", "source", "tokens", "posterior"
     )
-    domains = F.lit(classifier.classes).cast("array<string>")
+    domains = F.lit(classifier.classes).cast("array<string>").alias("domains")
     rated = fit_rates(members, classifier.classes, BALANCED)
-    return rated.withColumn("posterior", F.map_from_arrays(domains, "posterior"))
+    return rated.select("doc_id", "source", "tokens", "rate", "copies", domains, "posterior")

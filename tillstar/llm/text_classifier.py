@@ -89,7 +89,8 @@ class Ftrl:
         gradient = np.outer(values, errors)
         squares += gradient**2
         stiffening = (np.sqrt(squares) - roots) / self.settings.learning_rate
-        self.pull[features], self.squares[features] = pull + gradient - stiffening * weights, squares
+        self.pull[features] = pull + gradient - stiffening * weights
+        self.squares[features] = squares
 
     def _leader(self, pull: np.ndarray, roots: np.ndarray) -> np.ndarray:
         settings = self.settings

@@ -76,7 +76,7 @@ class Words(NamedTuple):
         return cls(words.dictionary, words.indices.to_numpy(), split.offsets.to_numpy() + 1)
 
     def windows(self, texts: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """All windows of some texts, one per column and padded with blanks, and each text's first."""
+        """All windows of some texts, a column each and padded with blanks; each text's first."""
         starts, ends = self.offsets[texts], self.offsets[texts + 1]
         counts = 1 + np.maximum(0, -((starts + size - ends) // stride))
         first = np.repeat(starts, counts) + stride * ranges(np.zeros_like(counts), counts)

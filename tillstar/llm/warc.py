@@ -50,7 +50,9 @@ _RECORDS = pa.schema(
 )
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _NO_URL = "about:invalid"
 _FRAMES_PER_READ = 16
@@ -102,7 +104,8 @@ class Archive:
         def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = _rows(batches)
             for first in rows:
-                index = _write_bundle(chain([first], rows), bundles, date, frame_bytes, bundle_bytes)
+                waiting = chain([first], rows)
+                index = _write_bundle(waiting, bundles, date, frame_bytes, bundle_bytes)
                 yield pa.RecordBatch.from_pylist(index, _INDEX)
 
         captures = _with_originals(pages, min_revisit_bytes)
