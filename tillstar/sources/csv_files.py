@@ -51,8 +51,9 @@ def split_large_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     lines = _place_in_file(materialize(_lines_by_block(spark, paths)))
     records = _rejoin_records(lines)
     filled_line = F.when(F.col("record") != "", F.col("line"))
+    # Two checksums that can be merged in any order, as the line number is part of each hash.
     # Reading lines hides a byte order mark and a final line break; the file's size shows both.
-    checksums = (F.hex(F.bit_xor(name)) for name in ("checksum_1", "checksum_2"))
+    checksums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "line", "text"))) for seed in (1, 2))
     headers = materialize(
         records.groupBy("_source_file")
         .agg(
@@ -98,22 +99,26 @@ def _lines_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         ends_in_quotes(text, begins_in_quotes=False).cast("int").alias("from_0"),
         ends_in_quotes(text, begins_in_quotes=True).cast("int").alias("from_1"),
     )
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
     settled = F.expr("CASE WHEN from_0 = from_1 THEN from_0 + flips END")
-    return lines.withColumn("flips", F.count_if(F.expr("from_0 > from_1")).over(so_far)).select(
-        *_BLOCK,
-        "file_size",
-        "text",
-        F.octet_length("text").alias("bytes"),
-        can_close_quotes(F.col("text")).alias("can_close"),
-        F.row_number().over(so_far).alias("nth"),
-        "flips",
-        F.last(settled, ignorenulls=True).over(so_far).alias("base"),
+    return (
+        lines.withColumn("flips", F.count_if(F.expr("from_0 > from_1")).over(in_block))
+        .withColumn("base", F.last(settled, ignorenulls=True).over(in_block))
+        .withColumns(
+            {
+                "nth": F.row_number().over(in_block),
+                "flips_before": F.lag("flips", default=0).over(in_block),
+                "base_before": F.lag("base").over(in_block),
+                "bytes": F.octet_length("text"),
+                "can_close": can_close_quotes(F.col("text")),
+            }
+        )
+        .drop("position", "from_0", "from_1")
     )
 
 
 def _place_in_file(lines: DataFrame) -> DataFrame:
-    """Each line's number in its file, and whether its line break is part of a quoted value."""
+    """Each line's number in its file, and whether the breaks around it lie in a quoted value."""
     in_file = Window.partitionBy("_source_file")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = materialize(
@@ -125,7 +130,8 @@ def _place_in_file(lines: DataFrame) -> DataFrame:
             F.max_by("base", "nth").alias("base"),
             F.max(F.when(F.col("can_close"), F.col("nth"))).alias("last_closing"),
         )
-        .withColumns({f"earlier_{n}": F.zeroifnull(F.sum(n).over(earlier)) for n in ("lines", "flips")})
+        .withColumn("earlier_lines", F.zeroifnull(F.sum("lines").over(earlier)))
+        .withColumn("earlier_flips", F.zeroifnull(F.sum("flips").over(earlier)))
         .withColumn("base", F.last(F.expr("base + earlier_flips"), ignorenulls=True).over(earlier))
         .select(
             *_BLOCK,
@@ -136,40 +142,46 @@ def _place_in_file(lines: DataFrame) -> DataFrame:
             F.sum(F.expr("bytes + lines")).over(in_file).alias("bytes_with_breaks"),
         )
     )
+    # A quote that nothing after it could close is an ordinary character.
+    continues = "(coalesce(base_before, start) + flips_before) % 2 = 1 AND line <= last_closing"
+    goes_on = "(coalesce(base, start) + flips) % 2 = 1 AND line < last_closing"
+    # Such a file is one byte shorter than its lines, apart from the three of a byte order mark.
+    lacks_break = "line = last_line AND file_size - bytes_with_breaks IN (-1, 2)"
     return (
         lookup_group(lines, blocks, _BLOCK)
         .withColumn("line", F.expr("earlier_lines + nth"))
-        .select(
-            *_BLOCK,
+        .selectExpr(
+            "_source_file",
             "file_size",
             "text",
             "line",
-            # A quote that nothing after it could close is an ordinary character.
-            F.expr("(coalesce(base, start) + flips) % 2 = 1 AND line < last_closing AS goes_on"),
-            # The file is one byte shorter than its lines, apart from three of a byte order mark.
-            F.expr("line = last_line AND file_size - bytes_with_breaks IN (-1, 2) AS lacks_break"),
+            f"{continues} AS continues",
+            f"{goes_on} AS goes_on",
+            f"{lacks_break} AS lacks_break",
         )
     )
 
 
 def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` with its last ``line``. Only the lines of one record are ever gathered."""
-    # Two checksums that can be merged in any order, as the line number is part of each hash.
-    checksums = (F.xxhash64(F.lit(n), "line", "text").alias(f"checksum_{n}") for n in (1, 2))
-    record = F.when(F.col("lacks_break"), F.col("text")).otherwise(F.regexp_replace("text", r"\r\z", ""))
-
-    # Consecutive lines that go on have the same difference between their number and their rank.
-    unfinished = lines.where("goes_on").select("_source_file", "line", "text")
+    """Each ``record`` with its first ``line``. Only records of several lines are shuffled."""
+    is_piece = F.col("continues") | F.col("goes_on")
+    begun = running_sum((~F.col("continues")).cast("int"), ["_source_file"])
     in_order = F.array_sort(F.collect_list(F.struct("line", "text")))
-    beginnings = materialize(
-        SortedRanges(unfinished, ["_source_file", "line"])
-        .running(rank=position(["_source_file"]))
-        .groupBy("_source_file", F.expr("line - rank AS run"))
-        .agg((F.max("line") + 1).alias("line"), F.array_join(in_order["text"], "\n").alias("before"))
-        .drop("run")
+    rejoined = materialize(
+        SortedRanges(lines.where(is_piece), ["_source_file", "line"])
+        .running(nth=begun)
+        .groupBy("_source_file", "file_size", "nth")
+        .agg(
+            F.min("line").alias("line"),
+            F.array_join(in_order["text"], "\n").alias("text"),
+            F.bool_or("lacks_break").alias("lacks_break"),
+        )
+        .drop("nth")
     )
+    without_break = F.regexp_replace("text", r"\r\z", "")
     return (
-        lookup_group(lines.where("NOT goes_on"), beginnings, ["_source_file", "line"], "left")
-        .withColumn("text", F.concat_ws("\n", "before", "text"))
-        .select("_source_file", "file_size", "line", record.alias("record"), *checksums)
+        lines.where(~is_piece)
+        .select(*rejoined.columns)
+        .union(rejoined)
+        .withColumn("record", F.when(F.col("lacks_break"), F.col("text")).otherwise(without_break))
     )
