@@ -63,7 +63,7 @@ def test_watched_files_feed_a_stream(run, warehouse, landing):
     assert "2023-01-02" in run("show", "gold", "agg_weekly_sales")
 
 
-def test_streams_count_no_rows_of_stopped_loads(run, warehouse, landing, failing_write, monkeypatch):
+def test_streams_skip_rows_of_stopped_loads(run, warehouse, landing, failing_write, monkeypatch):
     land(landing, orders=order_file(raw_line(), raw_line(row_id="2")))
     for table in ("raw_orders", "file_ledger"):
         failing_write(table)
@@ -72,7 +72,8 @@ def test_streams_count_no_rows_of_stopped_loads(run, warehouse, landing, failing
 
     def load_once_more(seconds):
         assert seconds == 90
-        if json.loads(run("append", land(landing, late=order_file(raw_line())).folder.path))["new_files"]:
+        land(landing, late=order_file(raw_line()))
+        if json.loads(run("append", landing.folder.path))["new_files"]:
             return
         raise InterruptedError
 

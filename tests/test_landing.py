@@ -176,7 +176,8 @@ def test_file_size_changes_neither_records_nor_copies(spark, tmp_path):
 def test_bare_quotes_lose_nothing_of_a_really_large_file(warehouse, landing):
     record = ",".join(fields_of(raw_line(row_id="{}", product_name="{}", city="Elm" * 70))) + "\n"
     names = {0: 'Monitor 24" wide', 50: '"Two\nlines"'}
-    content = order_file() + "".join(record.format(n, names.get(n % 100, "Pad")) for n in range(110_000))
+    records = (record.format(n, names.get(n % 100, "Pad")) for n in range(110_000))
+    content = order_file() + "".join(records)
     assert len(content) > WHOLE_FILE_BYTES
     loaded = bronze.load_bronze(warehouse, land(landing, large=content)).read()
     counts = loaded.groupBy("Product_Name", "Profit").agg(F.count_distinct("Row_ID"), F.count("*"))

@@ -138,7 +138,7 @@ def test_forecast_of_coming_months_beats_the_mean_month(spark, large_sample_dir)
     group = "product_category, product_sub_category"
     months = "(SELECT date_diff('month', min(order_date), max(order_date)) + 1 FROM fact_orders)"
     means, actual = (
-        {tuple(key): sales for *key, sales in query(large_sample_dir, f"{sql} {dated} GROUP BY ALL")}
+        {row[:-1]: row[-1] for row in query(large_sample_dir, f"{sql} {dated} GROUP BY ALL")}
         for sql in (
             f"SELECT {group}, sum(sales_amount / {months}) FROM fact_orders",
             f"SELECT {group}, date_trunc('month', order_date)::DATE, sum(sales_amount)"
@@ -190,7 +190,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, odd_dir):
     aged = """SELECT {}, 0.5 ^ ((max(max(order_date)) OVER () - coalesce(max(order_date),
             min(min(order_date)) OVER ())) / 180) * (order_id IS NOT NULL)::INT
         FROM fact_orders WHERE product_key IS NOT NULL GROUP BY 1, order_id"""
-    recent, all_orders = Counter(), sum(weight for _, weight in query(odd_dir, aged.format("order_id")))
+    all_orders = sum(weight for _, weight in query(odd_dir, aged.format("order_id")))
+    recent = Counter()
     for product, weight in query(odd_dir, aged.format("product_key")):
         recent[product] += weight / all_orders
 

@@ -159,6 +159,7 @@ def test_time_slices_keep_loads_whole_and_in_order(spark):
 
 def test_bracketing_changes_no_quantile(spark):
     skewed = "IF(id % 3 = 0, 7, exp(hash(id) / 1e8))"
-    values = spark.range(150_000).selectExpr("nullif(floor(log10(id + 1)), 2) AS key", f"{skewed} AS value")
-    arguments = (values, ["key"], "value", {f"p{percent}": percent for percent in (1, 25, 60, 75, 100)})
+    key = "nullif(floor(log10(id + 1)), 2)"
+    values = spark.range(150_000).selectExpr(f"{key} AS key", f"{skewed} AS value")
+    arguments = (values, ["key"], "value", {f"p{p}": p for p in (1, 25, 60, 75, 100)})
     assert_same_rows(bracketed_quantiles(*arguments), exact_quantiles(*arguments))

@@ -69,7 +69,7 @@ def test_large_dimensions_join_on_salted_keys(star, plan_of, as_if_large):
 
 def test_shipments_are_counted_before_they_meet_a_large_customer_table(star, plan_of, as_if_large):
     plan = plan_of(marts.shipping_performance(marts.shipments_of_star(star)))
-    assert re.search(r"Keys \[3\]: \[shipping_mode#\d+, delivery_days#\d+, customer_key#\d+\]", plan)
+    assert re.search(r"Keys \[3\]: \[shipping_mode#\d+, delivery_days#\d+, customer_key#", plan)
     assert not re.search(r"hashpartitioning\(customer_key#\d+, _salt", plan)
 
 

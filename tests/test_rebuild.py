@@ -169,4 +169,5 @@ def test_a_stream_stopped_between_layers_ends_like_a_rebuild(
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     assert rebuild(rebuilt, landing)["row_counts"]["gold.fact_sales"] == 7
     for table in (table for tables in STAGES.values() for table in tables):
-        assert_same_rows(*(w.table(*table).read().drop("_ingest_timestamp") for w in (warehouse, rebuilt)))
+        both = (w.table(*table).read().drop("_ingest_timestamp") for w in (warehouse, rebuilt))
+        assert_same_rows(*both)

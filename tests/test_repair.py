@@ -7,7 +7,8 @@ from tillstar.plans.repair import REPAIR_LOG, replay_repairs, with_repairs
 from tillstar.plans.silver import build_star, silver_tables
 
 REPAIRS = {
-    "order_date": {"2023-01-05": "01/05/2023", "1/5/23": "1/5/2023", "2023-02-30": None, "2023-1-5": None},
+    "order_date": {"2023-01-05": "01/05/2023", "1/5/23": "1/5/2023"},
+    "ship_date": dict.fromkeys(["2023-02-30", "2023-1-5", "2/29/23"]),
     "sales": {"$1,200.50": "1200.50", "$-3": "-3", "-12,50": "-12.50", "(4.5)": "-4.5", "7": None},
     "profit": dict.fromkeys(["1,200", "(-4)", " $5", "$5\n", "$", "$.5", "$\u0665"]),
     "discount": {"15%": "15E-2", "15 %": None},

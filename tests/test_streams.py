@@ -100,7 +100,8 @@ def test_sales_and_returns_match_however_late_they_arrive(warehouse, feed, as_if
     feed(start, raw_line(row_id="back", quantity="-1", _ingest_timestamp=loaded(12)))
     feed(start, raw_line(row_id="late", _ingest_timestamp=loaded(11)))
     matches = warehouse.table("gold", alerts.MATCHED_RETURNS).read()
-    assert_same_rows(matches.select("sale_row_id", "return_row_id"), [["1", "back"], ["late", "back"]])
+    pairs = matches.select("sale_row_id", "return_row_id")
+    assert_same_rows(pairs, [["1", "back"], ["late", "back"]])
 
 
 def test_upserts_keep_no_state_and_a_repeated_row_rewrites_nothing(warehouse, feed):

@@ -49,7 +49,7 @@ def lines_at_address(bronze: DataFrame) -> DataFrame:
     """
     lines, history = kept_lines(bronze), address_history(bronze)
     day, described = ["customer_id_raw", "order_date"], history.columns[1:]
-    starts = history.select(day[0], F.col("valid_from").alias(day[1]), F.struct(*described).alias("valid"))
+    starts = history.select(day[0], "valid_from", F.struct(*described)).toDF(*day, "valid")
     so_far = Window.partitionBy("customer_id_raw").orderBy("order_date")
     versions = materialize(
         stack(lines.select(*day).distinct(), starts)

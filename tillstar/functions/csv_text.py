@@ -16,7 +16,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)"
 _OPEN_AT_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-# Spark's parser fails on a record with more fields than this.
+# Spark's parser fails on a record with a few more fields than this.
 _PARSER_FIELDS = 20_000
 
 

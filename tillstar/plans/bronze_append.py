@@ -32,7 +32,7 @@ def append_new_files(
     """Load the files that the ledger lacks, batch after batch, and return how many there were.
 
     No other file is opened. Of files with equal content the first to arrive is loaded. Arrival is
-    the modification time, unless the sender's ``manifest`` of ``(file_name, modified_at)`` states it.
+    the modification time, unless a ``manifest`` of ``(file_name, modified_at)`` states it.
 
     A batch's ledger entries are drafted before its rows are published. If the job stops between
     rows and ledger, the restart only enters that draft, so published rows are never written again.
@@ -58,7 +58,8 @@ def append_new_files(
         arrivals = warehouse.spark.createDataFrame(due).join(described, "file_name", "left")
         entries = draft.overwrite(_ledger_entries(materialize(arrivals), known)).read()
         to_load = entries.where("status = 'loaded'").select("file_name")
-        bronze.append(standard_rows(lookup(files.records, to_load, "file_name", "left_semi")), batch)
+        records = lookup(files.records, to_load, "file_name", "left_semi")
+        bronze.append(standard_rows(records), batch)
         ledger.append(entries, batch)
         entered += len(due)
         if len(due) < files_per_batch:

@@ -302,7 +302,8 @@ _ERASED_ROWS = f"""
     SELECT table_name, count(*) AS erased FROM (
         SELECT 'raw_orders' AS table_name, customer_name FROM raw_order_lines
         UNION ALL SELECT 'fact_orders', customer_name FROM fact_orders
-            JOIN (SELECT DISTINCT customer_key, customer_name FROM dim_customers) USING (customer_key)
+            JOIN (SELECT DISTINCT customer_key, customer_name FROM dim_customers)
+                USING (customer_key)
         UNION ALL SELECT unnest(['dim_customers', 'dim_customer']), customer_name FROM dim_customers
         UNION ALL SELECT 'fact_sales', customer_name FROM ({FACT_SALES})
         UNION ALL SELECT 'agg_top_customers_by_spend', customer_name FROM ({TOP_CUSTOMERS}))

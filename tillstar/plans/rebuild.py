@@ -67,7 +67,8 @@ def rebuild(
         write_silver(warehouse, lines, *(name for _, name in STAGES[stage]))
         return {}
 
-    arguments = {"landing": landing.folder.uri, "by_name": by_name} | asdict(cleaning) | asdict(gold)
+    source = {"landing": landing.folder.uri, "by_name": by_name}
+    arguments = source | asdict(cleaning) | asdict(gold)
     warehouse.create_layers()
     journal = warehouse.journal("rebuild")
     report = journal.latest()

@@ -65,7 +65,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def list_into(self, pattern: str, file: "Folder") -> DataFrame:
-        """The full ``path`` of each match, by way of a new file, for more than Python should hold."""
+        """The full ``path`` of each match, read from a new file so that none passes Python."""
         listing = self._java("scala.collection.mutable.StringBuilder")()
         if (paths := self._matches(pattern)) is not None:
             paths.addString(listing, "\0")

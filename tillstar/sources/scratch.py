@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session, whose executors share its disk, falls back to a temporary folder. On a
-    cluster, a path of the local file system must say ``file:`` to confirm that it is a shared mount.
+    cluster, a path of the local file system must say ``file:`` to confirm that it is shared.
     """
     context = spark.sparkContext
     is_local = context.master.partition("[")[0] == "local"

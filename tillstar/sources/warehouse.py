@@ -19,7 +19,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 class Layers(ABC):
-    """Bronze, silver and gold tables that can be read and overwritten: all that a full build needs."""
+    """Bronze, silver and gold tables that can be read and overwritten, as a full build needs."""
 
     spark: SparkSession
 
@@ -87,7 +87,7 @@ class Warehouse(Layers):
     @classmethod
     @contextmanager
     def on_trial(cls, spark: SparkSession) -> Iterator["Warehouse"]:
-        """A temporary warehouse with new namespaces, which leave the catalog when the block ends."""
+        """A temporary warehouse with new namespaces, which leave the catalog after the block."""
         warehouse = cls(spark, scratch_folder(spark).path, f"trial_{uuid4().hex}")
         try:
             yield warehouse

@@ -61,7 +61,7 @@ def start_top_customers(
         arrived = materialize(add_up(batch)).withColumn("batch", F.lit(None).cast("long"))
         rows = stack(arrived, running.read()) if running.exists() else arrived
         year, last_added = rows.select(F.max("order_year"), F.max("batch")).first()
-        # The totals carry the number of their last batch, so that a repeated one is not added again.
+        # The totals carry the number of their last batch, so that none is added twice.
         if last_added != number:
             totals = add_up(rows.where(F.col("order_year") == year))
             running.overwrite(totals.withColumn("batch", F.lit(number).cast("long")))
