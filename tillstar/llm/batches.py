@@ -79,6 +79,7 @@ def slices(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string array without nulls, and the offsets of its texts in them."""
+    texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int32)
