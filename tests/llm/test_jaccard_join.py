@@ -78,9 +78,19 @@ def test_one_row_of_each_class_stays(join):
     assert_same_rows(kept.select("doc_id", "text", "digest"), [(*row, "mine") for row in leaders])
 
 
-def test_a_large_group_is_split_into_blocks(join):
-    blocks = Counter(rows_of(join._visits.select("node", "block").distinct().drop("node")))
-    assert max(blocks.values()) < 40
+def test_a_large_group_is_deduplicated_in_small_tiles_and_linear_work(spark, monkeypatch):
+    copies = [(number, edited(BASE, number, 1)) for number in range(1, 601)]
+    outsider, linked = (700, edited(BASE, 700, 8)), (0, edited(copies[0][1], 0, 3))
+    join = JaccardJoin(docs_of(spark, [*copies, outsider, linked]), block_size=8000)
+    search, tiles = join._search_tiles, []
+
+    def recording(visits, *arguments):
+        tiles.extend(Counter(rows_of(visits.select("block", "other"))).values())
+        return search(visits, *arguments)
+
+    monkeypatch.setattr(join, "_search_tiles", recording)
+    assert_same_rows(join.deduplicated(), [linked, outsider])
+    assert max(tiles) < 45 and sum(tiles) < 6 * len(copies)
 
 
 def test_the_sample_corpus(spark, sample_dir):

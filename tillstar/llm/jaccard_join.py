@@ -10,6 +10,7 @@
 
 No step gives a task more than two blocks, whatever the size of a group of copies. Counting the
 links among ``n`` different but similar texts takes ``n**2`` comparisons, spread over tiles.
+Deduplication needs no counts, and connects such a group in linear time.
 """
 
 from collections.abc import Callable
@@ -25,7 +26,7 @@ from tillstar.llm.inputs import read_corpus
 from tillstar.llm.minhash_forest import MinHashForest
 from tillstar.llm.prefilter import split_by_keys
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, lookup_group
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import materialize
 
@@ -54,7 +55,8 @@ class JaccardJoin:
         the other rows that are similar to this one, its exact copies included.
         """
         rows = materialize(self.docs.select("doc_id", _digest()))
-        return lookup(rows, self._grouped_texts, "digest").select(
+        groups = self._groups(self._summarise_links(self._visits(self._blocks)))
+        return lookup(rows, groups, "digest").select(
             "doc_id",
             F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -70,18 +72,19 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return {"a": ids.take(left), "b": ids.take(right), "similarity": similarity}
 
-        in_order = F.array_sort(F.array("a", "b"))
-        return self._search_tiles(report, "a long, b long, similarity double").select(
+        visits, in_order = self._visits(self._blocks), F.array_sort(F.array("a", "b"))
+        return self._search_tiles(visits, report, "a long, b long, similarity double").select(
             in_order[0].alias("left_id"), in_order[1].alias("right_id"), "similarity"
         )
 
     def deduplicated(self) -> DataFrame:
         """One row of each class, that with the least id, with its columns unchanged."""
         rows = self.docs.select(_digest(), F.struct("*").alias("row"))
-        grouped, single = split_by_keys(rows, self._grouped_texts, "digest")
+        groups = self._groups(self._connecting_links())
+        grouped, single = split_by_keys(rows, groups, "digest")
         own = F.struct(F.col("row.doc_id").cast("long"), "digest")
         leads = F.isnull("leader") | (own == F.struct("leader.doc_id", "leader.digest"))
-        leaders = lookup(grouped, self._grouped_texts, "digest").where(leads)
+        leaders = lookup(grouped, groups, "digest").where(leads)
         kept = leaders.dropDuplicates(["digest"]).select("row").union(single.select("row"))
         return kept.select("row.*")
 
@@ -103,8 +106,8 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _visits(self) -> DataFrame:
-        """For every text with candidates, its ``block`` and each ``other`` block it must meet."""
+    def _blocks(self) -> DataFrame:
+        """Every text that shares ``branches`` with others, with its ``home`` and its ``part``."""
         leaves = self._texts.select(
             F.explode("branches").alias("branch"),
             "node",
@@ -118,24 +121,45 @@ class JaccardJoin:
             .drop("texts")
         )
         sharing, _ = split_by_keys(leaves.drop("name"), shared, "branch")
-        sharing = materialize(
+        homes = (
             lookup(materialize(sharing), shared, "branch", "inner")
             .groupBy("node", "size")
             .agg(F.min("home").alias("home"), F.collect_list("branch").alias("branches"))
         )
+        return self._split_homes(homes.withColumn("is_connected", F.lit(False)))
 
-        parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / self.block_size).alias("parts")
-        crowded = materialize(sharing.groupBy("home").agg(parts).where("parts > 1"))
-        part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-        placed = lookup(sharing, crowded, "home").select(
-            "node", F.xxhash64("home", part).alias("block"), F.explode("branches").alias("branch")
+    def _parts(self, texts: DataFrame, group: str) -> DataFrame:
+        """Into how many ``parts`` each group has to be split, if into more than one."""
+        parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / self.block_size)
+        return materialize(texts.groupBy(group).agg(parts.alias("parts")).where("parts > 1"))
+
+    def _split_homes(self, texts: DataFrame) -> DataFrame:
+        texts = materialize(texts.drop("parts", "part"))
+        counted = lookup(texts, self._parts(texts, "home"), "home").fillna({"parts": 1})
+        return counted.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+
+    def _visits(self, blocks: DataFrame) -> DataFrame:
+        """Each text's ``block`` with every ``other`` block that it shares a branch with.
+
+        The blocks of a home that ``is_connected`` do not visit each other.
+        """
+        block = F.xxhash64("home", "part").alias("block")
+        leaves = blocks.select("*", block, F.explode("branches").alias("branch"))
+        present = materialize(leaves.select("branch", "home", "block", "is_connected").distinct())
+        others = present.toDF("branch", "other_home", "other", "is_connected")
+        meetings = materialize(
+            lookup(present.select("branch", "home").distinct(), others, "branch", "inner", present)
+            .where("home != other_home OR NOT is_connected")
+            .select("branch", "home", "other")
         )
-        present = materialize(placed.select("branch", F.col("block").alias("other")).distinct())
-        visits = lookup(placed, present, "branch", "inner").drop("branch").distinct()
+        visitors = leaves.select("node", "block", "branch", "home")
+        visits = lookup_group(visitors, meetings, ["branch", "home"]).drop("branch", "home")
         texts = self._texts.select("node", "digest", "doc_id", "copies")
-        return materialize(visits.join(texts, "node"))
+        return materialize(visits.distinct().join(texts, "node"))
 
-    def _search_tiles(self, report: Callable[..., dict], columns: str) -> DataFrame:
+    def _search_tiles(
+        self, visits: DataFrame, report: Callable[..., dict], columns: str
+    ) -> DataFrame:
         """What ``report`` makes of each tile and the links found in it."""
         forest = self.forest
 
@@ -144,8 +168,8 @@ class JaccardJoin:
             return pa.table(report(tile, *links))
 
         texts = self.docs.select(_digest(), text_or_empty("text").alias("text"))
-        wanted, _ = split_by_keys(texts, self._visits, "digest")
-        tiles = self._visits.join(wanted.distinct(), "digest").select(
+        wanted, _ = split_by_keys(texts, visits, "digest")
+        tiles = visits.join(wanted.distinct(), "digest").select(
             F.least("block", "other").alias("first_block"),
             F.greatest("block", "other").alias("second_block"),
             (F.col("block") <= F.col("other")).alias("is_asking"),
@@ -158,9 +182,8 @@ class JaccardJoin:
         partitions, tile = shuffle_partitions(tiles.sparkSession), tiles.columns[:2]
         return tiles.repartition(partitions, *tile).groupBy(*tile).applyInArrow(search, columns)
 
-    @cached_property
-    def _grouped_texts(self) -> DataFrame:
-        """The ``digest``, ``n_links`` and class ``leader`` of every text with links or copies."""
+    def _summarise_links(self, visits: DataFrame) -> DataFrame:
+        """Per tile and linked ``node``, its number of ``links`` and its ``root`` in that tile."""
 
         def report(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray):
             nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -170,18 +193,34 @@ class JaccardJoin:
             roots, linked = nodes[_roots(len(tile), left, right)], links > 0
             return {"node": nodes[linked], "root": roots[linked], "links": links[linked]}
 
-        found = materialize(self._search_tiles(report, "node long, root long, links long"))
-        linked = materialize(
-            found.groupBy("node").agg(F.min("root").alias("star"), F.sum("links").alias("links"))
-        )
-        # Most classes are one star already. Only texts with several roots join stars together.
-        bridges = found.join(linked.drop("links"), "node").select("root", "star").toDF("a", "b")
-        joined = lookup(linked, connected_components(bridges).toDF("star", "component"), "star")
+        return materialize(self._search_tiles(visits, report, "node long, root long, links long"))
+
+    def _connecting_links(self) -> DataFrame:
+        """Enough links to give the same classes as all of them.
+
+        The blocks of a crowded home first meet only their two neighbours. Whatever large components
+        that yields become homes of their own, inside which nothing more has to be compared.
+        """
+        crowded = self._blocks.where("parts > 2")
+        if crowded.isEmpty():
+            return self._summarise_links(self._visits(self._blocks))
+        chained = F.array(*(F.xxhash64("home", F.col("part") + step) for step in (0, 1)))
+        first = self._summarise_links(self._visits(crowded.withColumn("branches", chained)))
+
+        texts = materialize(self._blocks.drop("parts").join(_components(first), "node", "left"))
+        in_large = F.isnotnull("parts")
+        home = F.when(in_large, F.xxhash64("component")).otherwise(F.col("home"))
+        homes = lookup(texts, self._parts(texts, "component"), "component")
+        blocks = self._split_homes(homes.withColumns({"home": home, "is_connected": in_large}))
+        return first.union(self._summarise_links(self._visits(blocks)))
+
+    def _groups(self, found: DataFrame) -> DataFrame:
+        """The ``digest``, ``n_links`` and class ``leader`` of every text with links or copies."""
         texts = materialize(
-            self._texts.join(joined, "node", "left")
+            self._texts.join(_components(found), "node", "left")
             .select(
                 "digest",
-                F.coalesce("component", "star", "node").alias("component"),
+                F.coalesce("component", "node").alias("component"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "digest").alias("rank"),
             )
@@ -192,6 +231,17 @@ class JaccardJoin:
         return materialize(led.select("digest", "n_links", "leader"))
 
 
+def _components(found: DataFrame) -> DataFrame:
+    """The ``component`` and the total ``links`` of each ``node`` in the summaries of the tiles."""
+    linked = materialize(
+        found.groupBy("node").agg(F.min("root").alias("star"), F.sum("links").alias("links"))
+    )
+    # Most classes are one star already. Only texts with several roots join stars together.
+    bridges = found.join(linked.drop("links"), "node").select("root", "star").toDF("a", "b")
+    joined = lookup(linked, connected_components(bridges).toDF("star", "component"), "star")
+    return joined.select("node", "links", F.coalesce("component", "star").alias("component"))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
