@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, query, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.llm.made_up import docs_of, edited, prose, with_clashes
+from tillstar.llm.duckdb_sql import SIMILAR_DOCUMENTS
 from tillstar.llm.jaccard_join import JaccardJoin, similar_documents
 from tillstar.llm.minhash_forest import MinHashForest
 
@@ -95,7 +96,9 @@ def test_a_large_group_is_deduplicated_in_small_tiles_and_linear_work(spark, mon
 
 def test_the_sample_corpus(spark, sample_dir):
     rows = query(sample_dir, "SELECT doc_id, text FROM documents")
-    assert_same_rows(similar_documents(spark, sample_dir), all_classes(rows))
+    classes = similar_documents(spark, sample_dir)
+    assert_same_rows(classes, all_classes(rows))
+    assert_matches_sql(classes, SIMILAR_DOCUMENTS, sample_dir)
 
 
 def test_no_documents(spark):

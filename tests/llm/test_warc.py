@@ -8,9 +8,10 @@ import pytest
 import zstandard
 from pyspark.errors import AnalysisException
 
-from tests.compare import assert_same_rows, dicts_of, query, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, dicts_of, rows_of
 from tests.llm.made_up import COLUMNS, data_folder, prose, with_clashes
 from tests.made_up import frame
+from tillstar.llm.duckdb_sql import ARCHIVED_PAGES
 from tillstar.llm.seekable import SeekableReader, SeekableWriter
 from tillstar.llm.warc import Archive, archived_pages, parse_record, resolve_revisits
 
@@ -74,6 +75,14 @@ def test_records_are_fetched_by_id_and_an_archive_is_not_overwritten(spark, fold
         archive.write(frame(spark, PAGES[:1], **COLUMNS["pages"]))
 
 
+def test_bundles_of_lost_tasks_are_never_read(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path)).write(frame(spark, PAGES[:1], **COLUMNS["pages"]))
+    (bundle,) = (tmp_path / "bundles").iterdir()
+    bundle.with_name("first-try.warc.zst").write_bytes(bundle.read_bytes())
+    bundle.with_name("second-try.warc.zst.open").write_bytes(bundle.read_bytes()[:50])
+    assert rows_of(archive.records().select("page_id")) == [PAGES[0][:1]]
+
+
 def test_frames_are_independent_and_damage_is_noticed():
     file = io.BytesIO()
     writer = SeekableWriter(file, frame_bytes=10)
@@ -100,5 +109,4 @@ def test_report_of_odd_pages(spark, tmp_path, as_if_large, pages):
 
 
 def test_report_of_the_sample(spark, sample_dir):
-    expected = expected_report(query(sample_dir, "SELECT page_id, url, html FROM pages"))
-    assert_same_rows(archived_pages(spark, sample_dir), list(expected))
+    assert_matches_sql(archived_pages(spark, sample_dir), ARCHIVED_PAGES, sample_dir)

@@ -274,7 +274,8 @@ def default_tokenizer(folder: str | None = None) -> Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add the ``ids`` of each whole text, replacing a column of that name.
 
-    Every row is kept, repeated ones too. A null or empty text has no ids.
+    Every row is kept, repeated ones too, and no rows give no rows. A null or empty text has no ids.
+    Texts and words may have any length. Of equally ranked pairs the leftmost merges first.
     """
     return with_results(
         docs, text_or_empty(text), lambda texts: [tokenizer.encode(texts)], "ids array<int>"

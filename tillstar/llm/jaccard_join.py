@@ -38,7 +38,8 @@ class JaccardJoin:
     """The similar texts among rows of an integer ``doc_id`` and a ``text``.
 
     Words are separated by white space and compared in lower case. A text with fewer words than a
-    shingle is a single shingle. A null text counts as empty, and all texts without words are alike.
+    shingle is a single shingle, and a long one counts with all of its shingles. A pair exactly at
+    the threshold is linked. A null text counts as empty, and all texts without words are alike.
     Rows are told apart by their texts, so ids may repeat or be null; a null id counts as the
     greatest. Other columns are never confused with working columns. No rows give no rows.
     """

@@ -19,8 +19,9 @@ def identify_language(
     """Add the likeliest language of each whole ``text`` and its probability, without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    had no example to learn from. A tie goes to the language that sorts first. Every row is kept,
-    and columns with the two output names are replaced.
+    had no example to learn from. A tie goes to the language that sorts first. Texts may have any
+    length. Every row is kept, repeated ones too, and no rows give no rows. Columns with the two
+    output names are replaced.
     """
 
     def identify(batch: pa.Array) -> tuple[list[str], list[float]]:

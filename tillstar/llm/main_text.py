@@ -177,8 +177,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Add the main ``text`` of each whole ``html``, replacing a column of that name.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line breaks. Null HTML, or a page without main text, gives the empty text. Every row
-    is kept, nothing is shuffled, and time is linear in a page's size however deeply it nests.
+    joined by line breaks. Null HTML, or a page without main text, gives the empty text. A block
+    that scores the same either way is left out. Time is linear in a page's size however deeply it
+    nests. Nothing is shuffled. Every row is kept, repeated ones too, and no rows give no rows.
     """
 
     def extract(batch: pa.Array) -> list[list[str]]:

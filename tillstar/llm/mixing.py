@@ -105,7 +105,9 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
 def mix(docs: DataFrame, classifier: TextClassifier, mixture: Mixture) -> DataFrame:
     """The mixed corpus: each row, with its columns unchanged, as often as ``fit_rates`` draws it.
 
-    A null or empty text has no tokens; it is drawn like any other but changes no total.
+    A null or empty text has no tokens; it is drawn like any other but changes no total. A long text
+    counts with all its tokens and is never cut. A null id is hashed like any other, other columns
+    may have any names, and no rows give no rows.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     members = with_memberships(packed, classifier).drop("text")

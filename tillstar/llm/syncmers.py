@@ -93,8 +93,9 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add each row's ``anchors`` and ``fingerprint``, replacing columns of those names.
 
-    Nothing is shuffled and every row is kept. Equal texts get equal fingerprints, and a null or
-    blank text the empty one. The time is linear in a text's length.
+    Equal texts get equal fingerprints, and a null or blank text the empty one. A run whose least
+    hash is tied counts if one of the ties is at its edge. The time is linear in a text's length.
+    Nothing is shuffled. Every row is kept, repeated ones too, and no rows give no rows.
     """
     anchored = docs.withColumn("anchors", syncmers.anchors(text))
     return anchored.withColumn("fingerprint", fingerprint("anchors"))

@@ -271,7 +271,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add the score of each whole ``text``, from 0 to 1, replacing a column of that name.
 
-    Every row is kept and nothing is shuffled. A null text, or one without words, scores 0.
+    A null text, or one without words, scores 0; a long one is read to its end. Nothing is shuffled.
+    Every row is kept, repeated ones with equal scores, and no rows give no rows.
     """
     return with_results(
         docs, text_or_empty("text"), lambda texts: [model.score(texts)], f"{output} double"
@@ -279,7 +280,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below the threshold, with their columns unchanged."""
+    """The rows that score below the threshold, not at it, with their columns unchanged."""
     score = unused_name(docs, "score")
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 

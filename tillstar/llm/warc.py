@@ -95,8 +95,8 @@ class Archive:
         Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is
         a response and the others revisit it. A null id counts as the greatest, and the least URL
         settles a tie. A repeated row repeats its record, id included. Null HTML is an empty
-        payload. Characters that a URL may not hold are percent-encoded. Other columns are ignored,
-        and no rows give an empty archive.
+        payload, and a very long one gets a frame of its own. Characters that a URL may not hold are
+        percent-encoded. Other columns are ignored, and no rows give an empty archive.
         """
         bundles = (self.folder / "bundles").create().uri
         date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
