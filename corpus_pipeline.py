@@ -2,7 +2,11 @@
 
 Each stage takes the documents that the one before kept, and the data folder that holds ``labels``.
 All but the last return rows with the columns they were given. Models are trained on a stage's own
-input, so a stage can be run again alone. A table without rows passes through all of them.
+input, so a stage can be run again alone.
+
+In every stage, texts of any length are read whole, a table without rows gives one, and extra
+columns keep their values whatever their names. A row with a null id, language or label is judged
+like any other. Repeated rows are treated alike, until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
