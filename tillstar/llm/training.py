@@ -7,16 +7,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_ROWS_PER_SLICE = 32
+
 
 def draw_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, those of least ``draw``, taking the labels in turn.
+    """At most ``max_rows`` rows, chosen by their hash ``draw``, taking the labels in turn.
 
-    Each label is first cut down in 256 slices, so that no task ranks all rows of a frequent one.
+    Turns are counted within slices of a label, so that no task ranks all rows of a frequent one.
+    With their limit known, Spark also cuts each slice down before the shuffle.
     """
-    for group in (["label", F.pmod("draw", F.lit(256))], ["label"]):
-        turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        rows = rows.withColumn("turn", turn).where(F.col("turn") <= max_rows)
-    return rows.orderBy("turn", "draw").limit(max_rows).drop("turn")
+    slices = max_rows // _ROWS_PER_SLICE + 1
+    in_slice = Window.partitionBy("label", F.pmod("draw", F.lit(slices))).orderBy("draw")
+    turns = rows.withColumn("turn", F.row_number().over(in_slice))
+    early = turns.where(F.col("turn") <= 4 * _ROWS_PER_SLICE)
+    return early.orderBy("turn", "draw").limit(max_rows).drop("turn")
 
 
 def texts_of_labels(
