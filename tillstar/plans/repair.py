@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label
 from tillstar.functions.parsing import read_date, read_number
+from tillstar.operators.joins import lookup_group
 from tillstar.plans.cleaning import is_sale, kept_lines, raw_lines, typed_lines
 from tillstar.plans.fact_merge import months_of
-from tillstar.plans.silver import DIMENSIONS, SILVER_TABLES, write_silver
+from tillstar.plans.silver import DIMENSIONS, SILVER_TABLES, order_fact, write_silver
 from tillstar.schemas import FACT_ORDERS, RAW_DATES
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
@@ -46,6 +47,10 @@ def repaired_text(name: str) -> Column:
     return F.when(read_date(rewritten).isNotNull(), rewritten) if name in RAW_DATES else rewritten
 
 
+def _needs_repair() -> Column:
+    return F.coalesce(*map(repaired_text, _FORMATS)).isNotNull()
+
+
 def with_repairs(bronze: DataFrame) -> DataFrame:
     """Bronze with repaired values. ``repairs`` lists them, and ``as_loaded`` has the old ones."""
     entries = (
@@ -68,21 +73,23 @@ def with_repairs(bronze: DataFrame) -> DataFrame:
 def replay_repairs(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Bring repaired lines into the star that was built from this bronze table, and return them.
 
-    Fact rows have no key of their own, so the months that a repaired line leaves or enters are cut
-    anew from bronze; other months are not touched. Dimensions gain the rows they lack. Every repair
-    is logged, also on lines that are no sale. Replaying again, or after a stop, gives the same.
+    Fact rows have no key of their own, so all rows with the id of a repaired line are cut anew from
+    bronze. Only the months that such a line leaves or enters are rewritten, and dimensions gain the
+    rows they lack. Every repair is logged, also on lines that are no sale. Replaying again, or
+    after a stop, gives the same tables.
     """
-    repaired = with_repairs(bronze)
-    changed = typed_lines(materialize(repaired.where(F.size("repairs") > 0)))
+    changed = typed_lines(materialize(with_repairs(raw_lines(bronze).where(_needs_repair()))))
     lines, fact = changed.where(is_sale()), warehouse.table("silver", "fact_orders")
     entries = changed.select("row_id", "_source_file", "_ingest_timestamp", F.inline("repairs"))
 
     def replace_months() -> None:
         days = F.array("order_date", read_date(F.col("as_loaded.order_date")))
-        if months := months_of(lines.select(F.explode(days).alias("order_date"))):
-            # Without this step the month filter would repeat all of the date's repair and parsing.
-            rows = materialize(kept_lines(repaired).select(*FACT_ORDERS))
-            fact.replace_parts(rows, month_label("order_date"), months)
+        months = months_of(lines.select(F.explode(days).alias("order_date")))
+        ids = materialize(lines.select("row_id").distinct())
+        recut = materialize(with_repairs(lookup_group(bronze, ids, ["row_id"], "left_semi")))
+        others = lookup_group(fact.read(months), ids, ["row_id"], "left_anti")
+        rows = order_fact(kept_lines(recut)).unionByName(others)
+        fact.replace_parts(rows, month_label("order_date"), months)
 
     def extend(name: str) -> None:
         table = warehouse.table("silver", name)
