@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -46,6 +46,8 @@ def with_results(
     @F.arrow_udf(schema)
     def results(batch: pa.Array) -> pa.Array:
         arrays = [pa.array(part, field.type) for part, field in zip(compute(batch), fields)]
+        # Workers outlive their tasks, and Arrow's allocator would keep each at its greatest size.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise a later filter on one result would be given its own copy of the whole computation.

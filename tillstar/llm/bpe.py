@@ -292,9 +292,19 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
     return with_results(rows, numbers, lambda lists: [tokenizer.decode(lists)], "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        ids = tokenizer.encode(texts)
+        return ids, tokenizer.decode(ids)
+
+    return with_results(docs, text_or_empty(text), both, "ids array<int>, decoded string")
+
+
 def round_trip_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per row its ``ids``, their number, and the SHA-256 of them and of what they decode to."""
-    return decode(encode(docs.select("doc_id", "text"), tokenizer).drop("text"), tokenizer).select(
+    return round_trip(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
