@@ -65,6 +65,13 @@ def test_insults_are_found_anywhere_in_a_long_text_and_in_new_forms(spark, model
     assert scores.pop(0) < 0.1 and min(scores.values()) > 0.5
 
 
+def test_a_score_depends_neither_on_other_texts_nor_on_the_kind_of_punctuation(model):
+    text = f"{prose(3, 5)} “{INSULTS[0]}” … "
+    (alone,) = model.score(pa.array([f'{prose(3, 5)} "{INSULTS[0]}" ... ']))
+    among_others = model.score(pa.array([text, "é", text, "a", text]))
+    assert among_others[::2] == pytest.approx([alone] * 3, rel=1e-4)
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     clean = [(1, None), (2, ""), (2, ""), (None, "?! ")]
     docs = with_clashes(docs_of(spark, [*clean, (3, " ".join(INSULTS))]), "score")

@@ -31,6 +31,8 @@ from tillstar.sources.inputs import read_tables
 
 # Turns every ASCII character that is neither letter nor digit into a space.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+# The spaces and punctuation of Latin-1, the general ones, and those of East Asian scripts.
+_OTHER_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # A word is spelled by all its runs of four characters, and by three longer ones from its start.
 _RUN, _STEMS = 4, 3
 # 2**64 divided by the golden ratio, and odd.
@@ -69,9 +71,11 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        content, offsets = utf8_bytes(pc.utf8_lower(texts))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+        content, offsets = utf8_bytes(spaced)
         buffers = pa.py_buffer(offsets), pa.py_buffer(_WORD_BYTES[content])
-        split = pc.utf8_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))
+        # The UTF-8 form of this function lets the byte after a text decide how its end is split.
+        split = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))
         words = pa.concat_arrays([pa.array([""]), split.values]).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), split.offsets.to_numpy() + 1)
 
