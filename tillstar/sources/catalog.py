@@ -40,6 +40,15 @@ class CatalogTable:
             rows.write.saveAsTable(self.name, self.table_format, "overwrite")
         return self
 
+    def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog."""
+        return dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name]).collect())
+
+    def set_property(self, key: str, value: str) -> None:
+        """Leave a note with the table in the catalog."""
+        statement = "ALTER TABLE IDENTIFIER({table}) SET TBLPROPERTIES ({key} = {value})"
+        self.spark.sql(statement, table=self.name, key=key, value=value)
+
     def stored_format(self) -> str:
         """The format that the catalog reports, in lower case."""
         return self._details().get("Provider", "").lower()
