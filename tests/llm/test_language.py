@@ -9,7 +9,12 @@ import pytest
 from tests.compare import assert_same_rows, query, rows_of
 from tests.llm.made_up import COLUMNS, corpus, data_folder, docs_of, prose, with_clashes
 from tests.made_up import frame
-from tillstar.llm.language import document_languages, identify_language, keep_identified
+from tillstar.llm.language import (
+    document_languages,
+    fit_languages,
+    identify_language,
+    keep_identified,
+)
 from tillstar.llm.text_classifier import (
     ClassifierSettings,
     best_temperature,
@@ -36,6 +41,24 @@ def test_ngrams_are_counted_like_substrings():
     assert sorted(ngram_counts("ABab É", ClassifierSettings())[1]) == sorted(expected.values())
 
 
+@pytest.mark.parametrize(
+    "text, letters", [("«Ab», 12\n c-d!", "ab c d"), ("नमस्ते।", "नमस्ते"), ("𠮷、野", "𠮷 野")]
+)
+def test_all_but_letters_and_their_marks_can_read_as_one_space(text, letters):
+    found = ngram_counts(text, ClassifierSettings(letters_only=True))
+    assert np.array_equal(found, ngram_counts(letters, ClassifierSettings()))
+
+
+def test_numbers_do_not_hide_a_language_and_an_unknown_script_is_rejected(spark, documents):
+    # The phone and card numbers are made up for this test.
+    words, numbers = prose("short", 4), "+1 (619) 555-0168, 4000 1234 5678 9010, 10.82.225.142"
+    docs = docs_of(spark, [(1, words), (2, f"{numbers} {words}"), (3, "これは知らない言語です")])
+    model = fit_languages(documents)
+    plain, with_numbers, _ = rows_of(identify_language(docs, model).select("lang_pred", "score"))
+    assert plain == with_numbers and plain[0] == "en"
+    assert_same_rows(keep_identified(docs, model), docs.where("doc_id < 3"))
+
+
 def test_idf_covers_all_rows_even_when_the_weights_see_few(documents):
     settings = ClassifierSettings(max_rows=8)
     texts = [text for _, text, *_ in corpus(200)["documents"]]

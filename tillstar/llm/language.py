@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import text_or_empty, unused_name, with_results
 from tillstar.llm.inputs import in_fold, read_corpus
-from tillstar.llm.text_classifier import TextClassifier, fit_classifier
+from tillstar.llm.text_classifier import ClassifierSettings, TextClassifier, fit_classifier
 
 UNDETERMINED = "und"
 
@@ -64,8 +64,11 @@ def is_held_out() -> Column:
 
 
 def fit_languages(docs: DataFrame) -> TextClassifier:
-    """Learn from the ``lang`` of the documents that are not held out."""
-    return fit_classifier(docs.where(~is_held_out()), "lang")
+    """Learn from the letters and the ``lang`` of the documents that are not held out.
+
+    A phone number's n-grams are rare, so by their IDF they would outweigh a short text's words.
+    """
+    return fit_classifier(docs.where(~is_held_out()), "lang", ClassifierSettings(letters_only=True))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

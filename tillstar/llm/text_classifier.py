@@ -5,6 +5,7 @@ others, 2013), which leaves most weights at exactly zero. A temperature, fitted
 from that training, then calibrates the probabilities (Guo and others, 2017).
 """
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,12 +21,18 @@ from tillstar.llm.training import bounded_sample, softmax
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Every so many examples, one is kept for calibration.
 _CALIBRATION_STEP = 5
+# Letters and their marks. The last entry, a letter, stands for all code points above it.
+_IS_LETTER = np.array([unicodedata.category(chr(point))[0] in "LM" for point in range(0x10001)])
 
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """The weights are fitted on at most ``max_rows`` whole texts of ``max_bytes`` together."""
+    """The weights are fitted on at most ``max_rows`` whole texts of ``max_bytes`` together.
 
+    With ``letters_only``, every run of digits, punctuation and white space reads as one space.
+    """
+
+    letters_only: bool = False
     longest_ngram: int = 3
     hash_bits: int = 18
     l1: float = 0.02
@@ -40,6 +47,10 @@ class ClassifierSettings:
 def ngram_counts(text: str, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a whole text between two spaces, and how often each occurs."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    if settings.letters_only:
+        is_letter = _IS_LETTER.take(characters, mode="clip")
+        follows_letter = np.append(True, is_letter[:-1])
+        characters = np.where(is_letter, characters, ord(" "))[is_letter | follows_letter]
     hashes = [characters * _MULTIPLIER]
     for step in range(1, settings.longest_ngram):
         hashes.append((hashes[-1][:-1] + characters[step:]) * _MULTIPLIER)
