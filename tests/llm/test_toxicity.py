@@ -44,6 +44,16 @@ def test_windows_overlap_and_cover_every_word():
     assert spelled == ["abcd", "defg", "gh", "", "ijkl"] and list(firsts) == [0, 3, 4, 5]
 
 
+def test_words_keep_their_numbers_and_spellings_from_one_portion_to_the_next(monkeypatch):
+    texts = pa.array(["", *(prose(seed, seed, "de") for seed in range(30)), " ", ""])
+    whole = Words.of(texts)
+    expected = whole.numbers, whole.offsets, *whole.character_runs()
+    monkeypatch.setattr("tillstar.llm.toxicity._BYTES_PER_PORTION", 40)
+    parts = Words.of(texts)
+    found = parts.numbers, parts.offsets, *parts.character_runs()
+    assert parts.distinct == whole.distinct and all(map(np.array_equal, found, expected))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     tables = corpus()

@@ -19,6 +19,11 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. Its allocator would keep a process at its greatest size."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_or_empty(column: str) -> Column:
     """A text with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -46,8 +51,7 @@ def with_results(
     @F.arrow_udf(schema)
     def results(batch: pa.Array) -> pa.Array:
         arrays = [pa.array(part, field.type) for part, field in zip(compute(batch), fields)]
-        # Workers outlive their tasks, and Arrow's allocator would keep each at its greatest size.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise a later filter on one result would be given its own copy of the whole computation.

@@ -6,6 +6,7 @@ text's overlapping windows, and the text is as toxic as its worst window. Labels
 texts, so training likewise corrects the worst window of each.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import (
     offsets_of,
     ranges,
+    release_memory,
     slices,
     text_or_empty,
     unused_name,
@@ -40,6 +42,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_TEXTS = 3
 _WINDOWS_AT_ONCE = 512
 _BYTES_AT_ONCE = 4 << 20
+# Cutting and spelling words takes many times the memory of their text, so it goes in portions.
+_BYTES_PER_PORTION = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -71,13 +75,12 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-        content, offsets = utf8_bytes(spaced)
-        buffers = pa.py_buffer(offsets), pa.py_buffer(_WORD_BYTES[content])
-        # The UTF-8 form of this function lets the byte after a text decide how its end is split.
-        split = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))
-        words = pa.concat_arrays([pa.array([""]), split.values]).dictionary_encode()
-        return cls(words.dictionary, words.indices.to_numpy(), split.offsets.to_numpy() + 1)
+        split = pa.chunked_array(list(map(_split, _portions(texts))), pa.list_(pa.string()))
+        words = pa.chunked_array([[""], *(part.values for part in split.chunks)])
+        encoded = words.dictionary_encode().chunks
+        numbers = np.concatenate([part.indices.to_numpy() for part in encoded])
+        offsets = offsets_of(pc.list_value_length(split).to_numpy()) + 1
+        return cls(encoded[-1].dictionary, numbers, offsets)
 
     def windows(self, texts: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """All windows of some texts, a column each and padded with blanks; each text's first."""
@@ -89,21 +92,38 @@ class Words(NamedTuple):
 
     def character_runs(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of each distinct word's beginnings and short runs, and where each word's start."""
-        padded = [f" {word} ".ljust(_RUN) for word in self.distinct.to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
-        characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        counts = np.diff(offsets) - _RUN + 1
-        starts, firsts = ranges(offsets[:-1], counts), offsets_of(counts)[:-1]
-        runs = np.zeros(len(starts), np.uint64)
-        for step in range(_RUN):
-            runs = runs * _MULTIPLIER + characters[step:][starts]
-
-        stems = [runs[firsts]]
-        for step in range(_RUN, _RUN + _STEMS):
-            following = np.minimum(offsets[:-1] + step, offsets[1:] - 1)
-            stems.append(stems[-1] * _MULTIPLIER + characters[following])
-        runs = np.insert(runs, np.repeat(firsts, _STEMS), np.stack(stems[1:], axis=1).ravel())
-        return runs, offsets_of(counts + _STEMS)
+        runs, counts = zip(*map(_character_runs, _portions(self.distinct)))
+        return np.concatenate(runs), offsets_of(np.concatenate(counts))
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_PORTION))
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    content, offsets = utf8_bytes(spaced)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(_WORD_BYTES[content])
+    # The UTF-8 form of this function lets the byte after a text decide how its end is split.
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))
+
+
+def _character_runs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    padded = [f" {word} ".ljust(_RUN) for word in words.to_pylist()]
+    offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    counts = np.diff(offsets) - _RUN + 1
+    starts, firsts = ranges(offsets[:-1], counts), offsets_of(counts)[:-1]
+    runs = np.zeros(len(starts), np.uint64)
+    for step in range(_RUN):
+        runs = runs * _MULTIPLIER + characters[step:][starts]
+
+    stems = [runs[firsts]]
+    for step in range(_RUN, _RUN + _STEMS):
+        following = np.minimum(offsets[:-1] + step, offsets[1:] - 1)
+        stems.append(stems[-1] * _MULTIPLIER + characters[following])
+    runs = np.insert(runs, np.repeat(firsts, _STEMS), np.stack(stems[1:], axis=1).ravel())
+    return runs, counts + _STEMS
 
 
 class Spelling(NamedTuple):
@@ -171,7 +191,9 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         self.network = AttentiveGru(2 * settings.embedding, settings.hidden, random)
         words = Words.of(texts)
+        release_memory()
         self.words, self.runs = self._embeddings(words, toxic)
+        release_memory()
         if 0 < toxic.sum() < len(toxic):
             self._train(words, toxic, random)
         else:
