@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, query, rows_of
 from tests.llm.made_up import with_clashes
 from tests.made_up import INFINITY, NAN
 from tillstar.llm.neighbours import (
+    ExhaustiveSearch,
     ForestSettings,
     PrefixForest,
     embedding_neighbours,
@@ -53,12 +54,23 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
 def test_only_a_small_part_of_clustered_vectors_is_measured(monkeypatch):
     points, measured = clustered(6000), set()
     forest = PrefixForest(np.arange(len(points)), points, ForestSettings())
-    nearest = forest._nearest
-    monkeypatch.setattr(forest, "_nearest", lambda r, *a: measured.update(r) or nearest(r, *a))
+    within = forest._within
+    monkeypatch.setattr(forest, "_within", lambda r, *a: measured.update(r) or within(r, *a))
     rows, _ = forest.search(0, points[0], 10)
     assert set(rows) <= set(range(1, 30)) and len(rows) == 10 and len(measured) < 100
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
+@pytest.mark.parametrize("spread", [1e-10, 1e-4, 1])
+def test_single_precision_rules_out_no_true_neighbour(scale, spread):
+    points = scale * (1 + spread * np.random.default_rng(2).normal(size=(400, 24)))
+    ids = np.arange(len(points))
+    forest = PrefixForest(ids, points, ForestSettings(trees=4, recall=1))
+    for number in range(0, len(points), 20):
+        true = ExhaustiveSearch(ids, points).search(number, points[number], 10)
+        assert np.array_equal(forest.search(number, points[number], 10), true)
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0, 0], [1, None], [NAN, 1], [1, -INFINITY]]
     rows = [(0, [1, 0]), (5, [1, 2]), (4, [1, -2]), (3, [1, 0]), (3, [1, 0]), (3, [1, 1])]

@@ -2,7 +2,7 @@
 
 Every tree gives a vector a long string of random hyperplane signs, and keeps the strings in a
 sorted array, where those with a common prefix are adjacent. A query descends to its longest match
-in each tree. Then all trees ascend together, one bit at a time, until a nearer vector than those
+in each tree. Then all trees ascend together to shorter prefixes, until a nearer vector than any
 in hand would have been met with the wanted probability (Aumüller and others, 2019).
 
 The vectors are dealt into shards of bounded size, each with its own forest. Queries visit the
@@ -66,45 +66,60 @@ class PrefixForest(ExhaustiveSearch):
         self.trees, self.recall = settings.trees, settings.recall
         shape = (vectors.shape[1], self.trees * _BITS)
         self.planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        norms = np.linalg.norm(vectors, axis=1)
-        self.shortest, self.longest = norms.min(), norms.max()
+        self.norms, self.directions = np.linalg.norm(vectors, axis=1), _directions(vectors)
+        self.shortest, self.longest = self.norms.min(), self.norms.max()
 
-        starts = range(0, len(vectors), _HASHED_AT_ONCE)
-        strings = np.hstack([self._hash(vectors[at : at + _HASHED_AT_ONCE]).T for at in starts])
-        self.rows = strings.argsort(axis=1).astype(np.int32).ravel()
+        parts = np.array_split(self.directions, math.ceil(len(vectors) / _HASHED_AT_ONCE))
+        strings = np.ascontiguousarray(np.vstack([self._hash(part) for part in parts]).T)
+        self.rows = np.pad(strings.argsort(axis=1).astype(np.int32).ravel(), 1)
         strings.sort(axis=1)
-        self.strings = strings.ravel()
+        # A string of no tree stands at either end, so every range has an entry on both its sides.
+        self.strings = np.concatenate([[0], strings.ravel(), [self.trees + 1 << _BITS]])
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the ``k`` nearest vectors found with another id, and their distances."""
-        strings = self._hash(query[None])[0]
-        low = high = self.strings.searchsorted(strings)
+        direction, norm = _directions(query[None]), math.sqrt(query @ query)
+        (strings,) = self._hash(direction)
+        low, high = np.tile(self.strings.searchsorted(strings), (2, 1))
         seen = self.ids == query_id
         rows, distances = np.zeros(0, np.int32), np.zeros(0)
-        for depth in range(self._longest_match(strings, low), -1, -1):
+        while True:
+            # In each tree the longest match not met yet lies just outside the range read so far.
+            mismatch = np.minimum(self.strings[low - 1] ^ strings, self.strings[high] ^ strings)
+            depth = _BITS - int(mismatch.min()).bit_length()
+            if depth < 0:
+                break
+            reach = distances[-1] if len(rows) == k else math.inf
+            if reach < math.inf and self._chance_to_meet(query, reach, depth + 1) >= self.recall:
+                break
+
             free_bits = (1 << _BITS - depth) - 1
-            lower = self.strings.searchsorted(strings & ~free_bits)
-            higher = self.strings.searchsorted(strings | free_bits, "right")
-            added = ranges(np.append(lower, high), np.append(low - lower, higher - high))
-            low, high, met = lower, higher, self.rows[added]
-            if len(fresh := np.flatnonzero(np.bincount(met[~seen[met]]))):
-                seen[fresh] = True
+            trees = np.flatnonzero(mismatch <= free_bits)
+            lower = self.strings.searchsorted(strings[trees] & ~free_bits)
+            higher = self.strings.searchsorted(strings[trees] | free_bits, "right")
+            starts, ends = np.append(lower, high[trees]), np.append(low[trees], higher)
+            low[trees], high[trees], seen_before = lower, higher, seen.copy()
+            seen.put(self.rows.take(ranges(starts, ends - starts)), True)
+            fresh = self._within(np.flatnonzero(seen != seen_before), direction[0], norm, reach)
+            if len(fresh):
                 rows, distances = self._nearest(np.append(rows, fresh), query, k)
-            if len(rows) == k and self._chance_to_meet(query, distances[-1], depth) >= self.recall:
-                break
         return rows, distances
 
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
+    def _hash(self, directions: np.ndarray) -> np.ndarray:
         """One hash string per vector and tree."""
-        scaled = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
-        signs = np.packbits(scaled @ self.planes > 0).reshape(len(vectors), self.trees, -1)
-        strings = (signs.astype(np.int64) << np.arange(_BITS - 8, -1, -8)).sum(axis=2)
-        return strings | np.arange(self.trees) << _BITS
-
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """The deepest descent: in each tree the best match is next to the query's own place."""
-        adjacent = self.strings.take([places - 1, places], mode="clip")
-        return _BITS - int((adjacent ^ strings).min()).bit_length()
+        signs = np.packbits(directions @ self.planes > 0).reshape(len(directions), self.trees, -1)
+        padded = np.zeros((len(directions), self.trees, 8), np.uint8)
+        padded[..., -_BITS // 8 :] = signs
+        return padded.view(">i8")[..., 0] | np.arange(1, self.trees + 1) << _BITS
+
+    def _within(
+        self, rows: np.ndarray, direction: np.ndarray, norm: float, reach: float
+    ) -> np.ndarray:
+        """The rows that single precision, allowing for its rounding, cannot put out of reach."""
+        norms, cosines = self.norms.take(rows), self.directions.take(rows, 0) @ direction
+        rounding = (len(direction) + 4) * 2.0**-23
+        least = (norms * norms + norm * norm) * (1 - rounding) - 2 * norm * norms * cosines
+        return rows[~(least > reach * reach)]
 
     def _chance_to_meet(self, query: np.ndarray, distance: float, depth: int) -> float:
         """The least probability that a vector this near shares a prefix this long in some tree."""
@@ -204,6 +219,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in single precision, which also holds those of very long or short vectors."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
