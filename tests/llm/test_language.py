@@ -17,6 +17,7 @@ from tillstar.llm.language import (
 )
 from tillstar.llm.text_classifier import (
     ClassifierSettings,
+    TextClassifier,
     best_temperature,
     fit_classifier,
     ngram_counts,
@@ -90,6 +91,13 @@ def test_temperature_undoes_overconfidence():
     assert best_temperature(4 * logits, labels) == pytest.approx(4, rel=0.07)
 
 
+def test_texts_that_fit_two_labels_get_their_shares_of_the_corpus_not_of_the_sample():
+    texts, labels = ["the same words"] * 400, ["common", "rare"] * 200
+    settings, totals = ClassifierSettings(), {"common": 8000, "rare": 2000}
+    model = TextClassifier(texts, labels, totals, np.ones(1 << settings.hash_bits), settings)
+    assert model.probabilities(texts[:1])[0] == pytest.approx([0.8, 0.2], abs=0.02)
+
+
 def test_odd_rows(spark, model):
     late = f"{prose(0, 20)} {prose(0, 100_000, 'es')}"
     rows = [(1, None), (2, ""), (None, "12 ?!"), (4, late), *[(5, prose(5, 9, "de"))] * 2]

@@ -6,11 +6,12 @@ from that training, then calibrates the probabilities (Guo and others, 2017).
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,14 +91,14 @@ class Ftrl:
         """The current weights, one row per feature."""
         return self._leader(self.pull, np.sqrt(self.squares))
 
-    def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
-        """Take in one example, touching only its own features."""
+    def learn(self, features: np.ndarray, values: np.ndarray, label: int, weight: float) -> None:
+        """Take in one example that counts ``weight`` times, touching only its own features."""
         pull, squares = self.pull.take(features, 0), self.squares.take(features, 0)
         roots = np.sqrt(squares)
         weights = self._leader(pull, roots)
         errors = softmax(values @ weights)
         errors[label] -= 1
-        gradient = np.outer(values, errors)
+        gradient = np.outer(values, weight * errors)
         squares += gradient**2
         stiffening = (np.sqrt(squares) - roots) / self.settings.learning_rate
         self.pull[features] = pull + gradient - stiffening * weights
@@ -109,7 +110,7 @@ class Ftrl:
         return (pull.clip(-settings.l1, settings.l1) - pull) / stiffness
 
 
-def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def best_temperature(logits: np.ndarray, labels: np.ndarray, weights: ArrayLike = 1) -> float:
     """The divisor of the logits that gives the labels the greatest likelihood; 1 without labels.
 
     The labels are softened by one imagined error, or faultless ones would drive it to zero.
@@ -122,31 +123,44 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     # The loss is convex in the inverse temperature, so the sign of its slope tells the side.
     while high / low > 1.0001:
         middle = (low * high) ** 0.5
-        too_sure = ((softmax(logits / middle) - targets) * logits).sum() > 0
+        too_sure = (((softmax(logits / middle) - targets) * logits).sum(axis=1) * weights).sum() > 0
         low, high = (middle, high) if too_sure else (low, middle)
     return low
 
 
 class TextClassifier:
-    """Calibrated probabilities of the sorted ``classes`` that the examples show."""
+    """Calibrated probabilities of the sorted ``classes`` that the examples show.
+
+    ``totals`` counts each label in the whole corpus. The examples are weighted to these shares, so
+    that a sample rich in rare classes does not make the common ones seem less likely than they are.
+    """
 
     def __init__(
-        self, texts: list[str], labels: list[str], idf: np.ndarray, settings: ClassifierSettings
+        self,
+        texts: list[str],
+        labels: list[str],
+        totals: Mapping[str, int],
+        idf: np.ndarray,
+        settings: ClassifierSettings,
     ):
         self.settings, self.idf, self.classes = settings, idf, sorted(set(labels))
         numbers = np.array([self.classes.index(label) for label in labels], int)
-        kept_back = np.zeros(len(texts), bool)
-        for number in range(len(self.classes)):
+        kept_back, counts = np.zeros(len(texts), bool), np.zeros(len(texts), np.float32)
+        for number, label in enumerate(self.classes):
             of_class = np.flatnonzero(numbers == number)
             kept_back[of_class[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]] = True
+            counts[of_class] = totals[label] / sum(totals.values()) * len(texts) / len(of_class)
 
         learner = Ftrl(len(self.classes), settings)
-        examples = [(*self.features(texts[at]), numbers[at]) for at in np.flatnonzero(~kept_back)]
+        examples = [
+            (*self.features(texts[at]), numbers[at], counts[at])
+            for at in np.flatnonzero(~kept_back)
+        ]
         for example in examples * settings.epochs:
             learner.learn(*example)
         self.weights = learner.weights()
         unseen = self.logits([texts[at] for at in np.flatnonzero(kept_back)])
-        self.temperature = best_temperature(unseen, numbers[kept_back])
+        self.temperature = best_temperature(unseen, numbers[kept_back], counts[kept_back])
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text as a sparse vector of unit length: logarithmic term frequency times IDF."""
@@ -169,7 +183,7 @@ class TextClassifier:
 def fit_classifier(
     docs: DataFrame, label: str, settings: ClassifierSettings = ClassifierSettings()
 ) -> TextClassifier:
-    """Learn a label from ``text``: the IDF from all labelled rows, the weights from a sample.
+    """Learn a label from ``text``: IDF and shares from all labelled rows, weights from a sample.
 
     Rows with a null text or label are passed over. Without any row there are no classes.
     """
@@ -178,4 +192,6 @@ def fit_classifier(
     ).dropna()
     idf = inverse_document_frequencies(labelled, settings)
     sample = bounded_sample(labelled, settings.max_rows, settings.max_bytes)
-    return TextClassifier(sample["text"].to_pylist(), sample["label"].to_pylist(), idf, settings)
+    texts, labels = sample["text"].to_pylist(), sample["label"].to_pylist()
+    totals = labelled.where(F.col("label").isin(set(labels))).groupBy("label").count()
+    return TextClassifier(texts, labels, dict(totals.collect()), idf, settings)
