@@ -94,6 +94,33 @@ def test_a_large_group_is_deduplicated_in_small_tiles_and_linear_work(spark, mon
     assert max(tiles) < 45 and sum(tiles) < 6 * len(copies)
 
 
+def leaders_of(rows):
+    return [row for row, (own, least, _) in zip(rows, all_classes(rows)) if own == least]
+
+
+def test_texts_just_outside_a_large_group_take_linear_work(spark, monkeypatch):
+    rows = [(number, edited(BASE, number, 5 if number % 2 else 1)) for number in range(600)]
+    join = JaccardJoin(docs_of(spark, rows), block_size=4000)
+    search, visits = join._search_tiles, []
+
+    def recording(planned, *arguments):
+        visits.append(planned.count())
+        return search(planned, *arguments)
+
+    monkeypatch.setattr(join, "_search_tiles", recording)
+    assert_same_rows(join.deduplicated(), leaders_of(rows))
+    assert sum(visits) < 8 * len(rows)
+
+
+def test_links_at_the_threshold_to_one_short_text_survive_the_bound(spark):
+    # The template has 100 shingles, so 25 more words leave a similarity of exactly 0.8.
+    template = numbered(0, 104)
+    tails = (numbered(1000 * page, 1000 * page + 25 + page % 2) for page in range(1, 201))
+    rows = list(enumerate([template, *(f"{template} {tail}" for tail in tails)]))
+    kept = JaccardJoin(docs_of(spark, rows), block_size=4000).deduplicated()
+    assert_same_rows(kept, [rows[0], *rows[1::2]])
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = query(sample_dir, "SELECT doc_id, text FROM documents")
     classes = similar_documents(spark, sample_dir)

@@ -10,7 +10,8 @@
 
 No step gives a task more than two blocks, whatever the size of a group of copies. Counting the
 links among ``n`` different but similar texts takes ``n**2`` comparisons, spread over tiles.
-Deduplication needs no counts, and connects such a group in linear time.
+Deduplication needs no counts, and connects such a group in linear time. Texts that resemble the
+group but have too many shingles of their own are then kept from its tiles by an exact bound.
 """
 
 from collections.abc import Callable
@@ -32,6 +33,12 @@ from tillstar.sources.scratch import materialize
 
 # A block is sized by its shingles, and by this many more per text, which limits a tile's pairs.
 _SHINGLES_PER_TEXT = 256
+# How often a crowd is dealt anew. Unlike a chain of blocks, independent deals have no weak link.
+_DEALS = 3
+# The camp of the texts that can be linked only to shorter ones, and so never to each other.
+_LONERS = -1
+# A text whose own shingles were not counted is within reach of all others.
+_UNBOUNDED = {"need": 0, "reach": 1 << 62}
 
 
 class JaccardJoin:
@@ -127,7 +134,8 @@ class JaccardJoin:
             .groupBy("node", "size")
             .agg(F.min("home").alias("home"), F.collect_list("branch").alias("branches"))
         )
-        return self._split_homes(homes.withColumn("is_connected", F.lit(False)))
+        bounds = {name: F.lit(value).cast("long") for name, value in _UNBOUNDED.items()}
+        return self._split_homes(homes.withColumns({"camp": F.lit(None).cast("long"), **bounds}))
 
     def _parts(self, texts: DataFrame, group: str) -> DataFrame:
         """Into how many ``parts`` each group has to be split, if into more than one."""
@@ -142,21 +150,41 @@ class JaccardJoin:
     def _visits(self, blocks: DataFrame) -> DataFrame:
         """Each text's ``block`` with every ``other`` block that it shares a branch with.
 
-        The blocks of a home that ``is_connected`` do not visit each other.
+        Blocks of one ``camp`` do not visit each other. Two texts can be linked only if the ``need``
+        of each is within the ``reach`` of the other, so a block without such a text is left out.
         """
         block = F.xxhash64("home", "part").alias("block")
         leaves = blocks.select("*", block, F.explode("branches").alias("branch"))
-        present = materialize(leaves.select("branch", "home", "block", "is_connected").distinct())
-        others = present.toDF("branch", "other_home", "other", "is_connected")
+        bounds = F.min("need").alias("need"), F.max("reach").alias("reach")
+        present = materialize(leaves.groupBy("branch", "home", "block", "camp").agg(*bounds))
+        homes = present.groupBy("branch", "home", "camp").agg(*bounds)
+        others = present.drop("home").toDF(
+            "branch", "other", "other_camp", "other_need", "other_reach"
+        )
+        in_reach = "need <= other_reach AND other_need <= reach"
         meetings = materialize(
-            lookup(present.select("branch", "home").distinct(), others, "branch", "inner", present)
-            .where("home != other_home OR NOT is_connected")
-            .select("branch", "home", "other")
+            lookup(homes, others, "branch", "inner", present)
+            .where("(camp = other_camp) IS NOT TRUE")
+            .where(in_reach)
+            .select("branch", "home", "other", "other_need", "other_reach")
+        )
+        visitors = leaves.select("node", "block", "branch", "home", "need", "reach")
+        visits = (
+            lookup_group(visitors, meetings, ["branch", "home"])
+            .where(in_reach)
+            .select("node", "block", "other")
         )
-        visitors = leaves.select("node", "block", "branch", "home")
-        visits = lookup_group(visitors, meetings, ["branch", "home"]).drop("branch", "home")
+        return self._with_ids(visits.distinct())
+
+    def _with_ids(self, visits: DataFrame) -> DataFrame:
         texts = self._texts.select("node", "digest", "doc_id", "copies")
-        return materialize(visits.distinct().join(texts, "node"))
+        return materialize(visits.join(texts, "node"))
+
+    def _with_text(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``text`` of their ``digest``."""
+        texts = self.docs.select(_digest(), text_or_empty("text").alias("text"))
+        wanted, _ = split_by_keys(texts, rows, "digest")
+        return rows.join(wanted.distinct(), "digest")
 
     def _search_tiles(
         self, visits: DataFrame, report: Callable[..., dict], columns: str
@@ -165,12 +193,13 @@ class JaccardJoin:
         forest = self.forest
 
         def search(tile: pa.Table) -> pa.Table:
-            links = forest.links(tile["text"].to_pylist(), tile["is_asking"].to_numpy())
-            return pa.table(report(tile, *links))
+            is_asking = tile["is_asking"].to_numpy()
+            # A visit need not be returned. Links inside one block belong to that block's own tile.
+            if is_asking.all() and tile["first_block"][0] != tile["second_block"][0]:
+                is_asking = ~is_asking
+            return pa.table(report(tile, *forest.links(tile["text"].to_pylist(), is_asking)))
 
-        texts = self.docs.select(_digest(), text_or_empty("text").alias("text"))
-        wanted, _ = split_by_keys(texts, visits, "digest")
-        tiles = visits.join(wanted.distinct(), "digest").select(
+        tiles = self._with_text(visits).select(
             F.least("block", "other").alias("first_block"),
             F.greatest("block", "other").alias("second_block"),
             (F.col("block") <= F.col("other")).alias("is_asking"),
@@ -199,22 +228,79 @@ class JaccardJoin:
     def _connecting_links(self) -> DataFrame:
         """Enough links to give the same classes as all of them.
 
-        The blocks of a crowded home first meet only their two neighbours. Whatever large components
-        that yields become homes of their own, inside which nothing more has to be compared.
+        A text in a crowd first meets only a few blocks' worth of it. Whatever large components that
+        yields become homes and camps of their own, inside which nothing more has to be compared.
+        Of the other texts, those that need more than they reach are a camp as well.
         """
         crowded = self._blocks.where("parts > 2")
         if crowded.isEmpty():
             return self._summarise_links(self._visits(self._blocks))
-        chained = F.array(*(F.xxhash64("home", F.col("part") + step) for step in (0, 1)))
-        first = self._summarise_links(self._visits(crowded.withColumn("branches", chained)))
+        crowds = self._crowds(crowded)
+        first = self._summarise_links(self._dealt(crowds))
 
-        texts = materialize(self._blocks.drop("parts").join(_components(first), "node", "left"))
-        in_large = F.isnotnull("parts")
-        home = F.when(in_large, F.xxhash64("component")).otherwise(F.col("home"))
+        bounded = self._with_bounds(crowds.select("node", F.col("home").alias("crowd")))
+        texts = materialize(
+            self._blocks.drop("parts", *_UNBOUNDED)
+            .join(_components(first), "node", "left")
+            .join(bounded, "node", "left")
+            .withColumn("home", F.coalesce("crowd", "home"))
+            .fillna(_UNBOUNDED)
+        )
+        in_large, is_loner = F.isnotnull("parts"), F.col("need") > F.col("reach")
+        home = F.when(in_large, F.xxhash64("component")).otherwise(F.xxhash64("home", is_loner))
+        camp = F.when(in_large, F.col("component")).when(is_loner, _LONERS)
         homes = lookup(texts, self._parts(texts, "component"), "component")
-        blocks = self._split_homes(homes.withColumns({"home": home, "is_connected": in_large}))
+        blocks = self._split_homes(homes.withColumns({"home": home, "camp": camp}))
         return first.union(self._summarise_links(self._visits(blocks)))
 
+    def _crowds(self, crowded: DataFrame) -> DataFrame:
+        """New blocks, in which the crowded homes also hold every text they share a branch with.
+
+        Left in small homes of their own, such texts would each be visited by the whole crowd.
+        """
+        branch, least = F.explode("branches").alias("branch"), F.min("home").alias("home")
+        taken = materialize(crowded.select(branch, "home").groupBy("branch").agg(least))
+        near = lookup(self._blocks.select("node", "size", branch), taken, "branch", "inner")
+        return self._split_homes(near.groupBy("node", "size").agg(least))
+
+    def _dealt(self, crowds: DataFrame) -> DataFrame:
+        """Visits that deal each crowd into blocks several times. A block meets only itself."""
+        blocks = (
+            F.xxhash64("home", deal, F.pmod(F.xxhash64("node", deal), "parts"))
+            for deal in map(F.lit, range(_DEALS))
+        )
+        visits = crowds.select("node", F.explode(F.array(*blocks)).alias("block"))
+        return self._with_ids(visits.withColumn("other", F.col("block")))
+
+    def _with_bounds(self, nodes: DataFrame) -> DataFrame:
+        """Add each text's size as its ``need``, and its ``reach`` among the texts of these nodes.
+
+        A text's ``own`` shingles, which no other of them holds, are in no intersection. So its
+        similarity to a text of ``n`` shingles is at most ``(size - own) / (n + own)``, and its
+        reach is the greatest ``n`` at which that meets the threshold.
+        """
+        forest = self.forest
+
+        def shingles(batch: pa.Array) -> list[list[np.ndarray]]:
+            return [[forest.shingles(text).view(np.int64) for text in batch.to_pylist()]]
+
+        texts = materialize(nodes.join(self._texts.select("node", "digest", "size"), "node"))
+        counts = (
+            with_results(self._with_text(texts), F.col("text"), shingles, "shingles array<long>")
+            .select("node", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count("*").alias("own"))
+        )
+        size, own = F.col("size"), F.coalesce("own", F.lit(0))
+        # The margin keeps rounding from parting two texts that are exactly at the threshold.
+        reach = F.greatest(F.floor((size - own) / forest.threshold + 1e-3) - own, F.lit(0))
+        return texts.join(counts, "node", "left").select(
+            *nodes.columns, size.alias("need"), reach.alias("reach")
+        )
+
     def _groups(self, found: DataFrame) -> DataFrame:
         """The ``digest``, ``n_links`` and class ``leader`` of every text with links or copies."""
         texts = materialize(
