@@ -4,11 +4,12 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import corpus, data_folder, prose
-from tillstar.llm import jaccard_join
+from tillstar.llm import jaccard_join, mixing
 from tillstar.session import session_with
 
 JOBS = [
     jaccard_join.similar_documents,
+    mixing.document_rates,
 ]
 
 
