@@ -4,12 +4,13 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import corpus, data_folder, prose
-from tillstar.llm import jaccard_join, mixing, warc
+from tillstar.llm import jaccard_join, mixing, sharding, warc
 from tillstar.session import session_with
 
 JOBS = [
     jaccard_join.similar_documents,
     mixing.document_rates,
+    sharding.document_shards,
     warc.archived_pages,
 ]
 
