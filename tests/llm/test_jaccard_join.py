@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.llm.made_up import docs_of, edited, prose, with_clashes
+from tillstar.llm import jaccard_join
 from tillstar.llm.duckdb_sql import SIMILAR_DOCUMENTS
 from tillstar.llm.jaccard_join import JaccardJoin, similar_documents
 from tillstar.llm.minhash_forest import MinHashForest
@@ -121,6 +122,49 @@ def test_links_at_the_threshold_to_one_short_text_survive_the_bound(spark):
     assert_same_rows(kept, [rows[0], *rows[1::2]])
 
 
+def test_texts_outside_a_large_group_that_share_their_edits_take_linear_work(spark, monkeypatch):
+    outsiders = [edited(BASE, f"outsider {seed}", 6) for seed in range(150)]
+    copies = [edited(BASE, seed, 1) for seed in range(150)]
+    rows = list(enumerate([*copies, *outsiders, *(f"{text} more" for text in outsiders)]))
+    join = JaccardJoin(docs_of(spark, rows), block_size=4000)
+    search, visits = join._search_tiles, []
+
+    def recording(planned, *arguments):
+        visits.append(planned.count())
+        return search(planned, *arguments)
+
+    monkeypatch.setattr(join, "_search_tiles", recording)
+    assert_same_rows(join.deduplicated(), leaders_of(rows))
+    assert sum(visits) < 6 * len(rows)
+
+
+def test_a_large_group_in_many_small_homes_is_planned_in_few_rows(spark, monkeypatch):
+    rows = [(number, edited(BASE, number, 4)) for number in range(600)]
+    join = JaccardJoin(docs_of(spark, rows), block_size=80_000)
+    lookup_group, planned = jaccard_join.lookup_group, []
+
+    def recording(*arguments):
+        planned.append(lookup_group(*arguments))
+        return planned[-1]
+
+    monkeypatch.setattr(jaccard_join, "lookup_group", recording)
+    assert join._blocks.where("parts > 2").isEmpty()
+    assert_same_rows(join.deduplicated(), leaders_of(rows))
+    leaves = sum(len(branches) for (branches,) in rows_of(join._blocks.select("branches")))
+    assert sum(joined.count() for joined in planned) < leaves
+
+
+@pytest.mark.parametrize("block_size", [3000, 20_000])
+def test_a_crowd_of_uneven_texts_with_common_edits_loses_no_link(spark, block_size):
+    words = BASE.split()
+    cuts = (" ".join(words[seed % 13 : 150 - seed % 29]) for seed in range(300))
+    texts = [edited(text, seed, 1 + seed % 5, ["the", "of"]) for seed, text in enumerate(cuts)]
+    trail = [*words, *numbered(0, 150).split()]
+    rows = list(enumerate([*texts, *(" ".join(trail[at : at + 150]) for at in range(0, 150, 12))]))
+    kept = JaccardJoin(docs_of(spark, rows), block_size=block_size).deduplicated()
+    assert_same_rows(kept, leaders_of(rows))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = query(sample_dir, "SELECT doc_id, text FROM documents")
     classes = similar_documents(spark, sample_dir)

@@ -10,8 +10,8 @@
 
 No step gives a task more than two blocks, whatever the size of a group of copies. Counting the
 links among ``n`` different but similar texts takes ``n**2`` comparisons, spread over tiles.
-Deduplication needs no counts, and connects such a group in linear time. Texts that resemble the
-group but have too many shingles of their own are then kept from its tiles by an exact bound.
+Deduplication needs no counts, and connects such a group in linear time. Texts that only resemble
+the group then visit just the blocks that an exact filter on their rarest shingles leaves them.
 """
 
 from collections.abc import Callable
@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import text_or_empty, with_results
@@ -35,10 +35,10 @@ from tillstar.sources.scratch import materialize
 _SHINGLES_PER_TEXT = 256
 # How often a crowd is dealt anew. Unlike a chain of blocks, independent deals have no weak link.
 _DEALS = 3
-# The camp of the texts that can be linked only to shorter ones, and so never to each other.
-_LONERS = -1
-# A text whose own shingles were not counted is within reach of all others.
-_UNBOUNDED = {"need": 0, "reach": 1 << 62}
+# A text whose shingles were not counted is within reach of all others.
+_UNBOUNDED = 1 << 62
+# Keeps rounding from parting two texts that are exactly at the threshold.
+_MARGIN = 1e-3
 
 
 class JaccardJoin:
@@ -63,7 +63,7 @@ class JaccardJoin:
         the other rows that are similar to this one, its exact copies included.
         """
         rows = materialize(self.docs.select("doc_id", _digest()))
-        groups = self._groups(self._summarise_links(self._visits(self._blocks)))
+        groups = self._groups(self._summarise_links(self._visits(_leaves(self._blocks))))
         return lookup(rows, groups, "digest").select(
             "doc_id",
             F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
@@ -80,7 +80,7 @@ class JaccardJoin:
             ids = tile["doc_id"]
             return {"a": ids.take(left), "b": ids.take(right), "similarity": similarity}
 
-        visits, in_order = self._visits(self._blocks), F.array_sort(F.array("a", "b"))
+        visits, in_order = self._visits(_leaves(self._blocks)), F.array_sort(F.array("a", "b"))
         return self._search_tiles(visits, report, "a long, b long, similarity double").select(
             in_order[0].alias("left_id"), in_order[1].alias("right_id"), "similarity"
         )
@@ -134,12 +134,11 @@ class JaccardJoin:
             .groupBy("node", "size")
             .agg(F.min("home").alias("home"), F.collect_list("branch").alias("branches"))
         )
-        bounds = {name: F.lit(value).cast("long") for name, value in _UNBOUNDED.items()}
-        return self._split_homes(homes.withColumns({"camp": F.lit(None).cast("long"), **bounds}))
+        return self._split_homes(homes)
 
     def _parts(self, texts: DataFrame, group: str) -> DataFrame:
         """Into how many ``parts`` each group has to be split, if into more than one."""
-        parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / self.block_size)
+        parts = F.ceil(_weight() / self.block_size)
         return materialize(texts.groupBy(group).agg(parts.alias("parts")).where("parts > 1"))
 
     def _split_homes(self, texts: DataFrame) -> DataFrame:
@@ -147,34 +146,31 @@ class JaccardJoin:
         counted = lookup(texts, self._parts(texts, "home"), "home").fillna({"parts": 1})
         return counted.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
 
-    def _visits(self, blocks: DataFrame) -> DataFrame:
-        """Each text's ``block`` with every ``other`` block that it shares a branch with.
+    def _visits(self, leaves: DataFrame) -> DataFrame:
+        """Each text's ``block`` with every ``other`` block that has a leaf on one of its branches.
 
-        Blocks of one ``camp`` do not visit each other. Two texts can be linked only if the ``need``
-        of each is within the ``reach`` of the other, so a block without such a text is left out.
+        Blocks of one ``camp`` do not visit each other. Two leaves meet only if the ``need`` of each
+        is within the ``reach`` of the other, so a block without such a leaf is left out. That never
+        holds for two lone leaves, which need more than they reach.
         """
-        block = F.xxhash64("home", "part").alias("block")
-        leaves = blocks.select("*", block, F.explode("branches").alias("branch"))
+        leaves = leaves.withColumn("is_lone", F.col("need") > F.col("reach"))
+        side = ["branch", "home", "is_lone"]
         bounds = F.min("need").alias("need"), F.max("reach").alias("reach")
-        present = materialize(leaves.groupBy("branch", "home", "block", "camp").agg(*bounds))
-        homes = present.groupBy("branch", "home", "camp").agg(*bounds)
+        present = materialize(leaves.groupBy(*side, "block", "camp").agg(*bounds))
+        homes = present.groupBy(*side, "camp").agg(*bounds)
         others = present.drop("home").toDF(
-            "branch", "other", "other_camp", "other_need", "other_reach"
+            "branch", "other_is_lone", "other", "other_camp", "other_need", "other_reach"
         )
         in_reach = "need <= other_reach AND other_need <= reach"
         meetings = materialize(
             lookup(homes, others, "branch", "inner", present)
-            .where("(camp = other_camp) IS NOT TRUE")
+            .where("(camp = other_camp) IS NOT TRUE AND NOT (is_lone AND other_is_lone)")
             .where(in_reach)
-            .select("branch", "home", "other", "other_need", "other_reach")
+            .select(*side, "other", "other_need", "other_reach")
         )
-        visitors = leaves.select("node", "block", "branch", "home", "need", "reach")
-        visits = (
-            lookup_group(visitors, meetings, ["branch", "home"])
-            .where(in_reach)
-            .select("node", "block", "other")
-        )
-        return self._with_ids(visits.distinct())
+        visitors = leaves.select("node", "block", *side, "need", "reach")
+        visits = lookup_group(visitors, meetings, side).where(in_reach)
+        return self._with_ids(visits.select("node", "block", "other").distinct())
 
     def _with_ids(self, visits: DataFrame) -> DataFrame:
         texts = self._texts.select("node", "digest", "doc_id", "copies")
@@ -230,54 +226,61 @@ class JaccardJoin:
 
         A text in a crowd first meets only a few blocks' worth of it. Whatever large components that
         yields become homes and camps of their own, inside which nothing more has to be compared.
-        Of the other texts, those that need more than they reach are a camp as well.
+        After that, texts in crowds find each other's blocks by their prefixes, and use their
+        branches only to meet the texts outside.
         """
-        crowded = self._blocks.where("parts > 2")
+        crowded = self._crowded_branches()
         if crowded.isEmpty():
-            return self._summarise_links(self._visits(self._blocks))
+            return self._summarise_links(self._visits(_leaves(self._blocks)))
         crowds = self._crowds(crowded)
         first = self._summarise_links(self._dealt(crowds))
 
-        bounded = self._with_bounds(crowds.select("node", F.col("home").alias("crowd")))
-        texts = materialize(
-            self._blocks.drop("parts", *_UNBOUNDED)
-            .join(_components(first), "node", "left")
-            .join(bounded, "node", "left")
-            .withColumn("home", F.coalesce("crowd", "home"))
-            .fillna(_UNBOUNDED)
+        prefixes = self._prefixes(crowds.select("node"))
+        blocks = self._regrouped(crowds, _components(first), prefixes)
+        outward = _leaves(blocks, is_lone=F.isnotnull("crowd"))
+        inward = prefixes.join(blocks, "node").withColumn("block", _block())
+        leaves = materialize(outward.union(inward.select(outward.columns)))
+        return first.union(self._summarise_links(self._visits(leaves)))
+
+    def _crowded_branches(self) -> DataFrame:
+        """Each ``branch`` whose visits, or one of whose homes, would overfill a tile.
+
+        Chance can spread a large group over many small homes, so their sizes alone do not show it.
+        The ``host`` is the largest home on the branch; a lesser host is a larger home.
+        """
+        shares = (
+            self._blocks.withColumn("branch", F.explode("branches"))
+            .groupBy("branch", "home", "parts")
+            .agg(_weight().alias("weight"))
         )
-        in_large, is_loner = F.isnotnull("parts"), F.col("need") > F.col("reach")
-        home = F.when(in_large, F.xxhash64("component")).otherwise(F.xxhash64("home", is_loner))
-        camp = F.when(in_large, F.col("component")).when(is_loner, _LONERS)
-        homes = lookup(texts, self._parts(texts, "component"), "component")
-        blocks = self._split_homes(homes.withColumns({"home": home, "camp": camp}))
-        return first.union(self._summarise_links(self._visits(blocks)))
+        overfills = (F.sum("weight") / self.block_size * F.sum("parts") > 2) | (F.max("parts") > 2)
+        host = F.min(F.struct((-F.col("parts")).alias("rank"), "home"))
+        branches = shares.groupBy("branch").agg(host.alias("host"), overfills.alias("overfills"))
+        return materialize(branches.where("overfills").drop("overfills"))
 
     def _crowds(self, crowded: DataFrame) -> DataFrame:
-        """New blocks, in which the crowded homes also hold every text they share a branch with.
+        """New blocks, in which every text on a crowded branch moves to the largest of its hosts.
 
         Left in small homes of their own, such texts would each be visited by the whole crowd.
         """
-        branch, least = F.explode("branches").alias("branch"), F.min("home").alias("home")
-        taken = materialize(crowded.select(branch, "home").groupBy("branch").agg(least))
-        near = lookup(self._blocks.select("node", "size", branch), taken, "branch", "inner")
-        return self._split_homes(near.groupBy("node", "size").agg(least))
+        leaves = self._blocks.select("node", "size", F.explode("branches").alias("branch"))
+        near = lookup(leaves, crowded, "branch", "inner").groupBy("node", "size")
+        return self._split_homes(near.agg(F.min("host")["home"].alias("home")))
 
     def _dealt(self, crowds: DataFrame) -> DataFrame:
         """Visits that deal each crowd into blocks several times. A block meets only itself."""
-        blocks = (
-            F.xxhash64("home", deal, F.pmod(F.xxhash64("node", deal), "parts"))
-            for deal in map(F.lit, range(_DEALS))
-        )
-        visits = crowds.select("node", F.explode(F.array(*blocks)).alias("block"))
-        return self._with_ids(visits.withColumn("other", F.col("block")))
-
-    def _with_bounds(self, nodes: DataFrame) -> DataFrame:
-        """Add each text's size as its ``need``, and its ``reach`` among the texts of these nodes.
-
-        A text's ``own`` shingles, which no other of them holds, are in no intersection. So its
-        similarity to a text of ``n`` shingles is at most ``(size - own) / (n + own)``, and its
-        reach is the greatest ``n`` at which that meets the threshold.
+        deals = F.when(F.col("parts") > 1, _DEALS).otherwise(1)
+        block = F.xxhash64("home", "deal", F.pmod(F.xxhash64("node", "deal"), "parts"))
+        dealt = crowds.withColumn("deal", F.explode(F.sequence(F.lit(0), deals - 1)))
+        return self._with_ids(dealt.select("node", block.alias("block"), block.alias("other")))
+
+    def _prefixes(self, nodes: DataFrame) -> DataFrame:
+        """Leaves on the shingles that may be the rarest one which a text shares with a partner.
+
+        If a shingle is that one, the ``rarer`` ones are not in the intersection. So the similarity
+        to a text of ``n`` shingles is at most ``(size - rarer) / (n + rarer)``. The leaf's
+        ``reach`` is the greatest ``n`` at which that meets the threshold, and its ``need`` is the
+        text's size. Every link among these nodes thus has two leaves that meet.
         """
         forest = self.forest
 
@@ -285,21 +288,40 @@ class JaccardJoin:
             return [[forest.shingles(text).view(np.int64) for text in batch.to_pylist()]]
 
         texts = materialize(nodes.join(self._texts.select("node", "digest", "size"), "node"))
-        counts = (
-            with_results(self._with_text(texts), F.col("text"), shingles, "shingles array<long>")
-            .select("node", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("own"))
+        sets = with_results(self._with_text(texts), F.col("text"), shingles, "shingles array<long>")
+        held = materialize(sets.select("node", "size", F.explode("shingles").alias("shingle")))
+        counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        # With both sides stored, adaptive execution can split a shingle that a whole crowd holds.
+        shared = held.join(materialize(counts), "shingle")
+
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        rarer = F.col("size") - F.col("overlap")
+        widest_union = F.floor(F.col("overlap") / forest.threshold + _MARGIN)
+        return materialize(
+            shared.withColumn("overlap", F.row_number().over(commonest_first))
+            .where(widest_union >= F.col("size"))
+            .select("node", "shingle", "holders", "size", widest_union - rarer)
+            .toDF("node", "branch", "holders", "need", "reach")
         )
-        size, own = F.col("size"), F.coalesce("own", F.lit(0))
-        # The margin keeps rounding from parting two texts that are exactly at the threshold.
-        reach = F.greatest(F.floor((size - own) / forest.threshold + 1e-3) - own, F.lit(0))
-        return texts.join(counts, "node", "left").select(
-            *nodes.columns, size.alias("need"), reach.alias("reach")
+
+    def _regrouped(self, crowds: DataFrame, linked: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """New blocks with each text's ``crowd``, where each large component is a ``camp``.
+
+        The other texts that much of a crowd has to visit are kept together, in few blocks.
+        """
+        fill_a_block = F.col("holders") * (F.col("need") + _SHINGLES_PER_TEXT) > self.block_size
+        sought = prefixes.where("need <= reach").where(fill_a_block).select("node").distinct()
+        texts = materialize(
+            self._blocks.drop("parts")
+            .join(linked, "node", "left")
+            .join(crowds.select("node", F.col("home").alias("crowd")), "node", "left")
+            .join(sought.withColumn("is_sought", F.lit(True)), "node", "left")
         )
+        camp = F.when(F.isnotnull("parts"), F.col("component"))
+        other_home = F.xxhash64(F.coalesce("crowd", "home"), "is_sought")
+        home = F.when(F.isnotnull(camp), F.xxhash64(camp)).otherwise(other_home)
+        homes = lookup(texts, self._parts(texts, "component"), "component")
+        return self._split_homes(homes.withColumns({"home": home, "camp": camp}))
 
     def _groups(self, found: DataFrame) -> DataFrame:
         """The ``digest``, ``n_links`` and class ``leader`` of every text with links or copies."""
@@ -318,6 +340,27 @@ class JaccardJoin:
         return materialize(led.select("digest", "n_links", "leader"))
 
 
+def _leaves(blocks: DataFrame, is_lone: Column | bool = False) -> DataFrame:
+    """A leaf for each text and branch. All leaves of a branch meet, unless both are lone."""
+    return blocks.select(
+        "node",
+        "home",
+        _block().alias("block"),
+        F.explode("branches").alias("branch"),
+        F.lit(None).cast("long").alias("camp"),
+        F.when(F.lit(is_lone), _UNBOUNDED).otherwise(0).alias("need"),
+        F.when(F.lit(is_lone), 0).otherwise(_UNBOUNDED).alias("reach"),
+    )
+
+
+def _block() -> Column:
+    return F.xxhash64("home", "part")
+
+
+def _weight() -> Column:
+    return F.sum(F.col("size") + _SHINGLES_PER_TEXT)
+
+
 def _components(found: DataFrame) -> DataFrame:
     """The ``component`` and the total ``links`` of each ``node`` in the summaries of the tiles."""
     linked = materialize(
